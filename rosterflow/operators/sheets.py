@@ -50,12 +50,12 @@ def filter_rows(rows: DataFrame, predicate: Column, order: Order) -> DataFrame:
 
 
 def row_cells(rows: DataFrame) -> DataFrame:
-    """The rows' cells, one row each. Of cells with the same column the last wins; those without one are dropped."""
+    """The rows' cells, one row each. Of cells with the same column the last wins; those without a position are dropped."""
     columns = F.col("cells.col_no")
     has_no_repeats = F.size(F.array_distinct(columns)) == F.size(columns)
     last_ones = F.filter("cells", lambda cell, index: F.array_position(F.reverse(columns), cell["col_no"]) + index == F.size(columns))
     cells = F.when(has_no_repeats, F.col("cells")).otherwise(last_ones)
-    return rows.select(*_ROW, "change_id", F.inline(cells)).where(F.col("col_no").isNotNull())
+    return rows.select(*_ROW, "change_id", F.inline(cells)).dropna(subset=_CELL)
 
 
 def cells_by_address(cells: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def video_charts(
     spark: SparkSession, data_dir: str, periods: Sequence[str] = CHART_PERIODS, now: datetime = NOW, size: int = 25
 ) -> DataFrame:
     """Build the most viewed, top rated and recently featured chart for each period."""
-    ratings = media.video_ratings(read_entries(spark, data_dir, "activity"))
+    ratings = media.video_ratings(read_entries(spark, data_dir))
     return media.standard_charts(read_entries(spark, data_dir, "video"), ratings, periods, now, size)
 
 
