@@ -98,7 +98,7 @@ class HttpsConnector:
             def send(request: Request) -> Answer:
                 try:
                     return self._exchange(connection, request)
-                except (OSError, HTTPException, UnicodeError) as error:
+                except (OSError, HTTPException, ValueError) as error:
                     connection.close()
                     return Answer(None, repr(error))
 

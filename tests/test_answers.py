@@ -11,6 +11,7 @@ from rosterflow.sources.schemas import SYNC_QUEUE
 from rosterflow.sources.tables import read_table
 from rosterflow.storage.state import JobState
 from tests.support import dom
+from tests.support.people import queued
 from tests.support.tables import assert_same_rows, at, distinct_rows, read_rows, tuples
 
 
@@ -33,10 +34,6 @@ def answer(response_id, method, queue_id, status=200, new_id=None):
     return dict(response_id=response_id, received_at=time, method=method, status=status, body=body, queue_id=queue_id)
 
 
-def queued(queue_id, contact_id, **values):
-    return {"queue_id": queue_id, "contact_id": contact_id, "is_deleted": False, **values}
-
-
 def test_resumed_id_map(spark, data_dir, tmp_path):
     id_map = {row["contact_id"]: (row["remote_id"], row["synced_at"]) for row in read_rows(data_dir, "id_map")}
     unreadable = []
