@@ -1,5 +1,6 @@
 """Array expressions that treat a null list as an empty one."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -10,6 +11,11 @@ from rosterflow.functions.text import ColumnOrName
 Predicate = Callable[[Column], Column]
 
 
+def constant(value: list | tuple | dict, data_type: str) -> Column:
+    """A literal array or map of that type. ``lit`` would make a call to the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def length_of(items: ColumnOrName) -> Column:
     """The number of elements."""
     return F.coalesce(F.array_size(items), F.lit(0))

@@ -1,19 +1,19 @@
 """Expressions that check host names and IP addresses. Only ASCII names are accepted."""
 
+import string
 from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterflow.functions.text import ColumnOrName, as_column, matches
+from rosterflow.functions.text import ColumnOrName, as_column, matches, one_of
 
 KNOWN_TLDS = ("com", "net", "org", "edu", "gov", "info")
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _IPV4 = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
 _HEX_GROUP = "[0-9A-Fa-f]{1,4}"
-# A foreign character, an overlong label or an empty one.
-_BAD_LABEL = r"[^A-Za-z0-9.-]|(?:\A|\.)(?:[^.]{64}|\.|\z)"
+_LABEL = one_of(string.ascii_letters + string.digits + "-") + "{1,63}+"
 # A dash at either end of a label, or in both its third and fourth place.
 _BAD_DASH = r"(?:\A|\.)(?:-|[^.]{2}--)|-(?:\.|\z)"
 
@@ -26,7 +26,7 @@ def _ipv6_pattern() -> str:
         room = 7 - before
         tails = [f"(?:{group}:){{0,{room - size}}}{end}" for size, end in ((1, group), (2, _IPV4)) if size <= room]
         forms.append(f"{':'.join([group] * before)}::(?:{'|'.join(tails)})?")
-    return "(?=.*:)(?:" + "|".join(forms) + ")"
+    return "|".join(forms)
 
 
 def is_ipv4(host: ColumnOrName) -> Column:
@@ -36,12 +36,12 @@ def is_ipv4(host: ColumnOrName) -> Column:
 
 def is_ipv6(host: ColumnOrName) -> Column:
     """Whether the host is an IPv6 address, without brackets or zone."""
-    return matches(host, _ipv6_pattern())
+    return as_column(host).contains(":") & matches(host, _ipv6_pattern())
 
 
 def has_good_labels(host: ColumnOrName) -> Column:
     """Whether every dot-separated label has 1 to 63 letters, digits or dashes."""
-    return ~as_column(host).rlike(_BAD_LABEL)
+    return matches(host, rf"{_LABEL}(?:\.{_LABEL})*+")
 
 
 def dns_problem(host: ColumnOrName, tlds: Collection[str] = KNOWN_TLDS) -> Column:
@@ -52,6 +52,6 @@ def dns_problem(host: ColumnOrName, tlds: Collection[str] = KNOWN_TLDS) -> Colum
     return (
         F.when(~host.contains(".") | ~F.length(host).between(4, 254), "length")
         .when(~is_known, "tld")
-        .when(host.rlike(_BAD_DASH), "dash")
+        .when(host.contains("-") & host.rlike(_BAD_DASH), "dash")
         .when(~has_good_labels(host), "label")
     )

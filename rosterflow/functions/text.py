@@ -1,5 +1,8 @@
 """String expressions."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,11 +35,22 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 
+def one_of(characters: Iterable[str]) -> str:
+    """A pattern for any of these characters. Java tests a spelled-out class several times faster than ranges."""
+    return f"[{re.escape(''.join(characters))}]"
+
+
 def after_last(text: ColumnOrName, separator: str) -> Column:
     """The text after the last separator; null if there is no separator."""
     return F.when(as_column(text).contains(separator), F.substring_index(text, separator, -1))
 
 
+def split_at_first(text: ColumnOrName, separator: str) -> tuple[Column, Column]:
+    """The text before the first separator, and the text after it, which is empty if there is no separator."""
+    before = F.substring_index(text, separator, 1)
+    return before, F.substr(text, F.length(before) + len(separator) + 1)
+
+
 def non_empty(text: ColumnOrName) -> Column:
     """The text, or null where it is empty."""
     return F.nullif(text, F.lit(""))

@@ -10,30 +10,19 @@ from urllib.parse import quote_plus
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rosterflow.functions.arrays import constant
 from rosterflow.functions.hosts import has_good_labels
-from rosterflow.functions.text import ColumnOrName, as_column, matches, non_empty
+from rosterflow.functions.text import ColumnOrName, as_column, matches, non_empty, one_of, split_at_first
 
 URL_PARTS = ("user_info", "host", "port", "path", "query", "fragment")
 
-_SCHEME = r"\A(?i:https?)://"
-# One group for each of URL_PARTS.
-_PARTS = _SCHEME + r"(?:([^@/?#]*)@)?([^:/?#]*)(?::([^/?#]*))?(/[^?#]*)?(?:\?([^#]*))?(?:#((?s:.*)))?"
-# A character outside RFC 2396's unreserved and reserved sets (with brackets), or a broken escape.
-_NOT_ALLOWED = r"[^A-Za-z0-9%\-_.!~*'()\[\];/?:@&=+$,]|%(?![0-9A-Fa-f]{2})"
-
-_UNESCAPED = string.ascii_letters + string.digits + "-_."
-# How form encoding writes each of the 256 bytes.
-_ENCODED_BYTES = [chr(byte) if chr(byte) in _UNESCAPED else "+" if byte == 32 else f"%{byte:02X}" for byte in range(256)]
+# RFC 2396's marks and reserved characters, with the brackets of RFC 2732.
+_ALLOWED = one_of(string.ascii_letters + string.digits + "-_.!~*'()[];/?:@&=+$,")
 
 
 def is_web_url(url: ColumnOrName) -> Column:
     """Whether the address starts with ``http://`` or ``https://``, in any case."""
-    return as_column(url).rlike(_SCHEME)
-
-
-def url_part(url: ColumnOrName, part: str) -> Column:
-    """One of ``URL_PARTS`` as it is written; null if it is empty or the address is no web address."""
-    return non_empty(F.regexp_extract(url, _PARTS, URL_PARTS.index(part) + 1))
+    return as_column(url).rlike(r"\A(?i:https?)://")
 
 
 def is_invalid_part(value: ColumnOrName, part: str) -> Column:
@@ -43,12 +32,12 @@ def is_invalid_part(value: ColumnOrName, part: str) -> Column:
         return value.isNull() | ~has_good_labels(value)
     if part == "port":
         return ~(matches(value, "0*[0-9]{1,5}") & value.try_cast("int").between(1, 65_535))
-    return value.rlike(_NOT_ALLOWED)
+    return ~matches(value, rf"(?:{_ALLOWED}++|%\p{{XDigit}}{{2}})*+")
 
 
 def _standard_encoding(text: Column) -> Column:
     """Form-encoded text in its one standard spelling, without ever reading its bytes as characters."""
-    encoded_bytes = F.split(F.lit(" ".join(_ENCODED_BYTES)), " ")
+    encoded_bytes = constant([_encoded(bytes([byte])) for byte in range(256)], "array<string>")
 
     def respell(token: Column) -> Column:
         byte = F.conv(token.substr(2, 2), 16, 10).cast("int")
@@ -63,7 +52,8 @@ def _standard_encoding(text: Column) -> Column:
     return F.when(matches(text, r"[\w.+-]*"), text).otherwise(F.array_join(F.transform(tokens, respell), ""))
 
 
-def _encoded(text: str) -> str:
+def _encoded(text: str | bytes) -> str:
+    """Form encoding: ASCII letters, digits and ``-_.`` stay, a space becomes ``+`` and any other byte ``%XX``."""
     return quote_plus(text).replace("~", "%7E")
 
 
@@ -71,7 +61,7 @@ def query_pairs(url: ColumnOrName) -> Column:
     """The query's ``struct<key, value>`` pairs in order, in standard encoding. Empty keys are skipped."""
 
     def pair(piece: Column) -> Column:
-        key, value = F.substring_index(piece, "=", 1), F.regexp_extract(piece, "(?s)=(.*)", 1)
+        key, value = split_at_first(piece, "=")
         return F.struct(_standard_encoding(key).alias("key"), _standard_encoding(value).alias("value"))
 
     pieces = F.split(F.regexp_extract(url, r"\A[^?#]*\?([^#]*)", 1), "&")

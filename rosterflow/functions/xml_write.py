@@ -6,7 +6,8 @@ Spark's ``to_xml`` indents its output and leaves carriage returns unescaped, so
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterflow.functions.text import ColumnOrName
+from rosterflow.functions.arrays import constant
+from rosterflow.functions.text import ColumnOrName, as_column, matches, one_of
 
 # Characters that XML 1.0 cannot carry in any form.
 _FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
@@ -22,10 +23,11 @@ def xml_safe(value: ColumnOrName) -> Column:
 
 
 def _escaped(value: ColumnOrName, escapes: dict[str, str]) -> Column:
-    text = xml_safe(value)
-    for character, reference in escapes.items():
-        text = F.replace(text, F.lit(character), F.lit(reference))
-    return text
+    rules = constant(list(escapes.items()), "array<array<string>>")
+    escaped = F.aggregate(rules, xml_safe(value), lambda text, rule: F.replace(text, rule[0], rule[1]))
+    # Most values need none of this, which one scan can tell.
+    harmless = one_of(character for character in map(chr, range(32, 127)) if character not in escapes)
+    return F.when(matches(value, f"{harmless}*+"), as_column(value)).otherwise(escaped)
 
 
 def escaped_text(value: ColumnOrName) -> Column:

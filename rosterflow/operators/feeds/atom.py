@@ -12,10 +12,11 @@ from rosterflow.functions.text import trim_ascii
 from rosterflow.functions.times import format_rfc3339, parse_rfc3339
 from rosterflow.functions.xml_write import attribute, element, text_element
 
-# Entry columns that are the text of one child element, with that element's name.
+# Entry columns, with the name of the child element that each comes from.
 _TEXTS = {"entry_id": "id", "title": "title", "summary": "summary", "content": "content"}
 _TIMES = ("published", "updated")
-ENTRY_FIELDS = (*_TEXTS, "etag", *_TIMES, "authors", "categories", "links")
+_LISTS = {"authors": "author", "categories": "category", "links": "link"}
+ENTRY_FIELDS = (*_TEXTS, "etag", *_TIMES, *_LISTS)
 
 
 def links_shape(namespaces: Namespaces) -> xml.Shape:
@@ -57,10 +58,14 @@ def parse_entries(
     return typed_entries(raw, fields)
 
 
+def count_shapes(namespaces: Namespaces) -> dict[str, xml.Shape]:
+    """The numbers of an entry's authors, categories and links, read without the lists themselves."""
+    return {f"{name}_count": xml.count(namespaces.atom.tag(name)) for name in _LISTS.values()}
+
+
 def list_counts() -> list[Column]:
-    """The numbers of an entry's authors, categories and links."""
-    counted = {"authors": "author_count", "categories": "category_count", "links": "link_count"}
-    return [length_of(column).alias(name) for column, name in counted.items()]
+    """The same numbers for an entry whose lists have been read."""
+    return [length_of(column).alias(f"{name}_count") for column, name in _LISTS.items()]
 
 
 def entry_xml() -> Column:

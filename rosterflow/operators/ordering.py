@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class Descending(str):
@@ -19,6 +20,31 @@ def sort_columns(order: Order) -> list[Column]:
     return [F.desc_nulls_last(name) if isinstance(name, Descending) else F.asc_nulls_last(name) for name in order]
 
 
+def sort_key(rows: DataFrame, order: Order) -> list[Column]:
+    """Values that sort the rows in that order when they are compared one after the other, as in a struct."""
+    values = []
+    for name in order:
+        value, data_type = F.col(name), rows.schema[name].dataType
+        values += [value.isNull(), *(_inverted(value, data_type) if isinstance(name, Descending) else [value])]
+    return values
+
+
+def _inverted(value: Column, data_type: T.DataType) -> list[Column]:
+    """Values that rise as the given one falls."""
+    if isinstance(data_type, T.IntegralType | T.BooleanType):
+        return [F.bitwise_not(value.cast("bigint"))]
+    if isinstance(data_type, T.FractionalType):
+        return [~F.isnan(value), 0 - value]
+    if isinstance(data_type, T.TimestampType):
+        return [F.bitwise_not(F.unix_micros(value))]
+    if isinstance(data_type, T.DateType):
+        return [F.bitwise_not(F.unix_date(value))]
+    if data_type in (T.StringType(), T.BinaryType()):
+        # The closing letter sorts behind all digits, which puts a text behind those that it is a prefix of.
+        return [F.concat(F.translate(F.hex(value), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))]
+    raise TypeError(f"a column of type {data_type.simpleString()} can only be sorted in ascending order")
+
+
 def require_positive(**values: int) -> None:
     """Refuse start indexes, sizes and limits below 1."""
     for name, value in values.items():

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions import hosts, times, urls
+from rosterflow.functions.text import non_empty, split_at_first
 from rosterflow.operators.columns import with_columns_once
 
 
@@ -25,13 +26,27 @@ def normalize_timestamps(rows: DataFrame, column: str) -> DataFrame:
     return read.withColumn("normalized", normalized).select(*rows.columns, form.alias("form"), "normalized")
 
 
+def split_urls(rows: DataFrame, column: str) -> DataFrame:
+    """The rows with a column for each part of a web address, as it is written. Empty parts are null."""
+    split = rows.withColumn("_rest", F.when(urls.is_web_url(column), split_at_first(column, "://")[1]))
+    for part, separator in (("fragment", "#"), ("query", "?")):
+        before, after = split_at_first("_rest", separator)
+        split = split.withColumns({"_rest": before, part: after})
+    authority = F.substring_index("_rest", "/", 1)
+    split = split.withColumns({"_rest": authority, "path": F.substr("_rest", F.length(authority) + 1)})
+    (user_info, address), has_user = split_at_first("_rest", "@"), F.col("_rest").contains("@")
+    split = split.withColumns({"user_info": F.when(has_user, user_info), "_rest": F.when(has_user, address).otherwise(F.col("_rest"))})
+    host, port = split_at_first("_rest", ":")
+    split = split.withColumns({"host": host, "port": port})
+    return split.select(*rows.columns, *(non_empty(part).alias(part) for part in urls.URL_PARTS))
+
+
 def profile_urls(rows: DataFrame, column: str) -> DataFrame:
-    """The rows with a column for each part of a web address, and the leftmost invalid one as ``problem``."""
-    split = rows.withColumns({part: urls.url_part(column, part) for part in urls.URL_PARTS})
+    """The rows with the parts of a web address, and the leftmost invalid one as ``problem``."""
     problem = F.when(~urls.is_web_url(column), "scheme")
     for part in urls.URL_PARTS:
         problem = problem.when(urls.is_invalid_part(part, part), part)
-    return split.withColumn("problem", problem)
+    return split_urls(rows, column).withColumn("problem", problem)
 
 
 def rewrite_url_params(rows: DataFrame, column: str, put: Mapping[str, str], drop: Collection[str] = ()) -> DataFrame:

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.text import ColumnOrName, as_column
 from rosterflow.operators.ordering import Descending, Order, sort_columns
-from rosterflow.operators.skew import slice_number
+from rosterflow.operators.skew import Slicer
 
-# Up to this many leading rows are found by a top-k; beyond it all rows are numbered.
-MAX_TOP_K = 5_000
+# The most leading rows that are found by a top-k, in which one task hears from all others.
+MAX_TOP_K = 1_000
+# Each pass of a selection counts the values in at most 2**12 + 1 ranges.
+_HISTOGRAM_BITS = 12
 
 
 class Running(NamedTuple):
@@ -70,23 +72,20 @@ def earlier_max(value: ColumnOrName) -> Running:
 
 
 class OrderedGroups:
-    """The groups of a table in some order, with the oversized ones cut into slices.
-
-    The cuts come from one sample of ``like`` and serve any table that has the same key and order columns.
-    """
+    """The groups of tables that are distributed like ``like``, in some order."""
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Order):
         self._keys = list(keys)
         self._order = order
-        self._slice_no = slice_number(like, keys, order)
+        self._slicer = Slicer(like, keys, order)
 
     def with_running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """The rows with a new column for each running aggregate."""
-        if self._slice_no is None:
+        if not self._slicer.is_needed:
             group = Window.partitionBy(*self._keys).orderBy(*sort_columns(self._order))
             return rows.withColumns({name: running.over(group) for name, running in columns.items()})
 
-        sliced = rows.withColumn("_slice", self._slice_no)
+        sliced = self._slicer.with_slice(rows, "_slice")
         carries = self._carries(sliced, columns)
         same_slice = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in (*self._keys, "_slice")]
         piece = Window.partitionBy(*self._keys, "_slice").orderBy(*sort_columns(self._order))
@@ -95,26 +94,20 @@ class OrderedGroups:
         joined = sliced.join(F.broadcast(carries), same_slice, "left")
         return joined.withColumns(results).drop("_slice", *carries.columns)
 
-    def joined_parts(self, rows: DataFrame, text: str, separator: str) -> DataFrame:
-        """Each group's texts joined in order, as one row per slice: ``part_no``, ``items`` and ``joined``."""
-        within = ", ".join(f"`{by}` {'DESC' if isinstance(by, Descending) else 'ASC'} NULLS LAST" for by in self._order)
-        joined = f"listagg(`{text}`, CAST(X'{separator.encode().hex()}' AS STRING)) WITHIN GROUP (ORDER BY {within})"
-        part_no = F.lit(1) if self._slice_no is None else F.coalesce(self._slice_no, F.lit(0)) + 1
-        parts = rows.withColumn("part_no", part_no).groupBy(*self._keys, "part_no")
-        return parts.agg(F.count("*").alias("items"), F.expr(joined).alias("joined"))
-
     def joined(self, rows: DataFrame, text: str, separator: str) -> DataFrame:
-        """Each group's texts joined in order, as one row: ``items`` and ``joined``.
+        """One row per group, with the number of its ``items`` and their texts ``joined`` in order.
 
-        Slices are sorted and joined apart and only their finished texts meet. The result is still a single value
-        of at most 2 GB; :meth:`joined_parts` has no such limit.
+        Slices are sorted and joined apart, and only their finished texts meet. The result is still a single value,
+        which Spark limits to 2 GB.
         """
-        parts = self.joined_parts(rows, text, separator)
-        if self._slice_no is None:
-            return parts.drop("part_no")
-        in_order = F.sort_array(F.collect_list(F.struct("part_no", "joined")))["joined"]
-        whole = F.array_join(in_order, separator).alias("joined")
-        return parts.groupBy(*self._keys).agg(F.sum("items").alias("items"), whole)
+        by = ", ".join(f"`{name}` {'DESC' if isinstance(name, Descending) else 'ASC'} NULLS LAST" for name in self._order)
+        glue = f"CAST(X'{separator.encode().hex()}' AS STRING)"
+        listed = F.count("*").alias("items"), F.expr(f"listagg(`{text}`, {glue}) WITHIN GROUP (ORDER BY {by}) AS joined")
+        if not self._slicer.is_needed:
+            return rows.groupBy(*self._keys).agg(*listed)
+        parts = self._slicer.with_slice(rows, "_slice").groupBy(*self._keys, "_slice").agg(*listed)
+        whole = F.array_join(F.sort_array(F.collect_list(F.struct("_slice", "joined")))["joined"], separator)
+        return parts.groupBy(*self._keys).agg(F.sum("items").alias("items"), whole.alias("joined"))
 
     def _carries(self, sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
         totals = (
@@ -140,3 +133,21 @@ def leading_rows(rows: DataFrame, order: Order, limit: int, place: str) -> DataF
         return with_running(rows, [], order, **{place: position()}).where(F.col(place) <= limit)
     top = rows.orderBy(*sort_columns(order)).limit(limit)
     return top.withColumn(place, position().over(Window.orderBy(*sort_columns(order))))
+
+
+def nth_smallest(rows: DataFrame, column: str, n: int) -> int:
+    """The n-th smallest value of a bigint column without repeats, counting from 1.
+
+    Histograms narrow the search down to one range after another, so no value is ever shuffled or sorted.
+    """
+    if n > MAX_TOP_K:
+        low, high = rows.agg(F.min(column), F.max(column)).first()
+    while n > MAX_TOP_K:
+        shift = max((high - low).bit_length() - _HISTOGRAM_BITS, 0)
+        ranges = rows.groupBy(F.shiftright(column, shift)).agg(F.min(column), F.max(column), F.count("*"))
+        for _, low, high, size in sorted(ranges.collect()):
+            if n <= size:
+                break
+            n -= size
+        rows = rows.where(F.col(column).between(low, high))
+    return rows.select(column).orderBy(column).take(n)[-1][0]

@@ -5,7 +5,6 @@ task. Both tools here look at a small sample first and treat only the oversized
 how evenly the work is spread, never what the result is.
 """
 
-import json
 from collections.abc import Sequence
 from itertools import groupby
 
@@ -13,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from rosterflow.operators.ordering import Descending, Order, sort_columns
+from rosterflow.functions.arrays import constant
+from rosterflow.operators.columns import with_columns_once
+from rosterflow.operators.ordering import Order, sort_key
 
 # One row in this many is sampled.
 SAMPLE_EVERY = 250
@@ -58,55 +59,52 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], most: int = 200) -> li
     return [row.key for row in frequent.orderBy(F.desc("count")).limit(most).collect()]
 
 
-def slice_number(rows: DataFrame, keys: Sequence[str], order: Order) -> Column | None:
-    """An expression that cuts every oversized group into consecutive slices of about equal size.
+class Slicer:
+    """Cuts every oversized group into consecutive slices of about equal size.
 
-    It numbers a group's slices from 0 along the order, and is null in groups that need no cutting. If no group
-    does, there is no expression. The order should tell the rows of a group apart, since ties share a slice.
+    The cuts come from one sample of ``like`` and serve any table with the same key and order columns. The order
+    should tell the rows of a group apart, since ties share a slice.
     """
-    group = F.xxhash64(F.lit(0), *keys)
-    cuts = _cut_points(rows.select(group.alias("_group"), *order), order)
-    if not cuts:
-        return None
-    cut_type = StructType().add("group", "long").add("slice", "integer").add("row", rows.select(*order).schema)
-    cut_array = F.from_json(F.lit(json.dumps(cuts)), ArrayType(cut_type), _MICROSECONDS)
-
-    def is_reached(cut: Column) -> Column:
-        reached = F.lit(True)
-        for name in reversed(order):
-            value, bound = F.col(name), cut["row"][name]
-            beyond = F.coalesce(value < bound if isinstance(name, Descending) else value > bound, value.isNull())
-            reached = F.when(value.eqNullSafe(bound), reached).otherwise(beyond)
-        return F.when(group == cut["group"], reached).otherwise(group > cut["group"])
-
-    def step_ahead(index: Column, step: Column) -> Column:
-        return F.when(is_reached(F.get(cut_array, index + step)), index + step).otherwise(index)
-
-    def slice_at(index: Column) -> Column:
-        cut = F.get(cut_array, index)
-        return F.when(cut["group"] == group, cut["slice"]).otherwise(0)
-
-    # A binary search for the last cut that the row has reached.
-    steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-    oversized = group.isin(list({cut["group"] for cut in cuts}))
-    return F.when(oversized, F.aggregate(steps, F.lit(-1), step_ahead, slice_at))
-
-
-def _cut_points(places: DataFrame, order: Order) -> list[dict]:
-    """The first row of every slice but each group's first, in order: at most ``MAX_PIECES`` of them."""
-    size = _pieces(places) * SAMPLES_PER_PIECE
-    draw = F.xxhash64(*places.columns)
-    sample = (
-        places.where(draw % SAMPLE_EVERY == 0)
-        .groupBy(F.pmod(F.xxhash64(draw), F.lit(size)))
-        .agg(F.min_by(F.struct(*places.columns), draw).alias("place"))
-        .select("place.*")
-        .orderBy("_group", *sort_columns(order))
-        .limit(size)
-        .select("_group", F.to_json(F.struct(*order), _MICROSECONDS))
-    )
-    cuts = []
-    for group, sampled in groupby(sample.collect(), key=lambda row: row[0]):
-        firsts = list(sampled)[SAMPLES_PER_PIECE::SAMPLES_PER_PIECE]
-        cuts += [{"group": group, "slice": no, "row": json.loads(row[1])} for no, row in enumerate(firsts, 1)]
-    return cuts
+
+    def __init__(self, like: DataFrame, keys: Sequence[str], order: Order):
+        values = [value.alias(f"by_{no}") for no, value in enumerate(sort_key(like, order))]
+        self._group = F.xxhash64(F.lit(0), *keys)
+        self._place = F.struct(self._group.alias("group"), *values)
+        self._cuts = self._choose_cuts(like, F.xxhash64(*keys, *order))
+
+    @property
+    def is_needed(self) -> bool:
+        """Whether any group is oversized."""
+        return bool(self._cuts)
+
+    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows with the number of their slice, from 0 along the order; null in groups that are not cut."""
+        groups, slice_numbers, places = zip(*self._cuts, strict=True)
+        search = rows.withColumns({"_place": F.when(self._group.isin(*set(groups)), self._place), "_index": F.lit(-1)})
+        cuts = F.from_json(F.lit(f"[{','.join(places)}]"), ArrayType(search.schema["_place"].dataType), _MICROSECONDS)
+        place, index = F.col("_place"), F.col("_index")
+
+        # A binary search for the last cut that a row has reached, unrolled so that Spark can compile it.
+        for bit in reversed(range(len(places).bit_length())):
+            probe = index + (1 << bit)
+            search = search.withColumn("_index", F.when(place >= F.get(cuts, probe), probe).otherwise(index))
+        number = F.get(constant(slice_numbers, "array<int>"), index)
+        slice_no = F.when(F.get(cuts, index)["group"] == place["group"], number).when(place.isNotNull(), 0)
+        return with_columns_once(search, **{name: slice_no}).drop("_place", "_index")
+
+    def _choose_cuts(self, rows: DataFrame, draw: Column) -> list[tuple[int, int, str]]:
+        """Where every slice but a group's first begins, in order: its group, its number and its place as JSON."""
+        size = _pieces(rows) * SAMPLES_PER_PIECE
+        sample = (
+            rows.where(draw % SAMPLE_EVERY == 0)
+            .groupBy(F.pmod(F.xxhash64(draw), F.lit(size)))
+            .agg(F.min_by(self._place, draw).alias("place"))
+            .orderBy("place")
+            .limit(size)
+            .select("place.group", F.to_json("place", _MICROSECONDS))
+        )
+        cuts = []
+        for group, sampled in groupby(sample.collect(), key=lambda row: row.group):
+            firsts = list(sampled)[SAMPLES_PER_PIECE::SAMPLES_PER_PIECE]
+            cuts += [(group, slice_no, place) for slice_no, (_, place) in enumerate(firsts, 1)]
+        return cuts

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from rosterflow.functions.namespaces import DEFAULT_NAMESPACES, Namespaces
 from rosterflow.functions.statuses import is_success
 from rosterflow.operators.changes import union_all
-from rosterflow.operators.skew import PIECES_PER_PARTITION, slice_number
+from rosterflow.operators.skew import PIECES_PER_PARTITION, Slicer
 from rosterflow.operators.sync.payloads import PROFILE_URL, directory_entries, render_entries
 from rosterflow.sources.connectors import Connector, Request
 from rosterflow.sources.schemas import BIGINT, INT, STRING, TIMESTAMP, struct_of
@@ -88,11 +88,12 @@ def deliver(requests: DataFrame, connect: Connector) -> DataFrame:
 
 
 def _waves(requests: DataFrame) -> Iterator[DataFrame]:
-    slice_no = slice_number(requests, ["contact_id"], ["queue_id"])
-    if slice_no is None:
+    slicer = Slicer(requests, ["contact_id"], ["queue_id"])
+    if not slicer.is_needed:
         yield requests.withColumn("wave", F.lit(0))
         return
-    planned = requests.withColumn("wave", F.coalesce(F.floor(slice_no / PIECES_PER_PARTITION), F.lit(0)))
+    wave_no = F.floor(F.coalesce("slice_no", F.lit(0)) / PIECES_PER_PARTITION)
+    planned = slicer.with_slice(requests, "slice_no").withColumn("wave", wave_no)
     yield planned.where(F.col("wave") == 0)
     later = materialize(planned.where(F.col("wave") > 0).repartition("wave"), "requests", last=F.max("wave"))
     for wave in range(1, (later.metrics["last"] or 0) + 1):

@@ -6,7 +6,7 @@ An *outcome* is an action with two more columns: ``ok``, and ``entry_id``, the i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.operators.changes import REMOVED
+from rosterflow.operators.changes import REMOVED, puts, union_all
 from rosterflow.operators.ordering import Descending, first_per_key
 from rosterflow.operators.sync.delivery import request_key
 from rosterflow.operators.sync.payloads import PROFILE_URL, directory_entries
@@ -26,11 +26,19 @@ def table_outcomes(actions: DataFrame, scope: str, directory: DataFrame | None =
     return judged.select(*outcomes.columns, "ok", "error")
 
 
-def directory_changes(outcomes: DataFrame, profile_url: str = PROFILE_URL) -> DataFrame:
-    """The change set, by ``remote_id``, of the successful creates, updates and deletes.
+def directory_create(created: DataFrame, profile_url: str = PROFILE_URL) -> DataFrame:
+    """The change set that adds an entry for each outcome, under its new id."""
+    return puts(directory_entries(created.withColumn("remote_id", F.col("entry_id")), profile_url))
 
-    An update replaces the whole entry. Where several contacts name one entry, the last in the queue decides.
-    """
-    effective = outcomes.where(F.col("ok") & (F.col("action") != "noop")).withColumn("remote_id", F.col("entry_id"))
-    deciding = first_per_key(effective, ["remote_id"], [Descending("queue_id")])
-    return directory_entries(deciding, profile_url, (F.col("action") == "delete").alias(REMOVED))
+
+def directory_update_or_delete(edited: DataFrame, profile_url: str = PROFILE_URL) -> DataFrame:
+    """The change set that wholly replaces or removes entries. Of several contacts with one id the last decides."""
+    deciding = first_per_key(edited, ["remote_id"], [Descending("queue_id")])
+    return directory_entries(deciding, profile_url, F.col("is_deleted").alias(REMOVED))
+
+
+def directory_changes(outcomes: DataFrame, profile_url: str = PROFILE_URL) -> DataFrame:
+    """The change set, by ``remote_id``, of the successful outcomes."""
+    created = outcomes.where(F.col("ok") & (F.col("action") == "create"))
+    edited = outcomes.where(F.col("ok") & F.col("action").isin("update", "delete"))
+    return union_all(directory_create(created, profile_url), directory_update_or_delete(edited, profile_url))

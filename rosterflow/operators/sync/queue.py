@@ -1,12 +1,12 @@
 """The queue of snapshots that wait to be sent, first in, first out by ``queue_id``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.contacts import sync_action
 from rosterflow.functions.text import present
 from rosterflow.operators.changes import union_all
-from rosterflow.operators.running import leading_rows, position, with_running
+from rosterflow.operators.running import nth_smallest, position, with_running
 from rosterflow.operators.skew import lookup
 from rosterflow.sources.schemas import STORED_QUEUE
 from rosterflow.storage.scratch import materialize
@@ -59,18 +59,19 @@ def next_batch(queue: DataFrame, depth: int, max_processed: int | None) -> tuple
         return queue, queue.limit(0)
     if max_processed == 0:
         return queue.limit(0), queue
-    head = leading_rows(queue.select("queue_id"), ["queue_id"], max_processed, "place")
-    in_batch = F.col("queue_id") <= head.agg(F.max("queue_id")).first()[0]
+    in_batch = F.col("queue_id") <= nth_smallest(queue, "queue_id", max_processed)
     return queue.where(in_batch), queue.where(~in_batch)
 
 
-def last_per_contact(batch: DataFrame) -> DataFrame:
-    """Each contact's last row, with the number of its rows as ``rows_queued``.
+def last_per_contact(batch: DataFrame, **aggregates: Column) -> DataFrame:
+    """Each contact's last row, with the number of its rows as ``rows_queued`` and any further aggregates of them.
 
     The last snapshot supersedes the others. Sending them too would create a new contact twice.
     """
-    last = F.max_by(F.struct(*batch.columns), "queue_id").alias("last")
-    return batch.groupBy("contact_id").agg(last, F.count("*").alias("rows_queued")).select("last.*", "rows_queued")
+    aggregates["rows_queued"] = F.count("*")
+    last = F.max_by(F.struct(*batch.drop("contact_id", *aggregates).columns), "queue_id").alias("last")
+    contacts = batch.groupBy("contact_id").agg(last, *(value.alias(name) for name, value in aggregates.items()))
+    return contacts.select("contact_id", "last.*", *aggregates)
 
 
 def classify_actions(batch: DataFrame) -> DataFrame:
@@ -84,9 +85,9 @@ def acknowledge(queue: DataFrame, delivered: DataFrame) -> DataFrame:
     return queue.join(delivered.select("queue_id").distinct(), "queue_id", "left_anti")
 
 
-def failed_rows(batch: DataFrame, outcomes: DataFrame) -> DataFrame:
+def failed_rows(batch: DataFrame, failures: DataFrame) -> DataFrame:
     """All rows of the contacts whose send failed, each with one more attempt on its count."""
-    rows = lookup(batch, outcomes.where(~F.col("ok")).select("contact_id"), ["contact_id"], "left_semi")
+    rows = lookup(batch, failures.select("contact_id"), ["contact_id"], "left_semi")
     return rows.withColumn("attempts", F.coalesce("attempts", F.lit(0)) + 1).select(batch.columns)
 
 

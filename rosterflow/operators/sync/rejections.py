@@ -4,7 +4,6 @@ The model is a logistic regression over yes/no traits of a snapshot's values. It
 reader can see which defects matter, and scoring is one column expression.
 """
 
-import json
 from datetime import datetime
 
 import pyarrow as pa
@@ -13,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.functions.arrays import constant
 from rosterflow.functions.hosts import dns_problem
 from rosterflow.functions.statuses import is_success
 from rosterflow.functions.text import PLACEHOLDERS, matches, non_empty
@@ -79,7 +79,7 @@ def train_rejection_model(examples: DataFrame, regularization: float = 1.0) -> D
     anchors = spark.range(2).selectExpr("CAST(array() AS array<string>) AS traits", "id = 1 AS is_rejected", "1L AS count")
     patterns = materialize(union_all(counted, anchors).orderBy("traits", "is_rejected"), "patterns", total=F.sum("count"))
 
-    flags = F.transform(F.split(F.lit(" ".join(TRAITS)), " "), lambda t: F.array_contains("traits", t).cast("double"))
+    flags = F.transform(constant(TRAITS, "array<string>"), lambda t: F.array_contains("traits", t).cast("double"))
     label = F.col("is_rejected").cast("double").alias("label")
     penalty = regularization / patterns.metrics["total"]
     regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-4)
@@ -92,6 +92,6 @@ def train_rejection_model(examples: DataFrame, regularization: float = 1.0) -> D
 
 def score_rejection_risk(snapshots: DataFrame, model: DataFrame) -> DataFrame:
     """The snapshots with their chance of being refused, as ``risk``. The model has one row per trait."""
-    weights = F.from_json(F.lit(json.dumps(dict(model.select("trait", "weight").collect()))), "map<string, double>")
+    weights = constant(dict(model.select("trait", "weight").collect()), "map<string, double>")
     log_odds = F.aggregate(snapshot_traits(), weights[INTERCEPT], lambda total, trait: total + weights[trait])
     return snapshots.withColumn("risk", 1 / (1 + F.exp(-log_odds)))

@@ -1,14 +1,17 @@
 """Figures on the progress of the sync."""
 
+from collections.abc import Mapping
 from datetime import datetime
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.statuses import is_success
 from rosterflow.operators.running import running_sum, with_running
 from rosterflow.operators.sync.delivery import METHODS
 from rosterflow.operators.sync.extract import changed_contacts, changed_since, eligible_contacts, last_changes
+from rosterflow.sources.schemas import RUNS
 
 _COUNTED_ACTIONS = {"created": "create", "updated": "update", "deleted": "delete"}
 
@@ -23,18 +26,23 @@ def _with_message(runs: DataFrame) -> DataFrame:
 
 
 def outcome_counts() -> dict[str, Column]:
-    """The aggregates of a run's outcomes. ``processed`` counts queue rows, noops and superseded ones too."""
+    """The aggregates of a run's outcomes.
+
+    ``taken``, ``processed`` and ``dead`` count queue rows, noops and superseded ones too; the others count contacts.
+    """
     ok = F.col("ok")
+    rows_where = {"taken": F.lit(True), "processed": ok, "dead": F.col("given_up")}
     return {
         **{name: F.count_if(ok & (F.col("action") == action)) for name, action in _COUNTED_ACTIONS.items()},
-        "processed": F.coalesce(F.sum(F.when(ok, F.col("rows_queued"))), F.lit(0)),
+        **{name: F.zeroifnull(F.sum(F.when(holds, F.col("rows_queued")))) for name, holds in rows_where.items()},
         "failed": F.count_if(~ok),
     }
 
 
-def run_summary(outcomes: DataFrame) -> DataFrame:
-    """One row with a run's counts and its message."""
-    return _with_message(outcomes.agg(*(count.alias(name) for name, count in outcome_counts().items())))
+def run_summary(spark: SparkSession, figures: Mapping[str, Any]) -> DataFrame:
+    """A run's figures and its message, as one row of the runs table."""
+    values = [F.lit(figures[field.name]).cast(field.dataType).alias(field.name) for field in RUNS if field.name != "message"]
+    return _with_message(spark.range(0, 1, numPartitions=1).select(values))
 
 
 def processed_total(runs: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.namespaces import DEFAULT_NAMESPACES, Namespaces
-from rosterflow.operators.feeds.atom import list_counts
+from rosterflow.operators.feeds.atom import count_shapes
 from rosterflow.sources.documents import ingest_files
 from rosterflow.sources.feed_files import PAGE_SIZE, read_feed, write_feed
 from rosterflow.sources.tables import read_entries
@@ -22,9 +22,9 @@ def feed_export(
     """Write all entries into a new folder as one paged feed per kind, and return what the files read back as."""
     feed_dir = feed_dir or scratch_folder(spark, "feeds")
     write_feed(read_entries(spark, data_dir), feed_dir, "kind", page_size, namespaces=namespaces)
-    return read_feed(spark, feed_dir, namespaces).select(
-        "entry_id", F.col("feed").alias("kind"), "page_no", "title", "summary", "etag", "published", "updated", *list_counts()
-    )
+    values, counts = ("title", "summary", "etag", "published", "updated"), count_shapes(namespaces)
+    read_back = read_feed(spark, feed_dir, namespaces, ("entry_id", *values), **counts)
+    return read_back.select("entry_id", F.col("feed").alias("kind"), "page_no", *values, *counts)
 
 
 def load_documents(spark: SparkSession, file_dir: str, output_dir: str | None = None) -> DataFrame:

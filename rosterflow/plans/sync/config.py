@@ -52,14 +52,15 @@ class RemoteDirectory:
     def send(self, actions: DataFrame, state: JobState, config: "SyncConfig") -> DataFrame:
         """Call the service. Its answers are committed at once, so a run that stops later sends nothing again."""
         run_no = state.values["run_no"] + 1
-        earlier = state.history("answers").where(F.col("run_no") == run_no)
-        unsent = actions.join(earlier.select("queue_id"), "queue_id", "left_anti")
+        is_restart = state.values.get("answered_run") == run_no
+        unsent = actions.join(state.read("run_answers"), "queue_id", "left_anti") if is_restart else actions
         answers = deliver(route_requests(unsent, self.endpoint, config.profile_url), self.connect)
         commit = state.begin()
-        stored = commit.log("answers", answers.withColumn("run_no", F.lit(run_no).cast("bigint")))
-        commit.finish()
+        commit.log("answers", answers.withColumn("run_no", F.lit(run_no).cast("bigint")))
+        (commit.append if is_restart else commit.replace)("run_answers", answers)
+        commit.finish(answered_run=run_no)
 
-        read = extract_remote_ids(earlier.unionByName(stored.rows), self.endpoint.namespaces)
+        read = extract_remote_ids(state.read("run_answers"), self.endpoint.namespaces)
         entry_id = F.coalesce("remote_id", present("new_id"))
         ok = (F.col("action") == "noop") | (is_success() & entry_id.isNotNull())
         error = F.when(~ok, F.concat_ws(" ", F.col("status").cast("string"), "body"))

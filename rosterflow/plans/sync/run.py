@@ -35,7 +35,7 @@ from rosterflow.operators.sync.reports import outcome_counts, run_summary
 from rosterflow.plans.sync.config import SyncConfig
 from rosterflow.sources.schemas import DIRECTORY_ENTRIES, ID_MAP, RUNS, STORED_QUEUE
 from rosterflow.sources.tables import Sources
-from rosterflow.storage.scratch import Saved, concurrently, materialize, read_parts
+from rosterflow.storage.scratch import Saved, concurrently, read_parts
 from rosterflow.storage.state import Commit, JobState
 
 STATE_TABLES = {"queue": STORED_QUEUE, "id_map": ID_MAP, "directory": DIRECTORY_ENTRIES, "dead_letters": STORED_QUEUE}
@@ -71,6 +71,7 @@ def open_sync_state(
         last_queue_id=last_id,
         backlog_end=last_id,
         refilled=False,
+        one_row_per_contact=False,
         run_no=0,
         processed_total=0,
     )
@@ -132,6 +133,7 @@ def refill_queue(
         queue_depth=state.values["queue_depth"] + queued.size,
         last_queue_id=queued.metrics["last_id"] if queued.size else state.values["last_queue_id"],
         refilled=True,
+        one_row_per_contact=state.values["queue_depth"] == 0,
         **progress,
     )
     return queued.rows
@@ -145,17 +147,23 @@ def send_batch(state: JobState, config: SyncConfig, now: datetime, rewrite: bool
     """
     before = state.values
     batch, rest = next_batch(state.read("queue"), before["queue_depth"], config.max_processed)
-    sent = config.target.send(classify_actions(last_per_contact(batch)), state, config)
-    origin = (
-        F.when(F.col("queue_id") <= before["backlog_end"], "backlog")
-        .when(F.col("reason") == "leaver", "leaver")
-        .otherwise("member")
-    )
-    run = {"run_no": F.lit(before["run_no"] + 1).cast("bigint"), "run_at": instant(now)}
+    sent = config.target.send(_actions(batch, before), state, config)
+    run_no = F.lit(before["run_no"] + 1).cast("bigint")
+    given_up = ~F.col("ok") & (F.coalesce("attempts", F.lit(0)) + 1 >= config.max_attempts)
+
     commit = state.begin()
-    taken = F.coalesce(F.sum("rows_queued"), F.lit(0))
-    outcomes = commit.log("outcomes", sent.withColumns({"origin": origin, **run}), taken=taken, **outcome_counts())
-    processed_total = before["processed_total"] + outcomes.metrics["processed"]
+    judged = sent.withColumns({"given_up": given_up, "run_no": run_no, "run_at": instant(now)})
+    outcomes = commit.log("outcomes", judged, **outcome_counts())
+    run = {
+        **outcomes.metrics,
+        "run_no": before["run_no"] + 1,
+        "run_at": now,
+        "max_processed": config.max_processed,
+        "refilled": before["refilled"],
+        "mark": stored_mark(state),
+        "processed_total": before["processed_total"] + outcomes.metrics["processed"],
+        "remaining": before["queue_depth"] - outcomes.metrics["processed"] - outcomes.metrics["dead"],
+    }
 
     def book(name: str, key: str, changes: DataFrame) -> None:
         if rewrite and config.max_processed is None:
@@ -163,46 +171,53 @@ def send_batch(state: JobState, config: SyncConfig, now: datetime, rewrite: bool
         else:
             commit.merge(name, changes, [key])
 
-    def book_queue_and_run() -> int:
-        remaining = _book_queue(commit, batch, rest, outcomes, before["queue_depth"], config.max_attempts)
-        totals = {"max_processed": config.max_processed, "processed_total": processed_total, "remaining": remaining}
-        facts = {name: F.lit(value).cast("bigint") for name, value in totals.items()}
-        facts |= {"refilled": F.lit(before["refilled"]), "mark": instant(stored_mark(state)), **run}
-        commit.log("runs", run_summary(outcomes.rows).withColumns(facts).select(RUNS.names))
-        return remaining
-
-    writes = [book_queue_and_run]
-    if any(outcomes.metrics[count] for count in ("created", "updated", "deleted")):
+    writes = [
+        lambda: commit.log("runs", run_summary(state.spark, run)),
+        lambda: _book_queue(commit, batch, rest if run["taken"] < before["queue_depth"] else None, outcomes),
+    ]
+    if run["created"] or run["updated"] or run["deleted"]:
         writes += [
             lambda: book("id_map", "contact_id", id_map_changes(state.read("id_map"), outcomes.rows, now)),
             lambda: book("directory", "remote_id", directory_changes(outcomes.rows, config.profile_url)),
         ]
-    remaining, *_ = concurrently(state.spark, *writes)
+    concurrently(state.spark, *writes)
     commit.finish(
-        queue_depth=remaining,
+        queue_depth=run["remaining"],
         backlog_end=before["last_queue_id"],
         refilled=False,
-        run_no=before["run_no"] + 1,
-        processed_total=processed_total,
+        run_no=run["run_no"],
+        processed_total=run["processed_total"],
         **progress,
     )
     return outcomes.rows
 
 
-def _book_queue(commit: Commit, batch: DataFrame, rest: DataFrame, outcomes: Saved, depth: int, max_attempts: int) -> int:
-    """Write what stays queued, the failed rows and those not reached yet, and return how much that is."""
-    staying = []
-    if outcomes.metrics["failed"]:
-        failed = materialize(failed_rows(batch, outcomes.rows), "failed-rows", most=F.max("attempts"))
-        is_dead = F.col("attempts") >= max_attempts
-        staying.append(failed.rows.where(~is_dead))
-        if failed.metrics["most"] >= max_attempts:
-            commit.append("dead_letters", failed.rows.where(is_dead))
-    if outcomes.metrics["taken"] < depth:
+def _actions(batch: DataFrame, progress: Mapping[str, Any]) -> DataFrame:
+    """What to send for each contact of the batch, and the ``origin`` of the row that decides it."""
+    if progress["one_row_per_contact"]:
+        last = batch.withColumn("rows_queued", F.lit(1).cast("bigint"))
+    else:
+        last = last_per_contact(batch, attempts=F.max("attempts"))
+    origin = (
+        F.when(F.col("queue_id") <= progress["backlog_end"], "backlog")
+        .when(F.col("reason") == "leaver", "leaver")
+        .otherwise("member")
+    )
+    return classify_actions(last).withColumn("origin", origin)
+
+
+def _book_queue(commit: Commit, batch: DataFrame, rest: DataFrame | None, outcomes: Saved) -> None:
+    """Write the dead letters, and as the new queue the rows to try again and those not reached yet."""
+    counts, staying = outcomes.metrics, []
+    if counts["dead"]:
+        commit.append("dead_letters", failed_rows(batch, outcomes.rows.where("given_up")))
+    if counts["processed"] + counts["dead"] < counts["taken"]:
+        staying.append(failed_rows(batch, outcomes.rows.where("NOT ok AND NOT given_up")))
+    if rest is not None:
         remapped = outcomes.rows.where(F.col("ok") & F.col("action").isin("create", "delete"))
         new_ids = remapped.withColumn("new_id", F.when(F.col("action") == "create", F.col("entry_id")))
         staying.append(carry_remote_ids(rest, new_ids).drop("id_change"))
-    if not staying:
+    if staying:
+        commit.replace("queue", union_all(*staying))
+    else:
         commit.adopt("queue", STORED_QUEUE)
-        return 0
-    return commit.replace("queue", union_all(*staying)).size

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.functions.arrays import constant
 from rosterflow.functions.text import after_last
 from rosterflow.sources.feed_files import read_files
 
@@ -32,7 +33,7 @@ def ingest_files(spark: SparkSession, path: str) -> DataFrame:
     Like every Spark file source this skips empty files and names that start with a dot or an underscore.
     """
     extension = F.lower(after_last(F.substring_index("path", "/", -1), "."))
-    mime_types = F.map_from_arrays(F.lit(list(MIME_TYPES)), F.lit(list(MIME_TYPES.values())))
+    mime_types = constant(MIME_TYPES, "map<string, string>")
     return read_files(spark, path).select(
         F.col("path").alias("title"),
         extension.alias("extension"),

@@ -1,5 +1,7 @@
 """Folders of Atom feed files, one page to a file."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,18 +28,25 @@ def read_feed_pages(spark: SparkSession, path: str) -> DataFrame:
     return read_files(spark, path).select("path", F.col("content").alias("body"))
 
 
-def read_feed(spark: SparkSession, path: str, namespaces: Namespaces = DEFAULT_NAMESPACES) -> DataFrame:
+def read_feed(
+    spark: SparkSession,
+    path: str,
+    namespaces: Namespaces = DEFAULT_NAMESPACES,
+    fields: Sequence[str] = ENTRY_FIELDS,
+    **extra: xml.Shape,
+) -> DataFrame:
     """The typed entries of a folder of feed files, and a row with an ``error`` for each unreadable file.
 
     ``feed`` is the last segment of the feed's id, and ``page_no`` follows from the page's own figures.
+    Only the named ``fields``, and any ``extra`` ones, are taken out of the XML.
     """
-    entries = xml.every(namespaces.atom.tag("entry"), entry_shape(namespaces))
+    entries = xml.every(namespaces.atom.tag("entry"), entry_shape(namespaces, fields, **extra))
     feed_id = xml.last(namespaces.atom.tag("id"))
     pages = parse_pages(read_feed_pages(spark, path), namespaces, feed_id=feed_id, entries=entries, **figure_shapes(namespaces))
     pages_before = F.floor(F.try_divide(whole_number("start_index") - 1, whole_number("items_per_page")))
     name = F.try_url_decode(F.substring_index("feed_id", "/", -1))
     placed = pages.select("path", name.alias("feed"), (pages_before + 1).alias("page_no"), "error", "entries")
-    return typed_entries(entry_rows(placed), ENTRY_FIELDS)
+    return typed_entries(entry_rows(placed), fields)
 
 
 def write_feed(

@@ -72,6 +72,7 @@ RUNS = struct_of(
     deleted=BIGINT,
     processed=BIGINT,
     failed=BIGINT,
+    dead=BIGINT,
     processed_total=BIGINT,
     remaining=BIGINT,
     message=STRING,

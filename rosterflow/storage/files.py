@@ -9,7 +9,8 @@ class SharedFolder:
     """A folder reached through the session's Hadoop settings, so that paths mean what they mean to Spark."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._read_text = getattr(spark._jvm, "org.apache.commons.io.IOUtils").toString
         self._folder = self._path(path)
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -18,18 +19,15 @@ class SharedFolder:
         self._files.mkdirs(self._folder)
         return self._files.makeQualified(self._folder).toUri().toASCIIString()
 
-    def file_names(self) -> list[str]:
-        """The names of the finished files, sorted; none if the folder does not exist."""
-        if not self._files.exists(self._folder):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._folder))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def has_file(self, name: str) -> bool:
+        """Whether the file exists."""
+        return self._files.exists(self._path(self._folder, name))
 
     def read_file(self, name: str) -> str:
         """The text of a file."""
         stream = self._files.open(self._path(self._folder, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._read_text(stream, "UTF-8")
         finally:
             stream.close()
 

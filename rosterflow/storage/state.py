@@ -10,7 +10,8 @@ A run that stops before its commit leaves the previous state untouched. Nothing
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Sequence
 from functools import partial
 from typing import Any
 from uuid import uuid4
@@ -37,7 +38,8 @@ class JobState:
         self.spark = spark
         self.folder = str(folder) if folder else scratch_folder(spark, "job")
         self._commits = SharedFolder(spark, f"{self.folder}/_commits")
-        self._record = next(self._records(), {"version": 0, "values": {}, "tables": {}, "logs": {}})
+        version = self._last_version()
+        self._record = self._read_record(version) if version else {"version": 0, "values": {}, "tables": {}}
 
     @property
     def version(self) -> int:
@@ -61,7 +63,8 @@ class JobState:
 
     def history(self, name: str) -> DataFrame:
         """The rows that all commits so far have logged under that name."""
-        logs = [record["logs"][name] for record in self._records() if name in record["logs"]]
+        records = map(self._read_record, range(1, self.version + 1))
+        logs = [record["logs"][name] for record in records if name in record["logs"]]
         if not logs:
             raise KeyError(f"{self.folder} holds no log {name!r}")
         return _read(self.spark, {**logs[0], "parts": [path for log in logs for path in log["parts"]]})
@@ -73,12 +76,18 @@ class JobState:
     def advance(self, tables: dict, logs: dict, values: dict) -> None:
         """Make a commit visible. Fails if another run has committed since this state was read."""
         record = {"version": self.version + 1, "values": {**self.values, **values}, "tables": tables, "logs": logs}
-        self._commits.create_file(f"{record['version']:08d}.json", json.dumps(record))
+        self._commits.create_file(_file_name(record["version"]), json.dumps(record))
         self._record = record
 
-    def _records(self) -> Iterator[dict]:
-        """The commit records, newest first."""
-        return (json.loads(self._commits.read_file(name)) for name in reversed(self._commits.file_names()))
+    def _read_record(self, version: int) -> dict:
+        return json.loads(self._commits.read_file(_file_name(version)))
+
+    def _last_version(self) -> int:
+        """Versions have no gaps, so the last one is found without listing a folder that grows with every run."""
+        bound = 1
+        while self._commits.has_file(_file_name(bound)):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=lambda version: not self._commits.has_file(_file_name(version)))
 
 
 class Commit:
@@ -174,6 +183,10 @@ def publish_with_quarantine(
     return publish_routed(folder, rows, table, **{name: columns, "quarantine": [*quarantined, "error"]})
 
 
+def _file_name(version: int) -> str:
+    return f"{version:08d}.json"
+
+
 def _table(schema: StructType, *paths: str) -> dict:
     return {"schema": schema.jsonValue(), "parts": list(paths), "changes": []}
 

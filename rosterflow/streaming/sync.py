@@ -33,8 +33,10 @@ def follow_change_log(
     """A writer that keeps the directory in step with a stream of log rows later than ``since``.
 
     The stream's offsets take the place of the moving mark, so a late row is synced like any other. The other
-    source tables, group membership among them, are read afresh from ``location`` for every batch.
+    source tables, group membership among them, are read afresh from ``location`` for every batch. A run takes
+    the whole queue: bound its size at the stream's source, for instance with ``maxFilesPerTrigger``.
     """
+    config = replace(config, max_processed=None)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -57,7 +59,7 @@ def _backfill(
         commit = state.begin()
         commit.replace("id_map", usable_mappings(read_table(spark, data_dir, "id_map")))
         commit.finish()
-    config = replace(config, max_processed=None, target=TableDirectory(upsert=True))
+    config = replace(config, target=TableDirectory(upsert=True))
     job = partial(follow_change_log, location=data_dir, state_dir=state.folder, config=config, since=mark, clock=lambda: NOW)
     return replay(read_table(spark, data_dir, "change_log"), "log_id", state.folder, job, batches)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.operators import running
 from rosterflow.operators.ordering import Descending, sort_columns
-from rosterflow.operators.skew import lookup, slice_number
+from rosterflow.operators.skew import Slicer, lookup
 from tests.support.tables import tuples
 
 ROWS = st.lists(
@@ -72,8 +72,12 @@ def test_texts_are_joined_in_order_across_slices(spark, tiny_slices):
     expected = "'".join(map(str, reversed(range(58))))
 
     assert tuples(groups.joined(rows, "text", "'")) == [(False, 2, "59'58"), (True, 58, expected)]
-    parts = tuples(groups.joined_parts(rows, "text", "'").where("key"), "part_no", "joined")
-    assert len(parts) > 5 and "'".join(text for _, text in parts) == expected
+
+
+@pytest.mark.parametrize("n", [1, 4, 5, 60, 103])
+def test_selection_is_exact_however_unevenly_the_values_lie(spark, tiny_slices, n):
+    values = sorted([-(2**63), 2**63 - 1, *range(-50, 40), *(7**power for power in range(10, 21))])
+    assert running.nth_smallest(spark.createDataFrame(zip(values), "id bigint"), "id", n) == values[n - 1]
 
 
 def test_a_hot_group_is_cut_even_where_its_leading_order_column_ties(spark, plain_shuffles):
@@ -81,7 +85,7 @@ def test_a_hot_group_is_cut_even_where_its_leading_order_column_ties(spark, plai
         "if(id % 3 = 0, id, -1) AS key", "timestamp_micros(1700000000000001) AS time", "md5(CAST(id AS string)) AS name"
     )
     order = [Descending("time"), "name"]
-    slices = dict(rows.groupBy(slice_number(rows, ["key"], order)).count().collect())
+    slices = dict(Slicer(rows, ["key"], order).with_slice(rows, "slice").groupBy("slice").count().collect())
 
     assert slices.pop(None) == 100_000
     assert max(slices.values()) < 15_000
