@@ -37,7 +37,7 @@ def _sync(options: Namespace) -> None:
     config = _config(options)
     state = open_sync_state(_session(), options.state, options.since, dict(options.adopt))
     sources = scan_sources(state.spark, _location(options), id_map=state.read("id_map"))
-    sync_once(sources, state, config, options.now or datetime.now(UTC))
+    sync_once(sources, state, config, options.now or datetime.now(UTC), options.repair)
     _show_runs(state, 1)
 
 
@@ -151,10 +151,13 @@ def _parser() -> ArgumentParser:
 
     parser = ArgumentParser(prog="rosterflow")
     command = parser.add_subparsers(required=True).add_parser
-    command("sync", parents=[reading, sending, clocked], help="make one sync run").set_defaults(command=_sync)
     command("drain", parents=[sending, clocked], help="send until the queue is empty").set_defaults(command=_drain)
     command("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
 
+    sync = command("sync", parents=[reading, sending, clocked], help="make one sync run")
+    sync.add_argument("--repair", action="store_true", help="compare all contacts instead of following the log")
+    sync.set_defaults(command=_sync)
+
     follow = command("follow", parents=[reading, sending], help="sync from a growing folder of change-log files")
     follow.add_argument("--log", required=True, help="folder into which Parquet files of log rows arrive")
     follow.add_argument("--every", help="interval such as '1 minute'; without it, stop once caught up")

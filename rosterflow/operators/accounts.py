@@ -19,16 +19,22 @@ ACCOUNT_ACTIONS = ("create", "update", "suspend", "restore", "delete")
 LINK_TYPES = ("nickname", "list", "recipient")
 
 
-def judge_user_commands(commands: DataFrame) -> DataFrame:
+def judge_user_commands(commands: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
     """The user commands, once each, with the ``reason`` for which a command is refused, or null if it applies.
 
     An account exists after any create and is gone after any delete, whether that command was refused or not.
+    ``accounts`` is an earlier result for later commands to build on; each enters as the create that would make it.
     """
     users = commands.where(F.col("object_type") == "user")
     distinct = users.select("command_id", F.lower("target").alias("user_name"), "action", *ACCOUNT_FIELDS).distinct()
+    script = distinct.withColumns({"suspended": F.col("action") == "suspend", "refused": F.lit(0).cast("bigint")})
+    if accounts is not None:
+        script = union_all(
+            script, accounts.withColumnRenamed("last_command_id", "command_id").withColumn("action", F.lit("create"))
+        )
     action = F.col("action")
     existence = F.when(action.isin("create", "delete"), F.struct("command_id", (action == "create").alias("exists")))
-    traced = with_running(distinct, ["user_name"], ["command_id"], before=earlier_max(existence))
+    traced = with_running(script, ["user_name"], ["command_id"], before=earlier_max(existence))
     exists = F.col("before.exists").eqNullSafe(True)
     reason = (
         F.when(F.col("user_name").isNull(), "no_target")
@@ -54,9 +60,9 @@ def resulting_accounts(judged: DataFrame) -> DataFrame:
 
     accounts = judged.groupBy("user_name").agg(
         *map(last_set, ACCOUNT_FIELDS),
-        F.max_by(action == "suspend", F.when(action != "update", applied_id)).alias("suspended"),
+        F.max_by("suspended", F.when(action != "update", applied_id)).alias("suspended"),
         F.max(applied_id).alias("last_command_id"),
-        F.count("reason").alias("refused"),
+        (F.sum("refused") + F.count("reason")).alias("refused"),
         F.max_by(action != "delete", applied_id).alias("exists"),
     )
     return accounts.where(F.col("exists")).drop("exists")
@@ -70,7 +76,9 @@ def link_commands(commands: DataFrame, types: Sequence[str] = LINK_TYPES) -> Dat
     return complete.select("object_type", F.lower("target").alias("target"), member, "command_id", "action")
 
 
-def apply_link_edits(commands: DataFrame, types: Sequence[str] = LINK_TYPES, links: DataFrame | None = None) -> DataFrame:
+def apply_link_edits(
+    commands: DataFrame, types: Sequence[str] = LINK_TYPES, links: DataFrame | None = None
+) -> DataFrame:
     """``(object_type, target, member, command_id)`` for the links that exist after the commands.
 
     Deleting a list removes its recipients for good. ``links`` is an earlier result for the commands to build on.
@@ -96,7 +104,9 @@ def resolve_links(links: DataFrame, lookups: Mapping[str, tuple[str, str]]) -> D
     directions = [
         F.when(
             F.col("object_type") == link_type,
-            F.struct(F.lit(name).alias("lookup"), F.col(side).alias("lookup_key"), F.col(other_side[side]).alias("answer")),
+            F.struct(
+                F.lit(name).alias("lookup"), F.col(side).alias("lookup_key"), F.col(other_side[side]).alias("answer")
+            ),
         )
         for name, (link_type, side) in lookups.items()
     ]

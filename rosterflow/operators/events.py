@@ -30,7 +30,9 @@ def events_in_range(events: DataFrame, start: datetime, end: datetime) -> DataFr
 
 def flatten_reminders(events: DataFrame) -> DataFrame:
     """One row per reminder, with the field that is its ``basis`` and when it is due. Amounts never add up."""
-    reminders = event_times(events).select("entry_id", "time_no", "start_time", F.posexplode("reminders").alias("index", "reminder"))
+    reminders = event_times(events).select(
+        "entry_id", "time_no", "start_time", F.posexplode("reminders").alias("index", "reminder")
+    )
     absolute = F.col("reminder.absolute_time")
     basis, due_at = F.when(absolute.isNotNull(), "absolute_time"), F.when(absolute.isNotNull(), absolute)
     for unit, seconds in _REMINDER_SECONDS.items():
@@ -51,7 +53,9 @@ def flatten_reminders(events: DataFrame) -> DataFrame:
 def flatten_attendees(events: DataFrame) -> DataFrame:
     """One row per attendee. An event without any keeps one row, with ``attendee_no`` 0."""
     first_start = F.array_min("event.times.start_time").alias("first_start")
-    rows = events.select("entry_id", "event.place", first_start, F.posexplode_outer("event.attendees").alias("index", "who"))
+    rows = events.select(
+        "entry_id", "event.place", first_start, F.posexplode_outer("event.attendees").alias("index", "who")
+    )
     return rows.select(
         "entry_id",
         F.coalesce(F.col("index") + 1, F.lit(0)).alias("attendee_no"),

@@ -32,7 +32,9 @@ def entry_shape(namespaces: Namespaces, fields: Sequence[str] = ENTRY_FIELDS, **
         **{name: xml.last(atom(name)) for name in _TIMES},
         "etag": xml.local_attribute("etag"),
         "authors": xml.every(atom("author"), xml.record(name=xml.last(atom("name")), email=xml.last(atom("email")))),
-        "categories": xml.every(atom("category"), xml.record(scheme=xml.attribute("scheme"), term=xml.attribute("term"))),
+        "categories": xml.every(
+            atom("category"), xml.record(scheme=xml.attribute("scheme"), term=xml.attribute("term"))
+        ),
         "links": links_shape(namespaces),
     }
     return xml.record(**{field: shapes[field] for field in fields}, **extra)

@@ -18,7 +18,9 @@ UNKNOWN = "unknown"
 
 def _with_stored_entry(entries: DataFrame, commands: DataFrame) -> DataFrame:
     """The entry commands, once each, with what the table holds for their target."""
-    edits = commands.where(F.col("object_type") == "entry").select("command_id", "issued_at", "action", "target", "etag", "title")
+    edits = commands.where(F.col("object_type") == "entry").select(
+        "command_id", "issued_at", "action", "target", "etag", "title"
+    )
     stored = entries.selectExpr("entry_id AS target", "etag AS old_etag", "title AS old_title", "true AS is_stored")
     return lookup(edits.distinct(), stored, ["target"], like=edits).fillna(False, "is_stored")
 
@@ -37,7 +39,9 @@ def _outcome(exists: Column, current_etag: Column) -> Column:
 
 def dry_run(entries: DataFrame, commands: DataFrame) -> DataFrame:
     """What each command would do if it were the only one."""
-    judged = _with_stored_entry(entries, commands).withColumn("outcome", _outcome(F.col("is_stored"), F.col("old_etag")))
+    judged = _with_stored_entry(entries, commands).withColumn(
+        "outcome", _outcome(F.col("is_stored"), F.col("old_etag"))
+    )
     applies = F.col("outcome") == "applied"
     return judged.select(
         "command_id",
@@ -66,9 +70,13 @@ def conditional_write(entries: DataFrame, commands: DataFrame) -> DataFrame:
     judged = traced.withColumn("outcome", _outcome(F.coalesce("before.exists", "is_stored"), current_etag))
 
     title = F.when(action != "delete", F.col("title")).alias("title")
-    written = histories.with_running(judged, last=running_max(F.when(F.col("outcome") == "applied", F.struct("command_id", title))))
+    written = histories.with_running(
+        judged, last=running_max(F.when(F.col("outcome") == "applied", F.struct("command_id", title)))
+    )
     title_after = F.when(F.col("last").isNull(), F.col("old_title")).otherwise(F.col("last.title"))
-    return written.select("command_id", "issued_at", "action", "target", "etag", "title", "outcome", title_after.alias("title_after"))
+    return written.select(
+        "command_id", "issued_at", "action", "target", "etag", "title", "outcome", title_after.alias("title_after")
+    )
 
 
 def edited_entries(entries: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -65,7 +65,10 @@ def filter_period(entries: DataFrame, period: str, now: datetime, field: str = "
 
 
 def filter_categories(
-    entries: DataFrame, all_of: Sequence[Category] = (), any_of: Sequence[Category] = (), none_of: Sequence[Category] = ()
+    entries: DataFrame,
+    all_of: Sequence[Category] = (),
+    any_of: Sequence[Category] = (),
+    none_of: Sequence[Category] = (),
 ) -> DataFrame:
     """The entries that have all required categories, one of the alternatives and none of the excluded."""
     conditions = [category.is_listed() for category in all_of] + [~category.is_listed() for category in none_of]
@@ -112,4 +115,6 @@ def _rank(facet: str, level: str) -> int:
 
 def filter_facets(entries: DataFrame, **facets_of_kind: Column) -> DataFrame:
     """The entries that pass the :func:`has_facets` of their kind. Kinds that are not named never pass."""
-    return entries.where(reduce(or_, ((F.col("kind") == kind) & ok for kind, ok in facets_of_kind.items()), F.lit(False)))
+    return entries.where(
+        reduce(or_, ((F.col("kind") == kind) & ok for kind, ok in facets_of_kind.items()), F.lit(False))
+    )

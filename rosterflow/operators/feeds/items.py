@@ -39,7 +39,9 @@ def edit_attributes(items: DataFrame, add: Sequence[Attribute] = (), remove: Seq
 
 def item_attributes(items: DataFrame, name: str | None = None) -> DataFrame:
     """One row per attribute, or per attribute of one name, with its ``pos`` and its ``value_no`` under its name."""
-    rows = items.select("entry_id", F.col("attributes.name").alias("names"), F.posexplode("attributes").alias("index", "item"))
+    rows = items.select(
+        "entry_id", F.col("attributes.name").alias("names"), F.posexplode("attributes").alias("index", "item")
+    )
     pos = F.col("index") + 1
     namesakes = F.filter(F.slice("names", 1, pos), lambda other: other.eqNullSafe(F.col("item.name")))
     listed = rows.select(

@@ -38,7 +38,9 @@ def tag_weights(entries: DataFrame, scopes: Mapping[str, str]) -> DataFrame:
     is_first = (F.array_position("tags", F.col("tag")) == F.col("index") + 1).alias("is_first")
     keyed = listed.select("tag", is_first, *(F.col(column).alias(scope) for scope, column in scopes.items()))
     scoped = keyed.unpivot(["tag", "is_first"], list(scopes), "scope", "scope_key").where("scope_key IS NOT NULL")
-    return scoped.groupBy("scope", "scope_key", "tag").agg(F.count("*").alias("weight"), F.count_if("is_first").alias("entries"))
+    return scoped.groupBy("scope", "scope_key", "tag").agg(
+        F.count("*").alias("weight"), F.count_if("is_first").alias("entries")
+    )
 
 
 def flatten_media(videos: DataFrame, player_type: str = PLAYER_TYPE) -> DataFrame:
@@ -77,7 +79,9 @@ def filter_radius(points: DataFrame, places: Mapping[str, tuple[float, float]],
         in_band = F.abs(F.col("latitude") - latitude) <= km / KM_PER_DEGREE + 1e-6
         return F.when(in_band, distance_km(F.col("latitude"), F.col("longitude"), F.lit(latitude), F.lit(longitude)))
 
-    distances = [F.struct(F.lit(name).alias("place"), distance_to(*at).alias("distance_km")) for name, at in places.items()]
+    distances = [
+        F.struct(F.lit(name).alias("place"), distance_to(*at).alias("distance_km")) for name, at in places.items()
+    ]
     return points.select("*", F.inline(F.array(*distances))).where(F.col("distance_km") <= km)
 
 
@@ -85,7 +89,9 @@ def video_ratings(activities: DataFrame) -> DataFrame:
     """Every act of rating a video: ``video_id``, ``rater`` and the ``rating``, null if it is off the scale."""
     rated = activities.where((F.col("activity.type") == "video_rated") & F.col("activity.video_id").isNotNull())
     rating = F.when(F.col("activity.rating").between(LOWEST_RATING, HIGHEST_RATING), F.col("activity.rating"))
-    return rated.select("activity.video_id", F.col("owner").alias("rater"), rating.alias("rating"), "updated", "entry_id")
+    return rated.select(
+        "activity.video_id", F.col("owner").alias("rater"), rating.alias("rating"), "updated", "entry_id"
+    )
 
 
 def final_ratings(ratings: DataFrame) -> DataFrame:
@@ -98,23 +104,32 @@ def final_ratings(ratings: DataFrame) -> DataFrame:
 def rating_summary(ratings: DataFrame) -> DataFrame:
     """Per video, the number of raters, the mean of their final ratings, and the number of rejected ratings."""
     return final_ratings(ratings).groupBy("video_id").agg(
-        F.count("rating").alias("num_raters"), F.avg("rating").alias("average_rating"), F.sum("rejected").alias("rejected")
+        F.count("rating").alias("num_raters"), F.avg("rating").alias(
+            "average_rating"
+        ), F.sum("rejected").alias("rejected")
     )
 
 
-def standard_charts(videos: DataFrame, ratings: DataFrame, periods: Sequence[str], now: datetime, size: int) -> DataFrame:
+def standard_charts(
+    videos: DataFrame, ratings: DataFrame, periods: Sequence[str], now: datetime, size: int
+) -> DataFrame:
     """The most viewed, top rated and recently featured videos among those published in each period."""
     means = ratings.groupBy(F.col("video_id").alias("entry_id")).agg(F.avg("rating").alias("top_rated"))
     metrics = videos.join(means, "entry_id", "left").select(
         "entry_id",
-        F.explode(F.array(*(F.when(in_period("published", period, now), period) for period in periods))).alias("period"),
+        F.explode(
+            F.array(*(F.when(in_period("published", period, now), period) for period in periods))
+        ).alias("period"),
         F.col("video.views").alias("most_viewed"),
         F.floor(F.unix_micros("video.featured_at") / 1_000_000).alias("recently_featured"),
         "top_rated",
     )
     # Ranking by the pair keeps view counts in order even where they are too large for a double to tell apart.
     charts = [
-        F.when(F.col(chart).isNotNull(), F.struct(F.col(chart).cast("double").alias("value"), F.floor(chart).alias("whole"))).alias(chart)
+        F.when(
+            F.col(chart).isNotNull(),
+            F.struct(F.col(chart).cast("double").alias("value"), F.floor(chart).alias("whole")),
+        ).alias(chart)
         for chart in ("most_viewed", "recently_featured", "top_rated")
     ]
     ranked = metrics.where(F.col("period").isNotNull()).unpivot(["entry_id", "period"], charts, "chart", "metric")

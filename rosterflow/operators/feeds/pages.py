@@ -67,8 +67,12 @@ def page_contacts(pages: DataFrame, namespaces: Namespaces = DEFAULT_NAMESPACES)
     labelled = {"rel": xml.attribute("rel"), "primary": xml.attribute("primary")}
     contact = xml.record(
         id=xml.last(namespaces.atom.tag("id")),
-        websites=xml.every(namespaces.contact.tag("website"), xml.record(rel=labelled["rel"], href=xml.attribute("href"))),
-        name=xml.first(data("name"), xml.record(given=xml.first(data("givenName")), family=xml.first(data("familyName")))),
+        websites=xml.every(
+            namespaces.contact.tag("website"), xml.record(rel=labelled["rel"], href=xml.attribute("href"))
+        ),
+        name=xml.first(
+            data("name"), xml.record(given=xml.first(data("givenName")), family=xml.first(data("familyName")))
+        ),
         organization=xml.first(
             data("organization"), xml.record(name=xml.first(data("orgName")), title=xml.first(data("orgTitle")))
         ),
@@ -123,8 +127,12 @@ def figure_shapes(namespaces: Namespaces) -> dict[str, xml.Shape]:
 def page_totals(pages: DataFrame, namespaces: Namespaces = DEFAULT_NAMESPACES) -> DataFrame:
     """Each readable page's figures and neighbours, and whether it holds as many entries as it announces."""
     entry_count = xml.count(namespaces.atom.tag("entry"))
-    parsed = parse_pages(pages, namespaces, entry_count=entry_count, links=links_shape(namespaces), **figure_shapes(namespaces))
-    figures = parsed.where(F.col("error").isNull()).withColumns({name: whole_number(trim_ascii(name)) for name in _FIGURES})
+    parsed = parse_pages(
+        pages, namespaces, entry_count=entry_count, links=links_shape(namespaces), **figure_shapes(namespaces)
+    )
+    figures = parsed.where(F.col("error").isNull()).withColumns(
+        {name: whole_number(trim_ascii(name)) for name in _FIGURES}
+    )
     left = F.col("total_results") - F.col("start_index") + 1
     is_announced = left.isNotNull() & F.col("items_per_page").isNotNull()
     expected = F.when(is_announced, F.greatest(F.least(F.col("items_per_page"), left), F.lit(0)))
@@ -142,7 +150,9 @@ def page_totals(pages: DataFrame, namespaces: Namespaces = DEFAULT_NAMESPACES) -
 def _newest_pages(pages: DataFrame, namespaces: Namespaces) -> DataFrame:
     """``(url, next_link, entry_ids)`` from the last readable fetch of every address."""
     entry_ids = xml.every(namespaces.atom.tag("entry"), xml.last(namespaces.atom.tag("id")))
-    parsed = parse_pages(pages.where(F.col("url").isNotNull()), namespaces, links=links_shape(namespaces), entry_ids=entry_ids)
+    parsed = parse_pages(
+        pages.where(F.col("url").isNotNull()), namespaces, links=links_shape(namespaces), entry_ids=entry_ids
+    )
     readable = parsed.where(F.col("error").isNull()).withColumn("next_link", first_with("links", "rel", "next"))
     return first_per_key(readable, ["url"], [Descending(pages.columns[0])]).select("url", "next_link", "entry_ids")
 

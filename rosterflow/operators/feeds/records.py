@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions import xml_read as xml
 from rosterflow.functions.namespaces import DEFAULT_NAMESPACES, Namespaces
+from rosterflow.operators.feeds.paging import paginate
 from rosterflow.operators.ordering import Descending
 from rosterflow.operators.running import OrderedGroups
 
@@ -16,7 +17,9 @@ SECTION_ELEMENTS = {"Conditions": "Problems", "Allergies": "Alerts", "LabResults
 _NEWEST_FIRST = [Descending("updated"), "entry_id"]
 
 
-def extract_sections(records: DataFrame, sections: Sequence[str], namespaces: Namespaces = DEFAULT_NAMESPACES) -> DataFrame:
+def extract_sections(
+    records: DataFrame, sections: Sequence[str], namespaces: Namespaces = DEFAULT_NAMESPACES
+) -> DataFrame:
     """One row per element of these sections, at any depth, and one with ``error`` and content per bad record."""
     element = xml.record(child_count=xml.count("*"), text=xml.TEXT)
     found = {name: xml.anywhere(namespaces.record.tag(SECTION_ELEMENTS.get(name, name)), element) for name in sections}
@@ -29,7 +32,9 @@ def extract_sections(records: DataFrame, sections: Sequence[str], namespaces: Na
         )
 
     matches = F.inline_outer(F.concat(*map(numbered, found)))
-    rows = parsed.select("entry_id", "owner", "content", "xml.error", matches).where("section IS NOT NULL OR error IS NOT NULL")
+    rows = parsed.select("entry_id", "owner", "content", "xml.error", matches).where(
+        "section IS NOT NULL OR error IS NOT NULL"
+    )
     return rows.select(
         "entry_id",
         "section",
@@ -51,3 +56,10 @@ def digest_entries(entries: DataFrame, by: str) -> DataFrame:
         F.min_by("title", F.struct(-F.unix_micros("updated"), "entry_id")).alias("latest_title"),
     )
     return figures.join(ids, by).withColumnsRenamed({"items": "entry_count", "joined": "entry_ids"})
+
+
+def digest_pages(entries: DataFrame, by: str, size: int) -> DataFrame:
+    """The id lists of :func:`digest_entries` cut into pages, so that no row grows with the size of its group."""
+    paged = paginate(entries.select(by, "entry_id", "updated"), [by], [Descending("updated")], size)
+    in_order = F.sort_array(F.collect_list(F.struct("result_no", "entry_id")))["entry_id"]
+    return paged.groupBy(by, "page_no", "total_results", "has_next").agg(F.array_join(in_order, " ").alias("entry_ids"))

@@ -5,9 +5,17 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.arrays import first_with
 from rosterflow.operators.ordering import Descending, top_per_key
-from rosterflow.operators.running import group_size, position, with_running
+from rosterflow.operators.running import OrderedGroups, group_size, position, with_running
 from rosterflow.operators.skew import lookup
 
+# The feeds of a user, each with the activity that adds to it and the field that names what is added.
+PERSONAL_FEEDS = {
+    "uploads": ("video_uploaded", "activity.video_id"),
+    "favorites": ("video_favorited", "activity.video_id"),
+    "subscriptions": ("user_subscription_added", "activity.user_name"),
+    "friends": ("friend_added", "activity.user_name"),
+}
+
 
 def link_href(rel: str) -> Column:
     """The address of an entry's first link with that relation, even if it is null."""
@@ -52,9 +60,27 @@ def child_entries(entries: DataFrame) -> DataFrame:
     )
 
 
+def personal_feeds(activities: DataFrame, videos: DataFrame) -> DataFrame:
+    """Every user's ``PERSONAL_FEEDS``: each video or user once, most recently added first, videos with their title."""
+    items = [
+        F.when(F.col("activity.type") == action, F.struct(F.lit(feed).alias("feed"), F.col(item).alias("item")))
+        for feed, (action, item) in PERSONAL_FEEDS.items()
+    ]
+    named = activities.select(
+        F.col("owner").alias("user_name"), "updated", F.inline(F.array(F.coalesce(*items)))
+    ).dropna()
+    added = named.groupBy("user_name", "feed", "item").agg(F.max("updated").alias("updated"))
+    feeds = OrderedGroups(named, ["user_name", "feed"], [Descending("updated"), "item"])
+    titles = videos.selectExpr("entry_id AS item", "title")
+    titled = lookup(feeds.with_running(added, item_no=position()), titles, ["item"], like=named)
+    return titled.select("user_name", "feed", "item_no", "item", "title", F.col("updated").alias("added_at"))
+
+
 def friendships(activities: DataFrame) -> DataFrame:
     """``(user_name, friend)`` for every time that a user added someone else. Friendship goes one way."""
-    added = activities.where((F.col("activity.type") == "friend_added") & (F.col("activity.user_name") != F.col("owner")))
+    added = activities.where(
+        (F.col("activity.type") == "friend_added") & (F.col("activity.user_name") != F.col("owner"))
+    )
     return added.selectExpr("owner AS user_name", "activity.user_name AS friend")
 
 

@@ -46,7 +46,9 @@ def search_text(entries: DataFrame, terms: Sequence[str], exclude: Sequence[str]
     return split.withColumn("hits", F.array(*(_occurrences("_words", _needle(term)) for term in terms))).drop("_words")
 
 
-def rank_by_relevance(entries: DataFrame, terms: Sequence[str], weights: Mapping[str, int] = FIELD_WEIGHTS) -> DataFrame:
+def rank_by_relevance(
+    entries: DataFrame, terms: Sequence[str], weights: Mapping[str, int] = FIELD_WEIGHTS
+) -> DataFrame:
     """The entries that hold any of the terms, with their BM25F ``score`` and a ``result_no`` from best to worst.
 
     Rare terms count more than common ones, repeats count less and less, and long texts are discounted

@@ -20,7 +20,9 @@ def normalize_timestamps(rows: DataFrame, column: str) -> DataFrame:
     shape = F.when(is_epoch, "epoch").when(is_accepted, "unchanged").otherwise("parsed")
     read = with_columns_once(rows, _shape=shape, _seconds=seconds)
     normalized = F.when(F.col("_shape") == "unchanged", F.col(column)).when(
-        F.col("_seconds").between(times.FIRST_SECOND, times.LAST_SECOND), times.format_rfc3339(F.timestamp_seconds("_seconds"))
+        F.col("_seconds").between(times.FIRST_SECOND, times.LAST_SECOND), times.format_rfc3339(
+            F.timestamp_seconds("_seconds")
+        )
     )
     form = F.when(F.col("normalized").isNull(), "rejected").otherwise(F.col("_shape"))
     return read.withColumn("normalized", normalized).select(*rows.columns, form.alias("form"), "normalized")
@@ -35,7 +37,9 @@ def split_urls(rows: DataFrame, column: str) -> DataFrame:
     authority = F.substring_index("_rest", "/", 1)
     split = split.withColumns({"_rest": authority, "path": F.substr("_rest", F.length(authority) + 1)})
     (user_info, address), has_user = split_at_first("_rest", "@"), F.col("_rest").contains("@")
-    split = split.withColumns({"user_info": F.when(has_user, user_info), "_rest": F.when(has_user, address).otherwise(F.col("_rest"))})
+    split = split.withColumns(
+        {"user_info": F.when(has_user, user_info), "_rest": F.when(has_user, address).otherwise(F.col("_rest"))}
+    )
     host, port = split_at_first("_rest", ":")
     split = split.withColumns({"host": host, "port": port})
     return split.select(*rows.columns, *(non_empty(part).alias(part) for part in urls.URL_PARTS))
@@ -61,6 +65,10 @@ def validate_hosts(rows: DataFrame, column: str, tlds: Collection[str] = hosts.K
     The class is "ipv4", "ipv6", "dns", "local" (well-formed, but not public) or "invalid".
     """
     address = F.when(hosts.is_ipv4(column), "ipv4").when(hosts.is_ipv6(column), "ipv6")
-    checked = rows.withColumn("_address", address).withColumn("reason", F.when(F.col("_address").isNull(), hosts.dns_problem(column, tlds)))
-    name = F.when(~hosts.has_good_labels(column).eqNullSafe(True), "invalid").when(F.col("reason").isNull(), "dns").otherwise("local")
+    checked = rows.withColumn("_address", address).withColumn(
+        "reason", F.when(F.col("_address").isNull(), hosts.dns_problem(column, tlds))
+    )
+    name = F.when(
+        ~hosts.has_good_labels(column).eqNullSafe(True), "invalid"
+    ).when(F.col("reason").isNull(), "dns").otherwise("local")
     return checked.select(*rows.columns, F.coalesce("_address", name).alias("host_class"), "reason")

@@ -51,9 +51,14 @@ def parse_series(events: DataFrame) -> DataFrame:
     )
     error = (
         F.when(F.col("first_start").isNull() | F.col("first_end").isNull(), "DTSTART and DTEND must be UTC times")
-        .when(F.regexp_count("recurrence", F.lit(r"[^\r\n]+")) != 3, "only DTSTART, DTEND and RRULE are supported, once each")
+        .when(
+            F.regexp_count("recurrence", F.lit(r"[^\r\n]+")) != 3,
+            "only DTSTART, DTEND and RRULE are supported, once each",
+        )
         .when(~matches("rule", f"(?:(?:{_PART})(?:;|\\z)){{1,5}}"), "the rule has an unsupported or malformed part")
-        .when(F.col("frequency").isNull() | F.col("rule").rlike(_REPEATED_PART), "the rule lacks FREQ or repeats a part")
+        .when(
+            F.col("frequency").isNull() | F.col("rule").rlike(_REPEATED_PART), "the rule lacks FREQ or repeats a part"
+        )
         .when(F.col("rule").contains("UNTIL") & F.col("until").isNull(), "UNTIL must be a date or a UTC time")
         .when(F.col("weekdays").isNotNull() & (F.col("frequency") != "WEEKLY"), "BYDAY needs a weekly rule")
     )
@@ -82,7 +87,9 @@ def _periods(series: DataFrame, start: datetime, end: datetime) -> DataFrame:
 
     def period_at(day: Column) -> Column:
         months = _months_since_year_zero(day) - _months_since_year_zero(F.col("first_day"))
-        return F.floor(F.when(F.col("by_month"), months).otherwise(F.datediff(day, "first_day")) / F.col("step")).cast("int")
+        return F.floor(
+            F.when(F.col("by_month"), months).otherwise(F.datediff(day, "first_day")) / F.col("step")
+        ).cast("int")
 
     first = F.greatest(period_at(utc_date(instant(start))), F.lit(0))
     last = period_at(F.date_add(utc_date(instant(end)), len(WEEKDAYS)))
@@ -99,18 +106,24 @@ def _planned_occurrences(series: DataFrame, start: datetime, end: datetime) -> D
 
     period = F.col("period")
     candidates = _periods(series, start, end).select("*", F.posexplode("offsets").alias("index", "offset"))
-    days_later = F.when(F.col("by_month"), F.datediff(day_in_month(period), "first_day")).otherwise(period * F.col("step") + F.col("offset"))
+    days_later = F.when(F.col("by_month"), F.datediff(day_in_month(period), "first_day")).otherwise(
+        period * F.col("step") + F.col("offset")
+    )
     skips_months = F.col("by_month") & (F.dayofmonth("first_day") > 28)
     months_so_far = F.size(F.filter(F.sequence(F.lit(0), period), lambda earlier: day_in_month(earlier).isNotNull()))
     before_first_start = F.size(F.filter("offsets", lambda offset: offset < 0))
-    ordinal = F.when(skips_months, months_so_far).otherwise(period * F.size("offsets") + F.col("index") + 1 - before_first_start)
+    ordinal = F.when(skips_months, months_so_far).otherwise(
+        period * F.size("offsets") + F.col("index") + 1 - before_first_start
+    )
 
     def moved(time: str) -> Column:
         return F.timestamp_seconds(F.unix_seconds(time) + F.col("days_later").cast("bigint") * SECONDS_PER_DAY)
 
     counted = candidates.where(F.col("count").isNull() | (ordinal <= F.col("count")))
     dated = with_columns_once(counted, days_later=days_later).where(F.col("days_later") >= 0)
-    timed = dated.select("entry_id", "until", moved("first_start").alias("original_start"), moved("first_end").alias("planned_end"))
+    timed = dated.select(
+        "entry_id", "until", moved("first_start").alias("original_start"), moved("first_end").alias("planned_end")
+    )
     return filter_time_range(timed.where("until IS NULL OR original_start <= until"), "original_start", start, end)
 
 

@@ -100,9 +100,13 @@ class OrderedGroups:
         Slices are sorted and joined apart, and only their finished texts meet. The result is still a single value,
         which Spark limits to 2 GB.
         """
-        by = ", ".join(f"`{name}` {'DESC' if isinstance(name, Descending) else 'ASC'} NULLS LAST" for name in self._order)
+        by = ", ".join(
+            f"`{name}` {'DESC' if isinstance(name, Descending) else 'ASC'} NULLS LAST" for name in self._order
+        )
         glue = f"CAST(X'{separator.encode().hex()}' AS STRING)"
-        listed = F.count("*").alias("items"), F.expr(f"listagg(`{text}`, {glue}) WITHIN GROUP (ORDER BY {by}) AS joined")
+        listed = F.count("*").alias("items"), F.expr(
+            f"listagg(`{text}`, {glue}) WITHIN GROUP (ORDER BY {by}) AS joined"
+        )
         if not self._slicer.is_needed:
             return rows.groupBy(*self._keys).agg(*listed)
         parts = self._slicer.with_slice(rows, "_slice").groupBy(*self._keys, "_slice").agg(*listed)

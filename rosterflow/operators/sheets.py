@@ -50,10 +50,12 @@ def filter_rows(rows: DataFrame, predicate: Column, order: Order) -> DataFrame:
 
 
 def row_cells(rows: DataFrame) -> DataFrame:
-    """The rows' cells, one row each. Of cells with the same column the last wins; those without a position are dropped."""
+    """One row per cell that has a position. Of a row's cells with the same column the last wins."""
     columns = F.col("cells.col_no")
     has_no_repeats = F.size(F.array_distinct(columns)) == F.size(columns)
-    last_ones = F.filter("cells", lambda cell, index: F.array_position(F.reverse(columns), cell["col_no"]) + index == F.size(columns))
+    last_ones = F.filter(
+        "cells", lambda cell, index: F.array_position(F.reverse(columns), cell["col_no"]) + index == F.size(columns)
+    )
     cells = F.when(has_no_repeats, F.col("cells")).otherwise(last_ones)
     return rows.select(*_ROW, "change_id", F.inline(cells)).dropna(subset=_CELL)
 
@@ -67,7 +69,9 @@ def cells_by_address(cells: DataFrame) -> DataFrame:
 def cell_range(cells: DataFrame, bounds: CellRange, fill_sheets: DataFrame | None = None) -> DataFrame:
     """The cells within the bounds. The sheets in ``fill_sheets`` get the empty positions too; see ``has_cell``."""
     in_rows = F.col("row_no").between(bounds.first_row, bounds.last_row)
-    inside = cells.where(in_rows & F.col("col_no").between(bounds.first_col, bounds.last_col)).withColumn("has_cell", F.lit(True))
+    inside = cells.where(
+        in_rows & F.col("col_no").between(bounds.first_col, bounds.last_col)
+    ).withColumn("has_cell", F.lit(True))
     if fill_sheets is None:
         return inside
     grid = (
@@ -87,13 +91,17 @@ def apply_row_edits(changes: DataFrame) -> DataFrame:
     """
     action = F.col("action")
     addressed = changes.where(action.isin("fetch", "replace", "delete") & F.col("row_no").isNotNull())
-    newest = F.max_by(F.struct("action", "change_id", "cells"), F.struct(action == "delete", action == "replace", "change_id"))
+    newest = F.max_by(
+        F.struct("action", "change_id", "cells"), F.struct(action == "delete", action == "replace", "change_id")
+    )
     histories = addressed.groupBy(*_ROW).agg(newest.alias("newest"), F.bool_or(action == "fetch").alias("is_fetched"))
     kept = histories.where("is_fetched AND newest.action <> 'delete'").select(*_ROW, "newest.*")
 
     appends = changes.where(action == "append").drop("row_no")
     ends = changes.where(action == "fetch").groupBy("sheet_id").agg(F.max("row_no").alias("last_row"))
-    placed = lookup(with_running(appends, ["sheet_id"], ["change_id"], place=position()), ends, ["sheet_id"], like=appends)
+    placed = lookup(
+        with_running(appends, ["sheet_id"], ["change_id"], place=position()), ends, ["sheet_id"], like=appends
+    )
     row_no = (F.coalesce("last_row", F.lit(FIRST_DATA_ROW - 1)) + F.col("place")).cast("int")
     rows = union_all(kept, placed.withColumn("row_no", row_no))
     return rows.select(*_ROW, action.alias("origin"), "change_id", "cells")
@@ -103,9 +111,13 @@ def ignored_row_edits(changes: DataFrame) -> DataFrame:
     """The replacements and deletes that found no row, with the ``reason``: "never_fetched" or "already_deleted"."""
     action = F.col("action")
     lives = changes.groupBy(*_ROW).agg(
-        F.bool_or(action == "fetch").alias("is_fetched"), F.min(F.when(action == "delete", F.col("change_id"))).alias("deleted_by")
+        F.bool_or(action == "fetch").alias("is_fetched"), F.min(
+            F.when(action == "delete", F.col("change_id"))
+        ).alias("deleted_by")
+    )
+    reason = F.when(~F.col("is_fetched").eqNullSafe(True), "never_fetched").when(
+        F.col("deleted_by") < F.col("change_id"), "already_deleted"
     )
-    reason = F.when(~F.col("is_fetched").eqNullSafe(True), "never_fetched").when(F.col("deleted_by") < F.col("change_id"), "already_deleted")
     edits = lookup(changes.where(action.isin("replace", "delete")), lives, _ROW)
     return edits.select(*changes.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
 

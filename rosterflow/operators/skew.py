@@ -10,7 +10,7 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from rosterflow.functions.arrays import constant
 from rosterflow.operators.columns import with_columns_once

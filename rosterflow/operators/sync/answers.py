@@ -7,8 +7,9 @@ from rosterflow.functions import xml_read as xml
 from rosterflow.functions.arrays import last_with
 from rosterflow.functions.namespaces import DEFAULT_NAMESPACES, Namespaces
 from rosterflow.functions.statuses import is_success, status_class
-from rosterflow.functions.text import after_last, non_empty, present, trim_ascii
+from rosterflow.functions.text import after_last, non_empty, present
 from rosterflow.operators.changes import union_all
+from rosterflow.operators.feeds.atom import parse_entries
 from rosterflow.operators.ordering import Descending, first_per_key
 from rosterflow.operators.skew import lookup
 from rosterflow.operators.sync.queue import acknowledge, carry_remote_ids
@@ -20,10 +21,9 @@ _IS_UNREADABLE_CREATE = "method = 'POST' AND new_id IS NULL"
 
 def extract_remote_ids(answers: DataFrame, namespaces: Namespaces = DEFAULT_NAMESPACES) -> DataFrame:
     """The answers with ``new_id``: for a create, the end of the returned entry's id; null if unreadable."""
-    body = F.when(F.col("method") == "POST", F.col("body"))
-    entry = xml.parse_xml(body, xml.last(namespaces.atom.tag("id")), root=namespaces.atom.tag("entry"))
-    parsed = answers.withColumn("new_id", entry["value"])
-    return parsed.withColumn("new_id", non_empty(after_last(trim_ascii("new_id"), "/")))
+    created = answers.withColumn("_created", F.when(F.col("method") == "POST", F.col("body")))
+    new_id = non_empty(after_last("entry_id", "/")).alias("new_id")
+    return parse_entries(created, "_created", ["entry_id"], namespaces).select(*answers.columns, new_id)
 
 
 def successful_sends(responses: DataFrame, queue: DataFrame, namespaces: Namespaces = DEFAULT_NAMESPACES) -> DataFrame:
@@ -54,7 +54,9 @@ def book_answers(id_map: DataFrame, sends: DataFrame) -> DataFrame:
     kept = first_per_key(surviving, ["contact_id"], ["is_new", "created_by"])
 
     updates = sends.where(method == "PUT").groupBy("remote_id")
-    last = updates.agg(F.max("response_id").alias("updated_by"), F.max_by("received_at", "response_id").alias("updated_at"))
+    last = updates.agg(
+        F.max("response_id").alias("updated_by"), F.max_by("received_at", "response_id").alias("updated_at")
+    )
     is_touched = F.expr("updated_by IS NOT NULL AND (NOT is_new OR updated_by > created_by)")
     synced_at = F.when(is_touched, F.col("updated_at")).otherwise(F.col("synced_at")).alias("synced_at")
     return lookup(kept, last, ["remote_id"], like=candidates).select("contact_id", "remote_id", synced_at)
@@ -104,7 +106,9 @@ def explain_failures(responses: DataFrame) -> DataFrame:
     A body counts only if every one of its errors has a code. Of errors with the same code the last wins.
     """
     error = xml.record(
-        error_code=xml.attribute("errorCode"), reason=xml.attribute("reason"), invalid_input=xml.attribute("invalidInput")
+        error_code=xml.attribute("errorCode"), reason=xml.attribute("reason"), invalid_input=xml.attribute(
+            "invalidInput"
+        )
     )
     failures = responses.where(~is_success()).withColumn("status_class", status_class())
     body = F.when(F.col("status_class") == "error", F.col("body"))

@@ -64,7 +64,9 @@ def find_drift(
     return judged.select("contact_id", "remote_id", status.alias("status"), "differing")
 
 
-def find_orphans(directory: DataFrame, id_map: DataFrame, contacts: DataFrame, profile_url: str = PROFILE_URL) -> DataFrame:
+def find_orphans(
+    directory: DataFrame, id_map: DataFrame, contacts: DataFrame, profile_url: str = PROFILE_URL
+) -> DataFrame:
     """The entries that no contact is mapped to, each explained by where its profile link leads."""
     entries = directory.select("remote_id", linked_contact("profile_url", profile_url).alias("contact_id"))
     orphans = entries.join(id_map.select("remote_id").distinct(), "remote_id", "left_anti")

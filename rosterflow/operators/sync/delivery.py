@@ -64,7 +64,9 @@ def request_key(scope: str) -> Column:
 
 def route_requests(actions: DataFrame, endpoint: Endpoint, profile_url: str = PROFILE_URL) -> DataFrame:
     """The request for every action that needs one: its key, method, address and body."""
-    entries = directory_entries(actions.where(F.col("action") != "noop"), profile_url, "queue_id", "contact_id", "action")
+    entries = directory_entries(
+        actions.where(F.col("action") != "noop"), profile_url, "queue_id", "contact_id", "action"
+    )
     action = F.col("action")
     return render_entries(entries, endpoint.namespaces).select(
         request_key(endpoint.scope).alias("request_key"),

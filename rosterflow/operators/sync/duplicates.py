@@ -43,5 +43,7 @@ def duplicate_clusters(
     keys = lookup(identity_keys(emails, phones), live_people(contacts).select("contact_id"), ["contact_id"], "inner")
     links = materialize(shared_key_links(keys, max_holders), "contact-links").rows
     members = connected_components(links).withColumnRenamed("node", "contact_id")
-    clusters = members.groupBy("component").agg(F.min("contact_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    clusters = members.groupBy("component").agg(
+        F.min("contact_id").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
     return lookup(members, clusters, ["component"], "inner").drop("component")

@@ -72,7 +72,9 @@ def render_entries(entries: DataFrame, namespaces: Namespaces = DEFAULT_NAMESPAC
         return F.when(F.col(part).isNotNull(), element(tag, attributes, *children))
 
     prefixes = namespaces.atom.declaration() + namespaces.data.declaration("d") + namespaces.contact.declaration("c")
-    kind = [attribute("scheme", F.lit(f"{namespaces.data}#kind")), attribute("term", F.lit(f"{namespaces.contact}#contact"))]
+    kind = [
+        attribute("scheme", F.lit(f"{namespaces.data}#kind")), attribute("term", F.lit(f"{namespaces.contact}#contact"))
+    ]
     names = text_element("d:givenName", "name.given"), text_element("d:familyName", "name.family")
     post = text_element("d:orgName", "organization.name"), text_element("d:orgTitle", "organization.title")
     document = element(

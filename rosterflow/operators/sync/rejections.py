@@ -76,8 +76,12 @@ def train_rejection_model(examples: DataFrame, regularization: float = 1.0) -> D
     spark = examples.sparkSession
     counted = examples.groupBy(snapshot_traits().alias("traits"), "is_rejected").count()
     # One plain example of either class keeps the fit finite when the history shows only one, or none.
-    anchors = spark.range(2).selectExpr("CAST(array() AS array<string>) AS traits", "id = 1 AS is_rejected", "1L AS count")
-    patterns = materialize(union_all(counted, anchors).orderBy("traits", "is_rejected"), "patterns", total=F.sum("count"))
+    anchors = spark.range(2).selectExpr(
+        "CAST(array() AS array<string>) AS traits", "id = 1 AS is_rejected", "1L AS count"
+    )
+    patterns = materialize(
+        union_all(counted, anchors).orderBy("traits", "is_rejected"), "patterns", total=F.sum("count")
+    )
 
     flags = F.transform(constant(TRAITS, "array<string>"), lambda t: F.array_contains("traits", t).cast("double"))
     label = F.col("is_rejected").cast("double").alias("label")

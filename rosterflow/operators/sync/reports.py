@@ -41,7 +41,9 @@ def outcome_counts() -> dict[str, Column]:
 
 def run_summary(spark: SparkSession, figures: Mapping[str, Any]) -> DataFrame:
     """A run's figures and its message, as one row of the runs table."""
-    values = [F.lit(figures[field.name]).cast(field.dataType).alias(field.name) for field in RUNS if field.name != "message"]
+    values = [
+        F.lit(figures[field.name]).cast(field.dataType).alias(field.name) for field in RUNS if field.name != "message"
+    ]
     return _with_message(spark.range(0, 1, numPartitions=1).select(values))
 
 
@@ -78,4 +80,6 @@ def status_report(
     )
     last_run = responses.agg(F.max("run_no")).scalar().alias("last_run")
     changes_waiting = waiting.agg(F.count("*")).scalar().alias("changes_waiting")
-    return progress.select("queued", "processed", "remaining", "remaining_contacts", last_run, "last_success", changes_waiting)
+    return progress.select(
+        "queued", "processed", "remaining", "remaining_contacts", last_run, "last_success", changes_waiting
+    )

@@ -22,11 +22,19 @@ def provision_accounts(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Writes the tables ``accounts`` and ``refused``, the commands that could not be applied and why.
     """
-    judged = materialize(accounts.judge_user_commands(read_table(spark, data_dir, "edit_commands")), "user-commands").rows
-    refused = judged.where(F.col("reason").isNotNull())
+    judged = materialize(
+        accounts.judge_user_commands(read_table(spark, data_dir, "edit_commands")), "user-commands"
+    ).rows
+    refused = judged.where(F.col("reason").isNotNull()).drop("suspended", "refused")
     return publish(spark, output_dir, accounts=accounts.resulting_accounts(judged), refused=refused).read("accounts")
 
 
+def user_account_page(spark: SparkSession, data_dir: str, start_key: str = "m", page_size: int = 100) -> DataFrame:
+    """Return the alphabetical page of the resulting accounts that starts at a user name, and the next page's key."""
+    existing = accounts.resulting_accounts(accounts.judge_user_commands(read_table(spark, data_dir, "edit_commands")))
+    return page_by_key(existing.drop("last_command_id", "refused"), "user_name", start_key, page_size)
+
+
 def account_link_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add and remove nicknames, lists and recipients as commanded, and return those that exist at the end.
 
@@ -54,4 +62,6 @@ def list_recipient_pages(spark: SparkSession, data_dir: str, start_key: str = "m
 
 def nested_list_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out who finally gets each list's mail, through lists within lists to any depth and around circles."""
-    return accounts.expand_lists(accounts.apply_link_edits(read_table(spark, data_dir, "edit_commands"), ["list", "recipient"]))
+    return accounts.expand_lists(
+        accounts.apply_link_edits(read_table(spark, data_dir, "edit_commands"), ["list", "recipient"])
+    )

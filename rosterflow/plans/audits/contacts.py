@@ -15,7 +15,9 @@ from rosterflow.storage.state import publish
 
 def directory_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every live person with their directory entry, and name the fields that no longer agree."""
-    return audits.find_drift(*read_tables(spark, data_dir, "contacts", "emails", "phones", "id_map", "directory_entries"))
+    return audits.find_drift(
+        *read_tables(spark, data_dir, "contacts", "emails", "phones", "id_map", "directory_entries")
+    )
 
 
 def directory_orphans(spark: SparkSession, data_dir: str, profile_url: str = PROFILE_URL) -> DataFrame:

@@ -16,7 +16,12 @@ def entry_conditional_write(spark: SparkSession, data_dir: str, output_dir: str
     """
     entries, commands = read_tables(spark, data_dir, "feed_entries", "edit_commands")
     outcomes = materialize(conditional_write(entries, commands), "edit-outcomes").rows
-    publish(spark, output_dir, entries=edited_entries(entries, outcomes), refused=outcomes.where(F.col("outcome") != "applied"))
+    publish(
+        spark,
+        output_dir,
+        entries=edited_entries(entries, outcomes),
+        refused=outcomes.where(F.col("outcome") != "applied"),
+    )
     return outcomes.select("command_id", "target", "outcome", "title_after")
 
 

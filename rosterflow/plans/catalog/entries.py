@@ -43,7 +43,9 @@ def feed_pagination(spark: SparkSession, data_dir: str, page_size: int = 25) ->
 def entry_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every entry that some activity refers to. A key that leads nowhere stays, with nulls."""
     ids = read_entries(spark, data_dir, "activity").selectExpr("activity.video_id AS entry_id").dropna()
-    return lookup_entries(read_entries(spark, data_dir).select("entry_id", "kind", "owner", "title", "etag", "updated"), ids)
+    return lookup_entries(
+        read_entries(spark, data_dir).select("entry_id", "kind", "owner", "title", "etag", "updated"), ids
+    )
 
 
 def entries_in_time_range(

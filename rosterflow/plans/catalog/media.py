@@ -19,7 +19,9 @@ CHART_PERIODS = ("today", "this_week", "this_month", "all_time")
 def media_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the keywords of every video and photo into tags, and write them again in the standard form."""
     return media.split_tags(read_entries(spark, data_dir, "video", "photo")).select(
-        "entry_id", F.size("tags").alias("tag_count"), F.get("tags", 0).alias("first_tag"), F.array_join("tags", ", ").alias("joined")
+        "entry_id", F.size("tags").alias("tag_count"), F.get("tags", 0).alias("first_tag"), F.array_join(
+            "tags", ", "
+        ).alias("joined")
     )
 
 
@@ -66,6 +68,11 @@ def friend_activity(spark: SparkSession, data_dir: str, size: int = 25) -> DataF
     return relations.friend_activity(relations.friendships(activities), activities, size)
 
 
+def user_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every user's feeds of uploads, favorites, subscriptions and friends from their activity."""
+    return relations.personal_feeds(read_entries(spark, data_dir, "activity"), read_entries(spark, data_dir, "video"))
+
+
 def related_videos(spark: SparkSession, data_dir: str, size: int = 10, niche_size: int = 25) -> DataFrame:
     """Build every video's feed of related videos from the tags, categories and fans that they share."""
     signals = video_signals(read_entries(spark, data_dir, "video"), read_entries(spark, data_dir, "activity"))

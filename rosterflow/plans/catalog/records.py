@@ -9,7 +9,7 @@ from rosterflow.functions.arrays import first_with
 from rosterflow.functions.namespaces import DEFAULT_NAMESPACES, Namespaces
 from rosterflow.operators.columns import with_columns_once
 from rosterflow.operators.feeds.paging import Page, grouped_page
-from rosterflow.operators.feeds.records import digest_entries, extract_sections
+from rosterflow.operators.feeds.records import digest_entries, digest_pages, extract_sections
 from rosterflow.sources.tables import read_entries
 from rosterflow.storage.state import publish_with_quarantine
 
@@ -27,7 +27,9 @@ def record_sections(
     """
     rows = extract_sections(read_entries(spark, data_dir, "record"), sections, namespaces)
     columns = rows.drop("content", "error").columns
-    return publish_with_quarantine(output_dir, rows, "sections", columns, ["entry_id", "owner", "content"]).read("sections")
+    return publish_with_quarantine(
+        output_dir, rows, "sections", columns, ["entry_id", "owner", "content"]
+    ).read("sections")
 
 
 def record_grouped_page(
@@ -43,5 +45,12 @@ def record_grouped_page(
 def record_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each owner's records into one row that lists them all, newest first."""
     return digest_entries(read_entries(spark, data_dir, "record"), "owner").select(
-        "owner", F.col("entry_count").alias("record_count"), "first_updated", "last_updated", "latest_title", "entry_ids"
+        "owner", F.col("entry_count").alias(
+            "record_count"
+        ), "first_updated", "last_updated", "latest_title", "entry_ids"
     )
+
+
+def record_digest_pages(spark: SparkSession, data_dir: str, page_size: int = 25) -> DataFrame:
+    """List each owner's records newest first in pages, for owners whose digest would not fit into one row."""
+    return digest_pages(read_entries(spark, data_dir, "record"), "owner", page_size)

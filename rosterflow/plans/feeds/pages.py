@@ -50,10 +50,14 @@ def directory_export_read(
     """
     exported = _stored_pages(spark, data_dir).where(F.col("url").contains("/contacts/"))
     columns = ["response_id", "pos", *DIRECTORY_ENTRIES.names]
-    written = publish_with_quarantine(output_dir, pages.page_contacts(exported, namespaces), "contacts", columns, exported.columns)
+    written = publish_with_quarantine(
+        output_dir, pages.page_contacts(exported, namespaces), "contacts", columns, exported.columns
+    )
     names = ("given_name", "family_name", "org_name", "org_title")
     channels = ("email", "email_label", "phone_text", "phone_label")
-    return flatten_entries(written.read("contacts")).select("response_id", "pos", "remote_id", *names, *channels, "profile_url")
+    return flatten_entries(written.read("contacts")).select(
+        "response_id", "pos", "remote_id", *names, *channels, "profile_url"
+    )
 
 
 def feed_unknown_parts(spark: SparkSession, data_dir: str, namespaces: Namespaces = DEFAULT_NAMESPACES) -> DataFrame:

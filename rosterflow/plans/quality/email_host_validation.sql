@@ -10,7 +10,8 @@ WITH hosts AS (
     SELECT *,
            CASE WHEN host SIMILAR TO ipv4 THEN 'ipv4'
                 WHEN hex SIMILAR TO '([[:xdigit:]]{1,4}:){7}[[:xdigit:]]{1,4}' THEN 'ipv6'
-                WHEN hex SIMILAR TO '([[:xdigit:]]{1,4}(:[[:xdigit:]]{1,4})*)?::([[:xdigit:]]{1,4}(:[[:xdigit:]]{1,4})*)?'
+                WHEN hex SIMILAR TO
+                     '([[:xdigit:]]{1,4}(:[[:xdigit:]]{1,4})*)?::([[:xdigit:]]{1,4}(:[[:xdigit:]]{1,4})*)?'
                      AND len(regexp_extract_all(hex, '[^:]+')) <= 7 THEN 'ipv6' END AS address,
            CASE WHEN len(labels) < 2 OR length(host) NOT BETWEEN 4 AND 254 THEN 'length'
                 WHEN labels[-1] NOT SIMILAR TO '(?i)com|net|org|edu|gov|info' THEN 'tld'

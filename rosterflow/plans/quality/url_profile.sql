@@ -2,7 +2,8 @@ WITH listed AS (
     SELECT entry_id, generate_subscripts(links, 1)::INT AS link_no, unnest(links) AS link FROM feed_entries
 ), peeled AS (
     SELECT entry_id, link_no,
-           if(link.href SIMILAR TO '(?s)[Hh][Tt][Tt][Pp][Ss]?://.*', regexp_replace(link.href, '^\w+://', ''), NULL) AS rest,
+           if(link.href SIMILAR TO '(?s)[Hh][Tt][Tt][Pp][Ss]?://.*', regexp_replace(link.href, '^\w+://', ''), NULL)
+               AS rest,
            split_part(rest, '#', 1) AS before_fragment,
            split_part(before_fragment, '?', 1) AS before_query,
            split_part(before_query, '/', 1) AS authority,

@@ -23,13 +23,18 @@ def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.normalize_timestamps(dated, "date_text").drop("date_text")
 
 
-def url_profile(spark: SparkSession, data_dir: str, relations: Sequence[str] = ("alternate", "related", "license")) -> DataFrame:
+def url_profile(
+    spark: SparkSession, data_dir: str, relations: Sequence[str] = ("alternate", "related", "license")
+) -> DataFrame:
     """Split the web links of all entries into their parts, and name the first part that is invalid."""
     return quality.profile_urls(link_rows(read_entries(spark, data_dir), *relations), "href").drop("href")
 
 
 def url_rewrite_params(
-    spark: SparkSession, data_dir: str, put: Mapping[str, str] = FORMAT_PARAMETERS, drop: Sequence[str] = PAGING_PARAMETERS
+    spark: SparkSession,
+    data_dir: str,
+    put: Mapping[str, str] = FORMAT_PARAMETERS,
+    drop: Sequence[str] = PAGING_PARAMETERS,
 ) -> DataFrame:
     """Rewrite the query of every alternate link: drop some parameters, set others and standardize the rest."""
     links = link_rows(read_entries(spark, data_dir), "alternate").where(is_web_url("href"))

@@ -22,9 +22,13 @@ def sheet_records(
     return sheets.rows_to_table(rows.select("sheet_id", "row_no", "cells"), columns)
 
 
-def sheet_row_query(spark: SparkSession, data_dir: str, min_quantity: float = 10.0, price_below: float = 50.0) -> DataFrame:
+def sheet_row_query(
+    spark: SparkSession, data_dir: str, min_quantity: float = 10.0, price_below: float = 50.0
+) -> DataFrame:
     """Select the rows with enough quantity at a low enough price, and number each sheet's by falling price."""
-    texts = read_table(spark, data_dir, "sheet_rows").withColumns({name: sheets.cell_text(name) for name in ("quantity", "price")})
+    texts = read_table(spark, data_dir, "sheet_rows").withColumns(
+        {name: sheets.cell_text(name) for name in ("quantity", "price")}
+    )
     rows = sheets.fetched_rows(texts).select(
         "sheet_id", "row_no", plain_decimal("quantity").alias("quantity"), plain_decimal("price").alias("price")
     )
@@ -36,10 +40,14 @@ def sheet_cells_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every fetched cell under its A1 address, with what was typed into it and what it shows."""
     cells = sheets.row_cells(sheets.fetched_rows(read_table(spark, data_dir, "sheet_rows")))
     formula, shown = F.col("input_value").alias("formula"), trim_ascii("text").alias("cell_value")
-    return sheets.cells_by_address(cells).select("sheet_id", "address", "row_no", "col_no", formula, shown, "numeric_value")
+    return sheets.cells_by_address(cells).select(
+        "sheet_id", "address", "row_no", "col_no", formula, shown, "numeric_value"
+    )
 
 
-def sheet_cell_range(spark: SparkSession, data_dir: str, a1_range: str = "B2:E20", return_empty: bool = True) -> DataFrame:
+def sheet_cell_range(
+    spark: SparkSession, data_dir: str, a1_range: str = "B2:E20", return_empty: bool = True
+) -> DataFrame:
     """Read the same range of cells from every fetched worksheet, with or without the empty positions."""
     bounds = CellRange.parse(a1_range)
     fetches = read_table(spark, data_dir, "sheet_rows").where(F.col("action") == "fetch")
@@ -55,13 +63,19 @@ def sheet_apply_row_edits(spark: SparkSession, data_dir: str, output_dir: str |
     Writes the tables ``rows`` and ``ignored``, the edits that found no row to act on.
     """
     changes = read_table(spark, data_dir, "sheet_rows")
-    written = publish(spark, output_dir, rows=sheets.apply_row_edits(changes), ignored=sheets.ignored_row_edits(changes))
+    written = publish(
+        spark, output_dir, rows=sheets.apply_row_edits(changes), ignored=sheets.ignored_row_edits(changes)
+    )
     row_text = F.coalesce(F.array_join("cells.text", "|", ""), F.lit("")).alias("row_text")
-    return written.read("rows").select("sheet_id", "row_no", "origin", "change_id", length_of("cells").alias("cell_count"), row_text)
+    return written.read("rows").select(
+        "sheet_id", "row_no", "origin", "change_id", length_of("cells").alias("cell_count"), row_text
+    )
 
 
 def sheet_update_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the single-cell edits, leaving formulas unevaluated. Writes and returns the table ``cells``."""
     changes = read_table(spark, data_dir, "sheet_rows")
-    stored, edits = sheets.row_cells(sheets.fetched_rows(changes)), sheets.row_cells(changes.where(F.col("action") == "set"))
+    stored, edits = sheets.row_cells(sheets.fetched_rows(changes)), sheets.row_cells(
+        changes.where(F.col("action") == "set")
+    )
     return publish(spark, output_dir, cells=sheets.update_cells(stored, edits)).read("cells")

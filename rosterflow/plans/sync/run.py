@@ -18,7 +18,7 @@ from rosterflow.functions.times import instant
 from rosterflow.operators.changes import apply_changes, union_all
 from rosterflow.operators.sync.delivery import ANSWERS
 from rosterflow.operators.sync.directory import directory_changes
-from rosterflow.operators.sync.extract import FIRST_MARK, incremental_extract
+from rosterflow.operators.sync.extract import FIRST_MARK, group_contacts, incremental_extract
 from rosterflow.operators.sync.id_map import id_map_changes
 from rosterflow.operators.sync.queue import (
     carry_remote_ids,
@@ -31,6 +31,7 @@ from rosterflow.operators.sync.queue import (
     queue_depth,
     refill_gate,
 )
+from rosterflow.operators.sync.reconcile import repairs, sound_mappings
 from rosterflow.operators.sync.reports import outcome_counts, run_summary
 from rosterflow.plans.sync.config import SyncConfig
 from rosterflow.sources.schemas import DIRECTORY_ENTRIES, ID_MAP, RUNS, STORED_QUEUE
@@ -83,17 +84,21 @@ def stored_mark(state: JobState) -> datetime:
     return datetime.fromisoformat(state.values["mark"])
 
 
-def sync_once(sources: Sources, state: JobState, config: SyncConfig, now: datetime) -> DataFrame:
+def sync_once(sources: Sources, state: JobState, config: SyncConfig, now: datetime, repair: bool = False) -> DataFrame:
     """Run the sync for the clock time ``now`` and return one outcome per contact sent.
 
     The clock identifies the run. Calling again with the time of a stopped run finishes it; with that of a
     finished run, or any earlier time, it changes nothing and returns the outcomes stored for that time.
+    With ``repair`` the queue is filled by :func:`queue_repairs` instead of from the change log.
     """
     run_at = instant(now)
     if "finished_at" in state.values and now <= datetime.fromisoformat(state.values["finished_at"]):
         return state.history("outcomes").where(F.col("run_at") == run_at)
-    if not state.values["refilled"] and refill_gate(state.values["queue_depth"], config.max_processed):
-        refill_queue(sources, state, config)
+    if not state.values["refilled"]:
+        if repair:
+            queue_repairs(sources, state, config)
+        elif refill_gate(state.values["queue_depth"], config.max_processed):
+            refill_queue(sources, state, config)
     return send_batch(state, config, now, finished_at=now.isoformat())
 
 
@@ -119,21 +124,49 @@ def refill_queue(
         partial(incremental_extract, sources, since or mark, config.group_ids, config.lookback),
         partial(contact_id_range, sources.contacts, sources.id_map),
     )
-    commit = state.begin()
+    progress["mark"] = max(mark, extract.next_mark).isoformat()
+    depth = state.values["queue_depth"]
+    return _queue_changes(state, state.begin(), config, extract.changes, id_range, depth, **progress)
+
+
+def queue_repairs(sources: Sources, state: JobState, config: SyncConfig) -> DataFrame:
+    """Like :func:`refill_queue`, but queues whatever differs from the directory table, logged or not.
+
+    Mappings that lead to no entry, or to another contact's, are dropped, so that those contacts are created anew.
+    """
+    if config.group_ids is not None:
+        sources = sources._replace(contacts=group_contacts(sources.contacts, sources.group_members, config.group_ids))
+    commit, directory = state.begin(), state.read("directory")
+    id_map = commit.replace("id_map", sound_mappings(state.read("id_map"), directory)).rows
+    changes = repairs(sources._replace(id_map=id_map), directory)
+    # The repairs are complete and current, so any row still queued could only undo them.
+    commit.adopt("queue", STORED_QUEUE)
+    return _queue_changes(state, commit, config, changes, contact_id_range(sources.contacts, id_map), depth=0)
+
+
+def _queue_changes(
+    state: JobState,
+    commit: Commit,
+    config: SyncConfig,
+    changes: DataFrame,
+    id_range: tuple[int, int],
+    depth: int,
+    **progress: Any,
+) -> DataFrame:
+    """Append one row per contact to a queue of that depth, and finish the commit."""
     queued = commit.append(
         "queue",
-        enqueue(extract.changes, state.values["last_queue_id"], id_range),
+        enqueue(changes, state.values["last_queue_id"], id_range),
         last_id=F.max("queue_id"),
         deletes=F.count_if(F.col("is_deleted") & F.col("remote_id").isNotNull()),
     )
     if config.max_deletes is not None and queued.metrics["deletes"] > config.max_deletes:
         raise TooManyDeletes(f"{queued.metrics['deletes']} deletes are due, but max_deletes is {config.max_deletes}")
     commit.finish(
-        mark=max(mark, extract.next_mark).isoformat(),
-        queue_depth=state.values["queue_depth"] + queued.size,
+        queue_depth=depth + queued.size,
         last_queue_id=queued.metrics["last_id"] if queued.size else state.values["last_queue_id"],
         refilled=True,
-        one_row_per_contact=state.values["queue_depth"] == 0,
+        one_row_per_contact=depth == 0,
         **progress,
     )
     return queued.rows

@@ -100,6 +100,25 @@ def sync_first_load(
     )
 
 
+def sync_full_reconcile(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    scope: str = SCOPE,
+    now: datetime = NOW,
+    max_deletes: int | None = None,
+) -> DataFrame:
+    """Repair the directory by comparing it with all contacts, and return what was sent and for what reason.
+
+    This catches what the change log cannot show: purged and retyped contacts, unlogged edits and lost entries.
+    Entries that no contact is mapped to are left alone, since people may have made them by hand.
+    """
+    config = SyncConfig(scope, max_processed=None, max_deletes=max_deletes)
+    state = _open_state(spark, data_dir, state_dir, MARK, "id_map", "directory")
+    sent = sync_once(scan_sources(spark, data_dir), state, config, now, repair=True)
+    return sent.select("contact_id", "reason", "action", "remote_id")
+
+
 def sync_bounded_run(
     spark: SparkSession,
     data_dir: str,
@@ -144,7 +163,9 @@ def sync_drain_backlog(
     state = _open_state(spark, data_dir, state_dir, MARK, "queue")
     backlog = state.values["processed_total"] + state.values["queue_depth"]
     drain_queue(state, SyncConfig(scope, None, math.ceil(backlog / batches), target=TableDirectory(upsert=True)), now)
-    return state.history("runs").select("run_no", "created", "updated", "deleted", "processed", "processed_total", "remaining")
+    return state.history("runs").select(
+        "run_no", "created", "updated", "deleted", "processed", "processed_total", "remaining"
+    )
 
 
 def extract_changed_contacts(

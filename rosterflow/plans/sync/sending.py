@@ -97,7 +97,11 @@ def deliver_to_live_directory(
 
 
 def directory_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, scope: str = SCOPE, profile_url: str = PROFILE_URL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scope: str = SCOPE,
+    profile_url: str = PROFILE_URL,
 ) -> DataFrame:
     """Merge each contact's last queue row into the directory, and return every entry with what happened to it.
 

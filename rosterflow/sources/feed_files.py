@@ -42,7 +42,9 @@ def read_feed(
     """
     entries = xml.every(namespaces.atom.tag("entry"), entry_shape(namespaces, fields, **extra))
     feed_id = xml.last(namespaces.atom.tag("id"))
-    pages = parse_pages(read_feed_pages(spark, path), namespaces, feed_id=feed_id, entries=entries, **figure_shapes(namespaces))
+    pages = parse_pages(
+        read_feed_pages(spark, path), namespaces, feed_id=feed_id, entries=entries, **figure_shapes(namespaces)
+    )
     pages_before = F.floor(F.try_divide(whole_number("start_index") - 1, whole_number("items_per_page")))
     name = F.try_url_decode(F.substring_index("feed_id", "/", -1))
     placed = pages.select("path", name.alias("feed"), (pages_before + 1).alias("page_no"), "error", "entries")

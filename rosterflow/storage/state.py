@@ -196,6 +196,8 @@ def _read(spark: SparkSession, table: dict) -> DataFrame:
     rows = read_parts(spark, schema, *table["parts"])
     if not table["changes"]:
         return rows
-    changes = read_parts(spark, StructType(list(schema)).add(REMOVED, "boolean").add(_VERSION, "integer"), *table["changes"])
+    changes = read_parts(
+        spark, StructType(list(schema)).add(REMOVED, "boolean").add(_VERSION, "integer"), *table["changes"]
+    )
     newest = first_per_key(changes, table["key"], [Descending(_VERSION)]) if len(table["changes"]) > 1 else changes
     return apply_changes(rows, newest, table["key"])

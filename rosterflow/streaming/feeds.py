@@ -26,11 +26,17 @@ def follow_pages(responses: DataFrame, state_dir: str, namespaces: Namespaces =
         parsed = materialize(rows, "page-entries", first=F.min("response_id"), last=F.max("response_id"))
         new = parsed.rows
         if state.has("pages"):
-            seen = state.read("pages").where(F.col("response_id").between(parsed.metrics["first"], parsed.metrics["last"]))
+            seen = state.read("pages").where(
+                F.col("response_id").between(parsed.metrics["first"], parsed.metrics["last"])
+            )
             new = new.join(seen, "response_id", "left_anti")
-        copies = new.where(F.col("entry_id") != "").selectExpr("entry_id", "title", "updated", "response_id", "pos", "1L AS copies")
+        copies = new.where(F.col("entry_id") != "").selectExpr(
+            "entry_id", "title", "updated", "response_id", "pos", "1L AS copies"
+        )
         if state.has("entries"):
-            copies = union_all(copies, state.read("entries").join(copies.select("entry_id").distinct(), "entry_id", "left_semi"))
+            copies = union_all(
+                copies, state.read("entries").join(copies.select("entry_id").distinct(), "entry_id", "left_semi")
+            )
         concurrently(
             state.spark,
             partial(commit.merge, "entries", puts(_newest(copies)), ["entry_id"]),

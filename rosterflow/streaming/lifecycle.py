@@ -36,7 +36,9 @@ def follow_queue(queue: DataFrame, id_map: DataFrame, state_dir: str) -> DataStr
         known = []
         if state.has("contacts"):
             known = [materialize(state.read("contacts").join(named, "contact_id", "left_semi"), "known-contacts").rows]
-            mapped = mapped.join(known[0], "contact_id", "left_anti").union(known[0].where("mapped").select("contact_id"))
+            mapped = mapped.join(known[0], "contact_id", "left_anti").union(
+                known[0].where("mapped").select("contact_id")
+            )
         actions = commit.log("actions", lifecycle_actions(rows.distinct(), mapped), last_id=F.max("queue_id"))
         commit.merge("contacts", puts(_tally(union_all(_single_tallies(actions.rows), *known))), ["contact_id"])
         return {"last_queue_id": actions.metrics["last_id"]} if actions.size else {}

@@ -40,7 +40,11 @@ def monitor_change_rate(change_log: DataFrame, state_dir: str) -> DataStreamWrit
         commit.merge("hours", puts(counts), _HOUR)
 
     timed = change_log.where(F.col("modified_at").isNotNull())
-    return commit_each_batch(timed.select(utc_hour("modified_at").alias("hour_start"), "entity_table", "entity_id", "log_id"), state_dir, step)
+    return commit_each_batch(
+        timed.select(utc_hour("modified_at").alias("hour_start"), "entity_table", "entity_id", "log_id"),
+        state_dir,
+        step,
+    )
 
 
 def change_rate_stream(
@@ -55,7 +59,9 @@ def change_rate_stream(
 def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop repeats within each Arrow batch. A streaming ``dropDuplicates`` would shuffle them all to one task."""
     for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).cast(batch.schema).to_batches()
+        yield from pa.table(batch).group_by(
+            batch.schema.names, use_threads=False
+        ).aggregate([]).cast(batch.schema).to_batches()
 
 
 def monitor_delivery_health(responses: DataFrame, state_dir: str, max_lateness: str | None = None) -> DataStreamWriter:
@@ -69,8 +75,8 @@ def monitor_delivery_health(responses: DataFrame, state_dir: str, max_lateness:
     answers = answers.mapInArrow(_thin_out_copies, answers.schema)
     if max_lateness:
         answers = answers.withWatermark("received_at", max_lateness)
-    status = F.col("status")
-    counts = answers.dropDuplicates(["response_id", "received_at"]).groupBy(F.window("received_at", "3 hours", "1 hour")).agg(
+    distinct, status = answers.dropDuplicates(["response_id", "received_at"]), F.col("status")
+    counts = distinct.groupBy(F.window("received_at", "3 hours", "1 hour")).agg(
         F.count("*").alias("responses"),
         F.count_if(is_success()).alias("successes"),
         F.count_if(status.between(400, 499)).alias("refused"),

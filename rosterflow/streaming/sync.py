@@ -60,7 +60,9 @@ def _backfill(
         commit.replace("id_map", usable_mappings(read_table(spark, data_dir, "id_map")))
         commit.finish()
     config = replace(config, target=TableDirectory(upsert=True))
-    job = partial(follow_change_log, location=data_dir, state_dir=state.folder, config=config, since=mark, clock=lambda: NOW)
+    job = partial(
+        follow_change_log, location=data_dir, state_dir=state.folder, config=config, since=mark, clock=lambda: NOW
+    )
     return replay(read_table(spark, data_dir, "change_log"), "log_id", state.folder, job, batches)
 
 
@@ -78,12 +80,17 @@ def sync_stream(
     sent = state.history("outcomes").groupBy("contact_id").agg(
         F.when(first_action == "noop", "noop").otherwise(F.concat(first_action, F.lit("d"))).alias("outcome"),
         F.count_if(F.col("action") == "create").alias("creates"),
-        *(F.max_by(F.when(~F.col("is_deleted"), present(name)), "run_no").alias(name) for name in ("last_name", "email")),
+        *(
+            F.max_by(F.when(~F.col("is_deleted"), present(name)), "run_no").alias(name)
+            for name in ("last_name", "email")
+        ),
     )
     logged = changed_since(landed_rows(state, CHANGE_LOG), mark).groupBy("contact_id").agg(
         F.count_distinct("log_id").alias("changes"), F.max("modified_at").alias("last_change")
     )
-    return sent.join(logged, "contact_id").select("contact_id", "outcome", "changes", "last_change", "creates", "last_name", "email")
+    return sent.join(logged, "contact_id").select(
+        "contact_id", "outcome", "changes", "last_change", "creates", "last_name", "email"
+    )
 
 
 def sync_group_stream(
@@ -103,7 +110,9 @@ def sync_group_stream(
     facts = union_all(
         usable_mappings(read_table(spark, data_dir, "id_map")).selectExpr("contact_id", "remote_id AS old_remote_id"),
         state.read("id_map").selectExpr("contact_id", "true AS mapped"),
-        state.history("outcomes").selectExpr("contact_id", "origin = 'leaver' AS has_left", "action = 'update' AS was_updated"),
+        state.history("outcomes").selectExpr(
+            "contact_id", "origin = 'leaver' AS has_left", "action = 'update' AS was_updated"
+        ),
     )
     contacts = facts.groupBy("contact_id").agg(*(F.max(fact).alias(fact) for fact in facts.columns[1:])).fillna(False)
     outcome = (

@@ -7,7 +7,9 @@ from xml.parsers.expat import ExpatError
 
 from tests.support.tables import distinct_rows
 
-ATOM, DATA, CONTACT, SEARCH, RECORD = (f"urn:example:{name}" for name in ("atom", "data", "contact", "search", "record"))
+ATOM, DATA, CONTACT, SEARCH, RECORD = (
+    f"urn:example:{name}" for name in ("atom", "data", "contact", "search", "record")
+)
 WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 

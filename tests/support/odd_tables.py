@@ -38,7 +38,9 @@ HOT_COLUMNS = {
     "edit_commands": ["target"],
 }
 WITH_COPIES = ("change_log", "group_members", "http_responses", "edit_commands")
-_SHIFTED_IDS = {"contact_id": 50, "entity_id": 50, "queue_id": 5_000, "log_id": 1_000, "response_id": 100, "command_id": 100}
+_SHIFTED_IDS = {
+    "contact_id": 50, "entity_id": 50, "queue_id": 5_000, "log_id": 1_000, "response_id": 100, "command_id": 100
+}
 
 
 def odd_tables(sample_dir, seed=1):
@@ -86,14 +88,19 @@ def _awkward_rows(queue):
         return {"entry_id": f"odd-{next(ids)}", "kind": kind, "owner": "odd", "updated": time, **fields}
 
     def response(method, status, body, **fields):
-        return {"response_id": next(ids), "received_at": time, "method": method, "status": status, "body": body, **fields}
+        return {
+            "response_id": next(ids), "received_at": time, "method": method, "status": status, "body": body, **fields
+        }
 
     def offer(price):
         values = {"item_type": "products", "condition": "new", "price": price}
         return [{"name": name, "type": "text", "value": value} for name, value in values.items()]
 
     def priced_row(row_no, number):
-        cells = [{"col_no": 702 + row_no, "name": "quantity", "text": number}, {"col_no": 2**31 - 1, "name": "price", "text": number}]
+        cells = [
+            {"col_no": 702 + row_no, "name": "quantity", "text": number},
+            {"col_no": 2**31 - 1, "name": "price", "text": number},
+        ]
         return {"change_id": next(ids), "sheet_id": -1, "action": "fetch", "row_no": row_no, "cells": cells}
 
     return {
@@ -101,7 +108,10 @@ def _awkward_rows(queue):
         "sheet_rows": [priced_row(row_no, number) for row_no, number in enumerate(odd.NUMBERS, -1)],
         "feed_entries": [
             *(entry("document", content=text) for text in odd.SEARCH_TEXTS),
-            *(entry(kind, title=text, summary=text, etag=text) for kind, text in zip(cycle(["a/b c", "", "\x07"]), odd.TEXTS)),
+            *(
+                entry(kind, title=text, summary=text, etag=text)
+                for kind, text in zip(cycle(["a/b c", "", "\x07"]), odd.TEXTS)
+            ),
             *(entry("document", date_text=text) for text in odd.DATES),
             *(entry("document", links=[None, {"rel": "alternate", "href": url}]) for url in odd.URLS),
             *(entry("photo", geo_pos=position) for position in odd.POSITIONS),

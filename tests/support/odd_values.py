@@ -1,6 +1,8 @@
 """Awkward values for every sort of text that the jobs interpret. All are made up for the tests."""
 
-TEXTS = ["", "0", " ", "00", " padded ", "a&b <c> \"d\" 'e' ]]> &amp;", "line\r\nbreak\t", "bell\x07\x0b", "é🌿￮", "x" * 300]
+TEXTS = [
+    "", "0", " ", "00", " padded ", "a&b <c> \"d\" 'e' ]]> &amp;", "line\r\nbreak\t", "bell\x07\x0b", "é🌿￮", "x" * 300
+]
 
 SEARCH_TEXTS = [
     "Garden, GARDEN_garden; winter-market",
@@ -26,7 +28,8 @@ URLS = [
     "http://h:65536", "http://h:000000080", "http://h:" + "9" * 25, "http://a..b/", "http://a.b./", "http://[::1]/",
     "http://" + "a" * 64 + ".org", "http://h/%4", "http://h/%zz", "http://h/é", "http://h/" + "a%20" * 5000,
     "http://h#f?x=1", "http://h?a=1#b#c\nd", "http://h?v=2&alt=rss&v=1&ALT=x", "http://h?=1&&a&b==&c=%",
-    "http://h?start%2Dindex=3&max-results=2&%61=1&a=2", "http://h?q=caf%c3%a9+%20%ff%2b*~é🌿&r=%%41%4", "http://h?k\n=v\n",
+    "http://h?start%2Dindex=3&max-results=2&%61=1&a=2", "http://h?q=caf%c3%a9+%20%ff%2b*~é🌿&r=%%41%4",
+    "http://h?k\n=v\n",
 ]
 
 HOSTS = [
@@ -38,11 +41,24 @@ HOSTS = [
     "1:2:3:4:5:6::1.2.3.4", "::1.2.3.256", "1.2.3.4::", "[::1]",
 ]
 
-POSITIONS = ["48 11", "\t48.5 11.5\n", "-17 -179.9", "-17.0 180", "-17 180.1", "48  11", "48. 11", "+48 11", "4.8e1 11", "48.674 11"]
+POSITIONS = [
+    "48 11",
+    "\t48.5 11.5\n",
+    "-17 -179.9",
+    "-17.0 180",
+    "-17 180.1",
+    "48  11",
+    "48. 11",
+    "+48 11",
+    "4.8e1 11",
+    "48.674 11",
+]
 
 KEYWORDS = ["a,, b ,", " , ", "\t", "a,\tb,  a,A", ","]
 
-NUMBERS = ["10", "9.99", " 49.5 ", "50", "100", "100.01", "-3", "1,200", "1e1", ".5", "12.", "007", "20\n", "NaN", "9" * 400]
+NUMBERS = [
+    "10", "9.99", " 49.5 ", "50", "100", "100.01", "-3", "1,200", "1e1", ".5", "12.", "007", "20\n", "NaN", "9" * 400
+]
 
 _RULES = [
     "FREQ=DAILY", "FREQ=DAILY;INTERVAL=10;COUNT=9", "FREQ=DAILY;UNTIL=20240201T090000Z", "COUNT=1;FREQ=DAILY",
@@ -51,7 +67,8 @@ _RULES = [
     "FREQ=YEARLY", "FREQ=YEARLY;COUNT=3", "FREQ=YEARLY;COUNT=2", "FREQ=YEARLY;INTERVAL=3",
 ]
 _BAD_RULES = [
-    "", "FREQ=HOURLY", "INTERVAL=2", "FREQ=DAILY;INTERVAL=0", "FREQ=DAILY;COUNT=-1", "FREQ=DAILY;BYDAY=MO", "freq=daily",
+    "", "FREQ=HOURLY", "INTERVAL=2", "FREQ=DAILY;INTERVAL=0", "FREQ=DAILY;COUNT=-1", "FREQ=DAILY;BYDAY=MO",
+    "freq=daily",
     "FREQ=WEEKLY;BYDAY=1MO", "FREQ=WEEKLY;BYDAY=", "FREQ=DAILY;FREQ=DAILY", "FREQ=DAILY;UNTIL=20240230T000000Z",
 ]
 _STARTS = ["20240131T090000Z", "20230831T233000Z", "20160229T000000Z", "20240331T235959Z", "20240401T000000Z"]
@@ -65,8 +82,10 @@ RECURRENCES = [
 
 RECORDS = [
     "", "<Record>", "<Record><Problems>no namespace</Problems></Record>",
-    '<Problems xmlns="urn:example:record"> a\n<Problems>b<x/>c</Problems><!-- note --> <![CDATA[<d>]]>&amp; </Problems>',
-    '<r:R xmlns:r="urn:example:record"><r:Alerts/><r:alerts/><o:Results xmlns:o="urn:other"/><r:Results>1</r:Results>2</r:R>',
+    '<Problems xmlns="urn:example:record"> a\n<Problems>b<x/>c</Problems>'
+    '<!-- note --> <![CDATA[<d>]]>&amp; </Problems>',
+    '<r:R xmlns:r="urn:example:record"><r:Alerts/><r:alerts/>'
+    '<o:Results xmlns:o="urn:other"/><r:Results>1</r:Results>2</r:R>',
 ]
 
 ERROR_BODIES = [
@@ -78,10 +97,13 @@ ERROR_BODIES = [
 
 CREATE_BODIES = [
     "", "<entry><id>a/b</id></entry>", '<entry xmlns="urn:example:atom"/>',
-    *(f'<a:entry xmlns:a="urn:example:atom"><a:id>x/first</a:id><a:id>{last}</a:id></a:entry>' for last in ("\n x/y/new ", "x/", "bare", "x/0")),
+    *(
+        f'<a:entry xmlns:a="urn:example:atom"><a:id>x/first</a:id><a:id>{last}</a:id></a:entry>'
+        for last in ("\n x/y/new ", "x/", "bare", "x/0")
+    ),
 ]
 
-_PREFIXES = 'xmlns:a="urn:example:atom" xmlns:d="urn:example:data" xmlns:c="urn:example:contact" xmlns:s="urn:example:search"'
+_PREFIXES = " ".join(f'xmlns:{name[0]}="urn:example:{name}"' for name in ("atom", "data", "contact", "search"))
 _ENTRIES = """
 <a:entry/>
 <entry><id>no namespace</id></entry>
@@ -89,9 +111,11 @@ _ENTRIES = """
   <a:updated>2024-02-30T00:00:00Z</a:updated><d:title>foreign <b>bold</b> tail</d:title><plain/><a:rights/>
   <d:inner><a:entry><a:id>nested</a:id></a:entry></d:inner><a:author/><a:author/><a:link/></a:entry>
 <a:entry d:etag="W/&quot;1&quot;"><a:id>x/second</a:id><a:title>007</a:title><a:summary><![CDATA[<i>]]>&amp;</a:summary>
-  <a:updated> 2024-01-05t10:11:12.123456+05:30 </a:updated><c:website rel="profile"/><c:website rel="profile" href="late"/>
+  <a:updated> 2024-01-05t10:11:12.123456+05:30 </a:updated>
+  <c:website rel="profile"/><c:website rel="profile" href="late"/>
   <d:name><d:givenName> </d:givenName><d:givenName>later</d:givenName></d:name><d:organization/>
-  <d:email rel="plain" address=" a@example.org "/><d:phoneNumber rel="a#b#home" primary="false"> 1 </d:phoneNumber></a:entry>
+  <d:email rel="plain" address=" a@example.org "/>
+  <d:phoneNumber rel="a#b#home" primary="false"> 1 </d:phoneNumber></a:entry>
 <a:entry><a:id>bare</a:id><a:updated>2024-01-05T10:11:12</a:updated></a:entry>
 <a:entry><a:id/><a:updated>2024-01-05</a:updated></a:entry>
 """
@@ -103,7 +127,8 @@ def _feed(children=_ENTRIES, next_url=None):
 
 
 def _figures(total, start, size):
-    return f"<s:totalResults>{total}</s:totalResults><s:startIndex>{start}</s:startIndex><s:itemsPerPage>{size}</s:itemsPerPage>"
+    figures = {"totalResults": total, "startIndex": start, "itemsPerPage": size}
+    return "".join(f"<s:{name}>{text}</s:{name}>" for name, text in figures.items())
 
 
 # Addresses with their bodies, in the order of fetching.

@@ -9,7 +9,13 @@ from rosterflow.storage.state import JobState
 
 
 def person(contact_id, **values):
-    return {"contact_id": contact_id, "contact_type": "Individual", "last_name": f"L{contact_id}", "is_deleted": False, **values}
+    return {
+        "contact_id": contact_id,
+        "contact_type": "Individual",
+        "last_name": f"L{contact_id}",
+        "is_deleted": False,
+        **values,
+    }
 
 
 def logged(contact_id, hours_after_mark=1, log_id=None, entity_table="contact"):

@@ -89,21 +89,38 @@ def test_response_errors(spark, data_dir):
         listed = dom.children(dom.root_of(response["body"], None, "errors")) if kind == "error" else []
         errors = {dom.attribute(error, "errorCode"): error for error in listed}
         for code, error in (errors if errors and all(errors) else {None: None}).items():
-            expected.append((response["response_id"], kind, code, dom.attribute(error, "reason"), dom.attribute(error, "invalidInput")))
+            expected.append(
+                (
+                    response["response_id"],
+                    kind,
+                    code,
+                    dom.attribute(error, "reason"),
+                    dom.attribute(error, "invalidInput"),
+                )
+            )
 
     assert_same_rows(recovery.response_errors(spark, data_dir), expected)
 
 
 def test_retries_are_queued_again_and_dead_rows_keep_their_last_answer(spark, make_tables, tmp_path):
     last = answer(5, "POST", 3, 400) | {"body": "refused"}
-    tries = [answer(1, "POST", 1), answer(2, "POST", 2, None), answer(3, "POST", 3, 500), answer(4, "POST", 3, 302), last, last]
+    tries = [
+        answer(1, "POST", 1),
+        answer(2, "POST", 2, None),
+        answer(3, "POST", 3, 500),
+        answer(4, "POST", 3, 302),
+        last,
+        last,
+    ]
     data_dir = make_tables(sync_queue=[queued(no, 9) for no in (1, 2, 3, 4)], http_responses=tries)
     recovery.retry_dead_letters(spark, data_dir, str(tmp_path))
 
     written = JobState(spark, tmp_path)
     assert written.read("queue").columns == [*SYNC_QUEUE.names, "attempts"]
     assert tuples(written.read("queue"), "queue_id", "attempts") == [(2, 1), (4, 0)]
-    assert tuples(written.read("dead_letters"), "queue_id", "attempts", "last_status", "last_body") == [(3, 3, 400, "refused")]
+    assert tuples(
+        written.read("dead_letters"), "queue_id", "attempts", "last_status", "last_body"
+    ) == [(3, 3, 400, "refused")]
 
 
 def verdicts(responses):
@@ -113,10 +130,14 @@ def verdicts(responses):
 
 
 def test_rejection_model_scores_every_undecided_live_row(spark, data_dir):
-    decided = verdicts([row for row in read_rows(data_dir, "http_responses") if row["received_at"] < recovery.TRAINING_CUTOFF])
+    decided = verdicts(
+        [row for row in read_rows(data_dir, "http_responses") if row["received_at"] < recovery.TRAINING_CUTOFF]
+    )
     risks = dict(tuples(recovery.delivery_rejection_model(spark, data_dir)))
 
-    assert risks.keys() == {row["queue_id"] for row in read_rows(data_dir, "sync_queue") if not row["is_deleted"]} - decided.keys()
+    assert risks.keys() == {
+        row["queue_id"] for row in read_rows(data_dir, "sync_queue") if not row["is_deleted"]
+    } - decided.keys()
     assert all(0 <= risk <= 1 for risk in risks.values())
 
 
@@ -127,13 +148,17 @@ def test_rejection_model_predicts_held_out_answers_without_seeing_them(spark, sa
 
     truth = verdicts(responses)
     rejected, accepted = ([risk for row, risk in risks.items() if truth.get(row) is label] for label in (True, False))
-    area = sum((bad > good) + (bad == good) / 2 for bad in rejected for good in accepted) / (len(rejected) * len(accepted))
+    area = sum(
+        (bad > good) + (bad == good) / 2 for bad in rejected for good in accepted
+    ) / (len(rejected) * len(accepted))
     assert min(len(rejected), len(accepted)) >= 50 and area >= 0.8
 
     early = [row for row in responses if row["received_at"] < recovery.TRAINING_CUTOFF]
     blind = make_tables(sync_queue=read_rows(data_dir, "sync_queue")[::-1], http_responses=early)
     assert dict(tuples(recovery.delivery_rejection_model(spark, blind))) == risks
 
-    renamed = read_table(spark, data_dir, "sync_queue").withColumns({"contact_id": F.lit(0), "remote_id": F.lit("other")})
+    renamed = read_table(spark, data_dir, "sync_queue").withColumns(
+        {"contact_id": F.lit(0), "remote_id": F.lit("other")}
+    )
     rescored = dict(tuples(score_rejection_risk(renamed, JobState(spark, tmp_path).read("model")), "queue_id", "risk"))
     assert {row: rescored[row] for row in risks} == pytest.approx(risks)

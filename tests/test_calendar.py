@@ -2,10 +2,11 @@
 
 import re
 from datetime import UTC, datetime
+from itertools import groupby
 
 from dateutil.rrule import rrulestr
 
-from rosterflow.plans.calendar.events import event_occurrences
+from rosterflow.plans.calendar.events import event_occurrences, upcoming_events
 from rosterflow.storage.state import JobState
 from tests.support.tables import assert_same_rows, at, read_rows, tuples
 
@@ -23,7 +24,9 @@ def planned_times(recurrence):
     """``(start, end)`` of the occurrences in the range; None if the recurrence is not supported."""
     try:
         lines = dict(line.split(":", 1) for line in recurrence.splitlines())
-        first, last = (datetime.strptime(lines[name], "%Y%m%dT%H%M%SZ").replace(tzinfo=UTC) for name in ("DTSTART", "DTEND"))
+        first, last = (
+            datetime.strptime(lines[name], "%Y%m%dT%H%M%SZ").replace(tzinfo=UTC) for name in ("DTSTART", "DTEND")
+        )
         parts = dict(part.split("=") for part in lines["RRULE"].split(";"))
         if len(parts) <= lines["RRULE"].count(";") or ("BYDAY" in parts and parts["FREQ"] != "WEEKLY"):
             return None
@@ -35,7 +38,8 @@ def planned_times(recurrence):
     return [(start, start + (last - first)) for start in starts if start < END]
 
 
-def test_occurrences(spark, data_dir, tmp_path):
+def occurrences(data_dir):
+    """The occurrences of all series, and the series that are not supported."""
     events = [entry for entry in read_rows(data_dir, "feed_entries") if entry["event"]]
     events.sort(key=lambda entry: (entry["updated"], entry["entry_id"]))
     exceptions = {(entry["parent_id"], entry["event"]["original_start"]): entry["event"] for entry in events}
@@ -53,11 +57,30 @@ def test_occurrences(spark, data_dir, tmp_path):
             if exception and exception["times"]:
                 held = [(exception["times"][0] or {}).get(side) for side in ("start_time", "end_time")]
             expected.append((series["entry_id"], start, *held, exception is not None))
+    return expected, unsupported
+
 
+def test_occurrences(spark, data_dir, tmp_path):
+    expected, unsupported = occurrences(data_dir)
     assert_same_rows(event_occurrences(spark, data_dir, str(tmp_path)), expected)
     assert_same_rows(JobState(spark, tmp_path).read("quarantine").select("entry_id"), unsupported)
 
 
+def test_the_agenda_merges_one_offs_and_occurrences(spark, data_dir):
+    entries = {entry["entry_id"]: entry for entry in read_rows(data_dir, "feed_entries") if entry["event"]}
+    times = {(entry_id, start, end, planned) for entry_id, planned, start, end, _ in occurrences(data_dir)[0]}
+    for entry_id, entry in entries.items():
+        event = entry["event"]
+        if event["status"] != "canceled" and event["recurrence"] is None and entry["parent_id"] is None:
+            times |= {(entry_id, time["start_time"], time["end_time"], None) for time in event["times"] or [] if time}
+    expected = [(entries[time[0]]["owner"], *time) for time in times if time[1] and START <= time[1] < END]
+
+    agenda = upcoming_events(spark, data_dir, START, (END - START).days)
+    assert_same_rows(agenda.drop("item_no"), expected)
+    for _, items in groupby(tuples(agenda, "owner", "start_time", "item_no"), key=lambda item: item[0]):
+        assert all(item_no == place for place, (_, _, item_no) in enumerate(items, 1))
+
+
 def test_the_latest_exception_decides_and_a_date_ends_a_series_inclusively(spark, make_tables):
     def exception(entry_id, day, updated, **event):
         event["original_start"] = at(f"2024-01-0{day}T09:00")

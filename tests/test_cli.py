@@ -26,7 +26,21 @@ def test_sync_then_drain_then_status(spark, three_people, tmp_path, capsys):
 
 def test_follow_a_group(spark, three_people, tmp_path):
     log = f"{three_people}/change_log.parquet"
-    main(["follow", "--source", three_people, "--log", log, "--state", str(tmp_path), "--scope", "example.org", "--groups", "1"])
+    main(
+        [
+            "follow",
+            "--source",
+            three_people,
+            "--log",
+            log,
+            "--state",
+            str(tmp_path),
+            "--scope",
+            "example.org",
+            "--groups",
+            "1",
+        ]
+    )
     assert tuples(JobState(spark, tmp_path).read("id_map"), "contact_id") == [(2,)]
 
 

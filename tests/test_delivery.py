@@ -42,10 +42,16 @@ def test_rendered_xml_reads_back_as_the_queued_values(spark, data_dir):
         expected = [row[name] and re.sub("[\x00-\x08\x0b\x0c\x0e-\x1f]", "", row[name]) for name in fields]
 
         entry = dom.root_of(outline["xml"], ATOM, "entry")
-        name, post, email, phone = (first_child(entry, DATA, tag) for tag in ("name", "organization", "email", "phoneNumber"))
+        name, post, email, phone = (
+            first_child(entry, DATA, tag) for tag in ("name", "organization", "email", "phoneNumber")
+        )
         leaves = [first_child(name, DATA, "givenName"), first_child(name, DATA, "familyName")]
         leaves += [first_child(post, DATA, "orgTitle"), first_child(post, DATA, "orgName")]
-        read = [*(leaf and dom.all_text(leaf) for leaf in leaves), dom.attribute(email, "address"), phone and dom.all_text(phone)]
+        read = [
+            *(leaf and dom.all_text(leaf) for leaf in leaves),
+            dom.attribute(email, "address"),
+            phone and dom.all_text(phone),
+        ]
 
         assert read == expected
         assert [outline[column] for column in ("org_name", "address", "phone_text")] == expected[3:]
@@ -116,7 +122,9 @@ def test_nothing_connects_without_a_request(table):
     assert deliver(route_requests(noops, ENDPOINT), connect).count() == 0
 
 
-def test_a_busy_contact_is_served_in_order_over_waves_and_resent_under_the_same_keys(spark, table, tiny_slices, tmp_path):
+def test_a_busy_contact_is_served_in_order_over_waves_and_resent_under_the_same_keys(
+    spark, table, tiny_slices, tmp_path
+):
     queue = table("sync_queue", [queued(no * 37 % 101, 1 if no % 4 else no) for no in range(100)])
     requests, recorder = route_requests(classify_actions(queue), ENDPOINT), RecordingConnector(spark, str(tmp_path))
     answers = deliver(requests, recorder)
@@ -184,7 +192,9 @@ class ScriptedConnection:
             assert (host, timeout) == (HOST, 10)
             return self
 
-        return HttpsConnector(HOST, lambda _, url: {"Authorization": f"for {url}"}, open_connection=open_connection, **settings)
+        return HttpsConnector(
+            HOST, lambda _, url: {"Authorization": f"for {url}"}, open_connection=open_connection, **settings
+        )
 
 
 UPDATE = Request("key", 1, 1, 0, "PUT", f"https://{HOST}/full/r1?a=1", "<entry>é</entry>")
@@ -195,7 +205,9 @@ def test_a_redirect_repeats_the_call_signed_for_its_new_address():
     with connection.connector()() as send:
         assert send(UPDATE) == Answer(200, "answer")
 
-    assert [call[:3] for call in connection.calls] == [("PUT", path, UPDATE.body.encode()) for path in ("/full/r1?a=1", "/moved?session=2")]
+    assert [call[:3] for call in connection.calls] == [
+        ("PUT", path, UPDATE.body.encode()) for path in ("/full/r1?a=1", "/moved?session=2")
+    ]
     assert connection.calls[1][3] == {
         "Content-Type": "application/atom+xml",
         "Idempotency-Key": "key",
@@ -221,7 +233,9 @@ def test_endless_redirects_and_timeouts_become_failed_answers():
 
 def test_a_merge_sets_unknown_ids_aside_and_gives_the_same_ids_again(spark, make_tables, tmp_path):
     rows = [queued(1, 1, email="a@example.org", email_location_id=2), queued(2, 2, remote_id="gone")]
-    data_dir = make_tables(sync_queue=[*rows, queued(3, 3, remote_id="lost", is_deleted=True)], directory_entries=[{"remote_id": "r"}])
+    data_dir = make_tables(
+        sync_queue=[*rows, queued(3, 3, remote_id="lost", is_deleted=True)], directory_entries=[{"remote_id": "r"}]
+    )
     merged = []
     for _ in range(2):
         sending.directory_merge(spark, data_dir, str(tmp_path))

@@ -46,7 +46,9 @@ def test_directory_export(spark, data_dir, tmp_path):
     for page, pos, entry in dom.fetched_entries(data_dir):
         if "/contacts/" not in (page["url"] or ""):
             continue
-        name, post, email, phone = (first_child(entry, DATA, tag) for tag in ("name", "organization", "email", "phoneNumber"))
+        name, post, email, phone = (
+            first_child(entry, DATA, tag) for tag in ("name", "organization", "email", "phoneNumber")
+        )
         parts = [(name, "givenName"), (name, "familyName"), (post, "orgName"), (post, "orgTitle")]
         expected.append(
             (
@@ -76,7 +78,9 @@ def test_unknown_parts(spark, data_dir):
         parts = [("element", child, dom.all_text(child)) for child in foreign]
         parts += [("attribute", found, found.value) for found in dom.attributes(entry) if found.localName != "etag"]
         for part, node, text in parts:
-            expected.append((page["response_id"], pos, part, node.namespaceURI or "", node.localName, text.strip(dom.WHITE_SPACE)))
+            expected.append(
+                (page["response_id"], pos, part, node.namespaceURI or "", node.localName, text.strip(dom.WHITE_SPACE))
+            )
 
     assert_same_rows(pages.feed_unknown_parts(spark, data_dir), expected)
 
@@ -87,11 +91,15 @@ def test_page_totals(spark, data_dir):
         if not feed:
             continue
         texts = [last_text(feed, SEARCH, name) for name in ("totalResults", "startIndex", "itemsPerPage")]
-        total, start, size = figures = [int(text) if re.fullmatch("[0-9]{1,18}", text or "") else None for text in texts]
+        total, start, size = figures = [
+            int(text) if re.fullmatch("[0-9]{1,18}", text or "") else None for text in texts
+        ]
         held = len(children(feed, ATOM, "entry"))
         due = None if None in figures else max(min(size, total - start + 1), 0)
         complete = None if due is None else held == due
-        expected.append((page["response_id"], *figures, held, due, complete, dom.href(feed, "next"), dom.href(feed, "previous")))
+        expected.append(
+            (page["response_id"], *figures, held, due, complete, dom.href(feed, "next"), dom.href(feed, "previous"))
+        )
 
     assert_same_rows(pages.feed_page_totals(spark, data_dir), expected)
 
@@ -106,7 +114,9 @@ def test_following_pages(spark, data_dir):
             url = dom.href(newest[url], "next")
         ending = "end" if url is None else "cycle" if url in visited else "missing"
         entries = [(no, entry) for no, url in enumerate(visited, 1) for entry in children(newest[url], ATOM, "entry")]
-        expected += [(first_url, seq, no, last_text(entry, ATOM, "id"), ending) for seq, (no, entry) in enumerate(entries, 1)]
+        expected += [
+            (first_url, seq, no, last_text(entry, ATOM, "id"), ending) for seq, (no, entry) in enumerate(entries, 1)
+        ]
 
     assert_same_rows(pages.feed_follow_pages(spark, data_dir), expected)
 
@@ -117,7 +127,9 @@ def test_refresh_changed(spark, data_dir):
     for entry in read_rows(data_dir, "feed_entries"):
         cached, current = cache.get(entry["entry_id"]), entry["etag"]
         if entry["kind"] in pages.CACHED_KINDS and (cached != current or current is None):
-            reason = "not_cached" if entry["entry_id"] not in cache else "no_etag" if None in (cached, current) else "changed"
+            reason = "not_cached" if entry["entry_id"] not in cache else "no_etag" if None in (
+                cached, current
+            ) else "changed"
             expected.append((entry["entry_id"], reason, cached, current, entry["title"]))
 
     assert_same_rows(pages.feed_refresh_changed(spark, data_dir), expected)
@@ -159,7 +171,9 @@ def test_export_reads_back_as_the_input(spark, data_dir, tmp_path):
     feeds = defaultdict(list)
     for entry in sorted(read_rows(data_dir, "feed_entries"), key=lambda entry: entry["entry_id"]):
         page_no = len(feeds[entry["kind"]]) // 40 + 1
-        texts = carried(entry["entry_id"], ""), entry["kind"], page_no, carried(entry["title"]), carried(entry["summary"])
+        texts = carried(entry["entry_id"], ""), entry["kind"], page_no, carried(entry["title"]), carried(
+            entry["summary"]
+        )
         counts = [sum(item is not None for item in entry[name] or []) for name in ("authors", "categories", "links")]
         feeds[entry["kind"]].append((*texts, carried(entry["etag"], ""), entry["published"], entry["updated"], *counts))
     expected = [row for rows in feeds.values() for row in rows]
@@ -187,9 +201,16 @@ def test_written_feeds_keep_nested_values_and_link_their_pages(spark, table, tmp
     assert read_feed(spark, folder).where(F.col("error").startswith("unexpected root")).count() == 3
 
     texts = [path.read_text() for path in Path(folder).glob("part-*")]
-    fetched = [{"response_id": no, "url": dom.href(dom.root_of(text), "self", (real.atom, "link")), "body": text} for no, text in enumerate(texts)]
-    feed = concat_pages(table("http_responses", fetched).select("response_id", "url", "body"), ~F.col("url").contains("?"), real)
-    assert tuples(feed, "seq", "page_no", "entry_id", "ending") == [(no + 1, no // 2 + 1, f"e{no}", "end") for no in range(5)]
+    fetched = [
+        {"response_id": no, "url": dom.href(dom.root_of(text), "self", (real.atom, "link")), "body": text}
+        for no, text in enumerate(texts)
+    ]
+    feed = concat_pages(
+        table("http_responses", fetched).select("response_id", "url", "body"), ~F.col("url").contains("?"), real
+    )
+    assert tuples(feed, "seq", "page_no", "entry_id", "ending") == [
+        (no + 1, no // 2 + 1, f"e{no}", "end") for no in range(5)
+    ]
 
     with pytest.raises(AnalysisException, match="already exists"):
         write_feed(entries, folder)
@@ -210,11 +231,15 @@ def test_entities_never_reach_outside_the_document(spark, tmp_path):
     (tmp_path / "private.txt").write_text("made up for the test")
     outside = f'<!DOCTYPE entry [<!ENTITY x SYSTEM "{(tmp_path / "private.txt").as_uri()}">]>'
     entry = '<entry xmlns="urn:example:atom"><title> {} </title><size unit="kB"/></entry>'
-    documents = spark.createDataFrame([(1, entry.format("plain")), (2, outside + entry.format("&x;"))], "id int, xml string")
+    documents = spark.createDataFrame(
+        [(1, entry.format("plain")), (2, outside + entry.format("&x;"))], "id int, xml string"
+    )
 
     unit = xml_read.first("{urn:example:atom}size", xml_read.attribute("unit"))
     parsed = parse_entries(documents, "xml", ["title"], unit=unit)
-    assert tuples(parsed, "id", "title", "unit", F.col("error").isNull()) == [(1, "plain", "kB", True), (2, None, None, False)]
+    assert tuples(parsed, "id", "title", "unit", F.col("error").isNull()) == [
+        (1, "plain", "kB", True), (2, None, None, False)
+    ]
 
 
 def test_documents_are_typed_by_the_extension_of_their_file_name(spark, tmp_path):
@@ -224,7 +249,8 @@ def test_documents_are_typed_by_the_extension_of_their_file_name(spark, tmp_path
         (folder / name).write_bytes(b"\xff" + name.encode())
 
     documents = load_documents(spark, str(folder))
-    assert tuples(documents, F.substring_index("title", "/", -1), "extension", "mime_type", "size_bytes", "content") == [
+    file_name = F.substring_index("title", "/", -1)
+    assert tuples(documents, file_name, "extension", "mime_type", "size_bytes", "content") == [
         ("a.TXT", "txt", "text/plain", 6, b"\xffa.TXT"),
         ("b.tar.gz", "gz", None, 9, b"\xffb.tar.gz"),
         ("c.xlsx", "xlsx", "application/vnd.ms-excel", 7, b"\xffc.xlsx"),

@@ -67,13 +67,22 @@ def test_periods_include_their_start_and_not_their_end(table, period, expected):
 
 def test_upper_level_bounds_and_exact_titles(table):
     levels = ["none", "partial", "full", "other", None]
-    rows = table("feed_entries", [{"entry_id": str(level), "kind": "volume", "viewability": level, "title": level} for level in levels])
+    rows = table(
+        "feed_entries",
+        [{"entry_id": str(level), "kind": "volume", "viewability": level, "title": level} for level in levels],
+    )
 
-    assert ids(filters.filter_facets(rows, volume=filters.has_facets(at_most={"viewability": "partial"}))) == ["none", "partial"]
-    assert (ids(filters.filter_title(rows, "l")), ids(filters.filter_title(rows, "l", exact=True))) == (["full", "partial"], [])
+    assert ids(
+        filters.filter_facets(rows, volume=filters.has_facets(at_most={"viewability": "partial"}))
+    ) == ["none", "partial"]
+    assert (
+        ids(filters.filter_title(rows, "l")), ids(filters.filter_title(rows, "l", exact=True))
+    ) == (["full", "partial"], [])
 
 
-@pytest.mark.parametrize(("start", "places", "previous", "following"), [(1, 3, None, 4), (16, 3, 13, 19), (19, 2, 16, None)])
+@pytest.mark.parametrize(
+    ("start", "places", "previous", "following"), [(1, 3, None, 4), (16, 3, 13, 19), (19, 2, 16, None)]
+)
 def test_shallow_and_deep_pages_agree_with_the_full_order(table, tiny_slices, start, places, previous, following):
     rows = table("feed_entries", [{"entry_id": f"e{no}", "title": [None, "a", "b"][no % 3]} for no in range(20)])
     order = [Descending("title")]
@@ -107,22 +116,36 @@ def test_relevance_prefers_more_terms_rarer_terms_titles_and_short_texts(table):
         "long": ("x x", "rose" + " x" * 50),
         "no match": ("roses", "ferns"),
     }
-    rows = table("feed_entries", [{"entry_id": name, "title": title, "content": text} for name, (title, text) in texts.items()])
+    rows = table(
+        "feed_entries", [{"entry_id": name, "title": title, "content": text} for name, (title, text) in texts.items()]
+    )
     assert tuples(rank_by_relevance(rows, ["rose", "fern"]), "result_no", "entry_id") == list(enumerate(texts, 1))[:-1]
 
 
 def test_related_videos_recover_hidden_communities_behind_a_tag_that_all_share(spark, make_tables):
     videos = [
-        {"entry_id": f"{topic}-{no}", "kind": "video", "keywords": f"everywhere, topic{topic}" if no % 2 else "everywhere", "video": {"views": topic}}
+        {
+            "entry_id": f"{topic}-{no}",
+            "kind": "video",
+            "keywords": f"everywhere, topic{topic}" if no % 2 else "everywhere",
+            "video": {"views": topic},
+        }
         for topic in range(9)
         for no in range(6)
     ]
     favorites = [
-        {"entry_id": f"f{no}", "kind": "activity", "owner": video["entry_id"][0], "activity": {"type": "video_favorited", "video_id": video["entry_id"]}}
+        {
+            "entry_id": f"f{no}",
+            "kind": "activity",
+            "owner": video["entry_id"][0],
+            "activity": {"type": "video_favorited", "video_id": video["entry_id"]},
+        }
         for no, video in enumerate(videos)
         if no % 6 < 5
     ]
-    related = tuples(media.related_videos(spark, make_tables(feed_entries=videos + favorites), size=2), "video_id", "related_id")
+    related = tuples(
+        media.related_videos(spark, make_tables(feed_entries=videos + favorites), size=2), "video_id", "related_id"
+    )
 
     assert len(related) == 2 * len(videos)
     assert all(video != other and video[0] == other[0] for video, other in related)
@@ -130,14 +153,20 @@ def test_related_videos_recover_hidden_communities_behind_a_tag_that_all_share(s
 
 def test_attributes_are_removed_one_match_at_a_time(table):
     red, large = Attribute("color", "text", "red"), Attribute("size", "text", "large")
-    items = table("feed_entries", [{"entry_id": "i", "attributes": [red._asdict(), None, large._asdict(), red._asdict(), red._asdict()]}])
+    items = table(
+        "feed_entries",
+        [{"entry_id": "i", "attributes": [red._asdict(), None, large._asdict(), red._asdict(), red._asdict()]}],
+    )
     edited = edit_attributes(items, add=[Attribute("color", "text", "blue")], remove=[red, red])
 
     assert tuples(item_attributes(edited, "color"), "pos", "attr_value", "value_no") == [(2, "red", 1), (3, "blue", 2)]
 
 
 def test_conditional_writes_reach_the_entry_table(spark, make_tables, tmp_path):
-    stored = [{"entry_id": name, "kind": "photo", "owner": "ana", "title": "old", "etag": "v1", "updated": MARK} for name in "abcd"]
+    stored = [
+        {"entry_id": name, "kind": "photo", "owner": "ana", "title": "old", "etag": "v1", "updated": MARK}
+        for name in "abcd"
+    ]
     script = commands(
         ("entry", "update", "a", {"etag": "v1", "title": "first"}),
         ("entry", "update", "a", {"etag": "v1", "title": "lost update"}),
@@ -161,7 +190,12 @@ def test_conditional_writes_reach_the_entry_table(spark, make_tables, tmp_path):
 
 
 def test_refused_account_commands_are_written_with_their_reason(spark, make_tables, tmp_path):
-    script = commands(*(("user", *row) for row in [("create", "Ana"), ("create", "ANA"), ("rename", "ana"), ("suspend", "bo"), ("create", None)]))
+    script = commands(
+        *(
+            ("user", *row)
+            for row in [("create", "Ana"), ("create", "ANA"), ("rename", "ana"), ("suspend", "bo"), ("create", None)]
+        )
+    )
     accounts = provisioning.provision_accounts(spark, make_tables(edit_commands=script), str(tmp_path))
 
     assert tuples(accounts, "user_name", "last_command_id", "refused") == [("ana", 1, 2)]
@@ -181,7 +215,9 @@ def test_links_are_written_by_type_and_later_commands_build_on_them(spark, make_
     written = JobState(spark, tmp_path)
     tables = [tuples(written.read(name), "target", "member") for name in ("nicknames", "lists", "recipients")]
     assert tables == [[("ana", "annie")], [("team", "")], [("team", "ana")]]
-    assert tuples(apply_link_edits(table("edit_commands", script[3:]), links=links)) == [("nickname", "ana", "annie", 1)]
+    assert tuples(
+        apply_link_edits(table("edit_commands", script[3:]), links=links)
+    ) == [("nickname", "ana", "annie", 1)]
 
 
 def test_a1_notation_round_trips(spark):
@@ -193,7 +229,16 @@ def test_a1_notation_round_trips(spark):
 
 
 def test_row_edits_that_find_no_row_are_set_aside(spark, make_tables, tmp_path):
-    steps = [("fetch", 2), ("fetch", 3), ("replace", 3), ("delete", 3), ("replace", 3), ("append", 9), ("delete", 4), ("replace", None)]
+    steps = [
+        ("fetch", 2),
+        ("fetch", 3),
+        ("replace", 3),
+        ("delete", 3),
+        ("replace", 3),
+        ("append", 9),
+        ("delete", 4),
+        ("replace", None),
+    ]
     changes = [
         {"change_id": no, "sheet_id": 1, "action": action, "row_no": row_no, "cells": [{"col_no": 2, "text": f"t{no}"}]}
         for no, (action, row_no) in enumerate(steps, 1)
@@ -203,5 +248,9 @@ def test_row_edits_that_find_no_row_are_set_aside(spark, make_tables, tmp_path):
 
     written = JobState(spark, tmp_path)
     assert tuples(written.read("rows"), "row_no", "cells.text") == [(2, ["t1"]), (4, ["t6"])]
-    assert tuples(written.read("ignored"), "change_id", "reason") == [(5, "already_deleted"), (7, "never_fetched"), (8, "never_fetched")]
-    assert tuples(worksheets.sheet_cell_range(spark, data_dir, "A3:Z9", return_empty=False), "address", "cell_text") == [("B3", "t2")]
+    assert tuples(written.read("ignored"), "change_id", "reason") == [
+        (5, "already_deleted"), (7, "never_fetched"), (8, "never_fetched")
+    ]
+    assert tuples(
+        worksheets.sheet_cell_range(spark, data_dir, "A3:Z9", return_empty=False), "address", "cell_text"
+    ) == [("B3", "t2")]

@@ -16,7 +16,11 @@ def rewritten(url):
     head, _, query = address.partition("?")
     pieces = [piece.replace("+", " ").partition("=") for piece in query.split("&")]
     pairs = {unquote_to_bytes(key): unquote_to_bytes(value) for key, _, value in pieces} | {b"alt": b"atom", b"v": b"3"}
-    kept = [f"{quote_plus(key)}={quote_plus(pairs[key])}" for key in pairs if key not in (b"", b"start-index", b"max-results")]
+    kept = [
+        f"{quote_plus(key)}={quote_plus(pairs[key])}"
+        for key in pairs
+        if key not in (b"", b"start-index", b"max-results")
+    ]
     return f"{head}?{'&'.join(kept).replace('~', '%7E')}{hash_sign}{fragment}"
 
 

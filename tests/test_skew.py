@@ -40,12 +40,16 @@ def largest_share(rows):
 
 
 @pytest.mark.parametrize(
-    ("keys", "order"), [(["key"], [Descending("text"), "number", "id"]), ([], [Descending("number"), "text", Descending("id")])]
+    ("keys", "order"), [
+        (["key"], [Descending("text"), "number", "id"]), ([], [Descending("number"), "text", Descending("id")])
+    ]
 )
 @settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(values=ROWS)
 def test_running_aggregates_equal_a_plain_window(spark, tiny_slices, keys, order, values):
-    rows = spark.createDataFrame([(no, *row) for no, row in enumerate(values)], "id int, key string, text string, number double, value int")
+    rows = spark.createDataFrame(
+        [(no, *row) for no, row in enumerate(values)], "id int, key string, text string, number double, value int"
+    )
     sliced = running.with_running(
         rows,
         keys,
@@ -62,7 +66,9 @@ def test_running_aggregates_equal_a_plain_window(spark, tiny_slices, keys, order
     so_far = group.orderBy(*sort_columns(order))
     before = so_far.rowsBetween(Window.unboundedPreceding, -1)
     peaks = [F.max("value").over(frame).alias(f"max_{no}") for no, frame in enumerate((so_far, before, group))]
-    plain = rows.select("id", F.row_number().over(so_far), F.count("*").over(group), F.sum("value").over(so_far), *peaks)
+    plain = rows.select(
+        "id", F.row_number().over(so_far), F.count("*").over(group), F.sum("value").over(so_far), *peaks
+    )
     assert tuples(sliced.drop("key", "text", "number", "value")) == tuples(plain)
 
 
@@ -103,7 +109,9 @@ def test_a_lookup_spreads_a_hot_key(spark, plain_shuffles, hot_key):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_equals_a_plain_join(spark, tiny_slices, how):
-    rows = spark.range(0, 60, numPartitions=5).selectExpr("CASE WHEN id < 30 THEN id % 2 WHEN id < 40 THEN id END AS key", "id")
+    rows = spark.range(0, 60, numPartitions=5).selectExpr(
+        "CASE WHEN id < 30 THEN id % 2 WHEN id < 40 THEN id END AS key", "id"
+    )
     table = spark.createDataFrame([(1, "a"), (1, "b"), (31, "c"), (None, "d")], "key bigint, value string")
     assert tuples(lookup(rows, table, ["key"], how)) == tuples(rows.join(table, "key", how))
 

@@ -78,9 +78,14 @@ def test_a_second_load_replaces_the_first(spark, make_tables, tmp_path):
 
 @pytest.mark.parametrize(
     ("columns", "problem"),
-    [({"group_id": [1]}, "contact_id must be bigint but is missing"), ({"group_id": ["1"], "contact_id": [1]}, "but is string")],
+    [
+        ({"group_id": [1]}, "contact_id must be bigint but is missing"),
+        ({"group_id": ["1"], "contact_id": [1]}, "but is string"),
+    ],
 )
-def test_a_source_with_a_wrong_schema_is_refused_before_anything_is_written(spark, make_tables, tmp_path, columns, problem):
+def test_a_source_with_a_wrong_schema_is_refused_before_anything_is_written(
+    spark, make_tables, tmp_path, columns, problem
+):
     data_dir = make_tables()
     pq.write_table(pa.table(columns), f"{data_dir}/group_members.parquet/part-0.parquet")
 

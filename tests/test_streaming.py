@@ -82,7 +82,9 @@ def test_queue_rows_act_once_and_in_order_across_restarts(feed, table, tmp_path)
     forget_last_offset_commit(tmp_path / "state")
     state = feed(job, "sync_queue", [queued(4, 1), queued(3, 1), queued(3, 1), queued(2, 1, is_deleted=True)])
 
-    assert tuples(state.history("actions"), "queue_id", "action") == [(1, "update"), (2, "delete"), (3, "create"), (4, "update")]
+    assert tuples(state.history("actions"), "queue_id", "action") == [
+        (1, "update"), (2, "delete"), (3, "create"), (4, "update")
+    ]
     assert tuples(state.read("contacts")) == [(1, 1, 2, 1, 0, 4, "update", True)]
 
 
@@ -90,13 +92,20 @@ def test_late_and_repeated_log_rows_count_once_in_their_own_hour(feed):
     feed(monitors.monitor_change_rate, "change_log", [logged(1, 0), logged(2, 500)])
     state = feed(monitors.monitor_change_rate, "change_log", [logged(1, 0), logged(1, 0.5, log_id=3)])
 
-    assert tuples(state.read("hours"), "hour_start", "changes", "entities") == [(MARK, 2, 1), (MARK + timedelta(hours=500), 1, 1)]
+    assert tuples(state.read("hours"), "hour_start", "changes", "entities") == [
+        (MARK, 2, 1), (MARK + timedelta(hours=500), 1, 1)
+    ]
 
 
 def test_an_older_version_arriving_late_never_wins(feed):
     def page(response_id, day):
         entry = f"<entry><id>e</id><title>day {day}</title><updated>2024-01-0{day}T00:00:00Z</updated></entry>"
-        return {"response_id": response_id, "method": "GET", "status": 200, "body": f'<feed xmlns="urn:example:atom">{entry}</feed>'}
+        return {
+            "response_id": response_id,
+            "method": "GET",
+            "status": 200,
+            "body": f'<feed xmlns="urn:example:atom">{entry}</feed>',
+        }
 
     feed(feeds.follow_pages, "http_responses", [page(1, 5)])
     state = feed(feeds.follow_pages, "http_responses", [page(1, 5), page(2, 4)])

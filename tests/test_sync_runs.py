@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.operators.sync import extract
 from rosterflow.operators.sync.queue import classify_actions, refill_gate
-from rosterflow.plans.audits.contacts import directory_drift_audit
+from rosterflow.plans.audits.contacts import directory_drift_audit, sync_blind_spots
 from rosterflow.plans.defaults import MARK, NOW, SCOPE
 from rosterflow.plans.sync import scheduled
 from rosterflow.plans.sync.config import SyncConfig
@@ -82,7 +82,9 @@ def test_a_run_books_the_directory_the_id_map_and_its_counts(spark, every_case,
 
     id_map = {row["contact_id"]: row for row in dicts(state.read("id_map"))}
     directory = {row["remote_id"]: row for row in dicts(state.read("directory"))}
-    assert {no: row["synced_at"] for no, row in id_map.items()} == dict.fromkeys((1, 2, 8, 13), NOW) | dict.fromkeys((6, 7, 10, 11, 12), MARK)
+    assert {no: row["synced_at"] for no, row in id_map.items()} == dict.fromkeys((1, 2, 8, 13), NOW) | dict.fromkeys(
+        (6, 7, 10, 11, 12), MARK
+    )
     assert directory.keys() == {row["remote_id"] for row in id_map.values()}
     assert directory[id_map[13]["remote_id"]]["profile_url"].endswith("cid=13")
     assert (directory["r2"]["name"], directory["r2"]["email"]) == ({"given": None, "family": "L2"}, None)
@@ -96,7 +98,12 @@ def test_booking_of_shared_placeholder_and_existing_ids(spark, make_tables, tmp_
     data_dir = make_tables(
         id_map=[mapping(1, "shared"), mapping(2, "shared"), mapping(3, "shared"), mapping(4, "0"), mapping(5)],
         directory_entries=[{"remote_id": "shared"}],
-        sync_queue=[queued(1, 3, remote_id="shared", is_deleted=True), queued(2, 1, remote_id="shared"), queued(3, 4), queued(4, 5)],
+        sync_queue=[
+            queued(1, 3, remote_id="shared", is_deleted=True),
+            queued(2, 1, remote_id="shared"),
+            queued(3, 4),
+            queued(4, 5),
+        ],
     )
     scheduled.sync_all_contacts(spark, data_dir, str(tmp_path))
 
@@ -116,7 +123,9 @@ def test_failed_contacts_stay_queued_until_they_become_dead_letters(spark, make_
     state = JobState(spark, tmp_path)
     assert state.read("queue").count() == 0
     assert tuples(state.read("dead_letters"), "queue_id") == [(2,), (3,)]
-    assert tuples(state.history("runs"), "run_no", "processed", "failed", "processed_total") == [(1, 2, 1, 2), (2, 0, 1, 2), (3, 0, 1, 2)]
+    assert tuples(
+        state.history("runs"), "run_no", "processed", "failed", "processed_total"
+    ) == [(1, 2, 1, 2), (2, 0, 1, 2), (3, 0, 1, 2)]
 
 
 @pytest.mark.parametrize("job", [scheduled.sync_all_contacts, scheduled.sync_group])
@@ -153,6 +162,26 @@ def test_first_load(spark, data_dir, make_tables, tmp_path):
     assert tuples(JobState(spark, tmp_path).history("runs"), "run_no", "processed") == [(1, len(people)), (2, 0)]
 
 
+def test_after_a_repair_the_audits_find_nothing(spark, data_dir, make_tables, tmp_path):
+    scheduled.sync_full_reconcile(spark, data_dir, str(tmp_path))
+    state = JobState(spark, tmp_path)
+    sources = {name: read_rows(data_dir, name) for name in ("contacts", "emails", "phones")}
+    after = make_tables(**sources, id_map=dicts(state.read("id_map")), directory_entries=dicts(state.read("directory")))
+
+    assert directory_drift_audit(spark, after).where("status <> 'in_sync'").count() == 0
+    assert sync_blind_spots(spark, after).count() == 0
+    assert scheduled.sync_full_reconcile(spark, data_dir, str(tmp_path), now=NOW + HOUR).count() == 0
+
+
+def test_a_repair_of_a_group_supersedes_the_backlog(spark, make_tables):
+    data_dir = make_tables(contacts=map(person, (1, 2)), group_members=members(1), sync_queue=[queued(1, 2)])
+    state = open_sync_state(spark, adopt={"queue": f"{data_dir}/sync_queue.parquet"})
+    sync_once(scan_sources(spark, data_dir), state, SyncConfig(SCOPE, [1]), NOW, repair=True)
+
+    assert tuples(state.read("directory"), "name.family") == [("L1",)]
+    assert tuples(state.history("runs"), "processed", "remaining") == [(1, 0)]
+
+
 def test_backpressure_holds_the_mark_until_the_queue_is_low(spark, make_tables):
     assert refill_gate(149, 50) and not refill_gate(150, 50) and refill_gate(10**9, None)
 
@@ -176,7 +205,9 @@ def test_backpressure_holds_the_mark_until_the_queue_is_low(spark, make_tables):
 
 
 def test_remote_ids_are_carried_from_batch_to_batch(spark, make_tables, tmp_path):
-    rows = [queued(1, 7), queued(2, 7), queued(3, 7, is_deleted=True), queued(4, 7, remote_id="stale", last_name="Back")]
+    rows = [
+        queued(1, 7), queued(2, 7), queued(3, 7, is_deleted=True), queued(4, 7, remote_id="stale", last_name="Back")
+    ]
     data_dir = make_tables(sync_queue=rows)
     with pytest.raises(Stopped), stop_before_commit(lambda values: values.get("run_no") == 3):
         scheduled.sync_drain_backlog(spark, data_dir, str(tmp_path))
@@ -192,12 +223,16 @@ def test_remote_ids_are_carried_from_batch_to_batch(spark, make_tables, tmp_path
 
 def test_contact_ids_of_any_size_queue_in_order(spark, make_tables, tiny_slices, tmp_path):
     ids = [-(2**63), *range(-5, 5), 2**63 - 1]
-    scheduled.extract_changed_contacts(spark, make_tables(contacts=map(person, ids), change_log=map(logged, ids)), str(tmp_path))
+    scheduled.extract_changed_contacts(
+        spark, make_tables(contacts=map(person, ids), change_log=map(logged, ids)), str(tmp_path)
+    )
     assert tuples(JobState(spark, tmp_path).read("queue"), "queue_id", "contact_id") == list(enumerate(ids, 1))
 
 
 def test_lookback_catches_a_late_row_without_lowering_the_mark(spark, make_tables):
-    sources = scan_sources(spark, make_tables(contacts=map(person, (1, 2)), change_log=[logged(1, -0.5), logged(2, -1)]))
+    sources = scan_sources(
+        spark, make_tables(contacts=map(person, (1, 2)), change_log=[logged(1, -0.5), logged(2, -1)])
+    )
     state = open_sync_state(spark, mark=MARK)
 
     assert tuples(sync_once(sources, state, SyncConfig(SCOPE, lookback=HOUR), NOW), "contact_id") == [(1,)]
@@ -214,7 +249,14 @@ def test_an_empty_group_cannot_wipe_the_directory_past_the_limit(spark, every_ca
 
 @pytest.mark.parametrize(
     "settings",
-    [{"scope": ""}, {"scope": " "}, {"group_ids": []}, {"group_ids": "1,2"}, {"max_processed": -1}, {"now": datetime(2024, 2, 1)}],
+    [
+        {"scope": ""},
+        {"scope": " "},
+        {"group_ids": []},
+        {"group_ids": "1,2"},
+        {"max_processed": -1},
+        {"now": datetime(2024, 2, 1)},
+    ],
     ids=str,
 )
 def test_bad_settings_are_refused(spark, folders, settings):
