@@ -104,9 +104,9 @@ def final_ratings(ratings: DataFrame) -> DataFrame:
 def rating_summary(ratings: DataFrame) -> DataFrame:
     """Per video, the number of raters, the mean of their final ratings, and the number of rejected ratings."""
     return final_ratings(ratings).groupBy("video_id").agg(
-        F.count("rating").alias("num_raters"), F.avg("rating").alias(
-            "average_rating"
-        ), F.sum("rejected").alias("rejected")
+        F.count("rating").alias("num_raters"),
+        F.avg("rating").alias("average_rating"),
+        F.sum("rejected").alias("rejected"),
     )
 
 
@@ -117,9 +117,8 @@ def standard_charts(
     means = ratings.groupBy(F.col("video_id").alias("entry_id")).agg(F.avg("rating").alias("top_rated"))
     metrics = videos.join(means, "entry_id", "left").select(
         "entry_id",
-        F.explode(
-            F.array(*(F.when(in_period("published", period, now), period) for period in periods))
-        ).alias("period"),
+        F.explode(F.array(*(F.when(in_period("published", period, now), period) for period in periods)))
+        .alias("period"),
         F.col("video.views").alias("most_viewed"),
         F.floor(F.unix_micros("video.featured_at") / 1_000_000).alias("recently_featured"),
         "top_rated",
@@ -129,7 +128,8 @@ def standard_charts(
         F.when(
             F.col(chart).isNotNull(),
             F.struct(F.col(chart).cast("double").alias("value"), F.floor(chart).alias("whole")),
-        ).alias(chart)
+        )
+        .alias(chart)
         for chart in ("most_viewed", "recently_featured", "top_rated")
     ]
     ranked = metrics.where(F.col("period").isNotNull()).unpivot(["entry_id", "period"], charts, "chart", "metric")

@@ -32,8 +32,9 @@ def extract_sections(
         )
 
     matches = F.inline_outer(F.concat(*map(numbered, found)))
-    rows = parsed.select("entry_id", "owner", "content", "xml.error", matches).where(
-        "section IS NOT NULL OR error IS NOT NULL"
+    rows = (
+        parsed.select("entry_id", "owner", "content", "xml.error", matches)
+        .where("section IS NOT NULL OR error IS NOT NULL")
     )
     return rows.select(
         "entry_id",

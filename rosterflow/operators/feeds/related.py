@@ -54,9 +54,10 @@ def related_by_signals(signals: DataFrame, size: int, niche_size: int) -> DataFr
     )
     holders = signals.selectExpr("signal", "video_id AS related_id", "views AS related_views")
     popular_first = [Descending("related_views"), "related_id"]
-    leaders = top_per_key(
-        holders, ["signal"], popular_first, max(niche_size, size + 1), "leader_no"
-    ).join(weights, "signal")
+    leaders = (
+        top_per_key(holders, ["signal"], popular_first, max(niche_size, size + 1), "leader_no")
+        .join(weights, "signal")
+    )
     offers = leaders.where(F.col("is_niche") | (F.col("leader_no") <= size + 1))
 
     pairs = lookup(signals, offers, ["signal"], "inner").where(F.col("video_id") != F.col("related_id"))

@@ -66,9 +66,10 @@ def personal_feeds(activities: DataFrame, videos: DataFrame) -> DataFrame:
         F.when(F.col("activity.type") == action, F.struct(F.lit(feed).alias("feed"), F.col(item).alias("item")))
         for feed, (action, item) in PERSONAL_FEEDS.items()
     ]
-    named = activities.select(
-        F.col("owner").alias("user_name"), "updated", F.inline(F.array(F.coalesce(*items)))
-    ).dropna()
+    named = (
+        activities.select(F.col("owner").alias("user_name"), "updated", F.inline(F.array(F.coalesce(*items))))
+        .dropna()
+    )
     added = named.groupBy("user_name", "feed", "item").agg(F.max("updated").alias("updated"))
     feeds = OrderedGroups(named, ["user_name", "feed"], [Descending("updated"), "item"])
     titles = videos.selectExpr("entry_id AS item", "title")

@@ -19,9 +19,11 @@ def normalize_timestamps(rows: DataFrame, column: str) -> DataFrame:
     seconds = F.when(is_epoch, F.col(column).try_cast("bigint")).when(~is_accepted, times.written_seconds(column))
     shape = F.when(is_epoch, "epoch").when(is_accepted, "unchanged").otherwise("parsed")
     read = with_columns_once(rows, _shape=shape, _seconds=seconds)
-    normalized = F.when(F.col("_shape") == "unchanged", F.col(column)).when(
-        F.col("_seconds").between(times.FIRST_SECOND, times.LAST_SECOND), times.format_rfc3339(
-            F.timestamp_seconds("_seconds")
+    normalized = (
+        F.when(F.col("_shape") == "unchanged", F.col(column))
+        .when(
+            F.col("_seconds").between(times.FIRST_SECOND, times.LAST_SECOND),
+            times.format_rfc3339(F.timestamp_seconds("_seconds")),
         )
     )
     form = F.when(F.col("normalized").isNull(), "rejected").otherwise(F.col("_shape"))
@@ -68,7 +70,9 @@ def validate_hosts(rows: DataFrame, column: str, tlds: Collection[str] = hosts.K
     checked = rows.withColumn("_address", address).withColumn(
         "reason", F.when(F.col("_address").isNull(), hosts.dns_problem(column, tlds))
     )
-    name = F.when(
-        ~hosts.has_good_labels(column).eqNullSafe(True), "invalid"
-    ).when(F.col("reason").isNull(), "dns").otherwise("local")
+    name = (
+        F.when(~hosts.has_good_labels(column).eqNullSafe(True), "invalid")
+        .when(F.col("reason").isNull(), "dns")
+        .otherwise("local")
+    )
     return checked.select(*rows.columns, F.coalesce("_address", name).alias("host_class"), "reason")

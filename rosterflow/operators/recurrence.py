@@ -87,9 +87,10 @@ def _periods(series: DataFrame, start: datetime, end: datetime) -> DataFrame:
 
     def period_at(day: Column) -> Column:
         months = _months_since_year_zero(day) - _months_since_year_zero(F.col("first_day"))
-        return F.floor(
-            F.when(F.col("by_month"), months).otherwise(F.datediff(day, "first_day")) / F.col("step")
-        ).cast("int")
+        return (
+            F.floor(F.when(F.col("by_month"), months).otherwise(F.datediff(day, "first_day")) / F.col("step"))
+            .cast("int")
+        )
 
     first = F.greatest(period_at(utc_date(instant(start))), F.lit(0))
     last = period_at(F.date_add(utc_date(instant(end)), len(WEEKDAYS)))
@@ -106,14 +107,16 @@ def _planned_occurrences(series: DataFrame, start: datetime, end: datetime) -> D
 
     period = F.col("period")
     candidates = _periods(series, start, end).select("*", F.posexplode("offsets").alias("index", "offset"))
-    days_later = F.when(F.col("by_month"), F.datediff(day_in_month(period), "first_day")).otherwise(
-        period * F.col("step") + F.col("offset")
+    days_later = (
+        F.when(F.col("by_month"), F.datediff(day_in_month(period), "first_day"))
+        .otherwise(period * F.col("step") + F.col("offset"))
     )
     skips_months = F.col("by_month") & (F.dayofmonth("first_day") > 28)
     months_so_far = F.size(F.filter(F.sequence(F.lit(0), period), lambda earlier: day_in_month(earlier).isNotNull()))
     before_first_start = F.size(F.filter("offsets", lambda offset: offset < 0))
-    ordinal = F.when(skips_months, months_so_far).otherwise(
-        period * F.size("offsets") + F.col("index") + 1 - before_first_start
+    ordinal = (
+        F.when(skips_months, months_so_far)
+        .otherwise(period * F.size("offsets") + F.col("index") + 1 - before_first_start)
     )
 
     def moved(time: str) -> Column:

@@ -69,9 +69,10 @@ def cells_by_address(cells: DataFrame) -> DataFrame:
 def cell_range(cells: DataFrame, bounds: CellRange, fill_sheets: DataFrame | None = None) -> DataFrame:
     """The cells within the bounds. The sheets in ``fill_sheets`` get the empty positions too; see ``has_cell``."""
     in_rows = F.col("row_no").between(bounds.first_row, bounds.last_row)
-    inside = cells.where(
-        in_rows & F.col("col_no").between(bounds.first_col, bounds.last_col)
-    ).withColumn("has_cell", F.lit(True))
+    inside = (
+        cells.where(in_rows & F.col("col_no").between(bounds.first_col, bounds.last_col))
+        .withColumn("has_cell", F.lit(True))
+    )
     if fill_sheets is None:
         return inside
     grid = (
@@ -111,12 +112,12 @@ def ignored_row_edits(changes: DataFrame) -> DataFrame:
     """The replacements and deletes that found no row, with the ``reason``: "never_fetched" or "already_deleted"."""
     action = F.col("action")
     lives = changes.groupBy(*_ROW).agg(
-        F.bool_or(action == "fetch").alias("is_fetched"), F.min(
-            F.when(action == "delete", F.col("change_id"))
-        ).alias("deleted_by")
+        F.bool_or(action == "fetch").alias("is_fetched"),
+        F.min(F.when(action == "delete", F.col("change_id"))).alias("deleted_by"),
     )
-    reason = F.when(~F.col("is_fetched").eqNullSafe(True), "never_fetched").when(
-        F.col("deleted_by") < F.col("change_id"), "already_deleted"
+    reason = (
+        F.when(~F.col("is_fetched").eqNullSafe(True), "never_fetched")
+        .when(F.col("deleted_by") < F.col("change_id"), "already_deleted")
     )
     edits = lookup(changes.where(action.isin("replace", "delete")), lives, _ROW)
     return edits.select(*changes.columns, reason.alias("reason")).where(F.col("reason").isNotNull())

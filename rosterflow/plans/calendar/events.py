@@ -51,8 +51,9 @@ def upcoming_events(spark: SparkSession, data_dir: str, now: datetime = NOW, day
     entries, end = read_entries(spark, data_dir, "event"), now + timedelta(days)
     held = events.without_canceled(entries)
     one_offs = events.event_times(held.where("event.recurrence IS NULL AND parent_id IS NULL"))
-    occurrences = expand_recurrences(parse_series(held), entries, now, end).join(
-        held.select("entry_id", "owner"), "entry_id"
+    occurrences = (
+        expand_recurrences(parse_series(held), entries, now, end)
+        .join(held.select("entry_id", "owner"), "entry_id")
     )
     columns = ("owner", "entry_id", "start_time", "end_time")
     both = union_all(one_offs.select(*columns), occurrences.select(*columns, "original_start")).distinct()

@@ -19,9 +19,10 @@ CHART_PERIODS = ("today", "this_week", "this_month", "all_time")
 def media_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the keywords of every video and photo into tags, and write them again in the standard form."""
     return media.split_tags(read_entries(spark, data_dir, "video", "photo")).select(
-        "entry_id", F.size("tags").alias("tag_count"), F.get("tags", 0).alias("first_tag"), F.array_join(
-            "tags", ", "
-        ).alias("joined")
+        "entry_id",
+        F.size("tags").alias("tag_count"),
+        F.get("tags", 0).alias("first_tag"),
+        F.array_join("tags", ", ").alias("joined"),
     )
 
 

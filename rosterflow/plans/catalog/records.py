@@ -27,9 +27,10 @@ def record_sections(
     """
     rows = extract_sections(read_entries(spark, data_dir, "record"), sections, namespaces)
     columns = rows.drop("content", "error").columns
-    return publish_with_quarantine(
-        output_dir, rows, "sections", columns, ["entry_id", "owner", "content"]
-    ).read("sections")
+    return (
+        publish_with_quarantine(output_dir, rows, "sections", columns, ["entry_id", "owner", "content"])
+        .read("sections")
+    )
 
 
 def record_grouped_page(
@@ -45,9 +46,12 @@ def record_grouped_page(
 def record_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each owner's records into one row that lists them all, newest first."""
     return digest_entries(read_entries(spark, data_dir, "record"), "owner").select(
-        "owner", F.col("entry_count").alias(
-            "record_count"
-        ), "first_updated", "last_updated", "latest_title", "entry_ids"
+        "owner",
+        F.col("entry_count").alias("record_count"),
+        "first_updated",
+        "last_updated",
+        "latest_title",
+        "entry_ids",
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.functions import xml_read
 from rosterflow.functions.namespaces import DEFAULT_NAMESPACES, Namespaces
 from rosterflow.operators.feeds.atom import count_shapes
 from rosterflow.sources.documents import ingest_files
@@ -23,7 +24,8 @@ def feed_export(
     feed_dir = feed_dir or scratch_folder(spark, "feeds")
     write_feed(read_entries(spark, data_dir), feed_dir, "kind", page_size, namespaces=namespaces)
     values, counts = ("title", "summary", "etag", "published", "updated"), count_shapes(namespaces)
-    read_back = read_feed(spark, feed_dir, namespaces, ("entry_id", *values), **counts)
+    untrimmed_id = xml_read.last(namespaces.atom.tag("id"))
+    read_back = read_feed(spark, feed_dir, namespaces, values, entry_id=untrimmed_id, **counts)
     return read_back.select("entry_id", F.col("feed").alias("kind"), "page_no", *values, *counts)
 
 

@@ -2,7 +2,13 @@
 
 The state folder holds the tables ``queue``, ``id_map``, ``directory`` and ``dead_letters``, and the logs
 ``outcomes``, ``runs`` and ``answers``. Refilling and sending each end in one commit, so a run that stops anywhere
-is simply started again.
+is simply started again. Its progress values are:
+
+* ``mark``: the log time up to which changes have been queued;
+* ``queue_depth`` and ``last_queue_id``, which spare every run a count of the queue;
+* ``backlog_end``: the last queue id before the current run's refill, and ``refilled``: whether there was one;
+* ``one_row_per_contact``: whether the queue stems from a single refill, and so needs no grouping;
+* ``run_no``, ``processed_total`` and ``finished_at``, the clock time of the last finished run.
 """
 
 from collections.abc import Mapping
@@ -15,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterflow.functions.times import instant
-from rosterflow.operators.changes import apply_changes, union_all
+from rosterflow.operators.changes import apply_changes, puts, removals, union_all
 from rosterflow.operators.sync.delivery import ANSWERS
 from rosterflow.operators.sync.directory import directory_changes
 from rosterflow.operators.sync.extract import FIRST_MARK, group_contacts, incremental_extract
@@ -40,6 +46,8 @@ from rosterflow.storage.scratch import Saved, concurrently, read_parts
 from rosterflow.storage.state import Commit, JobState
 
 STATE_TABLES = {"queue": STORED_QUEUE, "id_map": ID_MAP, "directory": DIRECTORY_ENTRIES, "dead_letters": STORED_QUEUE}
+# A run that takes less of the queue than this stores only its changes to it.
+QUEUE_REWRITE_SHARE = 0.1
 
 
 class TooManyDeletes(RuntimeError):
@@ -94,11 +102,10 @@ def sync_once(sources: Sources, state: JobState, config: SyncConfig, now: dateti
     run_at = instant(now)
     if "finished_at" in state.values and now <= datetime.fromisoformat(state.values["finished_at"]):
         return state.history("outcomes").where(F.col("run_at") == run_at)
-    if not state.values["refilled"]:
-        if repair:
-            queue_repairs(sources, state, config)
-        elif refill_gate(state.values["queue_depth"], config.max_processed):
-            refill_queue(sources, state, config)
+    if repair and state.values.get("repaired_at") != now.isoformat():
+        queue_repairs(sources, state.begin(), config, repaired_at=now.isoformat())
+    if not state.values["refilled"] and refill_gate(state.values["queue_depth"], config.max_processed):
+        refill_queue(sources, state.begin(), config)
     return send_batch(state, config, now, finished_at=now.isoformat())
 
 
@@ -111,12 +118,13 @@ def drain_queue(state: JobState, config: SyncConfig, now: datetime) -> None:
 
 
 def refill_queue(
-    sources: Sources, state: JobState, config: SyncConfig, since: datetime | None = None, **progress: Any
+    sources: Sources, commit: Commit, config: SyncConfig, since: datetime | None = None, **progress: Any
 ) -> DataFrame:
     """Queue what has changed since the stored mark, move the mark, and return the new queue rows.
 
-    Remote ids come from the state's id map. ``progress`` values are committed along with the rows.
+    Remote ids come from the state's id map. The commit is finished, with any further ``progress`` values.
     """
+    state = commit.state
     sources = sources._replace(id_map=state.read("id_map"))
     mark = stored_mark(state)
     extract, id_range = concurrently(
@@ -125,38 +133,32 @@ def refill_queue(
         partial(contact_id_range, sources.contacts, sources.id_map),
     )
     progress["mark"] = max(mark, extract.next_mark).isoformat()
-    depth = state.values["queue_depth"]
-    return _queue_changes(state, state.begin(), config, extract.changes, id_range, depth, **progress)
+    return _queue_changes(commit, config, extract.changes, id_range, state.values["queue_depth"], **progress)
 
 
-def queue_repairs(sources: Sources, state: JobState, config: SyncConfig) -> DataFrame:
+def queue_repairs(sources: Sources, commit: Commit, config: SyncConfig, **progress: Any) -> DataFrame:
     """Like :func:`refill_queue`, but queues whatever differs from the directory table, logged or not.
 
     Mappings that lead to no entry, or to another contact's, are dropped, so that those contacts are created anew.
     """
     if config.group_ids is not None:
         sources = sources._replace(contacts=group_contacts(sources.contacts, sources.group_members, config.group_ids))
-    commit, directory = state.begin(), state.read("directory")
-    id_map = commit.replace("id_map", sound_mappings(state.read("id_map"), directory)).rows
+    directory = commit.state.read("directory")
+    id_map = commit.replace("id_map", sound_mappings(commit.state.read("id_map"), directory)).rows
     changes = repairs(sources._replace(id_map=id_map), directory)
     # The repairs are complete and current, so any row still queued could only undo them.
     commit.adopt("queue", STORED_QUEUE)
-    return _queue_changes(state, commit, config, changes, contact_id_range(sources.contacts, id_map), depth=0)
+    return _queue_changes(commit, config, changes, contact_id_range(sources.contacts, id_map), depth=0, **progress)
 
 
 def _queue_changes(
-    state: JobState,
-    commit: Commit,
-    config: SyncConfig,
-    changes: DataFrame,
-    id_range: tuple[int, int],
-    depth: int,
-    **progress: Any,
+    commit: Commit, config: SyncConfig, changes: DataFrame, id_range: tuple[int, int], depth: int, **progress: Any
 ) -> DataFrame:
     """Append one row per contact to a queue of that depth, and finish the commit."""
+    last_queue_id = commit.state.values["last_queue_id"]
     queued = commit.append(
         "queue",
-        enqueue(changes, state.values["last_queue_id"], id_range),
+        enqueue(changes, last_queue_id, id_range),
         last_id=F.max("queue_id"),
         deletes=F.count_if(F.col("is_deleted") & F.col("remote_id").isNotNull()),
     )
@@ -164,7 +166,7 @@ def _queue_changes(
         raise TooManyDeletes(f"{queued.metrics['deletes']} deletes are due, but max_deletes is {config.max_deletes}")
     commit.finish(
         queue_depth=depth + queued.size,
-        last_queue_id=queued.metrics["last_id"] if queued.size else state.values["last_queue_id"],
+        last_queue_id=queued.metrics["last_id"] if queued.size else last_queue_id,
         refilled=True,
         one_row_per_contact=depth == 0,
         **progress,
@@ -206,7 +208,7 @@ def send_batch(state: JobState, config: SyncConfig, now: datetime, rewrite: bool
 
     writes = [
         lambda: commit.log("runs", run_summary(state.spark, run)),
-        lambda: _book_queue(commit, batch, rest if run["taken"] < before["queue_depth"] else None, outcomes),
+        lambda: _book_queue(commit, batch, rest, outcomes),
     ]
     if run["created"] or run["updated"] or run["deleted"]:
         writes += [
@@ -239,18 +241,22 @@ def _actions(batch: DataFrame, progress: Mapping[str, Any]) -> DataFrame:
     return classify_actions(last).withColumn("origin", origin)
 
 
-def _book_queue(commit: Commit, batch: DataFrame, rest: DataFrame | None, outcomes: Saved) -> None:
-    """Write the dead letters, and as the new queue the rows to try again and those not reached yet."""
-    counts, staying = outcomes.metrics, []
+def _book_queue(commit: Commit, batch: DataFrame, rest: DataFrame, outcomes: Saved) -> None:
+    """Write the dead letters, and leave in the queue the rows to try again and those not reached yet."""
+    counts, depth = outcomes.metrics, commit.state.values["queue_depth"]
     if counts["dead"]:
         commit.append("dead_letters", failed_rows(batch, outcomes.rows.where("given_up")))
-    if counts["processed"] + counts["dead"] < counts["taken"]:
-        staying.append(failed_rows(batch, outcomes.rows.where("NOT ok AND NOT given_up")))
-    if rest is not None:
-        remapped = outcomes.rows.where(F.col("ok") & F.col("action").isin("create", "delete"))
-        new_ids = remapped.withColumn("new_id", F.when(F.col("action") == "create", F.col("entry_id")))
-        staying.append(carry_remote_ids(rest, new_ids).drop("id_change"))
-    if staying:
-        commit.replace("queue", union_all(*staying))
-    else:
+    if counts["processed"] + counts["dead"] == depth:
         commit.adopt("queue", STORED_QUEUE)
+        return
+
+    retries = failed_rows(batch, outcomes.rows.where("NOT ok AND NOT given_up")) if counts["failed"] else batch.limit(0)
+    remapped = outcomes.rows.where(F.col("ok") & F.col("action").isin("create", "delete"))
+    new_ids = remapped.withColumn("new_id", F.when(F.col("action") == "create", F.col("entry_id")))
+    waiting = carry_remote_ids(rest, new_ids)
+    if counts["taken"] >= QUEUE_REWRITE_SHARE * depth:
+        commit.replace("queue", union_all(retries, waiting.drop("id_change")))
+    else:
+        altered = union_all(retries, waiting.where(F.col("id_change") != "kept").drop("id_change"))
+        finished = batch.select("queue_id").join(retries, "queue_id", "left_anti")
+        commit.merge("queue", union_all(puts(altered), removals(finished)), ["queue_id"])

@@ -173,7 +173,7 @@ def extract_changed_contacts(
 ) -> DataFrame:
     """Queue a snapshot of every person changed since the mark, move the mark, and return the snapshots."""
     state = _open_state(spark, data_dir, state_dir, mark, "id_map")
-    return refill_queue(scan_sources(spark, data_dir), state, SyncConfig(SCOPE)).select(SNAPSHOT.names)
+    return refill_queue(scan_sources(spark, data_dir), state.begin(), SyncConfig(SCOPE)).select(SNAPSHOT.names)
 
 
 def extract_group_changes(
@@ -188,5 +188,5 @@ def extract_group_changes(
     Joining or leaving a group writes no log row, so membership is compared with the id map as well.
     """
     state = _open_state(spark, data_dir, state_dir, mark, "id_map")
-    queued = refill_queue(scan_sources(spark, data_dir), state, SyncConfig(SCOPE, group_ids))
+    queued = refill_queue(scan_sources(spark, data_dir), state.begin(), SyncConfig(SCOPE, group_ids))
     return queued.select("contact_id", "reason", *SNAPSHOT.names[1:])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.xml_write import xml_safe
 from rosterflow.operators.changes import apply_changes
 from rosterflow.operators.ordering import first_per_key
-from rosterflow.operators.running import OrderedGroups, position
+from rosterflow.operators.running import position, with_running
 from rosterflow.operators.sync.delivery import Endpoint, deliver, route_requests, row_outcomes
 from rosterflow.operators.sync.directory import directory_changes, table_outcomes
 from rosterflow.operators.sync.id_map import usable_mappings
@@ -71,9 +71,9 @@ def deliver_requests(
     answers = deliver(route_requests(actions, endpoint), recorder)
     publish(spark, output_dir, outcomes=row_outcomes(actions, answers))
 
-    receipts, arrival = recorder.receipts(spark).drop("body"), ["wave", "connection", "receipt_no"]
-    first_receipts = first_per_key(receipts, ["request_key"], arrival)
-    numbered = OrderedGroups(receipts, ["contact_id"], arrival).with_running(first_receipts, send_no=position())
+    arrival = ["wave", "connection", "receipt_no"]
+    first_receipts = first_per_key(recorder.receipts(spark).drop("body", "request_key"), ["queue_id"], arrival)
+    numbered = with_running(materialize(first_receipts, "receipts").rows, ["contact_id"], arrival, send_no=position())
     return numbered.select("queue_id", "contact_id", "method", "url", "send_no")
 
 

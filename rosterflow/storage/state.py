@@ -94,7 +94,7 @@ class Commit:
     """Writes that become visible together, at :meth:`finish`. Different tables may be written concurrently."""
 
     def __init__(self, state: JobState, tables: dict):
-        self._state = state
+        self.state = state
         self._tables = tables
         self._logs = {}
 
@@ -128,7 +128,7 @@ class Commit:
         """Apply a change set to the table, writing only the changes. Readers fold them in."""
         table = self._tables.get(name) or _table(changes.drop(REMOVED).schema)
         self._tables[name] = {**table, "key": list(key)}
-        versioned = changes.withColumn(_VERSION, F.lit(self._state.version + 1))
+        versioned = changes.withColumn(_VERSION, F.lit(self.state.version + 1))
         self._extend(name, "changes", self._save(name, versioned).path)
 
     def log(self, name: str, rows: DataFrame, **metrics: Column) -> Saved:
@@ -143,18 +143,18 @@ class Commit:
 
     def finish(self, **values: Any) -> None:
         """Publish everything written, and these progress values. Values not named carry over."""
-        self._state.advance(self._tables, self._logs, values)
+        self.state.advance(self._tables, self._logs, values)
 
     def _save(self, name: str, rows: DataFrame, **metrics: Column) -> Saved:
         return save(rows, self._new_path(name), **metrics)
 
     def _new_path(self, name: str) -> str:
-        return f"{self._state.folder}/{name}/{self._state.version + 1:08d}-{uuid4().hex}"
+        return f"{self.state.folder}/{name}/{self.state.version + 1:08d}-{uuid4().hex}"
 
     def _extend(self, name: str, kind: str, path: str) -> None:
         table = self._tables[name] = {**self._tables[name], kind: [*self._tables[name][kind], path]}
         if len(table[kind]) > MAX_PARTS:
-            self.replace(name, _read(self._state.spark, table))
+            self.replace(name, _read(self.state.spark, table))
 
 
 def publish(spark: SparkSession, folder: str | None, **tables: DataFrame) -> JobState:

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from rosterflow.functions.namespaces import DEFAULT_NAMESPACES, Namespaces
 from rosterflow.operators.changes import puts, union_all
 from rosterflow.operators.feeds.pages import fetched_pages, page_entries
-from rosterflow.sources.tables import read_table
 from rosterflow.storage.scratch import concurrently, materialize, scratch_folder
 from rosterflow.storage.state import Commit, JobState
-from rosterflow.streaming.runner import REPLAY_BATCHES, commit_each_batch, replay
+from rosterflow.streaming.backfill import BATCHES, backfill
+from rosterflow.streaming.runner import commit_each_batch
 
 
 def follow_pages(responses: DataFrame, state_dir: str, namespaces: Namespaces = DEFAULT_NAMESPACES) -> DataStreamWriter:
@@ -55,10 +55,9 @@ def _newest(copies: DataFrame) -> DataFrame:
 
 
 def feed_upsert_stream(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Stream the stored pages, and return the newest version of every entry with the number of its copies."""
     state_dir = state_dir or scratch_folder(spark, "entries")
-    responses = read_table(spark, data_dir, "http_responses")
-    state = replay(responses, "response_id", state_dir, partial(follow_pages, state_dir=state_dir), batches)
-    return state.read("entries").drop("pos")
+    job = partial(follow_pages, state_dir=state_dir)
+    return backfill(spark, data_dir, "http_responses", state_dir, job, batches).read("entries").drop("pos")

@@ -16,8 +16,10 @@ from rosterflow.operators.sync.lifecycle import lifecycle_actions
 from rosterflow.sources.tables import read_table
 from rosterflow.storage.scratch import materialize, scratch_folder
 from rosterflow.storage.state import Commit, JobState
-from rosterflow.streaming.runner import REPLAY_BATCHES, commit_each_batch, replay
+from rosterflow.streaming.backfill import BATCHES, backfill_in_order
+from rosterflow.streaming.runner import commit_each_batch
 
+_COLUMNS = ["queue_id", "contact_id", "is_deleted"]
 _COUNTS = {"creates": "create", "updates": "update", "deletes": "delete", "noops": "noop"}
 
 
@@ -36,14 +38,15 @@ def follow_queue(queue: DataFrame, id_map: DataFrame, state_dir: str) -> DataStr
         known = []
         if state.has("contacts"):
             known = [materialize(state.read("contacts").join(named, "contact_id", "left_semi"), "known-contacts").rows]
-            mapped = mapped.join(known[0], "contact_id", "left_anti").union(
-                known[0].where("mapped").select("contact_id")
+            mapped = (
+                mapped.join(known[0], "contact_id", "left_anti")
+                .union(known[0].where("mapped").select("contact_id"))
             )
         actions = commit.log("actions", lifecycle_actions(rows.distinct(), mapped), last_id=F.max("queue_id"))
         commit.merge("contacts", puts(_tally(union_all(_single_tallies(actions.rows), *known))), ["contact_id"])
         return {"last_queue_id": actions.metrics["last_id"]} if actions.size else {}
 
-    return commit_each_batch(queue.select("queue_id", "contact_id", "is_deleted"), state_dir, step)
+    return commit_each_batch(queue.select(_COLUMNS), state_dir, step)
 
 
 def _single_tallies(actions: DataFrame) -> DataFrame:
@@ -67,9 +70,10 @@ def _tally(tallies: DataFrame) -> DataFrame:
 
 
 def contact_lifecycle_stream(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Stream the stored queue, and return each contact's counts of actions and its final state."""
     state_dir = state_dir or scratch_folder(spark, "lifecycle")
     job = partial(follow_queue, id_map=read_table(spark, data_dir, "id_map"), state_dir=state_dir)
-    return replay(read_table(spark, data_dir, "sync_queue"), "queue_id", state_dir, job, batches).read("contacts")
+    queue = read_table(spark, data_dir, "sync_queue").select(_COLUMNS)
+    return backfill_in_order(queue, "queue_id", state_dir, job, batches).read("contacts")

@@ -12,10 +12,10 @@ from rosterflow.functions.statuses import is_success
 from rosterflow.functions.times import utc_hour
 from rosterflow.operators.changes import puts, union_all
 from rosterflow.operators.skew import lookup
-from rosterflow.sources.tables import read_table
 from rosterflow.storage.scratch import scratch_folder
 from rosterflow.storage.state import Commit, JobState
-from rosterflow.streaming.runner import REPLAY_BATCHES, commit_each_batch, replay
+from rosterflow.streaming.backfill import BATCHES, backfill
+from rosterflow.streaming.runner import commit_each_batch
 
 _HOUR = ["hour_start", "entity_table"]
 
@@ -48,12 +48,12 @@ def monitor_change_rate(change_log: DataFrame, state_dir: str) -> DataStreamWrit
 
 
 def change_rate_stream(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Stream the stored change log, and return its changes and distinct changed rows per hour and table."""
     state_dir = state_dir or scratch_folder(spark, "change-rate")
     job = partial(monitor_change_rate, state_dir=state_dir)
-    return replay(read_table(spark, data_dir, "change_log"), "log_id", state_dir, job, batches).read("hours")
+    return backfill(spark, data_dir, "change_log", state_dir, job, batches).read("hours")
 
 
 def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,10 +96,9 @@ def monitor_delivery_health(responses: DataFrame, state_dir: str, max_lateness:
 
 
 def delivery_health_stream(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Stream the stored answers, and return every window's counts, failure rate and whether it was an outage."""
     state_dir = state_dir or scratch_folder(spark, "delivery-health")
     job = partial(monitor_delivery_health, state_dir=state_dir)
-    answers = read_table(spark, data_dir, "http_responses").drop("url", "body")
-    return replay(answers, "response_id", state_dir, job, batches).read("windows")
+    return backfill(spark, data_dir, "http_responses", state_dir, job, batches).read("windows")

@@ -1,17 +1,12 @@
-"""Starting the streaming jobs, and feeding them a stored table."""
+"""Writers that apply each micro-batch to a job's state."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from rosterflow.operators.ordering import require_positive
 from rosterflow.storage.state import Commit, JobState
 
-REPLAY_BATCHES = 3
-
 
 def for_each_batch(stream: DataFrame, state_dir: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that hands each micro-batch to ``handle`` and keeps its offsets in the state folder.
@@ -41,34 +36,3 @@ def commit_each_batch(
         commit.finish(last_batch=batch_id, **progress)
 
     return for_each_batch(stream, state_dir, handle)
-
-
-def replay(
-    table: DataFrame, id_column: str, state_dir: str, job: Callable[[DataFrame], DataStreamWriter], batches: int
-) -> JobState:
-    """Backfill a streaming job from a stored table, in rising ranges of an id, and return the state it reaches.
-
-    Each range lands in the state folder, and the job is started and runs until it has caught up. A later call
-    goes on behind the last id that had landed. A range can land twice after a stop; the jobs ignore repeats.
-    """
-    require_positive(batches=batches)
-    spark = table.sparkSession
-    landing = JobState(spark, f"{state_dir}/landing")
-    files = f"{landing.folder}/rows"
-
-    def not_landed() -> DataFrame:
-        return table.where(F.col(id_column) > landing.values["last_id"]) if landing.version else table
-
-    quantiles = F.percentile_approx(id_column, [step / batches for step in range(1, batches + 1)], 100)
-    cuts, last_id = not_landed().agg(quantiles, F.max(id_column)).first()
-    for up_to in sorted({*(cuts or [])[:-1], last_id}):
-        not_landed().where(F.col(id_column) <= up_to).write.mode("append").parquet(files)
-        if up_to is not None:
-            landing.begin().finish(last_id=up_to)
-        job(spark.readStream.schema(table.schema).parquet(files)).trigger(availableNow=True).start().awaitTermination()
-    return JobState(spark, state_dir)
-
-
-def landed_rows(state: JobState, schema: StructType) -> DataFrame:
-    """All rows that :func:`replay` has fed to the job in that folder."""
-    return state.spark.read.schema(schema).parquet(f"{state.folder}/landing/rows")

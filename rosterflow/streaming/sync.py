@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rosterflow.functions.text import present
+from rosterflow.functions.times import instant
 from rosterflow.operators.changes import union_all
 from rosterflow.operators.sync.extract import changed_since
 from rosterflow.operators.sync.id_map import usable_mappings
 from rosterflow.plans.defaults import MARK, NOW, SCOPE, SYNCED_GROUPS
 from rosterflow.plans.sync.config import SyncConfig, TableDirectory
 from rosterflow.plans.sync.run import open_sync_state, refill_queue, send_batch
-from rosterflow.sources.schemas import CHANGE_LOG
 from rosterflow.sources.tables import Location, read_table, scan_sources
 from rosterflow.storage.state import JobState
-from rosterflow.streaming.runner import REPLAY_BATCHES, for_each_batch, landed_rows, replay
+from rosterflow.streaming.backfill import BATCHES, backfill
+from rosterflow.streaming.runner import for_each_batch
 
 
 def follow_change_log(
@@ -34,7 +35,8 @@ def follow_change_log(
 
     The stream's offsets take the place of the moving mark, so a late row is synced like any other. The other
     source tables, group membership among them, are read afresh from ``location`` for every batch. A run takes
-    the whole queue: bound its size at the stream's source, for instance with ``maxFilesPerTrigger``.
+    the whole queue: bound its size at the stream's source, for instance with ``maxFilesPerTrigger``. The log rows
+    that each batch acted on are kept as the log ``changes``.
     """
     config = replace(config, max_processed=None)
 
@@ -42,15 +44,18 @@ def follow_change_log(
         spark = batch.sparkSession
         state = open_sync_state(spark, state_dir, since)
         if batch_id > state.values.get("queued_batch", -1):
-            sources = scan_sources(spark, location, change_log=batch, id_map=state.read("id_map"))
-            refill_queue(sources, state, config, since, queued_batch=batch_id)
+            commit = state.begin()
+            changes = commit.log("changes", batch).rows
+            sources = scan_sources(spark, location, change_log=changes, id_map=state.read("id_map"))
+            refill_queue(sources, commit, config, since, queued_batch=batch_id)
         if batch_id > state.values.get("sent_batch", -1):
             send_batch(state, config, clock(), rewrite=False, sent_batch=batch_id)
 
-    return for_each_batch(change_log, state_dir, run)
+    is_due = (F.col("entity_table") == "contact") & (F.col("modified_at") > instant(since))
+    return for_each_batch(change_log.where(is_due), state_dir, run)
 
 
-def _backfill(
+def _sync_stored_log(
     spark: SparkSession, data_dir: str, state_dir: str | None, config: SyncConfig, mark: datetime, batches: int
 ) -> JobState:
     """Stream a folder's change log through the sync, starting from the real ids in the folder's id map."""
@@ -63,7 +68,7 @@ def _backfill(
     job = partial(
         follow_change_log, location=data_dir, state_dir=state.folder, config=config, since=mark, clock=lambda: NOW
     )
-    return replay(read_table(spark, data_dir, "change_log"), "log_id", state.folder, job, batches)
+    return backfill(spark, data_dir, "change_log", state.folder, job, batches)
 
 
 def sync_stream(
@@ -72,10 +77,10 @@ def sync_stream(
     state_dir: str | None = None,
     scope: str = SCOPE,
     mark: datetime = MARK,
-    batches: int = REPLAY_BATCHES,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Stream the stored change log through the sync, and sum up what it did for each person that it named."""
-    state = _backfill(spark, data_dir, state_dir, SyncConfig(scope), mark, batches)
+    state = _sync_stored_log(spark, data_dir, state_dir, SyncConfig(scope), mark, batches)
     first_action = F.min_by("action", "run_no")
     sent = state.history("outcomes").groupBy("contact_id").agg(
         F.when(first_action == "noop", "noop").otherwise(F.concat(first_action, F.lit("d"))).alias("outcome"),
@@ -85,7 +90,7 @@ def sync_stream(
             for name in ("last_name", "email")
         ),
     )
-    logged = changed_since(landed_rows(state, CHANGE_LOG), mark).groupBy("contact_id").agg(
+    logged = changed_since(state.history("changes"), mark).groupBy("contact_id").agg(
         F.count_distinct("log_id").alias("changes"), F.max("modified_at").alias("last_change")
     )
     return sent.join(logged, "contact_id").select(
@@ -100,13 +105,13 @@ def sync_group_stream(
     group_ids: Sequence[int] = SYNCED_GROUPS,
     scope: str = SCOPE,
     mark: datetime = MARK,
-    batches: int = REPLAY_BATCHES,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Stream the stored change log through the sync of some groups, and compare the id map before and after.
 
     Every batch also reconciles membership, so joiners and leavers are caught although they write no log row.
     """
-    state = _backfill(spark, data_dir, state_dir, SyncConfig(scope, group_ids), mark, batches)
+    state = _sync_stored_log(spark, data_dir, state_dir, SyncConfig(scope, group_ids), mark, batches)
     facts = union_all(
         usable_mappings(read_table(spark, data_dir, "id_map")).selectExpr("contact_id", "remote_id AS old_remote_id"),
         state.read("id_map").selectExpr("contact_id", "true AS mapped"),

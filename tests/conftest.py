@@ -12,6 +12,7 @@ from tests.support.tables import frame, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # A zone with a half-hour offset and daylight saving exposes any dependence on the session's zone.

@@ -157,8 +157,9 @@ def test_rejection_model_predicts_held_out_answers_without_seeing_them(spark, sa
     blind = make_tables(sync_queue=read_rows(data_dir, "sync_queue")[::-1], http_responses=early)
     assert dict(tuples(recovery.delivery_rejection_model(spark, blind))) == risks
 
-    renamed = read_table(spark, data_dir, "sync_queue").withColumns(
-        {"contact_id": F.lit(0), "remote_id": F.lit("other")}
+    renamed = (
+        read_table(spark, data_dir, "sync_queue")
+        .withColumns({"contact_id": F.lit(0), "remote_id": F.lit("other")})
     )
     rescored = dict(tuples(score_rejection_risk(renamed, JobState(spark, tmp_path).read("model")), "queue_id", "risk"))
     assert {row: rescored[row] for row in risks} == pytest.approx(risks)

@@ -221,6 +221,19 @@ def test_remote_ids_are_carried_from_batch_to_batch(spark, make_tables, tmp_path
     assert tuples(state.read("id_map"), "contact_id", "remote_id") == [(7, ids[3])]
 
 
+def test_a_small_batch_stores_only_its_changes_to_a_long_queue(spark, make_tables, tmp_path):
+    head = [queued(1, 1), queued(2, 2, remote_id="gone")]
+    data_dir = make_tables(sync_queue=[*head, *(queued(no, no) for no in range(3, 40)), queued(40, 1)])
+    scheduled.sync_all_contacts(spark, data_dir, str(tmp_path), max_processed=2)
+
+    state = JobState(spark, tmp_path)
+    [(new_id,)] = tuples(state.read("id_map"), "remote_id")
+    untouched = [(no, None, None) for no in range(3, 40)]
+    remaining = tuples(state.read("queue"), "queue_id", "remote_id", "attempts")
+    assert remaining == [(2, "gone", 1), *untouched, (40, new_id, None)]
+    assert spark.read.parquet(f"{tmp_path}/queue/*").count() == 3
+
+
 def test_contact_ids_of_any_size_queue_in_order(spark, make_tables, tiny_slices, tmp_path):
     ids = [-(2**63), *range(-5, 5), 2**63 - 1]
     scheduled.extract_changed_contacts(
