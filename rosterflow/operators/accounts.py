@@ -19,25 +19,28 @@ ACCOUNT_ACTIONS = ("create", "update", "suspend", "restore", "delete")
 LINK_TYPES = ("nickname", "list", "recipient")
 
 
-def judge_user_commands(commands: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
+def judge_user_commands(commands: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """The user commands, once each, with the ``reason`` for which a command is refused, or null if it applies.
 
     An account exists after any create and is gone after any delete, whether that command was refused or not.
-    ``accounts`` is an earlier result for later commands to build on; each enters as the create that would make it.
+    ``earlier`` is a result of :func:`account_states` for later commands to build on. Each of its names enters as
+    the one create or delete that leaves it in that state.
     """
     users = commands.where(F.col("object_type") == "user")
     distinct = users.select("command_id", F.lower("target").alias("user_name"), "action", *ACCOUNT_FIELDS).distinct()
-    script = distinct.withColumns({"suspended": F.col("action") == "suspend", "refused": F.lit(0).cast("bigint")})
-    if accounts is not None:
+    script = distinct.selectExpr("*", "action = 'suspend' AS suspended", "CAST(NULL AS bigint) AS refused_before")
+    if earlier is not None:
+        carried = earlier.withColumnsRenamed({"last_command_id": "command_id", "refused": "refused_before"})
         script = union_all(
-            script, accounts.withColumnRenamed("last_command_id", "command_id").withColumn("action", F.lit("create"))
+            script, carried.withColumn("action", F.expr("if(exists, 'create', 'delete')")).drop("exists")
         )
     action = F.col("action")
     existence = F.when(action.isin("create", "delete"), F.struct("command_id", (action == "create").alias("exists")))
     traced = with_running(script, ["user_name"], ["command_id"], before=earlier_max(existence))
     exists = F.col("before.exists").eqNullSafe(True)
     reason = (
-        F.when(F.col("user_name").isNull(), "no_target")
+        F.when(F.col("refused_before").isNotNull(), None)
+        .when(F.col("user_name").isNull(), "no_target")
         .when(~action.isin(*ACCOUNT_ACTIONS), "unknown_action")
         .when((action == "create") & exists, "exists")
         .when((action != "create") & ~exists, "missing")
@@ -45,8 +48,8 @@ def judge_user_commands(commands: DataFrame, accounts: DataFrame | None = None)
     return traced.withColumn("reason", reason).drop("before")
 
 
-def resulting_accounts(judged: DataFrame) -> DataFrame:
-    """The accounts that exist after the commands of :func:`judge_user_commands`.
+def account_states(judged: DataFrame) -> DataFrame:
+    """Every user name's state after the commands of :func:`judge_user_commands`, and whether its account ``exists``.
 
     Each field is that of the last applied command to set it. A create sets all of them, nulls too, so nothing
     survives from a deleted namesake.
@@ -58,14 +61,18 @@ def resulting_accounts(judged: DataFrame) -> DataFrame:
         is_set = (action == "create") | ((action == "update") & F.col(field).isNotNull())
         return F.max_by(field, F.when(is_set, applied_id)).alias(field)
 
-    accounts = judged.groupBy("user_name").agg(
+    return judged.groupBy("user_name").agg(
         *map(last_set, ACCOUNT_FIELDS),
         F.max_by("suspended", F.when(action != "update", applied_id)).alias("suspended"),
         F.max(applied_id).alias("last_command_id"),
-        (F.sum("refused") + F.count("reason")).alias("refused"),
+        (F.zeroifnull(F.sum("refused_before")) + F.count("reason")).alias("refused"),
         F.max_by(action != "delete", applied_id).alias("exists"),
     )
-    return accounts.where(F.col("exists")).drop("exists")
+
+
+def resulting_accounts(judged: DataFrame) -> DataFrame:
+    """The accounts that exist after the commands."""
+    return account_states(judged).where(F.col("exists")).drop("exists")
 
 
 def link_commands(commands: DataFrame, types: Sequence[str] = LINK_TYPES) -> DataFrame:
@@ -86,13 +93,13 @@ def apply_link_edits(
     edits = link_commands(commands, types)
     if links is not None:
         edits = union_all(edits, links.withColumn("action", F.lit("create")))
-    list_deletes = link_commands(commands, ["list"]).where(F.col("action") == "delete").groupBy("target")
-    emptied = list_deletes.agg(F.lit("recipient").alias("object_type"), F.max("command_id").alias("emptied_by"))
-    standing = lookup(edits, emptied, ["object_type", "target"]).where("emptied_by IS NULL OR command_id > emptied_by")
-    last = standing.groupBy("object_type", "target", "member").agg(
+    last = edits.groupBy("object_type", "target", "member").agg(
         F.max("command_id").alias("command_id"), F.max_by(F.col("action") == "create", "command_id").alias("exists")
     )
-    return last.where(F.col("exists")).drop("exists")
+    list_deletes = link_commands(commands, ["list"]).where(F.col("action") == "delete").groupBy("target")
+    emptied = list_deletes.agg(F.lit("recipient").alias("object_type"), F.max("command_id").alias("emptied_by"))
+    created = lookup(last.where(F.col("exists")), emptied, ["object_type", "target"], like=edits)
+    return created.where("emptied_by IS NULL OR command_id > emptied_by").drop("exists", "emptied_by")
 
 
 def resolve_links(links: DataFrame, lookups: Mapping[str, tuple[str, str]]) -> DataFrame:

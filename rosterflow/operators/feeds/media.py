@@ -115,26 +115,17 @@ def standard_charts(
 ) -> DataFrame:
     """The most viewed, top rated and recently featured videos among those published in each period."""
     means = ratings.groupBy(F.col("video_id").alias("entry_id")).agg(F.avg("rating").alias("top_rated"))
+    met_periods = F.array(*(F.when(in_period("published", period, now), period) for period in periods))
     metrics = videos.join(means, "entry_id", "left").select(
         "entry_id",
-        F.explode(F.array(*(F.when(in_period("published", period, now), period) for period in periods)))
-        .alias("period"),
-        F.col("video.views").alias("most_viewed"),
-        F.floor(F.unix_micros("video.featured_at") / 1_000_000).alias("recently_featured"),
+        F.explode(met_periods).alias("period"),
+        F.col("video.views").cast("double").alias("most_viewed"),
+        F.unix_seconds("video.featured_at").cast("double").alias("recently_featured"),
         "top_rated",
     )
-    # Ranking by the pair keeps view counts in order even where they are too large for a double to tell apart.
-    charts = [
-        F.when(
-            F.col(chart).isNotNull(),
-            F.struct(F.col(chart).cast("double").alias("value"), F.floor(chart).alias("whole")),
-        )
-        .alias(chart)
-        for chart in ("most_viewed", "recently_featured", "top_rated")
-    ]
-    ranked = metrics.where(F.col("period").isNotNull()).unpivot(["entry_id", "period"], charts, "chart", "metric")
-    top = top_entries(ranked, "metric", size, per=["chart", "period"])
-    return top.select("chart", "period", "place_no", "entry_id", F.col("metric.value").alias("metric"))
+    candidates = metrics.where(F.col("period").isNotNull()).unpivot(["entry_id", "period"], None, "chart", "metric")
+    top = top_entries(candidates, "metric", size, per=["chart", "period"])
+    return top.select("chart", "period", "place_no", "entry_id", "metric")
 
 
 def container_usage(entries: DataFrame, max_photos: int, quota_bytes: int) -> DataFrame:

@@ -78,14 +78,16 @@ def route_requests(actions: DataFrame, endpoint: Endpoint, profile_url: str = PR
     )
 
 
-def deliver(requests: DataFrame, connect: Connector) -> DataFrame:
+def deliver(requests: DataFrame, connect: Connector, connections: int | None = None) -> DataFrame:
     """Hand every request to the connector, each contact's in queue order, and return the stored answers.
 
     Contacts are served in parallel. A contact with a great many requests is served over several waves, one
     after the other, which keeps its order and bounds what a task sorts and what a lost task sends again.
     Delivery is at least once; the request key lets the receiver recognize a repeat.
+
+    ``connections`` is the most that are open at once, for services that limit their callers.
     """
-    sent = [materialize(_send_wave(wave, connect), "answers").path for wave in _waves(requests)]
+    sent = [materialize(_send_wave(wave, connect, connections), "answers").path for wave in _waves(requests)]
     return read_parts(requests.sparkSession, ANSWERS, *sent)
 
 
@@ -102,7 +104,7 @@ def _waves(requests: DataFrame) -> Iterator[DataFrame]:
         yield later.rows.where(F.col("wave") == wave)
 
 
-def _send_wave(requests: DataFrame, connect: Connector) -> DataFrame:
+def _send_wave(requests: DataFrame, connect: Connector, connections: int | None) -> DataFrame:
     answer_type = pa.struct(to_arrow_schema(ANSWERS))
 
     def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,8 +116,8 @@ def _send_wave(requests: DataFrame, connect: Connector) -> DataFrame:
                 answers = [(r.queue_id, r.contact_id, r.method, *send(r), datetime.now(UTC)) for r in batch_requests]
                 yield pa.RecordBatch.from_struct_array(pa.array(answers, answer_type))
 
-    in_order = requests.repartition("contact_id").sortWithinPartitions("queue_id").select(*Request._fields)
-    return in_order.mapInArrow(send_partition, ANSWERS)
+    by_contact = requests.repartition(connections, "contact_id") if connections else requests.repartition("contact_id")
+    return by_contact.sortWithinPartitions("queue_id").select(*Request._fields).mapInArrow(send_partition, ANSWERS)
 
 
 def row_outcomes(actions: DataFrame, answers: DataFrame) -> DataFrame:

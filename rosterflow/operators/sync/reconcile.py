@@ -14,7 +14,7 @@ from rosterflow.sources.tables import Sources
 def sound_mappings(id_map: DataFrame, directory: DataFrame) -> DataFrame:
     """The mappings to entries that exist. Of contacts that share an entry, only the lowest keeps it."""
     sole = first_per_key(usable_mappings(id_map), ["remote_id"], ["contact_id"])
-    return sole.join(directory.select("remote_id"), "remote_id", "left_semi").select(id_map.columns)
+    return sole.join(directory.select("remote_id"), "remote_id").select(id_map.columns)
 
 
 def repairs(sources: Sources, directory: DataFrame) -> DataFrame:

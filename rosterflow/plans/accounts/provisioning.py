@@ -22,10 +22,9 @@ def provision_accounts(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Writes the tables ``accounts`` and ``refused``, the commands that could not be applied and why.
     """
-    judged = materialize(
-        accounts.judge_user_commands(read_table(spark, data_dir, "edit_commands")), "user-commands"
-    ).rows
-    refused = judged.where(F.col("reason").isNotNull()).drop("suspended", "refused")
+    commands = read_table(spark, data_dir, "edit_commands")
+    judged = materialize(accounts.judge_user_commands(commands), "user-commands").rows
+    refused = judged.where(F.col("reason").isNotNull()).drop("suspended", "refused_before")
     return publish(spark, output_dir, accounts=accounts.resulting_accounts(judged), refused=refused).read("accounts")
 
 

@@ -13,7 +13,7 @@ from rosterflow.operators.feeds.paging import Page, page_by_offset, paginate
 from rosterflow.operators.feeds.relations import child_entries, lookup_entries, select_links
 from rosterflow.operators.feeds.search import rank_by_relevance, search_text
 from rosterflow.operators.ordering import Descending
-from rosterflow.sources.tables import read_entries
+from rosterflow.sources.tables import on_all_cores, read_entries
 
 LINK_RELATIONS = ("self", "edit", "alternate", "license", "thumbnail", "preview")
 
@@ -78,7 +78,7 @@ def entry_relevance_ranking(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = ("garden", "winter market")
 ) -> DataFrame:
     """Rank all entries that hold any of the words or phrases, best match first."""
-    return rank_by_relevance(read_entries(spark, data_dir), terms)
+    return rank_by_relevance(on_all_cores(read_entries(spark, data_dir), "entry_id"), terms)
 
 
 def entry_category_filter(

@@ -10,14 +10,14 @@ from rosterflow.operators.feeds.atom import ENTRY_FIELDS, list_counts
 from rosterflow.operators.sync.payloads import flatten_entries
 from rosterflow.sources.feed_files import read_feed_pages
 from rosterflow.sources.schemas import DIRECTORY_ENTRIES
-from rosterflow.sources.tables import read_entries, read_table
+from rosterflow.sources.tables import on_all_cores, read_entries, read_table
 from rosterflow.storage.state import publish_with_quarantine
 
 CACHED_KINDS = ("video", "photo", "album", "volume", "item", "document")
 
 
 def _stored_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.fetched_pages(read_table(spark, data_dir, "http_responses"))
+    return on_all_cores(pages.fetched_pages(read_table(spark, data_dir, "http_responses")), "response_id")
 
 
 def feed_ingest(

@@ -48,13 +48,14 @@ class RemoteDirectory:
 
     endpoint: Endpoint
     connect: Connector
+    connections: int | None = None
 
     def send(self, actions: DataFrame, state: JobState, config: "SyncConfig") -> DataFrame:
         """Call the service. Its answers are committed at once, so a run that stops later sends nothing again."""
         run_no = state.values["run_no"] + 1
         is_restart = state.values.get("answered_run") == run_no
         unsent = actions.join(state.read("run_answers"), "queue_id", "left_anti") if is_restart else actions
-        answers = deliver(route_requests(unsent, self.endpoint, config.profile_url), self.connect)
+        answers = deliver(route_requests(unsent, self.endpoint, config.profile_url), self.connect, self.connections)
         commit = state.begin()
         commit.log("answers", answers.withColumn("run_no", F.lit(run_no).cast("bigint")))
         (commit.append if is_restart else commit.replace)("run_answers", answers)

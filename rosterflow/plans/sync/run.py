@@ -60,7 +60,7 @@ def open_sync_state(
     """The sync's state in a folder, set up there first if need be.
 
     A new state starts at ``mark`` with empty tables, except those for which ``adopt`` gives the path of an
-    existing Parquet table. Adopted tables are only ever read.
+    existing Parquet table. Adopted tables are read in place, so nothing else may change them afterwards.
     """
     state = JobState(spark, folder)
     if state.version:

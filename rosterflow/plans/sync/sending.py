@@ -20,7 +20,7 @@ from rosterflow.plans.defaults import DIRECTORY_URL, REQUESTER, SCOPE
 from rosterflow.plans.sync.config import RemoteDirectory, SyncConfig
 from rosterflow.plans.sync.run import drain_queue, open_sync_state
 from rosterflow.sources.connectors import Connector, RecordingConnector
-from rosterflow.sources.tables import read_table, table_path
+from rosterflow.sources.tables import on_all_cores, read_table, table_path
 from rosterflow.storage.scratch import materialize, scratch_folder
 from rosterflow.storage.state import publish
 
@@ -40,7 +40,7 @@ def render_contact_xml(spark: SparkSession, data_dir: str, profile_url: str = PR
     """Render each live queue row as an Atom entry, next to an outline of what the document holds."""
     optional = {"name": "name", "organization": "organization", "email": "email", "phone": "phoneNumber"}
     elements = [F.when(F.col(part).isNotNull(), element) for part, element in optional.items()]
-    return render_entries(_queued_entries(spark, data_dir, profile_url)).select(
+    return render_entries(on_all_cores(_queued_entries(spark, data_dir, profile_url), "queue_id")).select(
         "queue_id",
         "xml",
         F.col("remote_id").isNotNull().alias("has_etag"),

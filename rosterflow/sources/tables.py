@@ -91,3 +91,13 @@ def read_entries(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     """The feed entries of these kinds, or of all kinds if none is named."""
     entries = read_table(spark, data_dir, "feed_entries")
     return entries.where(F.col("kind").isin(*kinds)) if kinds else entries
+
+
+def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a small scan over all cores before work that is costly per row. A large one is left as it is.
+
+    A few small files may hold a single row group each, which only one task can read.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_small = len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
+    return scan.repartition(cores, key) if is_small else scan

@@ -15,9 +15,9 @@ class SharedFolder:
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def create(self) -> str:
-        """Make the folder if it is missing, and return its address with the scheme of its file system."""
+        """Make the folder if it is missing, and return the address under which ``pyarrow.fs`` reaches it."""
         self._files.mkdirs(self._folder)
-        return self._files.makeQualified(self._folder).toUri().toASCIIString()
+        return self._files.makeQualified(self._folder).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
     def has_file(self, name: str) -> bool:
         """Whether the file exists."""

@@ -14,6 +14,8 @@ from rosterflow.storage.state import Commit, JobState
 from rosterflow.streaming.backfill import BATCHES, backfill
 from rosterflow.streaming.runner import commit_each_batch
 
+_FIELDS = ("entry_id", "title", "updated")
+
 
 def follow_pages(responses: DataFrame, state_dir: str, namespaces: Namespaces = DEFAULT_NAMESPACES) -> DataStreamWriter:
     """A writer that upserts each batch into the table ``entries`` and logs unreadable pages as ``quarantine``.
@@ -22,21 +24,11 @@ def follow_pages(responses: DataFrame, state_dir: str, namespaces: Namespaces =
     """
 
     def step(batch: DataFrame, state: JobState, commit: Commit) -> None:
-        rows = page_entries(batch, ("entry_id", "title", "updated"), namespaces)
-        parsed = materialize(rows, "page-entries", first=F.min("response_id"), last=F.max("response_id"))
-        new = parsed.rows
-        if state.has("pages"):
-            seen = state.read("pages").where(
-                F.col("response_id").between(parsed.metrics["first"], parsed.metrics["last"])
-            )
-            new = new.join(seen, "response_id", "left_anti")
-        copies = new.where(F.col("entry_id") != "").selectExpr(
-            "entry_id", "title", "updated", "response_id", "pos", "1L AS copies"
-        )
+        new = _unseen(page_entries(batch, _FIELDS, namespaces), state)
+        copies = new.where(F.col("entry_id") != "").selectExpr(*_FIELDS, "response_id", "pos", "1L AS copies")
         if state.has("entries"):
-            copies = union_all(
-                copies, state.read("entries").join(copies.select("entry_id").distinct(), "entry_id", "left_semi")
-            )
+            named = copies.select("entry_id").distinct()
+            copies = union_all(copies, state.read("entries").join(named, "entry_id", "left_semi"))
         concurrently(
             state.spark,
             partial(commit.merge, "entries", puts(_newest(copies)), ["entry_id"]),
@@ -47,6 +39,15 @@ def follow_pages(responses: DataFrame, state_dir: str, namespaces: Namespaces =
     return commit_each_batch(fetched_pages(responses), state_dir, step)
 
 
+def _unseen(rows: DataFrame, state: JobState) -> DataFrame:
+    """The rows, parsed once, of the pages that no earlier batch had. Only their range of ids is looked up."""
+    parsed = materialize(rows, "page-entries", first=F.min("response_id"), last=F.max("response_id"))
+    if not state.has("pages"):
+        return parsed.rows
+    in_range = F.col("response_id").between(parsed.metrics["first"], parsed.metrics["last"])
+    return parsed.rows.join(state.read("pages").where(in_range), "response_id", "left_anti")
+
+
 def _newest(copies: DataFrame) -> DataFrame:
     """Each entry's most recently updated copy; among equals the one fetched last. A null time loses."""
     winner = F.max(F.struct("updated", "response_id", "pos", "title")).alias("winner")

@@ -39,12 +39,8 @@ def monitor_change_rate(change_log: DataFrame, state_dir: str) -> DataStreamWrit
         counts = per_entity.groupBy(_HOUR).agg(F.sum("count").alias("changes"), F.count("*").alias("entities"))
         commit.merge("hours", puts(counts), _HOUR)
 
-    timed = change_log.where(F.col("modified_at").isNotNull())
-    return commit_each_batch(
-        timed.select(utc_hour("modified_at").alias("hour_start"), "entity_table", "entity_id", "log_id"),
-        state_dir,
-        step,
-    )
+    timed = change_log.where(F.col("modified_at").isNotNull()).withColumn("hour_start", utc_hour("modified_at"))
+    return commit_each_batch(timed.select(*_HOUR, "entity_id", "log_id"), state_dir, step)
 
 
 def change_rate_stream(
@@ -59,9 +55,8 @@ def change_rate_stream(
 def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop repeats within each Arrow batch. A streaming ``dropDuplicates`` would shuffle them all to one task."""
     for batch in batches:
-        yield from pa.table(batch).group_by(
-            batch.schema.names, use_threads=False
-        ).aggregate([]).cast(batch.schema).to_batches()
+        distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+        yield from distinct.cast(batch.schema).to_batches()
 
 
 def monitor_delivery_health(responses: DataFrame, state_dir: str, max_lateness: str | None = None) -> DataStreamWriter:

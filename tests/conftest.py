@@ -3,9 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from rosterflow.operators import graphs, running, skew
 from rosterflow.session import session_builder
-from tests.support.odd_tables import odd_tables
+from tests.support.odd_tables import odd_tables, use_tiny_slices
 from tests.support.tables import frame, write_tables
 
 
@@ -39,11 +38,7 @@ def folders(sample_root, tmp_path_factory):
 
 @pytest.fixture
 def tiny_slices(monkeypatch):
-    """Makes a handful of rows count as a hot key, so that small tables take the paths meant for huge ones."""
-    monkeypatch.setattr(skew, "SAMPLE_EVERY", 1)
-    monkeypatch.setattr(skew, "SAMPLES_PER_PIECE", 3)
-    monkeypatch.setattr(running, "MAX_TOP_K", 3)
-    monkeypatch.setattr(graphs, "EDGES_PER_CHUNK", 1)
+    use_tiny_slices(monkeypatch)
 
 
 @pytest.fixture(params=["sample", "odd", "empty"])

@@ -7,6 +7,7 @@ third of the rows, heaps of copies, negative ids and no order.
 from itertools import count, cycle
 from random import Random
 
+from rosterflow.operators import graphs, running, skew
 from tests.support import odd_values as odd
 from tests.support.tables import at, distinct_rows, read_rows
 
@@ -43,6 +44,14 @@ _SHIFTED_IDS = {
 }
 
 
+def use_tiny_slices(monkeypatch):
+    """Make a handful of rows count as a hot key, so that small tables take the paths meant for huge ones."""
+    monkeypatch.setattr(skew, "SAMPLE_EVERY", 1)
+    monkeypatch.setattr(skew, "SAMPLES_PER_PIECE", 3)
+    monkeypatch.setattr(running, "MAX_TOP_K", 3)
+    monkeypatch.setattr(graphs, "EDGES_PER_CHUNK", 1)
+
+
 def odd_tables(sample_dir, seed=1):
     """The rows of every input table, made from those of a small sample folder."""
     random = Random(seed)

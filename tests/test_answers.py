@@ -1,6 +1,7 @@
 """The jobs on stored answers, against booking them one by one."""
 
 from datetime import timedelta
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,9 +119,8 @@ def test_retries_are_queued_again_and_dead_rows_keep_their_last_answer(spark, ma
     written = JobState(spark, tmp_path)
     assert written.read("queue").columns == [*SYNC_QUEUE.names, "attempts"]
     assert tuples(written.read("queue"), "queue_id", "attempts") == [(2, 1), (4, 0)]
-    assert tuples(
-        written.read("dead_letters"), "queue_id", "attempts", "last_status", "last_body"
-    ) == [(3, 3, 400, "refused")]
+    found = tuples(written.read("dead_letters"), "queue_id", "attempts", "last_status", "last_body")
+    assert found == [(3, 3, 400, "refused")]
 
 
 def verdicts(responses):
@@ -148,9 +148,7 @@ def test_rejection_model_predicts_held_out_answers_without_seeing_them(spark, sa
 
     truth = verdicts(responses)
     rejected, accepted = ([risk for row, risk in risks.items() if truth.get(row) is label] for label in (True, False))
-    area = sum(
-        (bad > good) + (bad == good) / 2 for bad in rejected for good in accepted
-    ) / (len(rejected) * len(accepted))
+    area = fmean((bad > good) + (bad == good) / 2 for bad in rejected for good in accepted)
     assert min(len(rejected), len(accepted)) >= 50 and area >= 0.8
 
     early = [row for row in responses if row["received_at"] < recovery.TRAINING_CUTOFF]

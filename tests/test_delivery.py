@@ -137,6 +137,17 @@ def test_a_busy_contact_is_served_in_order_over_waves_and_resent_under_the_same_
     assert tuples(receipts.groupBy("request_key").count(), "count") == [(2,)] * 100
 
 
+def test_a_task_that_dies_leaves_no_partial_recording_and_connections_can_be_limited(spark, table, tmp_path):
+    recorder = RecordingConnector(spark, str(tmp_path))
+    with pytest.raises(Stopped), recorder() as send:
+        send(Request("key", 0, 0, 0, "POST", "url", None))
+        raise Stopped
+    queue = table("sync_queue", [queued(no, no) for no in range(1, 30)])
+    deliver(route_requests(classify_actions(queue), ENDPOINT), recorder, connections=2)
+
+    assert tuples(recorder.receipts(spark).agg(F.count("*"), F.count_distinct("connection"))) == [(29, 2)]
+
+
 def test_a_live_delivery_retries_gives_up_and_sends_nothing_twice_after_a_stop(spark, make_tables, tmp_path):
     calls = str(tmp_path / "calls.txt")
 

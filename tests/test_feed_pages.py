@@ -127,9 +127,8 @@ def test_refresh_changed(spark, data_dir):
     for entry in read_rows(data_dir, "feed_entries"):
         cached, current = cache.get(entry["entry_id"]), entry["etag"]
         if entry["kind"] in pages.CACHED_KINDS and (cached != current or current is None):
-            reason = "not_cached" if entry["entry_id"] not in cache else "no_etag" if None in (
-                cached, current
-            ) else "changed"
+            if_cached = "no_etag" if None in (cached, current) else "changed"
+            reason = if_cached if entry["entry_id"] in cache else "not_cached"
             expected.append((entry["entry_id"], reason, cached, current, entry["title"]))
 
     assert_same_rows(pages.feed_refresh_changed(spark, data_dir), expected)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.functions.cells import CellRange, a1_address
-from rosterflow.operators.accounts import apply_link_edits
+from rosterflow.operators.accounts import account_states, apply_link_edits, judge_user_commands, resulting_accounts
 from rosterflow.operators.feeds import filters, paging
 from rosterflow.operators.feeds.items import Attribute, edit_attributes, item_attributes
 from rosterflow.operators.feeds.search import rank_by_relevance, search_text
@@ -16,6 +16,7 @@ from rosterflow.plans.catalog import edits, entries, media, records
 from rosterflow.plans.defaults import MARK, NOW
 from rosterflow.plans.sheets import worksheets
 from rosterflow.sources.schemas import FEED_ENTRIES
+from rosterflow.sources.tables import read_table
 from rosterflow.storage.state import JobState
 from tests.support.tables import tuples
 
@@ -72,12 +73,10 @@ def test_upper_level_bounds_and_exact_titles(table):
         [{"entry_id": str(level), "kind": "volume", "viewability": level, "title": level} for level in levels],
     )
 
-    assert ids(
-        filters.filter_facets(rows, volume=filters.has_facets(at_most={"viewability": "partial"}))
-    ) == ["none", "partial"]
-    assert (
-        ids(filters.filter_title(rows, "l")), ids(filters.filter_title(rows, "l", exact=True))
-    ) == (["full", "partial"], [])
+    found = ids(filters.filter_facets(rows, volume=filters.has_facets(at_most={"viewability": "partial"})))
+    assert found == ["none", "partial"]
+    assert ids(filters.filter_title(rows, "l")) == ["full", "partial"]
+    assert ids(filters.filter_title(rows, "l", exact=True)) == []
 
 
 @pytest.mark.parametrize(
@@ -203,6 +202,15 @@ def test_refused_account_commands_are_written_with_their_reason(spark, make_tabl
     assert refused == [(2, "exists"), (3, "unknown_action"), (4, "missing"), (5, "no_target")]
 
 
+def test_later_user_commands_build_on_earlier_accounts(spark, folders):
+    script = read_table(spark, folders["sample"], "edit_commands")
+    is_early = F.col("command_id") < script.agg(F.avg("command_id")).first()[0]
+    earlier = account_states(judge_user_commands(script.where(is_early)))
+    in_two_steps = resulting_accounts(judge_user_commands(script.where(~is_early), earlier))
+
+    assert tuples(in_two_steps) == tuples(resulting_accounts(judge_user_commands(script)))
+
+
 def test_links_are_written_by_type_and_later_commands_build_on_them(spark, make_tables, table, tmp_path):
     script = commands(
         ("nickname", "create", "ana", {"member": "Annie"}),
@@ -215,9 +223,8 @@ def test_links_are_written_by_type_and_later_commands_build_on_them(spark, make_
     written = JobState(spark, tmp_path)
     tables = [tuples(written.read(name), "target", "member") for name in ("nicknames", "lists", "recipients")]
     assert tables == [[("ana", "annie")], [("team", "")], [("team", "ana")]]
-    assert tuples(
-        apply_link_edits(table("edit_commands", script[3:]), links=links)
-    ) == [("nickname", "ana", "annie", 1)]
+    found = tuples(apply_link_edits(table("edit_commands", script[3:]), links=links))
+    assert found == [("nickname", "ana", "annie", 1)]
 
 
 def test_a1_notation_round_trips(spark):
@@ -251,6 +258,5 @@ def test_row_edits_that_find_no_row_are_set_aside(spark, make_tables, tmp_path):
     assert tuples(written.read("ignored"), "change_id", "reason") == [
         (5, "already_deleted"), (7, "never_fetched"), (8, "never_fetched")
     ]
-    assert tuples(
-        worksheets.sheet_cell_range(spark, data_dir, "A3:Z9", return_empty=False), "address", "cell_text"
-    ) == [("B3", "t2")]
+    found = tuples(worksheets.sheet_cell_range(spark, data_dir, "A3:Z9", return_empty=False), "address", "cell_text")
+    assert found == [("B3", "t2")]

@@ -1,6 +1,7 @@
 """Every job that has a SQL statement beside it returns what that statement does."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,14 +9,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 import rosterflow
 from rosterflow.jobs import available_jobs
+from tests.support.odd_tables import use_tiny_slices
 from tests.support.tables import assert_same_rows, run_sql
 
 JOBS = available_jobs()
 STATEMENTS = sorted(Path(rosterflow.__file__).parent.rglob("*.sql"))
 
 
-@pytest.mark.parametrize("statement", STATEMENTS, ids=lambda path: path.stem)
-def test_job_matches_its_sql(spark, data_dir, statement):
+def compare(spark, data_dir, statement):
     report = JOBS[statement.stem](spark, data_dir)
     expected = run_sql(data_dir, statement.read_text())
 
@@ -23,6 +24,23 @@ def test_job_matches_its_sql(spark, data_dir, statement):
     assert_same_rows(report, [row.values() for row in expected.to_pylist()])
 
 
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def comparisons(request, spark, folders):
+    """Runs the selected comparisons several at a time, since a job on small tables mostly waits for its planning."""
+    calls = [test.callspec.params for test in request.session.items if test.originalname == "test_job_matches_its_sql"]
+    selected = [call["statement"] for call in calls if call["comparisons"] == request.param]
+    with pytest.MonkeyPatch.context() as monkeypatch, ThreadPoolExecutor(4) as pool:
+        if request.param == "odd":
+            use_tiny_slices(monkeypatch)
+        yield {statement: pool.submit(compare, spark, folders[request.param], statement) for statement in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("statement", STATEMENTS, ids=lambda path: path.stem)
+def test_job_matches_its_sql(comparisons, statement):
+    comparisons[statement].result()
+
+
 def test_every_statement_lies_beside_its_job():
     assert all(Path(inspect.getfile(JOBS[path.stem])).parent == path.parent for path in STATEMENTS)
 

@@ -123,9 +123,8 @@ def test_failed_contacts_stay_queued_until_they_become_dead_letters(spark, make_
     state = JobState(spark, tmp_path)
     assert state.read("queue").count() == 0
     assert tuples(state.read("dead_letters"), "queue_id") == [(2,), (3,)]
-    assert tuples(
-        state.history("runs"), "run_no", "processed", "failed", "processed_total"
-    ) == [(1, 2, 1, 2), (2, 0, 1, 2), (3, 0, 1, 2)]
+    found = tuples(state.history("runs"), "run_no", "processed", "failed", "processed_total")
+    assert found == [(1, 2, 1, 2), (2, 0, 1, 2), (3, 0, 1, 2)]
 
 
 @pytest.mark.parametrize("job", [scheduled.sync_all_contacts, scheduled.sync_group])
