@@ -39,15 +39,15 @@ from rosterflow.operators.sync.queue import (
 )
 from rosterflow.operators.sync.reconcile import repairs, sound_mappings
 from rosterflow.operators.sync.reports import outcome_counts, run_summary
-from rosterflow.plans.sync.config import SyncConfig
+from rosterflow.plans.sync.config import SyncConfig, TableDirectory
 from rosterflow.sources.schemas import DIRECTORY_ENTRIES, ID_MAP, RUNS, STORED_QUEUE
 from rosterflow.sources.tables import Sources
 from rosterflow.storage.scratch import Saved, concurrently, read_parts
 from rosterflow.storage.state import Commit, JobState
 
 STATE_TABLES = {"queue": STORED_QUEUE, "id_map": ID_MAP, "directory": DIRECTORY_ENTRIES, "dead_letters": STORED_QUEUE}
-# A run that takes less of the queue than this stores only its changes to it.
-QUEUE_REWRITE_SHARE = 0.1
+# A run that touches less of a table than this stores only its changes, so that a small run costs a small write.
+REWRITE_SHARE = 0.15
 
 
 class TooManyDeletes(RuntimeError):
@@ -68,10 +68,12 @@ def open_sync_state(
     paths = {name: [path] for name, path in (adopt or {}).items()}
     if unknown := paths.keys() - STATE_TABLES.keys():
         raise ValueError(f"the sync keeps no table called {sorted(unknown)}")
-    depth, last_id = queue_depth(read_parts(spark, STORED_QUEUE, *paths["queue"])) if "queue" in paths else (0, 0)
     commit = state.begin()
-    for name, schema in STATE_TABLES.items():
-        commit.adopt(name, schema, *paths.get(name, []))
+    (depth, last_id), *_ = concurrently(
+        spark,
+        lambda: queue_depth(read_parts(spark, STORED_QUEUE, *paths["queue"])) if "queue" in paths else (0, 0),
+        *(partial(commit.adopt, name, schema, *paths.get(name, [])) for name, schema in STATE_TABLES.items()),
+    )
     commit.open_log("answers", StructType(list(ANSWERS)).add("run_no", "long"))
     commit.open_log("runs", RUNS)
     commit.finish(
@@ -141,6 +143,8 @@ def queue_repairs(sources: Sources, commit: Commit, config: SyncConfig, **progre
 
     Mappings that lead to no entry, or to another contact's, are dropped, so that those contacts are created anew.
     """
+    if not isinstance(config.target, TableDirectory):
+        raise ValueError("a repair trusts the directory table, which may lack entries that a remote directory has")
     if config.group_ids is not None:
         sources = sources._replace(contacts=group_contacts(sources.contacts, sources.group_members, config.group_ids))
     directory = commit.state.read("directory")
@@ -174,12 +178,8 @@ def _queue_changes(
     return queued.rows
 
 
-def send_batch(state: JobState, config: SyncConfig, now: datetime, rewrite: bool = True, **progress: Any) -> DataFrame:
-    """Send the head of the queue, book the results, and return one outcome per contact sent.
-
-    A run without a batch limit writes the id map and the directory anew, unless ``rewrite`` is off. Any other
-    run stores only its changes to them, so that a small batch costs a small write.
-    """
+def send_batch(state: JobState, config: SyncConfig, now: datetime, **progress: Any) -> DataFrame:
+    """Send the head of the queue, book the results, and return one outcome per contact sent."""
     before = state.values
     batch, rest = next_batch(state.read("queue"), before["queue_depth"], config.max_processed)
     sent = config.target.send(_actions(batch, before), state, config)
@@ -199,9 +199,10 @@ def send_batch(state: JobState, config: SyncConfig, now: datetime, rewrite: bool
         "processed_total": before["processed_total"] + outcomes.metrics["processed"],
         "remaining": before["queue_depth"] - outcomes.metrics["processed"] - outcomes.metrics["dead"],
     }
+    changed = run["created"] + run["updated"] + run["deleted"]
 
     def book(name: str, key: str, changes: DataFrame) -> None:
-        if rewrite and config.max_processed is None:
+        if changed >= REWRITE_SHARE * state.rough_size(name):
             commit.replace(name, apply_changes(state.read(name), changes, [key]))
         else:
             commit.merge(name, changes, [key])
@@ -210,7 +211,7 @@ def send_batch(state: JobState, config: SyncConfig, now: datetime, rewrite: bool
         lambda: commit.log("runs", run_summary(state.spark, run)),
         lambda: _book_queue(commit, batch, rest, outcomes),
     ]
-    if run["created"] or run["updated"] or run["deleted"]:
+    if changed:
         writes += [
             lambda: book("id_map", "contact_id", id_map_changes(state.read("id_map"), outcomes.rows, now)),
             lambda: book("directory", "remote_id", directory_changes(outcomes.rows, config.profile_url)),
@@ -254,7 +255,7 @@ def _book_queue(commit: Commit, batch: DataFrame, rest: DataFrame, outcomes: Sav
     remapped = outcomes.rows.where(F.col("ok") & F.col("action").isin("create", "delete"))
     new_ids = remapped.withColumn("new_id", F.when(F.col("action") == "create", F.col("entry_id")))
     waiting = carry_remote_ids(rest, new_ids)
-    if counts["taken"] >= QUEUE_REWRITE_SHARE * depth:
+    if counts["taken"] >= REWRITE_SHARE * depth:
         commit.replace("queue", union_all(retries, waiting.drop("id_change")))
     else:
         altered = union_all(retries, waiting.where(F.col("id_change") != "kept").drop("id_change"))

@@ -14,6 +14,10 @@ class SharedFolder:
         self._folder = self._path(path)
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute_path(self) -> str:
+        """The path in a form that depends on neither the working directory nor the default file system."""
+        return self._files.makeQualified(self._folder).toString()
+
     def create(self) -> str:
         """Make the folder if it is missing, and return the address under which ``pyarrow.fs`` reaches it."""
         self._files.mkdirs(self._folder)

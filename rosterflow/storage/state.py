@@ -36,7 +36,7 @@ class JobState:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = str(folder) if folder else scratch_folder(spark, "job")
+        self.folder = SharedFolder(spark, str(folder or scratch_folder(spark, "job"))).absolute_path()
         self._commits = SharedFolder(spark, f"{self.folder}/_commits")
         version = self._last_version()
         self._record = self._read_record(version) if version else {"version": 0, "values": {}, "tables": {}}
@@ -61,6 +61,10 @@ class JobState:
             raise KeyError(f"{self.folder} holds no table {name!r}")
         return _read(self.spark, self._record["tables"][name])
 
+    def rough_size(self, name: str) -> int:
+        """The number of rows of a table, leaving aside the change sets that have not been folded in yet."""
+        return self._record["tables"][name]["size"]
+
     def history(self, name: str) -> DataFrame:
         """The rows that all commits so far have logged under that name."""
         records = map(self._read_record, range(1, self.version + 1))
@@ -100,12 +104,14 @@ class Commit:
 
     def adopt(self, name: str, schema: StructType, *paths: str) -> None:
         """Let existing Parquet tables be the table's content, without copying them. No path makes it empty."""
-        self._tables[name] = _table(schema, *paths)
+        spark = self.state.spark
+        size = read_parts(spark, schema, *paths).count() if paths else 0
+        self._tables[name] = _table(schema, size, *(SharedFolder(spark, path).absolute_path() for path in paths))
 
     def replace(self, name: str, rows: DataFrame, **metrics: Column) -> Saved:
         """Write the table anew."""
         saved = self._save(name, rows, **metrics)
-        self.adopt(name, saved.rows.schema, saved.path)
+        self._tables[name] = _table(saved.rows.schema, saved.size, saved.path)
         return saved
 
     def route(self, rows: DataFrame, table: Column, **columns: Sequence[str]) -> None:
@@ -114,14 +120,14 @@ class Commit:
         saved = save(rows.withColumn("table", table), self._new_path("-".join(columns)), "table", **sizes)
         for name, shown in columns.items():
             paths = [f"{saved.path}/table={name}"] if saved.metrics[name] else []
-            self.adopt(name, rows.select(*shown).schema, *paths)
+            self._tables[name] = _table(rows.select(*shown).schema, saved.metrics[name], *paths)
 
     def append(self, name: str, rows: DataFrame, **metrics: Column) -> Saved:
         """Add rows to the table, writing only those."""
         if name not in self._tables:
             return self.replace(name, rows, **metrics)
         saved = self._save(name, rows, **metrics)
-        self._extend(name, "parts", saved.path)
+        self._extend(name, "parts", saved.path, saved.size)
         return saved
 
     def merge(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:
@@ -134,7 +140,7 @@ class Commit:
     def log(self, name: str, rows: DataFrame, **metrics: Column) -> Saved:
         """Write rows that describe this commit, for :meth:`JobState.history`."""
         saved = self._save(name, rows, **metrics)
-        self._logs[name] = _table(saved.rows.schema, saved.path)
+        self._logs[name] = _table(saved.rows.schema, saved.size, saved.path)
         return saved
 
     def open_log(self, name: str, schema: StructType) -> None:
@@ -151,8 +157,9 @@ class Commit:
     def _new_path(self, name: str) -> str:
         return f"{self.state.folder}/{name}/{self.state.version + 1:08d}-{uuid4().hex}"
 
-    def _extend(self, name: str, kind: str, path: str) -> None:
-        table = self._tables[name] = {**self._tables[name], kind: [*self._tables[name][kind], path]}
+    def _extend(self, name: str, kind: str, path: str, added_rows: int = 0) -> None:
+        old = self._tables[name]
+        table = self._tables[name] = {**old, kind: [*old[kind], path], "size": old["size"] + added_rows}
         if len(table[kind]) > MAX_PARTS:
             self.replace(name, _read(self.state.spark, table))
 
@@ -187,8 +194,8 @@ def _file_name(version: int) -> str:
     return f"{version:08d}.json"
 
 
-def _table(schema: StructType, *paths: str) -> dict:
-    return {"schema": schema.jsonValue(), "parts": list(paths), "changes": []}
+def _table(schema: StructType, size: int = 0, *paths: str) -> dict:
+    return {"schema": schema.jsonValue(), "size": size, "parts": list(paths), "changes": []}
 
 
 def _read(spark: SparkSession, table: dict) -> DataFrame:
@@ -196,8 +203,7 @@ def _read(spark: SparkSession, table: dict) -> DataFrame:
     rows = read_parts(spark, schema, *table["parts"])
     if not table["changes"]:
         return rows
-    changes = read_parts(
-        spark, StructType(list(schema)).add(REMOVED, "boolean").add(_VERSION, "integer"), *table["changes"]
-    )
+    change_schema = StructType(list(schema)).add(REMOVED, "boolean").add(_VERSION, "integer")
+    changes = read_parts(spark, change_schema, *table["changes"])
     newest = first_per_key(changes, table["key"], [Descending(_VERSION)]) if len(table["changes"]) > 1 else changes
     return apply_changes(rows, newest, table["key"])

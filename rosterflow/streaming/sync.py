@@ -49,7 +49,7 @@ def follow_change_log(
             sources = scan_sources(spark, location, change_log=changes, id_map=state.read("id_map"))
             refill_queue(sources, commit, config, since, queued_batch=batch_id)
         if batch_id > state.values.get("sent_batch", -1):
-            send_batch(state, config, clock(), rewrite=False, sent_batch=batch_id)
+            send_batch(state, config, clock(), sent_batch=batch_id)
 
     is_due = (F.col("entity_table") == "contact") & (F.col("modified_at") > instant(since))
     return for_each_batch(change_log.where(is_due), state_dir, run)

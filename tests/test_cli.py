@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from rosterflow.cli import main
@@ -53,3 +55,8 @@ def test_a_job_takes_parameters_and_writes_its_report(spark, three_people, tmp_p
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(available_jobs())
+
+
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in available_jobs() if f"| `{name}` |" not in readme] == []

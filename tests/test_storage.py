@@ -1,5 +1,6 @@
 """Job state, the checkpoint folder and the readers of input tables."""
 
+import os
 from pathlib import Path
 from unittest import mock
 
@@ -31,6 +32,11 @@ def test_writes_stay_invisible_until_their_commit(spark, tmp_path):
         state.read("unknown")
 
 
+def test_a_relative_folder_is_recorded_by_its_absolute_path(spark, tmp_path):
+    relative = os.path.relpath(tmp_path)
+    assert publish(spark, relative, numbers=spark.range(1)).folder == f"file:{tmp_path}"
+
+
 def test_the_second_of_two_racing_runs_is_refused(spark, tmp_path):
     first, second = JobState(spark, tmp_path).begin(), JobState(spark, tmp_path).begin()
     first.finish(winner=1)

@@ -10,7 +10,7 @@ from rosterflow.operators.sync.queue import classify_actions, refill_gate
 from rosterflow.plans.audits.contacts import directory_drift_audit, sync_blind_spots
 from rosterflow.plans.defaults import MARK, NOW, SCOPE
 from rosterflow.plans.sync import scheduled
-from rosterflow.plans.sync.config import SyncConfig
+from rosterflow.plans.sync.config import RemoteDirectory, SyncConfig
 from rosterflow.plans.sync.run import TooManyDeletes, open_sync_state, stored_mark, sync_once
 from rosterflow.sources.schemas import DIRECTORY_ENTRIES
 from rosterflow.sources.tables import scan_sources
@@ -181,6 +181,12 @@ def test_a_repair_of_a_group_supersedes_the_backlog(spark, make_tables):
     assert tuples(state.history("runs"), "processed", "remaining") == [(1, 0)]
 
 
+def test_a_mirror_of_a_remote_directory_is_not_trusted_for_a_repair(spark, every_case):
+    config = SyncConfig(SCOPE, target=RemoteDirectory(endpoint=None, connect=None))
+    with pytest.raises(ValueError, match="repair"):
+        sync_once(scan_sources(spark, every_case), open_sync_state(spark), config, NOW, repair=True)
+
+
 def test_backpressure_holds_the_mark_until_the_queue_is_low(spark, make_tables):
     assert refill_gate(149, 50) and not refill_gate(150, 50) and refill_gate(10**9, None)
 
@@ -233,6 +239,20 @@ def test_a_small_batch_stores_only_its_changes_to_a_long_queue(spark, make_table
     assert spark.read.parquet(f"{tmp_path}/queue/*").count() == 3
 
 
+def test_a_small_change_is_stored_without_rewriting_a_large_directory(spark, make_tables, tmp_path):
+    ids = range(1, 30)
+    entries = [{"remote_id": f"r{no}"} for no in ids]
+    rows = [queued(1, 1, remote_id="r1", last_name="New"), queued(2, 2, remote_id="r2", is_deleted=True)]
+    data_dir = make_tables(id_map=map(mapping, ids), directory_entries=entries, sync_queue=rows)
+    scheduled.sync_all_contacts(spark, data_dir, str(tmp_path))
+
+    state = JobState(spark, tmp_path)
+    names = dict(tuples(state.read("directory"), "remote_id", "name.family"))
+    assert names == {"r1": "New"} | {f"r{no}": None for no in ids[2:]}
+    assert dict(tuples(state.read("id_map"), "contact_id", "synced_at")) == {1: NOW} | dict.fromkeys(ids[2:], MARK)
+    assert [spark.read.parquet(f"{tmp_path}/{name}/*").count() for name in ("directory", "id_map")] == [2, 2]
+
+
 def test_contact_ids_of_any_size_queue_in_order(spark, make_tables, tiny_slices, tmp_path):
     ids = [-(2**63), *range(-5, 5), 2**63 - 1]
     scheduled.extract_changed_contacts(
