@@ -42,7 +42,7 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    hot = _hot_key_hashes(rows if like is None else like, on)
+    hot = [] if _will_be_broadcast(table) else _hot_key_hashes(rows if like is None else like, on)
     if not hot:
         return rows.join(table, list(on), how)
     ways = F.when(F.xxhash64(*on).isin(hot), _pieces(rows)).otherwise(1)
@@ -52,6 +52,12 @@ def lookup(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the table passes Spark's size check for a broadcast join, in which hot keys do no harm."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], most: int = 200) -> list[int]:
     """The hashes of the most frequent keys. Any key left out holds less than one row in ``most``."""
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(1 / SAMPLE_EVERY, seed=0)

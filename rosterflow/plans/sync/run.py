@@ -47,7 +47,9 @@ from rosterflow.storage.state import Commit, JobState
 
 STATE_TABLES = {"queue": STORED_QUEUE, "id_map": ID_MAP, "directory": DIRECTORY_ENTRIES, "dead_letters": STORED_QUEUE}
 # A run that touches less of a table than this stores only its changes, so that a small run costs a small write.
-REWRITE_SHARE = 0.15
+REWRITE_SHARE = 0.5
+# The same for the queue, which is rewritten sooner because every run reads it several times.
+QUEUE_REWRITE_SHARE = 0.1
 
 
 class TooManyDeletes(RuntimeError):
@@ -255,7 +257,7 @@ def _book_queue(commit: Commit, batch: DataFrame, rest: DataFrame, outcomes: Sav
     remapped = outcomes.rows.where(F.col("ok") & F.col("action").isin("create", "delete"))
     new_ids = remapped.withColumn("new_id", F.when(F.col("action") == "create", F.col("entry_id")))
     waiting = carry_remote_ids(rest, new_ids)
-    if counts["taken"] >= REWRITE_SHARE * depth:
+    if counts["taken"] >= QUEUE_REWRITE_SHARE * depth:
         commit.replace("queue", union_all(retries, waiting.drop("id_change")))
     else:
         altered = union_all(retries, waiting.where(F.col("id_change") != "kept").drop("id_change"))

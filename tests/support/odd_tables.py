@@ -48,6 +48,7 @@ def use_tiny_slices(monkeypatch):
     """Make a handful of rows count as a hot key, so that small tables take the paths meant for huge ones."""
     monkeypatch.setattr(skew, "SAMPLE_EVERY", 1)
     monkeypatch.setattr(skew, "SAMPLES_PER_PIECE", 3)
+    monkeypatch.setattr(skew, "_will_be_broadcast", lambda table: False)
     monkeypatch.setattr(running, "MAX_TOP_K", 3)
     monkeypatch.setattr(graphs, "EDGES_PER_CHUNK", 1)
 

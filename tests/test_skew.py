@@ -116,6 +116,12 @@ def test_a_lookup_equals_a_plain_join(spark, tiny_slices, how):
     assert tuples(lookup(rows, table, ["key"], how)) == tuples(rows.join(table, "key", how))
 
 
+def test_a_table_that_passes_the_size_check_is_broadcast_and_not_salted(spark, capsys):
+    lookup(spark.range(90_000).selectExpr("1L AS id"), spark.range(5), ["id"]).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
 def test_a_lookup_cannot_keep_unmatched_table_rows(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), ["id"], "full")
