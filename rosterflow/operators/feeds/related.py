@@ -11,12 +11,12 @@ anyone's list: every other holder is beaten by all of them. Pairing each holder
 gives the exact top of the full ranking, at a cost that is linear even if one tag is on every video.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.operators.changes import union_all
 from rosterflow.operators.feeds.media import final_ratings, tag_rows, video_ratings
-from rosterflow.operators.ordering import Descending, require_positive, top_per_key
+from rosterflow.operators.ordering import Descending, top_per_key
 from rosterflow.operators.skew import lookup
 from rosterflow.storage.scratch import materialize
 
@@ -38,32 +38,35 @@ def video_signals(videos: DataFrame, activities: DataFrame) -> DataFrame:
     return union_all(tags, categories, fans).distinct().join(popularity, "video_id")
 
 
-def related_by_signals(signals: DataFrame, size: int, niche_size: int) -> DataFrame:
-    """Each video's ``size`` most related videos, with ``place_no``, ``score`` and their shared ``niche_signals``.
+def signal_weights(signals: DataFrame, niche_size: int) -> DataFrame:
+    """``(signal, weight, is_niche)`` for the shared signals. One is niche if at most ``niche_size`` videos hold it."""
+    catalog_size = signals.agg(F.count_distinct("video_id")).scalar()
+    weight = F.round(F.log1p(catalog_size / F.col("count")) * _SCALE).cast("bigint")
+    shared = signals.groupBy("signal").count().where(F.col("count") > 1)
+    return shared.select("signal", weight.alias("weight"), (F.col("count") <= niche_size).alias("is_niche"))
+
 
-    A signal is niche if at most ``niche_size`` videos hold it.
-    """
-    require_positive(size=size, niche_size=niche_size)
+def related_by_signals(signals: DataFrame, size: int, niche_size: int) -> DataFrame:
+    """Each video's ``size`` most related videos, with ``place_no``, ``score`` and their shared ``niche_signals``."""
+    if not 1 <= size <= niche_size:
+        raise ValueError("size must lie between 1 and niche_size")
     signals = materialize(signals, "video-signals").rows
-    catalog_size = signals.agg(F.count_distinct("video_id")).scalar()
-    counts = signals.groupBy("signal").count().where(F.col("count") > 1)
-    weights = counts.select(
-        "signal",
-        F.round(F.log1p(catalog_size / F.col("count")) * _SCALE).cast("bigint").alias("weight"),
-        (F.col("count") <= niche_size).alias("is_niche"),
-    )
-    holders = signals.selectExpr("signal", "video_id AS related_id", "views AS related_views")
+    weighted = materialize(lookup(signals, signal_weights(signals, niche_size), ["signal"], "inner"), "weights").rows
+
+    holders = weighted.selectExpr("signal", "is_niche", "video_id AS related_id", "views AS related_views")
     popular_first = [Descending("related_views"), "related_id"]
-    leaders = (
-        top_per_key(holders, ["signal"], popular_first, max(niche_size, size + 1), "leader_no")
-        .join(weights, "signal")
-    )
-    offers = leaders.where(F.col("is_niche") | (F.col("leader_no") <= size + 1))
+    ranked = top_per_key(holders, ["signal"], popular_first, niche_size + 1, "leader_no")
+    leaders = ranked.where(F.col("is_niche") | (F.col("leader_no") <= size + 1)).drop("is_niche")
+
+    # A video's rarest broad signal fills its list alone, so its more common ones can add nothing.
+    rarity = F.rank().over(Window.partitionBy("video_id").orderBy(F.desc("weight")))
+    rarest = weighted.where("NOT is_niche").withColumn("rarity", rarity).where("rarity = 1")
+    asking = union_all(weighted.where("is_niche"), rarest)
 
-    pairs = lookup(signals, offers, ["signal"], "inner").where(F.col("video_id") != F.col("related_id"))
+    pairs = lookup(asking, leaders, ["signal"], "inner", like=weighted).where("video_id <> related_id")
+    score = F.coalesce(F.sum(F.when(F.col("is_niche"), F.col("weight"))), F.max("weight")) / _SCALE
     scored = pairs.groupBy("video_id", "related_id", "related_views").agg(
-        (F.coalesce(F.sum(F.when(F.col("is_niche"), F.col("weight"))), F.max("weight")) / _SCALE).alias("score"),
-        F.count_if("is_niche").alias("niche_signals"),
+        score.alias("score"), F.count_if("is_niche").alias("niche_signals")
     )
     best = top_per_key(scored, ["video_id"], [Descending("score"), *popular_first], size, "place_no")
     return best.select("video_id", "place_no", "related_id", "score", "niche_signals")

@@ -42,7 +42,7 @@ def book_answers(id_map: DataFrame, sends: DataFrame) -> DataFrame:
     """The id map as it would be after booking the sends one by one, in ``response_id`` order.
 
     No replay is needed. An insert never overwrites, so a contact ends with the oldest row, stored or created,
-    that is younger than its last delete. That row's time is the one of the last later update of its remote id.
+    that is younger than its last delete. If its remote id is updated after that, the last such update sets its time.
     """
     method = F.col("method")
     created = sends.where((method == "POST") & F.col("new_id").isNotNull()).selectExpr(
@@ -106,9 +106,9 @@ def explain_failures(responses: DataFrame) -> DataFrame:
     A body counts only if every one of its errors has a code. Of errors with the same code the last wins.
     """
     error = xml.record(
-        error_code=xml.attribute("errorCode"), reason=xml.attribute("reason"), invalid_input=xml.attribute(
-            "invalidInput"
-        )
+        error_code=xml.attribute("errorCode"),
+        reason=xml.attribute("reason"),
+        invalid_input=xml.attribute("invalidInput"),
     )
     failures = responses.where(~is_success()).withColumn("status_class", status_class())
     body = F.when(F.col("status_class") == "error", F.col("body"))

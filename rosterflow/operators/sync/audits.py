@@ -87,12 +87,7 @@ def find_orphans(
 def find_blind_spots(contacts: DataFrame, id_map: DataFrame, change_log: DataFrame, mark: datetime) -> DataFrame:
     """The contacts that are out of step although no log row after the mark will ever get them sent."""
     logged = last_changes(contact_log(change_log)).withColumnRenamed("last_change", "last_logged")
-    # A union and an aggregate, unlike a full join, leave the rows partitioned for the join that follows.
-    facts = union_all(
-        contacts.select("contact_id", F.col("contact_type").eqNullSafe(PERSON).alias("is_person"), "is_deleted"),
-        id_map.select("contact_id"),
-    )
-    known = facts.groupBy("contact_id").agg(*(F.max(flag).alias(flag) for flag in ("is_person", "is_deleted")))
+    known = contacts.withColumn("is_person", F.col("contact_type").eqNullSafe(PERSON))
     is_mapped, is_person, is_deleted = F.col("remote_id").isNotNull(), F.col("is_person"), F.col("is_deleted")
     is_quiet = F.col("last_logged").isNull() | (F.col("last_logged") <= instant(mark))
     reason = (
@@ -101,7 +96,7 @@ def find_blind_spots(contacts: DataFrame, id_map: DataFrame, change_log: DataFra
         .when(is_mapped & is_deleted & is_quiet, "deleted_unseen")
         .when(~is_mapped & is_person & ~is_deleted & is_quiet, "never_sent")
     )
-    joined = known.join(usable_mappings(id_map), "contact_id", "left").join(logged, "contact_id", "left")
+    joined = known.join(usable_mappings(id_map), "contact_id", "full").join(logged, "contact_id", "left")
     return joined.select("contact_id", reason.alias("reason"), "remote_id", "last_logged").where("reason IS NOT NULL")
 
 

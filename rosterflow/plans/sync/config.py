@@ -38,7 +38,7 @@ class TableDirectory:
     upsert: bool = False
 
     def send(self, actions: DataFrame, state: JobState, config: "SyncConfig") -> DataFrame:
-        """Judge the actions against the table. The run's commit applies them."""
+        """Check the actions against the table. The run's commit applies them."""
         return table_outcomes(actions, config.scope, None if self.upsert else state.read("directory"))
 
 
