@@ -72,7 +72,7 @@ def earlier_max(value: ColumnOrName) -> Running:
 
 
 class OrderedGroups:
-    """The groups of tables that are distributed like ``like``, in some order."""
+    """Groups and their order. The oversized ones are found once, in ``like``, for all tables that resemble it."""
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Order):
         self._keys = list(keys)
@@ -100,13 +100,7 @@ class OrderedGroups:
         Slices are sorted and joined apart, and only their finished texts meet. The result is still a single value,
         which Spark limits to 2 GB.
         """
-        by = ", ".join(
-            f"`{name}` {'DESC' if isinstance(name, Descending) else 'ASC'} NULLS LAST" for name in self._order
-        )
-        glue = f"CAST(X'{separator.encode().hex()}' AS STRING)"
-        listed = F.count("*").alias("items"), F.expr(
-            f"listagg(`{text}`, {glue}) WITHIN GROUP (ORDER BY {by}) AS joined"
-        )
+        listed = F.count("*").alias("items"), _ordered_listagg(text, separator, self._order).alias("joined")
         if not self._slicer.is_needed:
             return rows.groupBy(*self._keys).agg(*listed)
         parts = self._slicer.with_slice(rows, "_slice").groupBy(*self._keys, "_slice").agg(*listed)
@@ -126,6 +120,12 @@ class OrderedGroups:
         )
 
 
+def _ordered_listagg(text: str, separator: str, order: Order) -> Column:
+    """Only SQL can give ``listagg`` an order. The separator goes in as hex, which needs no quoting."""
+    by = ", ".join(f"`{name}` {'DESC' if isinstance(name, Descending) else 'ASC'} NULLS LAST" for name in order)
+    return F.expr(f"listagg(`{text}`, CAST(X'{separator.encode().hex()}' AS STRING)) WITHIN GROUP (ORDER BY {by})")
+
+
 def with_running(rows: DataFrame, keys: Sequence[str], order: Order, **columns: Running) -> DataFrame:
     """The rows with a new column for each running aggregate. Without keys the whole table is one group."""
     return OrderedGroups(rows, keys, order).with_running(rows, **columns)

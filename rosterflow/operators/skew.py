@@ -42,10 +42,13 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    hot = [] if _will_be_broadcast(table) else _hot_key_hashes(rows if like is None else like, on)
+    sampled = rows if like is None else like
+    hot = [] if _will_be_broadcast(table) else _hot_key_hashes(sampled, on)
     if not hot:
         return rows.join(table, list(on), how)
-    ways = F.when(F.xxhash64(*on).isin(hot), _pieces(rows)).otherwise(1)
+    # Equal values of different types hash differently, so both sides hash their key in the same type.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(sampled.schema[key].dataType) for key in on))
+    ways = F.when(key_hash.isin(hot), _pieces(rows)).otherwise(1)
     # The input partition also tells identical rows apart, and is the same when a task is retried.
     salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
@@ -83,10 +86,14 @@ class Slicer:
         """Whether any group is oversized."""
         return bool(self._cuts)
 
+    def in_cut_group(self) -> Column:
+        """Whether a row's group is among the oversized ones."""
+        return self._group.isin(list({group for group, _, _ in self._cuts}))
+
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows with the number of their slice, from 0 along the order; null in groups that are not cut."""
-        groups, slice_numbers, places = zip(*self._cuts, strict=True)
-        search = rows.withColumns({"_place": F.when(self._group.isin(*set(groups)), self._place), "_index": F.lit(-1)})
+        _, slice_numbers, places = zip(*self._cuts, strict=True)
+        search = rows.withColumns({"_place": F.when(self.in_cut_group(), self._place), "_index": F.lit(-1)})
         cuts = F.from_json(F.lit(f"[{','.join(places)}]"), ArrayType(search.schema["_place"].dataType), _MICROSECONDS)
         place, index = F.col("_place"), F.col("_index")
 

@@ -96,10 +96,14 @@ def _waves(requests: DataFrame) -> Iterator[DataFrame]:
     if not slicer.is_needed:
         yield requests.withColumn("wave", F.lit(0))
         return
-    wave_no = F.floor(F.coalesce("slice_no", F.lit(0)) / PIECES_PER_PARTITION)
-    planned = slicer.with_slice(requests, "slice_no").withColumn("wave", wave_no)
-    yield planned.where(F.col("wave") == 0)
-    later = materialize(planned.where(F.col("wave") > 0).repartition("wave"), "requests", last=F.max("wave"))
+
+    def with_wave(rows: DataFrame) -> DataFrame:
+        wave_no = F.floor(F.zeroifnull("slice_no") / PIECES_PER_PARTITION)
+        return slicer.with_slice(rows, "slice_no").withColumn("wave", wave_no)
+
+    yield with_wave(requests).where(F.col("wave") == 0)
+    held_back = with_wave(requests.where(slicer.in_cut_group())).where(F.col("wave") > 0)
+    later = materialize(held_back.repartition("wave"), "requests", last=F.max("wave"))
     for wave in range(1, (later.metrics["last"] or 0) + 1):
         yield later.rows.where(F.col("wave") == wave)
 

@@ -108,11 +108,12 @@ def test_a_lookup_spreads_a_hot_key(spark, plain_shuffles, hot_key):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_equals_a_plain_join(spark, tiny_slices, how):
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_lookup_equals_a_plain_join(spark, tiny_slices, how, key_type):
     rows = spark.range(0, 60, numPartitions=5).selectExpr(
         "CASE WHEN id < 30 THEN id % 2 WHEN id < 40 THEN id END AS key", "id"
     )
-    table = spark.createDataFrame([(1, "a"), (1, "b"), (31, "c"), (None, "d")], "key bigint, value string")
+    table = spark.createDataFrame([(1, "a"), (1, "b"), (31, "c"), (None, "d")], f"key {key_type}, value string")
     assert tuples(lookup(rows, table, ["key"], how)) == tuples(rows.join(table, "key", how))
 
 
