@@ -4,6 +4,7 @@ import io
 import re
 from contextlib import contextmanager
 from datetime import timedelta
+from http.client import HTTPSConnection
 from pathlib import Path
 
 import pytest
@@ -242,6 +243,16 @@ def test_endless_redirects_and_timeouts_become_failed_answers():
         assert [send(UPDATE).status for _ in range(3)] == [302, None, 200]
 
 
+def test_the_https_connector_travels_to_the_tasks(table):
+    class Unreachable(HTTPSConnection):
+        def connect(self):
+            raise TimeoutError("no route")
+
+    connector = HttpsConnector(HOST, lambda method, url: {}, open_connection=Unreachable)
+    requests = route_requests(classify_actions(table("sync_queue", [queued(1, 1), queued(2, 1)])), ENDPOINT)
+    assert tuples(deliver(requests, connector), "status", "body") == [(None, "TimeoutError('no route')")] * 2
+
+
 def test_a_merge_sets_unknown_ids_aside_and_gives_the_same_ids_again(spark, make_tables, tmp_path):
     rows = [queued(1, 1, email="a@example.org", email_location_id=2), queued(2, 2, remote_id="gone")]
     data_dir = make_tables(

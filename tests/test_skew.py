@@ -118,7 +118,7 @@ def test_a_lookup_equals_a_plain_join(spark, tiny_slices, how, key_type):
 
 
 def test_a_table_that_passes_the_size_check_is_broadcast_and_not_salted(spark, capsys):
-    lookup(spark.range(90_000).selectExpr("1L AS id"), spark.range(5), ["id"]).explain()
+    lookup(spark.range(90_000).selectExpr("id % 2 AS id"), spark.range(5), ["id"]).explain()
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
