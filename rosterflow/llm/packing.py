@@ -1,0 +1,20 @@
+"""Many small records in one binary value, for shuffles in which a row apiece would be mostly overhead."""
+
+import numpy as np
+import zstandard
+
+_COUNT_BYTES = 4
+
+
+def pack(records: np.ndarray, extra: bytes = b"") -> bytes:
+    """The records and some further bytes, compressed. Equal-placed bytes are stored together, which suits numbers."""
+    planes = np.ascontiguousarray(records).view(np.uint8).reshape(len(records), records.itemsize).T
+    return zstandard.compress(len(records).to_bytes(_COUNT_BYTES) + planes.tobytes() + extra, 1)
+
+
+def unpack(packed: bytes, record: np.dtype) -> tuple[np.ndarray, bytes]:
+    """What :func:`pack` was given."""
+    data = zstandard.decompress(packed)
+    count = int.from_bytes(data[:_COUNT_BYTES])
+    planes = np.frombuffer(data, np.uint8, count * record.itemsize, _COUNT_BYTES).reshape(record.itemsize, count)
+    return np.frombuffer(planes.T.tobytes(), record), data[_COUNT_BYTES + planes.size :]
