@@ -18,10 +18,14 @@ class SharedFolder:
         """The path in a form that depends on neither the working directory nor the default file system."""
         return self._files.makeQualified(self._folder).toString()
 
+    def arrow_uri(self) -> str:
+        """The address under which ``pyarrow.fs`` reaches the folder."""
+        return self._files.makeQualified(self._folder).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
     def create(self) -> str:
-        """Make the folder if it is missing, and return the address under which ``pyarrow.fs`` reaches it."""
+        """Make the folder if it is missing, and return its :meth:`arrow_uri`."""
         self._files.mkdirs(self._folder)
-        return self._files.makeQualified(self._folder).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+        return self.arrow_uri()
 
     def has_file(self, name: str) -> bool:
         """Whether the file exists."""

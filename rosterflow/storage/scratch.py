@@ -7,6 +7,7 @@ column pruning, filter pushdown and an exact size for the planner's choice of jo
 import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -32,11 +33,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterflow-"))
-        shared = context.getCheckpointDir()
+        shared = _local_folder()
     return f"{shared.rstrip('/')}/{label}-{uuid4().hex}"
 
 
+@cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='rosterflow-')}"
+
+
 def read_parts(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """The rows of several Parquet tables of one schema; no rows if there is no path."""
     if not paths:

@@ -25,10 +25,12 @@ from rosterflow.operators.ordering import Descending, first_per_key
 from rosterflow.storage.files import SharedFolder
 from rosterflow.storage.scratch import Saved, concurrently, read_parts, save, scratch_folder
 
-# A table that has gathered more parts or change sets than this is rewritten as one.
+# Once a table has more parts or change sets than this, its newest and smallest ones are written again as one.
 MAX_PARTS = 16
+# The number of hash buckets by which a clustered table is ordered.
+BUCKETS = 1_024
 
-_VERSION = "_version"
+_VERSION, _BUCKET = "_version", "_bucket"
 
 
 class JobState:
@@ -39,7 +41,7 @@ class JobState:
         self.folder = SharedFolder(spark, str(folder or scratch_folder(spark, "job"))).absolute_path()
         self._commits = SharedFolder(spark, f"{self.folder}/_commits")
         version = self._last_version()
-        self._record = self._read_record(version) if version else {"version": 0, "values": {}, "tables": {}}
+        self._record = self._read_record(version) if version else dict(version=0, values={}, tables={}, logs={})
 
     @property
     def version(self) -> int:
@@ -55,27 +57,25 @@ class JobState:
         """Whether there is a table of that name."""
         return name in self._record["tables"]
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, name: str, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The current rows of a table. Of a clustered one, the scan can skip all but some :func:`touched_buckets`."""
         if not self.has(name):
             raise KeyError(f"{self.folder} holds no table {name!r}")
-        return _read(self.spark, self._record["tables"][name])
+        return _read(self.spark, self._record["tables"][name], buckets)
 
     def rough_size(self, name: str) -> int:
         """The number of rows of a table, leaving aside the change sets that have not been folded in yet."""
-        return self._record["tables"][name]["size"]
+        return sum(self._record["tables"][name]["parts"].values())
 
     def history(self, name: str) -> DataFrame:
         """The rows that all commits so far have logged under that name."""
-        records = map(self._read_record, range(1, self.version + 1))
-        logs = [record["logs"][name] for record in records if name in record["logs"]]
-        if not logs:
+        if name not in self._record["logs"]:
             raise KeyError(f"{self.folder} holds no log {name!r}")
-        return _read(self.spark, {**logs[0], "parts": [path for log in logs for path in log["parts"]]})
+        return _read(self.spark, self._record["logs"][name])
 
     def begin(self) -> "Commit":
         """Start the next commit."""
-        return Commit(self, dict(self._record["tables"]))
+        return Commit(self, dict(self._record["tables"]), dict(self._record["logs"]))
 
     def advance(self, tables: dict, logs: dict, values: dict) -> None:
         """Make a commit visible. Fails if another run has committed since this state was read."""
@@ -97,21 +97,26 @@ class JobState:
 class Commit:
     """Writes that become visible together, at :meth:`finish`. Different tables may be written concurrently."""
 
-    def __init__(self, state: JobState, tables: dict):
+    def __init__(self, state: JobState, tables: dict, logs: dict):
         self.state = state
         self._tables = tables
-        self._logs = {}
+        self._logs = logs
+        self._clustering = {}
+
+    def cluster(self, name: str, column: str) -> None:
+        """Order what is written to the table by the hash bucket of a column, so that reads can skip most of it."""
+        self._clustering[name] = column
 
     def adopt(self, name: str, schema: StructType, *paths: str) -> None:
         """Let existing Parquet tables be the table's content, without copying them. No path makes it empty."""
         spark = self.state.spark
-        size = read_parts(spark, schema, *paths).count() if paths else 0
-        self._tables[name] = _table(schema, size, *(SharedFolder(spark, path).absolute_path() for path in paths))
+        parts = {SharedFolder(spark, path).absolute_path(): read_parts(spark, schema, path).count() for path in paths}
+        self._tables[name] = _table(schema, parts)
 
     def replace(self, name: str, rows: DataFrame, **metrics: Column) -> Saved:
         """Write the table anew."""
-        saved = self._save(name, rows, **metrics)
-        self._tables[name] = _table(saved.rows.schema, saved.size, saved.path)
+        saved = self._save(name, rows, metrics)
+        self._tables[name] = _table(saved.rows.schema, {saved.path: saved.size})
         return saved
 
     def route(self, rows: DataFrame, table: Column, **columns: Sequence[str]) -> None:
@@ -119,49 +124,72 @@ class Commit:
         sizes = {name: F.count_if(F.col("table") == name) for name in columns}
         saved = save(rows.withColumn("table", table), self._new_path("-".join(columns)), "table", **sizes)
         for name, shown in columns.items():
-            paths = [f"{saved.path}/table={name}"] if saved.metrics[name] else []
-            self._tables[name] = _table(rows.select(*shown).schema, saved.metrics[name], *paths)
+            parts = {f"{saved.path}/table={name}": saved.metrics[name]} if saved.metrics[name] else {}
+            self._tables[name] = _table(rows.select(*shown).schema, parts)
 
     def append(self, name: str, rows: DataFrame, **metrics: Column) -> Saved:
         """Add rows to the table, writing only those."""
-        if name not in self._tables:
-            return self.replace(name, rows, **metrics)
-        saved = self._save(name, rows, **metrics)
-        self._extend(name, "parts", saved.path, saved.size)
-        return saved
+        return self._append(self._tables, name, rows, metrics)
 
     def merge(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:
         """Apply a change set to the table, writing only the changes. Readers fold them in."""
-        table = self._tables.get(name) or _table(changes.drop(REMOVED).schema)
-        self._tables[name] = {**table, "key": list(key)}
-        versioned = changes.withColumn(_VERSION, F.lit(self.state.version + 1))
-        self._extend(name, "changes", self._save(name, versioned).path)
+        table = self._tables.get(name) or _table(changes.drop(REMOVED).schema, {})
+        saved = self._save(name, changes.withColumn(_VERSION, F.lit(self.state.version + 1)), {})
+        self._tables[name] = self._extended(name, {**table, "key": list(key)}, "changes", saved)
 
     def log(self, name: str, rows: DataFrame, **metrics: Column) -> Saved:
         """Write rows that describe this commit, for :meth:`JobState.history`."""
-        saved = self._save(name, rows, **metrics)
-        self._logs[name] = _table(saved.rows.schema, saved.size, saved.path)
-        return saved
+        return self._append(self._logs, name, rows, metrics)
 
     def open_log(self, name: str, schema: StructType) -> None:
         """Declare a log, so that its history can be read while it is still empty."""
-        self._logs[name] = _table(schema)
+        self._logs[name] = _table(schema, {})
 
     def finish(self, **values: Any) -> None:
         """Publish everything written, and these progress values. Values not named carry over."""
         self.state.advance(self._tables, self._logs, values)
 
-    def _save(self, name: str, rows: DataFrame, **metrics: Column) -> Saved:
-        return save(rows, self._new_path(name), **metrics)
+    def _append(self, tables: dict, name: str, rows: DataFrame, metrics: dict[str, Column]) -> Saved:
+        saved = self._save(name, rows, metrics)
+        tables[name] = self._extended(name, tables.get(name) or _table(saved.rows.schema, {}), "parts", saved)
+        return saved
+
+    def _save(self, name: str, rows: DataFrame, metrics: dict[str, Column], across_files: bool = False) -> Saved:
+        if column := self._clustering.get(name):
+            order = _BUCKET, F.xxhash64(*rows.columns)
+            rows = rows.withColumn(_BUCKET, _bucket(column))
+            rows = rows.orderBy(*order) if across_files else rows.sortWithinPartitions(_BUCKET)
+        saved = save(rows, self._new_path(name), **metrics)
+        return saved._replace(rows=saved.rows.drop(_BUCKET)) if column else saved
 
     def _new_path(self, name: str) -> str:
         return f"{self.state.folder}/{name}/{self.state.version + 1:08d}-{uuid4().hex}"
 
-    def _extend(self, name: str, kind: str, path: str, added_rows: int = 0) -> None:
-        old = self._tables[name]
-        table = self._tables[name] = {**old, kind: [*old[kind], path], "size": old["size"] + added_rows}
-        if len(table[kind]) > MAX_PARTS:
-            self.replace(name, _read(self.state.spark, table))
+    def _extended(self, name: str, table: dict, kind: str, saved: Saved) -> dict:
+        """The table with one more of its "parts" or "changes".
+
+        A piece is written again only along with newer ones of at least half its size. The times that a row is written
+        therefore grow with the logarithm of the table, not with the number of commits.
+        """
+        pieces = {**table[kind], saved.path: saved.size} if saved.size else table[kind]
+        table = {**table, kind: pieces}
+        if len(pieces) <= MAX_PARTS:
+            return table
+        spark = self.state.spark
+        if kind == "changes" and 2 * sum(pieces.values()) >= sum(table["parts"].values()):
+            whole = self._save(name, _read(spark, table), {}, across_files=True)
+            return _table(whole.rows.schema, {whole.path: whole.size})
+
+        older, newer = dict(pieces), {}
+        while older and (len(newer) < 2 or next(reversed(older.values())) <= 2 * sum(newer.values())):
+            newer.update([older.popitem()])
+        joined = self._save(name, _read_pieces(spark, {**table, kind: newer}, kind), {}, across_files=True)
+        return {**table, kind: {**older, joined.path: joined.size}}
+
+
+def touched_buckets(column: str) -> Column:
+    """An aggregate: the buckets in which a table clustered by this column keeps the rows with these values."""
+    return F.collect_set(_bucket(column))
 
 
 def publish(spark: SparkSession, folder: str | None, **tables: DataFrame) -> JobState:
@@ -194,16 +222,31 @@ def _file_name(version: int) -> str:
     return f"{version:08d}.json"
 
 
-def _table(schema: StructType, size: int = 0, *paths: str) -> dict:
-    return {"schema": schema.jsonValue(), "size": size, "parts": list(paths), "changes": []}
+def _bucket(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(BUCKETS)).cast("int")
 
 
-def _read(spark: SparkSession, table: dict) -> DataFrame:
-    schema = StructType.fromJson(table["schema"])
-    rows = read_parts(spark, schema, *table["parts"])
+def _table(schema: StructType, parts: dict[str, int]) -> dict:
+    """A table's entry in a commit record. Parts and change sets are listed by path with their rows, oldest first."""
+    return {"schema": schema.jsonValue(), "parts": parts, "changes": {}}
+
+
+def _read(spark: SparkSession, table: dict, buckets: Sequence[int] | None = None) -> DataFrame:
+    rows = _read_pieces(spark, table, "parts", buckets)
     if not table["changes"]:
         return rows
-    change_schema = StructType(list(schema)).add(REMOVED, "boolean").add(_VERSION, "integer")
-    changes = read_parts(spark, change_schema, *table["changes"])
-    newest = first_per_key(changes, table["key"], [Descending(_VERSION)]) if len(table["changes"]) > 1 else changes
-    return apply_changes(rows, newest, table["key"])
+    return apply_changes(rows, _read_pieces(spark, table, "changes", buckets), table["key"])
+
+
+def _read_pieces(spark: SparkSession, table: dict, kind: str, buckets: Sequence[int] | None = None) -> DataFrame:
+    """The rows of a table's "parts", or the newest of its "changes" to each key."""
+    schema = StructType.fromJson(table["schema"])
+    if kind == "changes":
+        schema.add(REMOVED, "boolean").add(_VERSION, "integer")
+    if buckets is None:
+        rows = read_parts(spark, schema, *table[kind])
+    else:
+        wanted = f"{_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})"
+        rows = read_parts(spark, schema.add(_BUCKET, "integer"), *table[kind]).where(wanted).drop(_BUCKET)
+    is_layered = kind == "changes" and len(table[kind]) > 1
+    return first_per_key(rows, table["key"], [Descending(_VERSION)]) if is_layered else rows
