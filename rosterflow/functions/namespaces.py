@@ -1,6 +1,6 @@
 """The XML namespaces that a deployment's feed services use."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from xml.sax.saxutils import quoteattr
 
 
@@ -18,7 +18,7 @@ class Namespace(str):
 
 @dataclass(frozen=True)
 class Namespaces:
-    """The namespace of each vocabulary. The defaults are stand-ins; pass your service's own."""
+    """The namespace of each vocabulary. The defaults are stand-ins; pass your service's own as plain text."""
 
     atom: Namespace = Namespace("urn:example:atom")
     data: Namespace = Namespace("urn:example:data")
@@ -26,5 +26,9 @@ class Namespaces:
     search: Namespace = Namespace("urn:example:search")
     record: Namespace = Namespace("urn:example:record")
 
+    def __post_init__(self) -> None:
+        for field in fields(self):
+            object.__setattr__(self, field.name, Namespace(getattr(self, field.name)))
+
 
 DEFAULT_NAMESPACES = Namespaces()

@@ -11,6 +11,16 @@ def is_success(status: ColumnOrName = "status") -> Column:
     return as_column(status).isNotNull() & as_column(status).between(100, 299)
 
 
+def is_refusal(status: ColumnOrName = "status") -> Column:
+    """Whether the service found fault with the request. Never null."""
+    return as_column(status).isNotNull() & as_column(status).between(400, 499)
+
+
+def is_unavailable(status: ColumnOrName = "status") -> Column:
+    """Whether the service itself failed or did not answer, which says nothing about the request. Never null."""
+    return as_column(status).isNull() | as_column(status).between(500, 599)
+
+
 def status_class(status: ColumnOrName = "status") -> Column:
     """One of "success", "redirect", "error" and, for no status or an unknown one, "none"."""
     status = as_column(status)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions import xml_read as xml
 from rosterflow.functions.arrays import last_with
 from rosterflow.functions.namespaces import DEFAULT_NAMESPACES, Namespaces
-from rosterflow.functions.statuses import is_success, status_class
+from rosterflow.functions.statuses import is_refusal, is_success, status_class
 from rosterflow.functions.text import after_last, non_empty, present
 from rosterflow.operators.changes import union_all
 from rosterflow.operators.feeds.atom import parse_entries
@@ -26,6 +26,22 @@ def extract_remote_ids(answers: DataFrame, namespaces: Namespaces = DEFAULT_NAME
     return parse_entries(created, "_created", ["entry_id"], namespaces).select(*answers.columns, new_id)
 
 
+def returned_entries(answers: DataFrame, namespaces: Namespaces = DEFAULT_NAMESPACES) -> DataFrame:
+    """What the directory says it stored for each ``queue_id``, read untrimmed from the entry in its answer."""
+    data = namespaces.data.tag
+    entry = xml.record(
+        root=xml.TAG,
+        id=xml.last(namespaces.atom.tag("id")),
+        family_name=xml.first(data("name"), xml.first(data("familyName"))),
+        org_name=xml.first(data("organization"), xml.first(data("orgName"))),
+        email=xml.first(data("email"), xml.attribute("address")),
+    )
+    written = answers.where(is_success() & F.col("method").isin("POST", "PUT"))
+    read = written.withColumn("entry", xml.parse_xml("body", entry)).select("queue_id", "entry.value.*")
+    names = {"atom_namespace": F.regexp_extract("root", r"\A\{(.*)\}", 1), "answer_id": after_last("id", "/")}
+    return read.withColumns(names).drop("root", "id")
+
+
 def successful_sends(responses: DataFrame, queue: DataFrame, namespaces: Namespaces = DEFAULT_NAMESPACES) -> DataFrame:
     """The successful answers to rows that are still queued, with ``new_id`` and the row's two ids."""
     answers = extract_remote_ids(responses.where(is_success() & F.col("queue_id").isNotNull()), namespaces)
@@ -78,6 +94,7 @@ def retry_pending(queue: DataFrame, responses: DataFrame, max_attempts: int = MA
     distinct = responses.where(F.col("queue_id").isNotNull()).select("queue_id", "response_id", "status").distinct()
     tries = distinct.groupBy("queue_id").agg(
         F.count("*").alias("attempts"),
+        F.count_if(is_refusal()).alias("refusals"),
         F.max("response_id").alias("last_response_id"),
         F.max_by("status", "response_id").alias("last_status"),
         F.bool_or(is_success()).alias("is_done"),
@@ -89,7 +106,8 @@ def retry_pending(queue: DataFrame, responses: DataFrame, max_attempts: int = MA
         .when(F.col("attempts") >= max_attempts, "dead")
         .otherwise("retry")
     )
-    return queue.join(tries, "queue_id", "left").fillna(0, "attempts").withColumn("state", state).drop("is_done")
+    counted = queue.join(tries, "queue_id", "left").fillna(0, ["attempts", "refusals"])
+    return counted.withColumn("state", state).drop("is_done")
 
 
 def dead_letters(judged: DataFrame, responses: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.times import from_micros, instant
@@ -12,19 +12,22 @@ from rosterflow.operators.changes import union_all
 from rosterflow.operators.ordering import first_per_key
 from rosterflow.sources.schemas import SNAPSHOT
 from rosterflow.sources.tables import Sources
-from rosterflow.storage.scratch import materialize
+from rosterflow.storage.scratch import Saved, materialize
 
 PERSON = "Individual"
 # The mark before the first run: early enough to take in the whole log.
 FIRST_MARK = datetime(2000, 1, 1, tzinfo=UTC)
 # Up to this many changed ids are broadcast, to filter the source tables before anything is shuffled.
 MAX_BROADCAST_IDS = 1_000_000
+# More ids are folded into a bitmap of at most this many 64-bit words, which filters in their place.
+BITMAP_WORDS = 1_999_993
 
 
 class Extract(NamedTuple):
-    """Snapshots to queue, each with its ``reason``, and the mark for the next extract."""
+    """Snapshots to queue, each with its ``reason``, the bounds of their contact ids and the next extract's mark."""
 
     changes: DataFrame
+    id_range: tuple[int, int]
     next_mark: datetime
 
 
@@ -126,23 +129,44 @@ def tombstones(leavers: DataFrame) -> DataFrame:
 
 
 def group_change_set(sources: Sources, changed: DataFrame, group_ids: Sequence[int]) -> DataFrame:
-    """Snapshots of the members to reconcile and tombstones of the leavers. Nobody can be both."""
+    """The members to reconcile, still without email and phone, and tombstones of the leavers. Nobody can be both."""
     members = group_contacts(eligible_contacts(sources.contacts), sources.group_members, group_ids)
     due = needs_reconcile(with_remote_id(flag_changed(members, changed), sources.id_map))
-    leavers = group_leavers(sources.id_map, sources.group_members, group_ids)
-    return union_all(contact_snapshot(due, sources.emails, sources.phones, "reason"), tombstones(leavers))
+    return union_all(due, tombstones(group_leavers(sources.id_map, sources.group_members, group_ids)))
 
 
-def _logged_change_set(sources: Sources, changed: DataFrame, is_small: bool) -> DataFrame:
-    """Snapshots of the changed people. A small change costs a scan of the sources but no shuffle of them."""
-    ids = changed.select("contact_id")
-    details = [sources.id_map, sources.emails, sources.phones]
-    if is_small:
-        ids = F.broadcast(ids)
-        details = [changed_contacts(table, ids) for table in details]
-    id_map, emails, phones = details
-    due = with_remote_id(changed_contacts(eligible_contacts(sources.contacts), ids), id_map)
-    return contact_snapshot(due, emails, phones).withColumn("reason", F.lit("changed"))
+def _stored_with_range(rows: DataFrame, label: str, **metrics: Column) -> Saved:
+    return materialize(rows, label, lowest=F.min("contact_id"), highest=F.max("contact_id"), **metrics)
+
+
+def _id_range(due: Saved) -> tuple[int, int]:
+    return due.metrics["lowest"] or 0, due.metrics["highest"] or 0
+
+
+def _narrowed(table: DataFrame, due: Saved) -> DataFrame:
+    """The rows of the due contacts, and perhaps some others, found without shuffling the table."""
+    in_range = table.where(F.col("contact_id").between(*_id_range(due)))
+    if due.size <= MAX_BROADCAST_IDS:
+        return changed_contacts(in_range, F.broadcast(due.rows.select("contact_id")))
+    word, bit = F.expr(f"pmod(contact_id >> 6, {BITMAP_WORDS})"), F.expr("shiftleft(1L, int(contact_id & 63))")
+    bitmap = due.rows.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return in_range.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def _group_snapshots(sources: Sources, due: Saved) -> DataFrame:
+    is_leaver = F.col("reason") == "leaver"
+    details = (_narrowed(table, due) for table in (sources.emails, sources.phones))
+    members = contact_snapshot(due.rows.where(~is_leaver), *details, "reason")
+    return union_all(members, tombstones(due.rows.where(is_leaver)))
+
+
+def _logged_snapshots(sources: Sources, changed: Saved) -> DataFrame:
+    tables = eligible_contacts(sources.contacts), sources.id_map, sources.emails, sources.phones
+    people, id_map, emails, phones = (_narrowed(table, changed) for table in tables)
+    if changed.size > MAX_BROADCAST_IDS:
+        people = changed_contacts(people, changed.rows)
+    return contact_snapshot(with_remote_id(people, id_map), emails, phones).withColumn("reason", F.lit("changed"))
 
 
 def incremental_extract(
@@ -154,8 +178,9 @@ def incremental_extract(
     ``lookback`` reads that far behind the mark as well, to catch log rows that arrived late.
     """
     logged = last_changes(changed_since(sources.change_log, mark - lookback))
-    changed = materialize(logged, "changed-contacts", latest=F.unix_micros(F.max("last_change")))
+    changed = _stored_with_range(logged, "changed-contacts", latest=F.unix_micros(F.max("last_change")))
     next_mark = max(mark, from_micros(changed.metrics["latest"])) if changed.size else mark
     if group_ids is None:
-        return Extract(_logged_change_set(sources, changed.rows, changed.size <= MAX_BROADCAST_IDS), next_mark)
-    return Extract(group_change_set(sources, changed.rows, group_ids), next_mark)
+        return Extract(_logged_snapshots(sources, changed), _id_range(changed), next_mark)
+    due = _stored_with_range(group_change_set(sources, changed.rows, group_ids), "due-contacts")
+    return Extract(_group_snapshots(sources, due), _id_range(due), next_mark)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.times import instant, utc_date
-from rosterflow.operators.running import earlier_max, with_running
+from rosterflow.operators.running import OrderedGroups, earlier_max
 from rosterflow.operators.skew import lookup
 from rosterflow.operators.sync.extract import contact_log
 from rosterflow.operators.sync.id_map import usable_mappings
@@ -21,8 +21,9 @@ def find_late_rows(change_log: DataFrame, lookback: timedelta) -> DataFrame:
 
     ``caught`` tells whether reading ``lookback`` behind the mark would still have found them.
     """
-    rows = contact_log(change_log).where(F.col("modified_at").isNotNull()).distinct()
-    late = with_running(rows, [], ["log_id"], mark=earlier_max("modified_at")).where("modified_at <= mark")
+    rows = contact_log(change_log).where(F.col("modified_at").isNotNull())
+    marked = OrderedGroups(rows, [], ["log_id"]).with_running(rows.distinct(), mark=earlier_max("modified_at"))
+    late = marked.where("modified_at <= mark")
     delayed = late.withColumn("delay_seconds", F.expr("(unix_micros(mark) - unix_micros(modified_at)) div 1000000"))
     return delayed.withColumn("caught", F.col("delay_seconds") < lookback.total_seconds())
 

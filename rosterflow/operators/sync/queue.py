@@ -46,8 +46,13 @@ def enqueue(changes: DataFrame, last_queue_id: int, id_range: tuple[int, int]) -
         placed = changes.withColumn("place", F.col("contact_id") - lowest + 1)
     else:
         placed = with_running(materialize(changes, "snapshots").rows, [], ["contact_id"], place=position())
-    new_columns = {"queue_id": F.col("place") + last_queue_id, "attempts": F.lit(0).cast("bigint")}
-    return placed.withColumns(new_columns).select(STORED_QUEUE.names)
+    return as_new_rows(placed, F.col("place") + last_queue_id)
+
+
+def as_new_rows(snapshots: DataFrame, queue_id: Column) -> DataFrame:
+    """The snapshots as queue rows that have not been tried yet."""
+    counts = dict.fromkeys(("attempts", "refusals"), F.lit(0).cast("bigint"))
+    return snapshots.withColumns({"queue_id": queue_id, **counts}).select(STORED_QUEUE.names)
 
 
 def next_batch(queue: DataFrame, depth: int, max_processed: int | None) -> tuple[DataFrame, DataFrame]:
@@ -63,15 +68,14 @@ def next_batch(queue: DataFrame, depth: int, max_processed: int | None) -> tuple
     return queue.where(in_batch), queue.where(~in_batch)
 
 
-def last_per_contact(batch: DataFrame, **aggregates: Column) -> DataFrame:
-    """Each contact's last row, with the number of its rows as ``rows_queued`` and any further aggregates of them.
+def last_per_contact(batch: DataFrame) -> DataFrame:
+    """Each contact's last row, with the number of its rows as ``rows_queued``.
 
     The last snapshot supersedes the others. Sending them too would create a new contact twice.
     """
-    aggregates["rows_queued"] = F.count("*")
-    last = F.max_by(F.struct(*batch.drop("contact_id", *aggregates).columns), "queue_id").alias("last")
-    contacts = batch.groupBy("contact_id").agg(last, *(value.alias(name) for name, value in aggregates.items()))
-    return contacts.select("contact_id", "last.*", *aggregates)
+    last = F.max_by(F.struct(*batch.drop("contact_id").columns), "queue_id").alias("last")
+    contacts = batch.groupBy("contact_id").agg(last, F.count("*").alias("rows_queued"))
+    return contacts.select("contact_id", "last.*", "rows_queued")
 
 
 def classify_actions(batch: DataFrame) -> DataFrame:
@@ -86,9 +90,29 @@ def acknowledge(queue: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def failed_rows(batch: DataFrame, failures: DataFrame) -> DataFrame:
-    """All rows of the contacts whose send failed, each with one more attempt on its count."""
-    rows = lookup(batch, failures.select("contact_id"), ["contact_id"], "left_semi")
-    return rows.withColumn("attempts", F.coalesce("attempts", F.lit(0)) + 1).select(batch.columns)
+    """All rows of the contacts whose send failed, with the failure counted, its ``last_status`` and ``last_error``."""
+    answers = failures.selectExpr("contact_id", "unavailable", "status AS last_status", "error AS last_error")
+    counts = {
+        "attempts": F.zeroifnull("attempts") + 1,
+        "refusals": F.zeroifnull("refusals") + F.when(F.col("unavailable"), 0).otherwise(1),
+    }
+    rows = lookup(batch, answers, ["contact_id"], "inner").withColumns(counts)
+    return rows.select(*batch.columns, "last_status", "last_error")
+
+
+def judge_dead_letters(dead: DataFrame, queue: DataFrame, sent: DataFrame, max_refusals: int) -> DataFrame:
+    """The dead letters with a ``state`` that tells whether they are "superseded", "held" or to be "requeued".
+
+    Any later row of the contact supersedes one, be it queued, dead or among those ``sent`` before.
+    """
+    known = union_all(*(rows.select("contact_id", "queue_id") for rows in (dead, queue, sent)))
+    newest = known.groupBy("contact_id").agg(F.max("queue_id").alias("newest_id"))
+    state = (
+        F.when(F.col("queue_id") < F.col("newest_id"), "superseded")
+        .when(F.col("refusals") >= max_refusals, "held")
+        .otherwise("requeued")
+    )
+    return lookup(dead, newest, ["contact_id"]).select(*dead.columns, state.alias("state"))
 
 
 def carry_remote_ids(queue: DataFrame, new_ids: DataFrame) -> DataFrame:

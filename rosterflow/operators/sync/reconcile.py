@@ -3,25 +3,55 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.functions.contacts import linked_contact
 from rosterflow.operators.changes import union_all
 from rosterflow.operators.ordering import first_per_key
-from rosterflow.operators.sync.audits import find_drift
-from rosterflow.operators.sync.extract import contact_snapshot, live_people, tombstones
+from rosterflow.operators.sync.extract import contact_snapshot, live_people, tombstones, with_remote_id
 from rosterflow.operators.sync.id_map import usable_mappings
+from rosterflow.operators.sync.payloads import PROFILE_URL, directory_entries
 from rosterflow.sources.tables import Sources
 
 
-def sound_mappings(id_map: DataFrame, directory: DataFrame) -> DataFrame:
-    """The mappings to entries that exist. Of contacts that share an entry, only the lowest keeps it."""
+def sound_mappings(
+    id_map: DataFrame, directory: DataFrame, contacts: DataFrame, profile_url: str = PROFILE_URL
+) -> DataFrame:
+    """The mappings to entries that exist, with ``is_adopted``. Of contacts that share an entry the lowest keeps it.
+
+    A live person who is left without an entry adopts the first unmapped one whose profile link leads to them. Such an
+    entry stems from a create that was never booked, and creating another would make a duplicate.
+    """
     sole = first_per_key(usable_mappings(id_map), ["remote_id"], ["contact_id"])
-    return sole.join(directory.select("remote_id"), "remote_id").select(id_map.columns)
+    linked = linked_contact("profile_url", profile_url).alias("linked_id")
+    entries = usable_mappings(directory).select("remote_id", linked)
+    claims = entries.join(sole, "remote_id", "left").withColumns(
+        {"is_adopted": F.col("contact_id").isNull(), "contact_id": F.coalesce("contact_id", "linked_id")}
+    )
+    best = first_per_key(claims.where(F.col("contact_id").isNotNull()), ["contact_id"], ["is_adopted", "remote_id"])
+    people = live_people(contacts).select("contact_id", F.lit(True).alias("is_live"))
+    allowed = best.join(people, "contact_id", "left").where("is_live OR NOT is_adopted")
+    return allowed.select(*id_map.columns, "is_adopted")
+
 
+def repairs(sources: Sources, directory: DataFrame, queue: DataFrame, profile_url: str = PROFILE_URL) -> DataFrame:
+    """Snapshots of the live people who need sending, and tombstones for all other mapped or queued contacts.
 
-def repairs(sources: Sources, directory: DataFrame) -> DataFrame:
-    """Snapshots of the live people who are "unmapped" or "stale", and tombstones for all other mapped contacts."""
-    drift = find_drift(sources.contacts, sources.emails, sources.phones, sources.id_map, directory)
-    due = drift.where(F.col("status") != "in_sync").selectExpr("contact_id", "remote_id", "status AS reason")
-    snapshots = contact_snapshot(sources.contacts.join(due, "contact_id"), sources.emails, sources.phones, "reason")
-    return union_all(
-        snapshots, tombstones(sources.id_map.join(live_people(sources.contacts), "contact_id", "left_anti"))
+    The id map comes from :func:`sound_mappings`. A person is sent if "unmapped", "adopted", or "stale" in any part of
+    the entry. So is one who is still "queued", since the older rows would otherwise have the last word.
+    """
+    people, queued = live_people(sources.contacts), queue.groupBy("contact_id").agg(F.lit(True).alias("is_queued"))
+    known = sources.id_map.join(queued, "contact_id", "full")
+    snapshots = contact_snapshot(with_remote_id(people, sources.id_map), sources.emails, sources.phones)
+    expected = directory_entries(snapshots, profile_url, "contact_id", F.struct("*").alias("snapshot"))
+
+    entry = F.struct(*directory.drop("remote_id").columns)
+    compared = expected.join(known.drop("remote_id"), "contact_id", "left").join(
+        sources.id_map.join(directory, "remote_id").select("contact_id", entry.alias("stored")), "contact_id", "left"
+    )
+    reason = (
+        F.when(F.col("remote_id").isNull(), "unmapped")
+        .when(F.col("is_adopted"), "adopted")
+        .when(entry != F.col("stored"), "stale")
+        .when(F.col("is_queued"), "queued")
     )
+    due = compared.select("snapshot.*", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return union_all(due, tombstones(known.join(people, "contact_id", "left_anti")))

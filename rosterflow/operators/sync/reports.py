@@ -36,9 +36,22 @@ def outcome_counts() -> dict[str, Column]:
         **{name: F.count_if(ok & (F.col("action") == action)) for name, action in _COUNTED_ACTIONS.items()},
         **{name: F.zeroifnull(F.sum(F.when(holds, F.col("rows_queued")))) for name, holds in rows_where.items()},
         "failed": F.count_if(~ok),
+        "unavailable": F.count_if("unavailable"),
     }
 
 
+def delivery_report(outcomes: DataFrame) -> DataFrame:
+    """For each contact in the outcomes of any number of runs, how its last run left it and how its requests fared."""
+    ok, is_sent = F.col("ok"), F.col("action") != "noop"
+    state = F.when(ok, "done").when(F.col("given_up"), "dead").otherwise("queued").alias("state")
+    contacts = outcomes.groupBy("contact_id").agg(
+        F.max_by(F.struct("action", state, "run_no", "rows_queued"), "run_no").alias("last"),
+        F.count_if(is_sent & ok).alias("accepted"),
+        F.count_if(~ok & ~F.col("unavailable")).alias("refused"),
+    )
+    return contacts.select("contact_id", "last.*", "accepted", "refused")
+
+
 def run_summary(spark: SparkSession, figures: Mapping[str, Any]) -> DataFrame:
     """A run's figures and its message, as one row of the runs table."""
     values = [

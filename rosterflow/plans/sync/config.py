@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.functions.statuses import is_success
+from rosterflow.functions.statuses import is_success, is_unavailable
 from rosterflow.functions.text import present
 from rosterflow.operators.ordering import require_positive
 from rosterflow.operators.sync.answers import MAX_ATTEMPTS, extract_remote_ids
@@ -16,6 +17,7 @@ from rosterflow.operators.sync.delivery import Endpoint, deliver, require_scope,
 from rosterflow.operators.sync.directory import table_outcomes
 from rosterflow.operators.sync.payloads import PROFILE_URL
 from rosterflow.sources.connectors import Connector
+from rosterflow.storage.scratch import concurrently
 from rosterflow.storage.state import JobState
 
 DEFAULT_MAX_PROCESSED = 50
@@ -25,7 +27,7 @@ class Target(Protocol):
     """A directory that takes actions."""
 
     def send(self, actions: DataFrame, state: JobState, config: "SyncConfig") -> DataFrame:
-        """The actions, one per contact, with ``entry_id``, ``ok`` and ``error``."""
+        """The actions, one per contact, with ``entry_id``, ``ok``, ``status``, ``error`` and ``unavailable``."""
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,8 @@ class TableDirectory:
 
     def send(self, actions: DataFrame, state: JobState, config: "SyncConfig") -> DataFrame:
         """Check the actions against the table. The run's commit applies them."""
-        return table_outcomes(actions, config.scope, None if self.upsert else state.read("directory"))
+        outcomes = table_outcomes(actions, config.scope, None if self.upsert else state.read("directory"))
+        return outcomes.withColumns({"status": F.lit(None).cast("int"), "unavailable": F.lit(False)})
 
 
 @dataclass(frozen=True)
@@ -57,8 +60,11 @@ class RemoteDirectory:
         unsent = actions.join(state.read("run_answers"), "queue_id", "left_anti") if is_restart else actions
         answers = deliver(route_requests(unsent, self.endpoint, config.profile_url), self.connect, self.connections)
         commit = state.begin()
-        commit.log("answers", answers.withColumn("run_no", F.lit(run_no).cast("bigint")))
-        (commit.append if is_restart else commit.replace)("run_answers", answers)
+        concurrently(
+            state.spark,
+            partial(commit.log, "answers", answers.withColumn("run_no", F.lit(run_no).cast("bigint"))),
+            partial(commit.append if is_restart else commit.replace, "run_answers", answers),
+        )
         commit.finish(answered_run=run_no)
 
         read = extract_remote_ids(state.read("run_answers"), self.endpoint.namespaces)
@@ -66,7 +72,8 @@ class RemoteDirectory:
         ok = (F.col("action") == "noop") | (is_success() & entry_id.isNotNull())
         error = F.when(~ok, F.concat_ws(" ", F.col("status").cast("string"), "body"))
         answered = actions.join(read.select("queue_id", "status", "body", "new_id"), "queue_id", "left")
-        return answered.select(*actions.columns, entry_id.alias("entry_id"), ok.alias("ok"), error.alias("error"))
+        judged = {"entry_id": entry_id, "ok": ok, "error": error, "unavailable": ~ok & is_unavailable()}
+        return answered.withColumns(judged).select(*actions.columns, "status", *judged)
 
 
 @dataclass(frozen=True)
@@ -76,7 +83,7 @@ class SyncConfig:
     :param scope: the domain or address whose directory is kept.
     :param group_ids: the groups to sync; None syncs all people.
     :param max_processed: the most queue rows that a run takes; None takes all and turns backpressure off.
-    :param max_attempts: after this many failures a row moves to the dead letters.
+    :param max_attempts: a row that is refused this often becomes a dead letter. Outages never count.
     :param max_deletes: a refill with more deletes is refused, since an empty group would wipe the directory.
     :param lookback: how far behind the mark the log is read again, for rows that arrive late.
     :param profile_url: the address of a contact's page, up to its id.

@@ -6,6 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.functions.namespaces import DEFAULT_NAMESPACES, Namespaces
+from rosterflow.operators.changes import union_all
+from rosterflow.operators.skew import lookup
 from rosterflow.operators.sync.answers import (
     MAX_ATTEMPTS,
     book_answers,
@@ -19,6 +22,8 @@ from rosterflow.operators.sync.answers import (
 from rosterflow.operators.sync.rejections import score_rejection_risk, train_rejection_model, verdicts
 from rosterflow.operators.sync.reports import status_report, summarize_answers
 from rosterflow.plans.defaults import MARK
+from rosterflow.plans.sync.run import open_sync_state, requeue
+from rosterflow.sources.schemas import DEAD_LETTERS, STORED_QUEUE
 from rosterflow.sources.tables import read_table, read_tables
 from rosterflow.storage.scratch import concurrently, materialize
 from rosterflow.storage.state import JobState, publish
@@ -26,36 +31,44 @@ from rosterflow.storage.state import JobState, publish
 TRAINING_CUTOFF = datetime(2024, 1, 31, tzinfo=UTC)
 
 
-def sync_resume_id_map(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def sync_resume_id_map(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, namespaces: Namespaces = DEFAULT_NAMESPACES
+) -> DataFrame:
     """Book into the id map the answers that a stopped run had stored but not booked, and return the map.
 
-    Nothing is sent. Writes the tables ``id_map`` and ``unreadable_creates``. A later run in the same folder
-    starts from that map and books only answers behind the last one booked.
+    Nothing is sent. Writes the tables ``id_map`` and ``unreadable_creates``, and remembers the ``first_map`` and the
+    answers ``booked``. A later run in the same folder takes in the others, each at its place in the order of ids.
     """
     responses, queue, id_map = read_tables(spark, data_dir, "http_responses", "sync_queue", "id_map")
     state = JobState(spark, state_dir)
-    if (booked := state.values.get("last_response_id")) is not None:
-        responses, id_map = responses.where(F.col("response_id") > booked), state.read("id_map")
-    sends = materialize(successful_sends(responses, queue), "sends", last=F.max("response_id"))
-    if sends.size or booked is None:
-        commit = state.begin()
+    commit, booked, writes = state.begin(), [], []
+    if state.version:
+        booked, id_map = [state.read("booked")], state.read("first_map")
+        responses = lookup(responses, booked[0].select("response_id"), ["response_id"], "left_anti")
+    else:
+        writes.append(partial(commit.replace, "first_map", id_map))
+    sends = commit.append("booked", successful_sends(responses, queue, namespaces))
+    if sends.size or not state.version:
         concurrently(
             spark,
-            lambda: commit.replace("id_map", book_answers(id_map, sends.rows)),
+            lambda: commit.replace("id_map", book_answers(id_map, union_all(sends.rows, *booked))),
             partial(commit.append, "unreadable_creates", unreadable_creates(sends.rows)),
+            *writes,
         )
-        commit.finish(last_response_id=sends.metrics["last"])
+        commit.finish()
     return state.read("id_map")
 
 
-def sync_resume_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sync_resume_queue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespaces: Namespaces = DEFAULT_NAMESPACES
+) -> DataFrame:
     """Take out of the queue what a stopped run had already delivered, and return the rows that remain.
 
     Writes them whole as the table ``queue``. ``id_change`` tells whether a create "filled" a row's remote id, a
     delete "cleared" it or it was "kept".
     """
     responses, queue = read_tables(spark, data_dir, "http_responses", "sync_queue")
-    sends = materialize(successful_sends(responses, queue), "sends").rows
+    sends = materialize(successful_sends(responses, queue, namespaces), "sends").rows
     remaining = publish(spark, output_dir, queue=settle_queue(queue, sends)).read("queue")
     return remaining.select("queue_id", "contact_id", "remote_id", "is_deleted", "id_change")
 
@@ -74,6 +87,36 @@ def retry_dead_letters(
     return judged.select("queue_id", "contact_id", "state", "attempts", "last_status")
 
 
+def requeue_dead_letters(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, max_refusals: int = MAX_ATTEMPTS
+) -> DataFrame:
+    """Put dead letters back into the queue, except those that were overtaken or that the directory kept refusing.
+
+    Works on the sync's state in ``state_dir``. A new state first takes over the folder's queue, sorted by its stored
+    answers into finished, waiting and dead rows. Returns what became of every unfinished row.
+    """
+    state = open_sync_state(spark, state_dir)
+    if state.version == 1:
+        _take_over(state, *read_tables(spark, data_dir, "sync_queue", "http_responses"))
+    return requeue(state, max_refusals).select("queue_id", "contact_id", "state", "attempts", "refusals", "place_no")
+
+
+def _take_over(state: JobState, queue: DataFrame, responses: DataFrame) -> None:
+    tried = retry_pending(queue, responses).withColumn("reason", F.lit(None).cast("string"))
+    judged, row_state = materialize(tried, "judged-rows", last_id=F.max("queue_id")), F.col("state")
+    pending = judged.rows.where(row_state.isin("untried", "retry"))
+    dead = dead_letters(judged.rows, responses).withColumnRenamed("last_body", "last_error")
+    finished = judged.rows.where(row_state.isin("done", "noop")).select(*STORED_QUEUE.names, F.lit(True).alias("ok"))
+    commit = state.begin()
+    waiting, *_ = concurrently(
+        state.spark,
+        partial(commit.replace, "queue", pending.select(STORED_QUEUE.names)),
+        partial(commit.replace, "dead_letters", dead.select(DEAD_LETTERS.names)),
+        partial(commit.log, "outcomes", finished),
+    )
+    commit.finish(queue_depth=waiting.size, last_queue_id=judged.metrics["last_id"] or 0)
+
+
 def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the counts and the message of every run, and how many rows had been processed by its end."""
     return summarize_answers(read_table(spark, data_dir, "http_responses"))

@@ -8,6 +8,7 @@ is simply started again. Its progress values are:
 * ``queue_depth`` and ``last_queue_id``, which spare every run a count of the queue;
 * ``backlog_end``: the last queue id before the current run's refill, and ``refilled``: whether there was one;
 * ``one_row_per_contact``: whether the queue stems from a single refill, and so needs no grouping;
+* ``unavailable``: how many requests of the last run met an outage;
 * ``run_no``, ``processed_total`` and ``finished_at``, the clock time of the last finished run.
 """
 
@@ -22,16 +23,21 @@ from pyspark.sql.types import StructType
 
 from rosterflow.functions.times import instant
 from rosterflow.operators.changes import apply_changes, puts, removals, union_all
+from rosterflow.operators.running import position, with_running
+from rosterflow.operators.skew import lookup
+from rosterflow.operators.sync.answers import MAX_ATTEMPTS
 from rosterflow.operators.sync.delivery import ANSWERS
 from rosterflow.operators.sync.directory import directory_changes
 from rosterflow.operators.sync.extract import FIRST_MARK, group_contacts, incremental_extract
 from rosterflow.operators.sync.id_map import id_map_changes
 from rosterflow.operators.sync.queue import (
+    as_new_rows,
     carry_remote_ids,
     classify_actions,
     contact_id_range,
     enqueue,
     failed_rows,
+    judge_dead_letters,
     last_per_contact,
     next_batch,
     queue_depth,
@@ -40,12 +46,12 @@ from rosterflow.operators.sync.queue import (
 from rosterflow.operators.sync.reconcile import repairs, sound_mappings
 from rosterflow.operators.sync.reports import outcome_counts, run_summary
 from rosterflow.plans.sync.config import SyncConfig, TableDirectory
-from rosterflow.sources.schemas import DIRECTORY_ENTRIES, ID_MAP, RUNS, STORED_QUEUE
+from rosterflow.sources.schemas import DEAD_LETTERS, DIRECTORY_ENTRIES, ID_MAP, OUTCOMES, RUNS, STORED_QUEUE
 from rosterflow.sources.tables import Sources
-from rosterflow.storage.scratch import Saved, concurrently, read_parts
+from rosterflow.storage.scratch import Saved, concurrently, materialize, read_parts
 from rosterflow.storage.state import Commit, JobState
 
-STATE_TABLES = {"queue": STORED_QUEUE, "id_map": ID_MAP, "directory": DIRECTORY_ENTRIES, "dead_letters": STORED_QUEUE}
+STATE_TABLES = {"queue": STORED_QUEUE, "id_map": ID_MAP, "directory": DIRECTORY_ENTRIES, "dead_letters": DEAD_LETTERS}
 # A run that touches less of a table than this stores only its changes, so that a small run costs a small write.
 REWRITE_SHARE = 0.5
 # The same for the queue, which is rewritten sooner because every run reads it several times.
@@ -56,6 +62,10 @@ class TooManyDeletes(RuntimeError):
     """A refill would delete more entries than ``max_deletes`` allows. Nothing was queued."""
 
 
+class DirectoryUnavailable(RuntimeError):
+    """A drain ended at server errors or timeouts. Its last run is booked, and the undelivered rows are still queued."""
+
+
 def open_sync_state(
     spark: SparkSession, folder: str | None = None, mark: datetime = FIRST_MARK, adopt: Mapping[str, str] | None = None
 ) -> JobState:
@@ -77,6 +87,7 @@ def open_sync_state(
         *(partial(commit.adopt, name, schema, *paths.get(name, [])) for name, schema in STATE_TABLES.items()),
     )
     commit.open_log("answers", StructType(list(ANSWERS)).add("run_no", "long"))
+    commit.open_log("outcomes", OUTCOMES)
     commit.open_log("runs", RUNS)
     commit.finish(
         mark=mark.isoformat(),
@@ -114,11 +125,43 @@ def sync_once(sources: Sources, state: JobState, config: SyncConfig, now: dateti
 
 
 def drain_queue(state: JobState, config: SyncConfig, now: datetime) -> None:
-    """Send batch after batch, without refills, until every row is delivered or has become a dead letter."""
+    """Send batch after batch, without refills, until every row is delivered or has become a dead letter.
+
+    Raises :class:`DirectoryUnavailable` after a run that met an outage. A later drain goes on from there.
+    """
     if config.max_processed == 0 and state.values["queue_depth"]:
         raise ValueError("batches of no rows cannot drain a queue")
     while state.values["queue_depth"]:
         send_batch(state, config, now)
+        if unanswered := state.values["unavailable"]:
+            raise DirectoryUnavailable(f"{unanswered} requests met an outage; {state.values['queue_depth']} rows wait")
+
+
+def requeue(state: JobState, max_refusals: int = MAX_ATTEMPTS) -> DataFrame:
+    """Put the dead letters back at the end of the queue, with new ids and no attempts counted.
+
+    Those that a later row has overtaken are dropped, and those refused ``max_refusals`` times are held. Returns all
+    waiting and dead rows as they were, each with its ``state`` and its ``place_no`` in the new queue.
+    """
+    queue, last_id = state.read("queue"), state.values["last_queue_id"]
+    dead = judge_dead_letters(state.read("dead_letters"), queue, state.history("outcomes"), max_refusals)
+    rows = union_all(queue.withColumn("state", F.lit("waiting")), dead)
+    judged = materialize(rows.withColumn("is_revived", F.col("state") == "requeued"), "dead-letters").rows
+    is_queued = F.col("state").isin("waiting", "requeued")
+    placed = with_running(judged.where(is_queued), [], ["is_revived", "queue_id"], place_no=position())
+    placed = materialize(placed, "new-queue").rows
+
+    commit = state.begin()
+    revived = as_new_rows(placed.where("is_revived"), F.col("place_no") + last_id)
+    added, _ = concurrently(
+        state.spark,
+        partial(commit.append, "queue", revived, last_id=F.max("queue_id")),
+        partial(commit.replace, "dead_letters", judged.where(F.col("state") == "held").select(DEAD_LETTERS.names)),
+    )
+    last_id = added.metrics["last_id"] if added.size else last_id
+    depth = state.values["queue_depth"] + added.size
+    commit.finish(queue_depth=depth, last_queue_id=last_id, backlog_end=last_id, one_row_per_contact=False)
+    return union_all(placed, judged.where(~is_queued)).drop("is_revived")
 
 
 def refill_queue(
@@ -131,37 +174,40 @@ def refill_queue(
     state = commit.state
     sources = sources._replace(id_map=state.read("id_map"))
     mark = stored_mark(state)
-    extract, id_range = concurrently(
-        state.spark,
-        partial(incremental_extract, sources, since or mark, config.group_ids, config.lookback),
-        partial(contact_id_range, sources.contacts, sources.id_map),
-    )
+    extract = incremental_extract(sources, since or mark, config.group_ids, config.lookback)
     progress["mark"] = max(mark, extract.next_mark).isoformat()
-    return _queue_changes(commit, config, extract.changes, id_range, state.values["queue_depth"], **progress)
+    return _queue_changes(commit, config, extract.changes, extract.id_range, **progress)
 
 
 def queue_repairs(sources: Sources, commit: Commit, config: SyncConfig, **progress: Any) -> DataFrame:
     """Like :func:`refill_queue`, but queues whatever differs from the directory table, logged or not.
 
-    Mappings that lead to no entry, or to another contact's, are dropped, so that those contacts are created anew.
+    Mappings that lead to no entry, or to another contact's, are dropped, and entries that were never booked are
+    adopted. Waiting rows stay queued, with their remote ids put right.
     """
     if not isinstance(config.target, TableDirectory):
         raise ValueError("a repair trusts the directory table, which may lack entries that a remote directory has")
     if config.group_ids is not None:
         sources = sources._replace(contacts=group_contacts(sources.contacts, sources.group_members, config.group_ids))
-    directory = commit.state.read("directory")
-    id_map = commit.replace("id_map", sound_mappings(commit.state.read("id_map"), directory)).rows
-    changes = repairs(sources._replace(id_map=id_map), directory)
-    # The repairs are complete and current, so any row still queued could only undo them.
-    commit.adopt("queue", STORED_QUEUE)
-    return _queue_changes(commit, config, changes, contact_id_range(sources.contacts, id_map), depth=0, **progress)
+    directory, queue = commit.state.read("directory"), commit.state.read("queue")
+    sound = sound_mappings(commit.state.read("id_map"), directory, sources.contacts, config.profile_url)
+    id_map = materialize(sound, "sound-mappings").rows
+    remapped = lookup(queue.drop("remote_id"), id_map.select("contact_id", "remote_id"), ["contact_id"])
+    id_range, *_ = concurrently(
+        commit.state.spark,
+        partial(contact_id_range, sources.contacts, id_map, queue),
+        partial(commit.replace, "id_map", id_map.select(ID_MAP.names)),
+        partial(commit.replace, "queue", remapped.select(queue.columns)),
+    )
+    changes = repairs(sources._replace(id_map=id_map), directory, queue, config.profile_url)
+    return _queue_changes(commit, config, changes, id_range, **progress)
 
 
 def _queue_changes(
-    commit: Commit, config: SyncConfig, changes: DataFrame, id_range: tuple[int, int], depth: int, **progress: Any
+    commit: Commit, config: SyncConfig, changes: DataFrame, id_range: tuple[int, int], **progress: Any
 ) -> DataFrame:
-    """Append one row per contact to a queue of that depth, and finish the commit."""
-    last_queue_id = commit.state.values["last_queue_id"]
+    """Append one row per contact to the queue, and finish the commit."""
+    depth, last_queue_id = commit.state.values["queue_depth"], commit.state.values["last_queue_id"]
     queued = commit.append(
         "queue",
         enqueue(changes, last_queue_id, id_range),
@@ -186,7 +232,7 @@ def send_batch(state: JobState, config: SyncConfig, now: datetime, **progress: A
     batch, rest = next_batch(state.read("queue"), before["queue_depth"], config.max_processed)
     sent = config.target.send(_actions(batch, before), state, config)
     run_no = F.lit(before["run_no"] + 1).cast("bigint")
-    given_up = ~F.col("ok") & (F.coalesce("attempts", F.lit(0)) + 1 >= config.max_attempts)
+    given_up = ~F.col("ok") & ~F.col("unavailable") & (F.zeroifnull("refusals") + 1 >= config.max_attempts)
 
     commit = state.begin()
     judged = sent.withColumns({"given_up": given_up, "run_no": run_no, "run_at": instant(now)})
@@ -200,6 +246,7 @@ def send_batch(state: JobState, config: SyncConfig, now: datetime, **progress: A
         "mark": stored_mark(state),
         "processed_total": before["processed_total"] + outcomes.metrics["processed"],
         "remaining": before["queue_depth"] - outcomes.metrics["processed"] - outcomes.metrics["dead"],
+        "result": "failed" if outcomes.metrics["unavailable"] else "ok",
     }
     changed = run["created"] + run["updated"] + run["deleted"]
 
@@ -225,6 +272,7 @@ def send_batch(state: JobState, config: SyncConfig, now: datetime, **progress: A
         refilled=False,
         run_no=run["run_no"],
         processed_total=run["processed_total"],
+        unavailable=run["unavailable"],
         **progress,
     )
     return outcomes.rows
@@ -235,7 +283,7 @@ def _actions(batch: DataFrame, progress: Mapping[str, Any]) -> DataFrame:
     if progress["one_row_per_contact"]:
         last = batch.withColumn("rows_queued", F.lit(1).cast("bigint"))
     else:
-        last = last_per_contact(batch, attempts=F.max("attempts"))
+        last = last_per_contact(batch)
     origin = (
         F.when(F.col("queue_id") <= progress["backlog_end"], "backlog")
         .when(F.col("reason") == "leaver", "leaver")
@@ -253,7 +301,8 @@ def _book_queue(commit: Commit, batch: DataFrame, rest: DataFrame, outcomes: Sav
         commit.adopt("queue", STORED_QUEUE)
         return
 
-    retries = failed_rows(batch, outcomes.rows.where("NOT ok AND NOT given_up")) if counts["failed"] else batch.limit(0)
+    failures = outcomes.rows.where("NOT ok AND NOT given_up")
+    retries = failed_rows(batch, failures).select(batch.columns) if counts["failed"] else batch.limit(0)
     remapped = outcomes.rows.where(F.col("ok") & F.col("action").isin("create", "delete"))
     new_ids = remapped.withColumn("new_id", F.when(F.col("action") == "create", F.col("entry_id")))
     waiting = carry_remote_ids(rest, new_ids)

@@ -111,10 +111,11 @@ def sync_full_reconcile(
     """Repair the directory by comparing it with all contacts, and return what was sent and for what reason.
 
     This catches what the change log cannot show: purged and retyped contacts, unlogged edits and lost entries.
-    Entries that no contact is mapped to are left alone, since people may have made them by hand.
+    An entry that was created but never booked is adopted. Other entries that no contact is mapped to are left alone,
+    since people may have made them by hand. Contacts that were waiting in the queue are sent with their current values.
     """
     config = SyncConfig(scope, max_processed=None, max_deletes=max_deletes)
-    state = _open_state(spark, data_dir, state_dir, MARK, "id_map", "directory")
+    state = _open_state(spark, data_dir, state_dir, MARK, "queue", "id_map", "directory")
     sent = sync_once(scan_sources(spark, data_dir), state, config, now, repair=True)
     return sent.select("contact_id", "reason", "action", "remote_id")
 

@@ -6,10 +6,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.functions.namespaces import DEFAULT_NAMESPACES, Namespaces
 from rosterflow.functions.xml_write import xml_safe
 from rosterflow.operators.changes import apply_changes
 from rosterflow.operators.ordering import first_per_key
 from rosterflow.operators.running import position, with_running
+from rosterflow.operators.sync.answers import returned_entries
 from rosterflow.operators.sync.delivery import Endpoint, deliver, route_requests, row_outcomes
 from rosterflow.operators.sync.directory import directory_changes, table_outcomes
 from rosterflow.operators.sync.id_map import usable_mappings
@@ -22,7 +24,7 @@ from rosterflow.plans.sync.run import drain_queue, open_sync_state
 from rosterflow.sources.connectors import Connector, RecordingConnector
 from rosterflow.sources.tables import on_all_cores, read_table, table_path
 from rosterflow.storage.scratch import materialize, scratch_folder
-from rosterflow.storage.state import publish
+from rosterflow.storage.state import JobState, publish
 
 
 def _queued_entries(spark: SparkSession, data_dir: str, profile_url: str) -> DataFrame:
@@ -36,11 +38,14 @@ def directory_payloads(spark: SparkSession, data_dir: str, profile_url: str = PR
     return payloads.select("queue_id", *payloads.drop("queue_id", "remote_id").columns)
 
 
-def render_contact_xml(spark: SparkSession, data_dir: str, profile_url: str = PROFILE_URL) -> DataFrame:
+def render_contact_xml(
+    spark: SparkSession, data_dir: str, profile_url: str = PROFILE_URL, namespaces: Namespaces = DEFAULT_NAMESPACES
+) -> DataFrame:
     """Render each live queue row as an Atom entry, next to an outline of what the document holds."""
     optional = {"name": "name", "organization": "organization", "email": "email", "phone": "phoneNumber"}
     elements = [F.when(F.col(part).isNotNull(), element) for part, element in optional.items()]
-    return render_entries(on_all_cores(_queued_entries(spark, data_dir, profile_url), "queue_id")).select(
+    entries = on_all_cores(_queued_entries(spark, data_dir, profile_url), "queue_id")
+    return render_entries(entries, namespaces).select(
         "queue_id",
         "xml",
         F.col("remote_id").isNotNull().alias("has_etag"),
@@ -58,13 +63,14 @@ def deliver_requests(
     scope: str = SCOPE,
     requester: str = REQUESTER,
     directory_url: str = DIRECTORY_URL,
+    namespaces: Namespaces = DEFAULT_NAMESPACES,
 ) -> DataFrame:
     """Deliver the queue into a folder of request files, and return the requests as they were received.
 
     ``send_no`` is a request's place among those received for its contact. Writes the files below ``requests``
     and one row per queue row as the table ``outcomes``.
     """
-    endpoint = Endpoint(directory_url, scope, requester)
+    endpoint = Endpoint(directory_url, scope, requester, namespaces)
     output_dir = output_dir or scratch_folder(spark, "delivery")
     recorder = RecordingConnector(spark, f"{output_dir}/requests/{uuid4().hex}")
     actions = classify_actions(read_table(spark, data_dir, "sync_queue"))
@@ -88,14 +94,26 @@ def deliver_to_live_directory(
 ) -> DataFrame:
     """Send the queue to a real directory until every row is delivered or given up, and return all answers.
 
-    Only a contact's last row in a batch is sent. Failed rows are tried again in the next batch, and a job that
-    was stopped goes on from the answers that it had stored.
+    Only a contact's last row in a batch is sent, and what is accepted is booked into the id map. Refused rows are tried
+    again in the next batch. An outage ends the job with ``DirectoryUnavailable`` and leaves its rows queued. After
+    that, or after a stop, the job goes on from the answers that it had stored.
     """
-    state = open_sync_state(spark, state_dir, adopt={"queue": table_path(data_dir, "sync_queue")})
+    tables = {"queue": table_path(data_dir, "sync_queue"), "id_map": table_path(data_dir, "id_map")}
+    state = open_sync_state(spark, state_dir, adopt=tables)
     drain_queue(state, SyncConfig(endpoint.scope, None, max_processed, target=RemoteDirectory(endpoint, connect)), now)
     return state.history("answers")
 
 
+def delivery_receipts(state: JobState, namespaces: Namespaces = DEFAULT_NAMESPACES) -> DataFrame:
+    """For every successful send to a real directory, what its answer says was stored and the contact's present id."""
+    sent = state.history("outcomes").where("ok").select("queue_id", "contact_id", "action")
+    mapped = usable_mappings(state.read("id_map")).selectExpr("contact_id", "remote_id AS mapped_id")
+    answered = sent.join(returned_entries(state.history("answers"), namespaces), "queue_id", "left")
+    return answered.join(mapped, "contact_id", "left").select(
+        "contact_id", "action", "atom_namespace", "answer_id", "family_name", "org_name", "email", "mapped_id"
+    )
+
+
 def directory_merge(
     spark: SparkSession,
     data_dir: str,

@@ -58,8 +58,18 @@ SNAPSHOT = struct_of(
     is_deleted=BOOLEAN,
 )
 SYNC_QUEUE = T.StructType([*struct_of(queue_id=BIGINT), *SNAPSHOT])
-# The queue as the sync keeps it: also why each row was queued and how often sending it failed.
-STORED_QUEUE = T.StructType([*SYNC_QUEUE, *struct_of(reason=STRING, attempts=BIGINT)])
+# The queue as the sync keeps it: also why each row was queued, how often sending it failed, and how many of those
+# failures were the row's own fault rather than an outage.
+STORED_QUEUE = T.StructType([*SYNC_QUEUE, *struct_of(reason=STRING, attempts=BIGINT, refusals=BIGINT)])
+DEAD_LETTERS = T.StructType([*STORED_QUEUE, *struct_of(last_status=INT, last_error=STRING)])
+# What became of one contact in one run.
+OUTCOMES = T.StructType(
+    [
+        *STORED_QUEUE,
+        *struct_of(rows_queued=BIGINT, action=STRING, origin=STRING, entry_id=STRING, status=INT, error=STRING),
+        *struct_of(ok=BOOLEAN, unavailable=BOOLEAN, given_up=BOOLEAN, run_no=BIGINT, run_at=TIMESTAMP),
+    ]
+)
 # The record that the sync keeps of each run.
 RUNS = struct_of(
     run_no=BIGINT,
@@ -72,9 +82,11 @@ RUNS = struct_of(
     deleted=BIGINT,
     processed=BIGINT,
     failed=BIGINT,
+    unavailable=BIGINT,
     dead=BIGINT,
     processed_total=BIGINT,
     remaining=BIGINT,
+    result=STRING,
     message=STRING,
 )
 
