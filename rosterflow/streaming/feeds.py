@@ -10,7 +10,7 @@ from rosterflow.functions.namespaces import DEFAULT_NAMESPACES, Namespaces
 from rosterflow.operators.changes import puts, union_all
 from rosterflow.operators.feeds.pages import fetched_pages, page_entries
 from rosterflow.storage.scratch import concurrently, materialize, scratch_folder
-from rosterflow.storage.state import Commit, JobState
+from rosterflow.storage.state import Commit, JobState, touched_buckets
 from rosterflow.streaming.backfill import BATCHES, backfill
 from rosterflow.streaming.runner import commit_each_batch
 
@@ -24,11 +24,21 @@ def follow_pages(responses: DataFrame, state_dir: str, namespaces: Namespaces =
     """
 
     def step(batch: DataFrame, state: JobState, commit: Commit) -> None:
-        new = _unseen(page_entries(batch, _FIELDS, namespaces), state)
+        ids = {"first": F.min("response_id"), "last": F.max("response_id")}
+        buckets = {"pages": touched_buckets("response_id"), "entries": touched_buckets("entry_id")}
+        parsed = materialize(page_entries(batch, _FIELDS, namespaces), "page-entries", **ids, **buckets)
+        new, found = parsed.rows, parsed.metrics
+        if state.has("pages"):
+            in_range = F.col("response_id").between(found["first"], found["last"])
+            seen = state.read("pages", found["pages"]).where(in_range)
+            new = new.join(seen, "response_id", "left_anti")
         copies = new.where(F.col("entry_id") != "").selectExpr(*_FIELDS, "response_id", "pos", "1L AS copies")
         if state.has("entries"):
             named = copies.select("entry_id").distinct()
-            copies = union_all(copies, state.read("entries").join(named, "entry_id", "left_semi"))
+            copies = union_all(copies, state.read("entries", found["entries"]).join(named, "entry_id", "left_semi"))
+
+        commit.cluster("pages", "response_id")
+        commit.cluster("entries", "entry_id")
         concurrently(
             state.spark,
             partial(commit.merge, "entries", puts(_newest(copies)), ["entry_id"]),
@@ -39,15 +49,6 @@ def follow_pages(responses: DataFrame, state_dir: str, namespaces: Namespaces =
     return commit_each_batch(fetched_pages(responses), state_dir, step)
 
 
-def _unseen(rows: DataFrame, state: JobState) -> DataFrame:
-    """The rows, parsed once, of the pages that no earlier batch had. Only their range of ids is looked up."""
-    parsed = materialize(rows, "page-entries", first=F.min("response_id"), last=F.max("response_id"))
-    if not state.has("pages"):
-        return parsed.rows
-    in_range = F.col("response_id").between(parsed.metrics["first"], parsed.metrics["last"])
-    return parsed.rows.join(state.read("pages").where(in_range), "response_id", "left_anti")
-
-
 def _newest(copies: DataFrame) -> DataFrame:
     """Each entry's most recently updated copy; among equals the one fetched last. A null time loses."""
     winner = F.max(F.struct("updated", "response_id", "pos", "title")).alias("winner")
@@ -56,9 +57,13 @@ def _newest(copies: DataFrame) -> DataFrame:
 
 
 def feed_upsert_stream(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    batches: int = BATCHES,
+    namespaces: Namespaces = DEFAULT_NAMESPACES,
 ) -> DataFrame:
     """Stream the stored pages, and return the newest version of every entry with the number of its copies."""
     state_dir = state_dir or scratch_folder(spark, "entries")
-    job = partial(follow_pages, state_dir=state_dir)
+    job = partial(follow_pages, state_dir=state_dir, namespaces=namespaces)
     return backfill(spark, data_dir, "http_responses", state_dir, job, batches).read("entries").drop("pos")

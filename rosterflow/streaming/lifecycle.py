@@ -15,7 +15,7 @@ from rosterflow.operators.sync.id_map import usable_mappings
 from rosterflow.operators.sync.lifecycle import lifecycle_actions
 from rosterflow.sources.tables import read_table
 from rosterflow.storage.scratch import materialize, scratch_folder
-from rosterflow.storage.state import Commit, JobState
+from rosterflow.storage.state import Commit, JobState, touched_buckets
 from rosterflow.streaming.backfill import BATCHES, backfill_in_order
 from rosterflow.streaming.runner import commit_each_batch
 
@@ -32,17 +32,20 @@ def follow_queue(queue: DataFrame, id_map: DataFrame, state_dir: str) -> DataStr
 
     def step(batch: DataFrame, state: JobState, commit: Commit) -> dict:
         last_id = state.values.get("last_queue_id")
-        rows = batch if last_id is None else batch.where(F.col("queue_id") > last_id)
+        unseen = batch if last_id is None else batch.where(F.col("queue_id") > last_id)
+        ids = {"lowest": F.min("contact_id"), "highest": F.max("contact_id"), "buckets": touched_buckets("contact_id")}
+        _, rows, _, found = materialize(unseen.distinct(), "queue-rows", **ids)
         named = rows.select("contact_id").distinct()
-        mapped = usable_mappings(id_map).select("contact_id").join(named, "contact_id", "left_semi")
+        in_range = F.col("contact_id").between(found["lowest"], found["highest"])
+        mapped = usable_mappings(id_map).where(in_range).select("contact_id").join(named, "contact_id", "left_semi")
         known = []
         if state.has("contacts"):
-            known = [materialize(state.read("contacts").join(named, "contact_id", "left_semi"), "known-contacts").rows]
-            mapped = (
-                mapped.join(known[0], "contact_id", "left_anti")
-                .union(known[0].where("mapped").select("contact_id"))
-            )
-        actions = commit.log("actions", lifecycle_actions(rows.distinct(), mapped), last_id=F.max("queue_id"))
+            stored = state.read("contacts", found["buckets"]).join(named, "contact_id", "left_semi")
+            known = [materialize(stored, "known-contacts").rows]
+            still_mapped = known[0].where("mapped").select("contact_id")
+            mapped = mapped.join(known[0], "contact_id", "left_anti").union(still_mapped)
+        actions = commit.log("actions", lifecycle_actions(rows, mapped), last_id=F.max("queue_id"))
+        commit.cluster("contacts", "contact_id")
         commit.merge("contacts", puts(_tally(union_all(_single_tallies(actions.rows), *known))), ["contact_id"])
         return {"last_queue_id": actions.metrics["last_id"]} if actions.size else {}
 

@@ -1,39 +1,41 @@
-"""Monitors of the change log and of the directory's answers."""
+"""Monitors of the change log and of the directory's answers.
+
+Exact counts that no lateness and no repeat can upset need every row seen. These are kept as the Parquet table ``seen``
+and not in executor memory. It is clustered by hour, so a batch reads only the hours that it touches.
+"""
 
-from collections.abc import Iterator
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rosterflow.functions.statuses import is_success
+from rosterflow.functions.statuses import is_refusal, is_success, is_unavailable
 from rosterflow.functions.times import utc_hour
 from rosterflow.operators.changes import puts, union_all
 from rosterflow.operators.skew import lookup
 from rosterflow.storage.scratch import scratch_folder
-from rosterflow.storage.state import Commit, JobState
+from rosterflow.storage.state import Commit, JobState, touched_buckets
 from rosterflow.streaming.backfill import BATCHES, backfill
 from rosterflow.streaming.runner import commit_each_batch
 
 _HOUR = ["hour_start", "entity_table"]
 
 
-def monitor_change_rate(change_log: DataFrame, state_dir: str) -> DataStreamWriter:
-    """A writer that keeps the table ``hours`` current: the changes and the changed rows per hour and table.
+def _remember(batch: DataFrame, commit: Commit) -> tuple[DataFrame, DataFrame | None]:
+    """Add the batch to ``seen``. Returns it as stored and, if there can be any, the earlier rows of its hours."""
+    commit.cluster("seen", "hour_start")
+    arrived = commit.append("seen", batch, buckets=touched_buckets("hour_start"))
+    has_past = arrived.size and commit.state.has("seen")
+    return arrived.rows, commit.state.read("seen", arrived.metrics["buckets"]) if has_past else None
 
-    Exact distinct counts that no lateness can upset need every row seen. These are kept as the Parquet table
-    ``seen`` and not in executor memory, and a batch counts again only the hours that it touches.
-    """
 
-    def step(batch: DataFrame, state: JobState, commit: Commit) -> None:
-        hour = F.unix_seconds("hour_start")
-        arrived = commit.append("seen", batch, first=F.min(hour), last=F.max(hour))
-        rows = arrived.rows
-        if arrived.size and state.has("seen"):
-            span = (F.timestamp_seconds(F.lit(arrived.metrics[end])) for end in ("first", "last"))
-            earlier = state.read("seen").where(F.col("hour_start").between(*span))
+def monitor_change_rate(change_log: DataFrame, state_dir: str) -> DataStreamWriter:
+    """A writer that keeps the table ``hours`` current: the changes and the changed rows per hour and table."""
+
+    def step(batch: DataFrame, _: JobState, commit: Commit) -> None:
+        rows, earlier = _remember(batch, commit)
+        if earlier is not None:
             rows = union_all(rows, lookup(earlier, rows.select(_HOUR).distinct(), _HOUR, "left_semi"))
         per_entity = rows.distinct().groupBy(*_HOUR, "entity_id").count()
         counts = per_entity.groupBy(_HOUR).agg(F.sum("count").alias("changes"), F.count("*").alias("entities"))
@@ -52,42 +54,31 @@ def change_rate_stream(
     return backfill(spark, data_dir, "change_log", state_dir, job, batches).read("hours")
 
 
-def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop repeats within each Arrow batch. A streaming ``dropDuplicates`` would shuffle them all to one task."""
-    for batch in batches:
-        distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-        yield from distinct.cast(batch.schema).to_batches()
-
-
-def monitor_delivery_health(responses: DataFrame, state_dir: str, max_lateness: str | None = None) -> DataStreamWriter:
+def monitor_delivery_health(responses: DataFrame, state_dir: str) -> DataStreamWriter:
     """A writer that keeps the table ``windows`` current: the answers by result, in three-hour windows.
 
     A window starts every hour, and is an ``outage`` if most of its requests met a server error or no answer.
-    By default no answer is too late to count. A ``max_lateness`` such as "2 days" drops later ones, and in
-    return bounds the streaming state.
     """
-    answers = responses.where(F.col("queue_id").isNotNull()).select("response_id", "received_at", "status")
-    answers = answers.mapInArrow(_thin_out_copies, answers.schema)
-    if max_lateness:
-        answers = answers.withWatermark("received_at", max_lateness)
-    distinct, status = answers.dropDuplicates(["response_id", "received_at"]), F.col("status")
-    counts = distinct.groupBy(F.window("received_at", "3 hours", "1 hour")).agg(
-        F.count("*").alias("responses"),
-        F.count_if(is_success()).alias("successes"),
-        F.count_if(status.between(400, 499)).alias("refused"),
-        F.count_if(status.isNull() | status.between(500, 599)).alias("unavailable"),
-    )
-    windows = counts.select(
-        F.col("window.start").alias("window_start"),
-        *counts.columns[1:],
-        ((F.col("responses") - F.col("successes")) / F.col("responses")).alias("failure_rate"),
-        (2 * F.col("unavailable") > F.col("responses")).alias("outage"),
-    )
-
-    def step(updated: DataFrame, _: JobState, commit: Commit) -> None:
-        commit.merge("windows", puts(updated), ["window_start"])
-
-    return commit_each_batch(windows, state_dir, step).outputMode("update")
+    kinds = dict(responses=F.lit(True), successes=is_success(), refused=is_refusal(), unavailable=is_unavailable())
+    verdicts = {
+        "failure_rate": (F.col("responses") - F.col("successes")) / F.col("responses"),
+        "outage": 2 * F.col("unavailable") > F.col("responses"),
+    }
+
+    def step(batch: DataFrame, state: JobState, commit: Commit) -> None:
+        new, earlier = _remember(batch.distinct(), commit)
+        if earlier is not None:
+            new = new.join(earlier, "response_id", "left_anti")
+        start = F.window("hour_start", "3 hours", "1 hour")["start"].alias("window_start")
+        counts = new.groupBy(start).agg(*(F.count_if(holds).alias(kind) for kind, holds in kinds.items()))
+        if state.has("windows"):
+            before = state.read("windows").select("window_start", F.struct(*kinds).alias("before"))
+            added = {kind: F.col(kind) + F.zeroifnull(F.col("before")[kind]) for kind in kinds}
+            counts = counts.join(before, "window_start", "left").withColumns(added).drop("before")
+        commit.merge("windows", puts(counts.withColumns(verdicts)), ["window_start"])
+
+    answers = responses.where(F.col("queue_id").isNotNull()).withColumn("hour_start", utc_hour("received_at"))
+    return commit_each_batch(answers.select("hour_start", "response_id", "status"), state_dir, step)
 
 
 def delivery_health_stream(

@@ -17,6 +17,7 @@ from rosterflow.operators.sync.id_map import usable_mappings
 from rosterflow.plans.defaults import MARK, NOW, SCOPE, SYNCED_GROUPS
 from rosterflow.plans.sync.config import SyncConfig, TableDirectory
 from rosterflow.plans.sync.run import open_sync_state, refill_queue, send_batch
+from rosterflow.sources.schemas import CHANGE_LOG
 from rosterflow.sources.tables import Location, read_table, scan_sources
 from rosterflow.storage.state import JobState
 from rosterflow.streaming.backfill import BATCHES, backfill
@@ -36,7 +37,7 @@ def follow_change_log(
     The stream's offsets take the place of the moving mark, so a late row is synced like any other. The other
     source tables, group membership among them, are read afresh from ``location`` for every batch. A run takes
     the whole queue: bound its size at the stream's source, for instance with ``maxFilesPerTrigger``. The log rows
-    that each batch acted on are kept as the log ``changes``.
+    that each batch acted on are kept as the log ``changes``. A batch that cannot change anything makes no run.
     """
     config = replace(config, max_processed=None)
 
@@ -45,8 +46,10 @@ def follow_change_log(
         state = open_sync_state(spark, state_dir, since)
         if batch_id > state.values.get("queued_batch", -1):
             commit = state.begin()
-            changes = commit.log("changes", batch).rows
-            sources = scan_sources(spark, location, change_log=changes, id_map=state.read("id_map"))
+            changes = commit.log("changes", batch)
+            if not changes.size and not state.values["queue_depth"] and config.group_ids is None:
+                return
+            sources = scan_sources(spark, location, change_log=changes.rows, id_map=state.read("id_map"))
             refill_queue(sources, commit, config, since, queued_batch=batch_id)
         if batch_id > state.values.get("sent_batch", -1):
             send_batch(state, config, clock(), sent_batch=batch_id)
@@ -63,6 +66,7 @@ def _sync_stored_log(
     if state.version == 1:
         commit = state.begin()
         commit.replace("id_map", usable_mappings(read_table(spark, data_dir, "id_map")))
+        commit.open_log("changes", CHANGE_LOG)
         commit.finish()
     config = replace(config, target=TableDirectory(upsert=True))
     job = partial(
