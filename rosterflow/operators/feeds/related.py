@@ -1,22 +1,20 @@
 """Related videos, from what they have in common.
 
-A *signal* is a tag, a category, or a user who favorited a video or rated it highly. Its weight is the logarithm
-of how rare it is. Two videos score
+A *signal* is a tag, a category, or a user who favorited a video or rated it highly. Its weight is the logarithm of how
+rare it is, and two videos score the sum of the weights of all signals that they share.
 
-* the sum of the weights of the *niche* signals that they share, since each is evidence of its own, or else
-* the weight of the rarest *broad* signal that they share, since broad ones mostly say the same thing.
-
-Equal scores go to the more popular video. So under a broad signal nothing but its most popular holders can make
-anyone's list: every other holder is beaten by all of them. Pairing each holder with those leaders alone therefore
-gives the exact top of the full ranking, at a cost that is linear even if one tag is on every video.
+Pairing all holders of a signal would be quadratic. Instead they are lined up by a weighted MinHash of their other
+signals, so that those with the most in common tend to stand together, and each is scored against its neighbours. This
+is done alike for every signal, however many hold it. Scores are exact; only the choice of candidates is approximate.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.operators.changes import union_all
 from rosterflow.operators.feeds.media import final_ratings, tag_rows, video_ratings
-from rosterflow.operators.ordering import Descending, top_per_key
+from rosterflow.operators.ordering import Descending, require_positive, top_per_key
+from rosterflow.operators.running import position, with_running
 from rosterflow.operators.skew import lookup
 from rosterflow.storage.scratch import materialize
 
@@ -24,6 +22,8 @@ from rosterflow.storage.scratch import materialize
 LIKED = 4
 # Weights are whole millionths, so that their sum does not depend on the order of adding.
 _SCALE = 1_000_000
+# The signals in a video's MinHash.
+_SKETCH_SIZE = 6
 
 
 def video_signals(videos: DataFrame, activities: DataFrame) -> DataFrame:
@@ -38,35 +38,63 @@ def video_signals(videos: DataFrame, activities: DataFrame) -> DataFrame:
     return union_all(tags, categories, fans).distinct().join(popularity, "video_id")
 
 
-def signal_weights(signals: DataFrame, niche_size: int) -> DataFrame:
-    """``(signal, weight, is_niche)`` for the shared signals. One is niche if at most ``niche_size`` videos hold it."""
-    catalog_size = signals.agg(F.count_distinct("video_id")).scalar()
+def signal_weights(signals: DataFrame, catalog_size: int) -> DataFrame:
+    """``(signal, weight)`` for the signals that several videos hold."""
     weight = F.round(F.log1p(catalog_size / F.col("count")) * _SCALE).cast("bigint")
-    shared = signals.groupBy("signal").count().where(F.col("count") > 1)
-    return shared.select("signal", weight.alias("weight"), (F.col("count") <= niche_size).alias("is_niche"))
-
-
-def related_by_signals(signals: DataFrame, size: int, niche_size: int) -> DataFrame:
-    """Each video's ``size`` most related videos, with ``place_no``, ``score`` and their shared ``niche_signals``."""
-    if not 1 <= size <= niche_size:
-        raise ValueError("size must lie between 1 and niche_size")
-    signals = materialize(signals, "video-signals").rows
-    weighted = materialize(lookup(signals, signal_weights(signals, niche_size), ["signal"], "inner"), "weights").rows
-
-    holders = weighted.selectExpr("signal", "is_niche", "video_id AS related_id", "views AS related_views")
-    popular_first = [Descending("related_views"), "related_id"]
-    ranked = top_per_key(holders, ["signal"], popular_first, niche_size + 1, "leader_no")
-    leaders = ranked.where(F.col("is_niche") | (F.col("leader_no") <= size + 1)).drop("is_niche")
-
-    # A video's rarest broad signal fills its list alone, so its more common ones can add nothing.
-    rarity = F.rank().over(Window.partitionBy("video_id").orderBy(F.desc("weight")))
-    rarest = weighted.where("NOT is_niche").withColumn("rarity", rarity).where("rarity = 1")
-    asking = union_all(weighted.where("is_niche"), rarest)
-
-    pairs = lookup(asking, leaders, ["signal"], "inner", like=weighted).where("video_id <> related_id")
-    score = F.coalesce(F.sum(F.when(F.col("is_niche"), F.col("weight"))), F.max("weight")) / _SCALE
-    scored = pairs.groupBy("video_id", "related_id", "related_views").agg(
-        score.alias("score"), F.count_if("is_niche").alias("niche_signals")
+    return signals.groupBy("signal").count().where(F.col("count") > 1).select("signal", weight.alias("weight"))
+
+
+def related_by_signals(signals: DataFrame, size: int, orders: int = 3) -> DataFrame:
+    """Each video's ``size`` most related videos, with ``place_no``, ``score`` and their ``shared_signals``.
+
+    Equal scores go to the more viewed video. A video's candidates are its ``size`` neighbours on either side, in
+    ``orders`` line-ups of each of its signals. More orders find more of the true best, at a proportional cost.
+    """
+    require_positive(size=size, orders=orders)
+    signals = materialize(signals.withColumn("signal", F.xxhash64("signal")), "video-signals").rows
+    counted = signals.groupBy("video_id", "views").agg(F.count("*").alias("signals"))
+    videos = materialize(counted.withColumn("video", F.monotonically_increasing_id()), "videos")
+    weighted = lookup(signals, signal_weights(signals, videos.size), ["signal"], "inner")
+    numbered = lookup(weighted, videos.rows.drop("views"), ["video_id"], like=signals)
+    name = F.xxhash64("video_id").alias("name")
+    held = materialize(numbered.select("video", name, "signals", "signal", "weight"), "held-signals").rows
+
+    scored = _scores(_neighbours(held, size, orders), held)
+    both_ways = F.expr("array(struct(video, other), struct(other AS video, video AS other))")
+    others = videos.rows.selectExpr("video AS other", "video_id AS related_id", "views")
+    named = scored.select(F.inline(both_ways), "score", "shared_signals").join(others, "other")
+    best = top_per_key(named, ["video"], [Descending("score"), Descending("views"), "related_id"], size, "place_no")
+    return best.join(videos.rows.select("video", "video_id"), "video").select(
+        "video_id", "place_no", "related_id", "score", "shared_signals"
+    )
+
+
+def _neighbours(held: DataFrame, reach: int, orders: int) -> DataFrame:
+    """``(video, other)`` for the pairs within reach in any line-up, once each, the one with fewer signals first."""
+    entrants = held.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
+    uniform = (F.shiftrightunsigned(F.xxhash64("order", "signal"), 12) + 0.5) / float(1 << 52)
+    drawn = entrants.withColumn("draw", -F.log(uniform) / F.col("weight"))
+    earliest = top_per_key(drawn, ["video", "order"], ["draw"], _SKETCH_SIZE, "draw_no")
+    sketches = earliest.groupBy("video", "order").agg(F.sort_array(F.collect_list("draw")).alias("sketch"))
+    sorting = {"sketch": F.array_remove("sketch", F.col("draw")), "lot": F.xxhash64("order", "name")}
+    sketched = lookup(drawn, sketches, ["video", "order"]).withColumns(sorting).drop("weight", "draw")
+    stored = materialize(sketched, "sketches").rows
+    lined_up = with_running(stored, ["order", "signal"], ["sketch", "lot"], place=position())
+
+    # A line is cut into blocks of ``reach`` places, each of which meets only itself and the one before it.
+    block, holder = F.floor(F.col("place") / reach), F.struct("signals", "video")
+    places = materialize(lined_up.select("order", "signal", "place", holder.alias("holder")), "line-ups").rows
+    ahead = places.withColumn("block", F.explode(F.array(block, block + 1)))
+    behind = places.withColumn("block", block).withColumnsRenamed({"place": "later_place", "holder": "later"})
+    is_near = (F.col("later_place") - F.col("place")).between(1, reach)
+    pairs = ahead.join(behind, ["order", "signal", "block"]).where(is_near)
+    ends = F.least("holder", "later")["video"].alias("video"), F.greatest("holder", "later")["video"].alias("other")
+    return pairs.select(*ends).distinct()
+
+
+def _scores(pairs: DataFrame, held: DataFrame) -> DataFrame:
+    """Look the signals of each pair's first video up in the other, so that one with very many is never spelled out."""
+    asked = pairs.join(held, "video").join(held.selectExpr("video AS other", "signal"), ["other", "signal"])
+    return asked.groupBy("video", "other").agg(
+        (F.sum("weight") / _SCALE).alias("score"), F.count("*").alias("shared_signals")
     )
-    best = top_per_key(scored, ["video_id"], [Descending("score"), *popular_first], size, "place_no")
-    return best.select("video_id", "place_no", "related_id", "score", "niche_signals")

@@ -74,7 +74,7 @@ def user_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.personal_feeds(read_entries(spark, data_dir, "activity"), read_entries(spark, data_dir, "video"))
 
 
-def related_videos(spark: SparkSession, data_dir: str, size: int = 10, niche_size: int = 25) -> DataFrame:
+def related_videos(spark: SparkSession, data_dir: str, size: int = 10, orders: int = 3) -> DataFrame:
     """Build every video's feed of related videos from the tags, categories and fans that they share."""
     signals = video_signals(read_entries(spark, data_dir, "video"), read_entries(spark, data_dir, "activity"))
-    return related_by_signals(signals, size, niche_size)
+    return related_by_signals(signals, size, orders)
