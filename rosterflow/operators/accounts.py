@@ -4,12 +4,13 @@ Names and addresses are compared in lower case.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.operators.changes import union_all
-from rosterflow.operators.graphs import shortest_paths
+from rosterflow.operators.graphs import distances_to_labels
 from rosterflow.operators.running import OrderedGroups, earlier_max, with_running
 from rosterflow.operators.skew import lookup
 from rosterflow.storage.scratch import materialize
@@ -19,6 +20,14 @@ ACCOUNT_ACTIONS = ("create", "update", "suspend", "restore", "delete")
 LINK_TYPES = ("nickname", "list", "recipient")
 
 
+class LinkLookup(NamedTuple):
+    """Which side of a type of link, "target" or "member", is asked for by which. Without a key all are asked for."""
+
+    link_type: str
+    key: str | None
+    item: str
+
+
 def judge_user_commands(commands: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """The user commands, once each, with the ``reason`` for which a command is refused, or null if it applies.
 
@@ -102,30 +111,34 @@ def apply_link_edits(
     return created.where("emptied_by IS NULL OR command_id > emptied_by").drop("exists", "emptied_by")
 
 
-def resolve_links(links: DataFrame, lookups: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """For every named lookup and key, the number of linked names and all of them, sorted and joined by commas.
-
-    A lookup is a link type and the side that serves as key, "target" or "member".
-    """
-    other_side = {"target": "member", "member": "target"}
+def link_items(links: DataFrame, lookups: Mapping[str, LinkLookup]) -> DataFrame:
+    """``(lookup, lookup_key, item)`` for every named lookup and link."""
     directions = [
         F.when(
             F.col("object_type") == link_type,
             F.struct(
-                F.lit(name).alias("lookup"), F.col(side).alias("lookup_key"), F.col(other_side[side]).alias("answer")
+                F.lit(name).alias("lookup"),
+                (F.col(key) if key else F.lit("")).alias("lookup_key"),
+                F.col(item).alias("item"),
             ),
         )
-        for name, (link_type, side) in lookups.items()
+        for name, (link_type, key, item) in lookups.items()
     ]
-    answers = materialize(links, "links").rows.select(F.inline(F.array(*directions))).where(F.col("lookup").isNotNull())
-    joined = OrderedGroups(answers, ["lookup", "lookup_key"], ["answer"]).joined(answers, "answer", ",")
+    return links.select(F.inline(F.array(*directions))).where(F.col("lookup").isNotNull())
+
+
+def resolve_links(links: DataFrame, lookups: Mapping[str, LinkLookup]) -> DataFrame:
+    """For every named lookup and key, the number of linked names and all of them, sorted and joined by commas."""
+    items = link_items(materialize(links, "links").rows, lookups)
+    joined = OrderedGroups(items, ["lookup", "lookup_key"], ["item"]).joined(items, "item", ",")
     return joined.withColumnsRenamed({"items": "link_count", "joined": "linked"})
 
 
 def expand_lists(links: DataFrame) -> DataFrame:
     """``(list_address, recipient, depth)`` for everyone whom a list's mail reaches through any nested lists.
 
-    Paths are searched among the lists alone, which are few. Their recipients join in once, at the end.
+    Recipients who are on the very same lists are reached alike. The search runs backwards from each such audience
+    rather than from each recipient, and never holds more distances than the result has rows.
     """
     links = materialize(links, "links").rows
     lists = links.where(F.col("object_type") == "list").select("target")
@@ -134,8 +147,11 @@ def expand_lists(links: DataFrame) -> DataFrame:
     of_live_lists = lookup(recipients, lists, ["target"], "left_semi")
     members = materialize(lookup(of_live_lists, nested, ["member"], like=recipients), "members").rows
 
-    reach = shortest_paths(members.where("is_list").selectExpr("target AS source", "member AS target"))
     direct = members.where(F.col("is_list").isNull())
-    indirect = lookup(direct, reach, ["target"], "inner").selectExpr("source", "member", "steps + 1")
-    ways = direct.selectExpr("target AS list_address", "member AS recipient", "1 AS depth").union(indirect)
-    return ways.groupBy("list_address", "recipient").agg(F.min("depth").alias("depth"))
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "target")).alias(half) for half in ("high", "low")))
+    audiences = materialize(direct.groupBy("member").agg(digest.alias("label")), "audiences").rows
+    holders = lookup(direct, audiences, ["member"]).select(F.col("target").alias("node"), "label").distinct()
+    nesting = members.where("is_list").selectExpr("target AS source", "member AS target")
+    reach = materialize(distances_to_labels(nesting, materialize(holders, "holders").rows), "reach").rows
+    reached = reach.join(audiences, "label")
+    return reached.selectExpr("node AS list_address", "member AS recipient", "steps + 1 AS depth")

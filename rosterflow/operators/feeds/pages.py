@@ -162,14 +162,17 @@ def concat_pages(pages: DataFrame, is_first: Column, namespaces: Namespaces = DE
 
     ``ending`` tells why a feed stops: at its "end", at a "missing" page or in a "cycle".
     """
-    newest = materialize(_newest_pages(pages, namespaces), "pages").rows
-    links = newest.selectExpr("url AS node", "next_link.href AS next").where(F.col("next").isNotNull())
-    walked = walk_chains(newest.where(is_first).selectExpr("url AS start"), links).toDF("first_url", "url", "steps")
-
-    # The walk's last address decides: it is no page, or a page without a link, or one that links back.
-    ending = F.when(F.col("entry_ids").isNull(), "missing").when(F.col("next_link").isNull(), "end").otherwise("cycle")
-    feeds = OrderedGroups(walked, ["first_url"], ["steps"]).with_running(
-        walked.join(newest, "url", "left"),
+    numbered = _newest_pages(pages, namespaces).withColumn("node", F.monotonically_increasing_id())
+    newest = materialize(numbered, "pages").rows
+    targets = newest.selectExpr("url AS href", "node AS next")
+    links = newest.select("node", "next_link.href").join(targets, "href").drop("href")
+    starts = newest.where(is_first).selectExpr("node AS start", "url AS first_url")
+    walked = walk_chains(starts, links)
+
+    # The walk's last page decides: it has no link, or one that leads to no page, or one that leads back.
+    ending = F.when(F.col("next_link").isNull(), "end").when(F.col("next").isNull(), "missing").otherwise("cycle")
+    feeds = OrderedGroups(walked, ["start"], ["steps"]).with_running(
+        walked.join(starts, "start").join(newest, "node").join(links, "node", "left"),
         entries_so_far=running_sum(length_of("entry_ids")),
         last=group_max(F.struct("steps", ending.alias("ending"))),
     )

@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.operators.ordering import Descending, Order, require_positive, sort_columns, top_per_key
-from rosterflow.operators.running import group_size, leading_rows, position, with_running
+from rosterflow.operators.running import (
+    MAX_TOP_K,
+    OrderedGroups,
+    group_max,
+    group_size,
+    leading_rows,
+    position,
+    with_running,
+)
+from rosterflow.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -53,9 +62,26 @@ def page_by_offset(entries: DataFrame, order: Order, page: Page) -> DataFrame:
 def page_by_key(rows: DataFrame, key: str, start: str, size: int, per: Sequence[str] = ()) -> DataFrame:
     """The page that begins at a key, for every group in ``per``, with ``item_no`` and the ``next_key`` to ask for."""
     require_positive(size=size)
-    ahead = top_per_key(rows.where(F.col(key) >= start), per, [key], size + 1, "item_no")
-    next_key = F.max(F.when(F.col("item_no") > size, F.col(key))).over(Window.partitionBy(*per))
-    return ahead.withColumn("next_key", next_key).where(F.col("item_no") <= size)
+    ahead, item_no = rows.where(F.col(key) >= start), F.col("item_no")
+    beyond = F.when(item_no > size, F.col(key))
+    if size < MAX_TOP_K:
+        leading = top_per_key(ahead, per, [key], size + 1, "item_no")
+        return leading.withColumn("next_key", F.max(beyond).over(Window.partitionBy(*per))).where(item_no <= size)
+    groups = OrderedGroups(ahead, per, [key])
+    leading = materialize(groups.with_running(ahead, item_no=position()).where(item_no <= size + 1), "page").rows
+    page = groups.with_running(leading, next_key=group_max(beyond)).where(item_no <= size)
+    return page.withColumn("item_no", item_no.cast("int"))
+
+
+def pages_by_key(rows: DataFrame, key: str, size: int, per: Sequence[str] = ()) -> DataFrame:
+    """All rows of every group, each with its ``item_no``, its ``page_no`` and the ``next_key`` after that page."""
+    require_positive(size=size)
+    before, group = F.col("item_no") - 1, F.struct(*per, "page_no").alias("_page")
+    numbered = with_running(rows, per, [key], item_no=position()).withColumn("page_no", F.floor(before / size) + 1)
+    paged = materialize(numbered, "pages").rows
+    firsts = paged.where((before % size == 0) & (before > 0)).withColumn("page_no", F.col("page_no") - 1)
+    next_keys = firsts.select(group, F.col(key).alias("next_key"))
+    return paged.select("*", group).join(next_keys, "_page", "left").drop("_page")
 
 
 def paginate(entries: DataFrame, feed: Sequence[str], order: Order, size: int) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Graph operators. Each needs a number of passes that grows only with the logarithm of the longest path.
+"""Graph operators. Along a chain, each needs a number of passes that grows only with the logarithm of its length.
 
 Every pass is written to the checkpoint folder. Its joins therefore read plain tables, whose skewed partitions
 adaptive execution can split.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.operators.changes import union_all
-from rosterflow.storage.scratch import materialize
+from rosterflow.storage.scratch import concurrently, materialize, read_parts
 
 # The most edges that a task holds in memory at once, give or take one Arrow batch.
 EDGES_PER_CHUNK = 500_000
+# Shortcuts around a circle could double for ever.
+_LONGEST_SHORTCUT = 1 << 28
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -84,32 +87,50 @@ def walk_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     """``(start, node, steps)`` for every node on the way from each ``start``, which is itself at 0 steps.
 
     ``links`` is ``(node, next)`` with at most one row per node. A walk ends where there is no link or where it
-    would repeat a node. Each pass doubles the length of all walks and of the jumps that extend them.
+    would repeat a node. Each pass doubles all walks and the jumps that extend them, and stores only what is new.
     """
-    visited = starts.select("start", F.col("start").alias("node"), F.lit(0).cast("bigint").alias("steps"))
-    jumps, stride = links.select("node", "next"), 1
+    visited = first = starts.select("start", F.col("start").alias("node"), F.lit(0).cast("bigint").alias("steps"))
+    jumps, stride, passes = links.select("node", "next"), 1, []
     while True:
         further = visited.join(jumps, "node").select("start", "next", F.col("steps") + stride)
         walked = visited.union(further).groupBy("start", "node").agg(F.min("steps").alias("steps"))
         doubled = jumps.toDF("node", "via").join(jumps.toDF("via", "next"), "via").drop("via")
-        both = materialize(union_all(walked, doubled), "chains", longest=F.max("steps"))
-        visited = both.rows.where(F.col("start").isNotNull()).select("start", "node", "steps")
+        both = materialize(union_all(walked.where(F.col("steps") >= stride), doubled), "chains", longest=F.max("steps"))
+        passes.append(both.path)
+        stored = read_parts(starts.sparkSession, both.rows.schema, *passes)
+        visited = first.union(stored.where(F.col("start").isNotNull()).select(first.columns))
         jumps, stride = both.rows.where(F.col("start").isNull()).select("node", "next"), 2 * stride
         if both.metrics["longest"] != stride - 1:
             return visited
 
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
-    """``(source, target, steps)`` for all pairs of different nodes that the directed edges connect.
+def distances_to_labels(edges: DataFrame, labelled: DataFrame) -> DataFrame:
+    """``(node, label, steps)``: the fewest directed ``(source, target)`` edges from a node to any with the label.
 
-    Once all paths of up to n steps are known, a longer one is a path of exactly n steps followed by a known one.
+    The search runs backwards from the ``(node, label)`` rows, and each pass extends and stores only the distances that
+    the one before improved. Nothing is kept for a pair of nodes, but for at most two shortcuts per node and pass. These
+    double in length, so chains, rings and trees take a logarithmic number of passes, and no graph more than its depth.
     """
-    edges = edges.select("source", "target").where(F.col("source") != F.col("target")).distinct()
-    paths, reach = materialize(edges.withColumn("steps", F.lit(1)), "paths", longest=F.max("steps")), 1
-    while paths.metrics["longest"] == reach:
-        heads = paths.rows.where(F.col("steps") == reach).select("source", F.col("target").alias("via"))
-        longer = heads.join(paths.rows.toDF("via", "target", "steps"), "via").where(F.col("source") != F.col("target"))
-        known = paths.rows.union(longer.select("source", "target", F.col("steps") + reach))
-        shortest = known.groupBy("source", "target").agg(F.min("steps").alias("steps"))
-        paths, reach = materialize(shortest, "paths", longest=F.max("steps")), 2 * reach
-    return paths.rows
+    edges = edges.where(F.col("source") != F.col("target")).select("source", "target", F.lit(1).alias("length"))
+    # Each node's first way in and first way out. Following either kind again and again never branches.
+    inward = edges.groupBy("target", "length").agg(F.min("source").alias("source"), F.lit("in").alias("kind"))
+    outward = edges.groupBy("source", "length").agg(F.min("target").alias("target"), F.lit("out").alias("kind"))
+    doubled, ways = union_all(inward, outward), edges
+    known = improved = labelled.select("node", "label", F.lit(0).alias("steps"))
+    while True:
+        reached = improved.join(ways, F.col("node") == F.col("target"))
+        offers = reached.selectExpr("source AS node", "label", "steps + length AS offered")
+        best = union_all(offers, known).groupBy("node", "label").agg(F.min("offered"), F.min("steps"))
+        better = best.toDF("node", "label", "steps", "before").where("before IS NULL OR steps < before").drop("before")
+        writes = partial(materialize, better, "distances"), partial(materialize, _twice_as_long(doubled), "shortcuts")
+        found, shortcuts = concurrently(edges.sparkSession, *writes)
+        if not found.size:
+            return known.groupBy("node", "label").agg(F.min("steps").alias("steps"))
+        improved, doubled = found.rows, shortcuts.rows
+        known, ways = known.union(improved), ways.union(doubled.drop("kind"))
+
+
+def _twice_as_long(shortcuts: DataFrame) -> DataFrame:
+    onward = shortcuts.selectExpr("kind", "source AS target", "target AS beyond")
+    joined = shortcuts.where(F.col("length") < _LONGEST_SHORTCUT).join(onward, ["kind", "target"])
+    return joined.where("source <> beyond").selectExpr("source", "beyond AS target", "2 * length AS length", "kind")

@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from rosterflow.operators import accounts
 from rosterflow.operators.changes import union_all
-from rosterflow.operators.feeds.paging import page_by_key
+from rosterflow.operators.feeds.paging import page_by_key, pages_by_key
 from rosterflow.sources.tables import read_table
 from rosterflow.storage.scratch import materialize
 from rosterflow.storage.state import publish, publish_routed
 
 LOOKUPS = {
-    "nicknames_of_user": ("nickname", "target"),
-    "recipients_of_list": ("recipient", "target"),
-    "lists_of_recipient": ("recipient", "member"),
+    "nicknames_of_user": accounts.LinkLookup("nickname", key="target", item="member"),
+    "recipients_of_list": accounts.LinkLookup("recipient", key="target", item="member"),
+    "lists_of_recipient": accounts.LinkLookup("recipient", key="member", item="target"),
+}
+LISTINGS = {
+    "nicknames": accounts.LinkLookup("nickname", key=None, item="member"),
+    "lists": accounts.LinkLookup("list", key=None, item="target"),
 }
 
 
@@ -51,6 +55,13 @@ def account_link_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.resolve_links(links, LOOKUPS)
 
 
+def account_link_pages(spark: SparkSession, data_dir: str, page_size: int = 25) -> DataFrame:
+    """Cut all nicknames, all lists and the answers to all three link lookups into complete alphabetical pages."""
+    links = accounts.apply_link_edits(read_table(spark, data_dir, "edit_commands"))
+    items = materialize(accounts.link_items(links, LISTINGS | LOOKUPS).distinct(), "link-items").rows
+    return pages_by_key(items, "item", page_size, per=["lookup", "lookup_key"]).withColumnRenamed("lookup", "feed")
+
+
 def list_recipient_pages(spark: SparkSession, data_dir: str, start_key: str = "m", page_size: int = 25) -> DataFrame:
     """Return for every mailing list the alphabetical page of its recipients that starts at a key."""
     links = accounts.apply_link_edits(read_table(spark, data_dir, "edit_commands"), ["recipient"])
