@@ -39,3 +39,28 @@ def last_with(items: ColumnOrName, field: str, value: str | Column) -> Column:
 def first_place(items: ColumnOrName, predicate: Predicate) -> Column:
     """The 1-based place of the first element for which the predicate is true; 0 if there is none."""
     return F.coalesce(F.array_position(F.transform(items, predicate), True), F.lit(0)).cast("int")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often the body names it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def last_per_key(items: ColumnOrName, field: str) -> Column:
+    """Of the structs that agree on a field the last, at the place of the first. Sorts rather than searches."""
+    placed = F.transform(
+        items, lambda item, place: F.struct(item[field].alias("key"), place.alias("place"), item.alias("item"))
+    )
+
+    def fold(rows: Column) -> Column:
+        def ends(step: int) -> Column:
+            def is_end(row: Column, index: Column) -> Column:
+                neighbour = F.get(rows, index + step)
+                return neighbour.isNull() | ~neighbour["key"].eqNullSafe(row["key"])
+
+            return F.filter(rows, is_end)
+
+        kept = F.zip_with(ends(-1), ends(1), lambda first, last: F.struct(first["place"], last["item"].alias("item")))
+        return F.sort_array(kept)["item"]
+
+    return let(F.sort_array(placed), fold)

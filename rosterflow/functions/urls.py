@@ -10,7 +10,7 @@ from urllib.parse import quote_plus
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterflow.functions.arrays import constant
+from rosterflow.functions.arrays import constant, last_per_key
 from rosterflow.functions.hosts import has_good_labels
 from rosterflow.functions.text import ColumnOrName, as_column, matches, non_empty, one_of, split_at_first
 
@@ -78,11 +78,7 @@ def edit_pairs(pairs: Column, put: Mapping[str, str], drop: Collection[str]) ->
 
 def with_query(url: ColumnOrName, pairs: ColumnOrName) -> Column:
     """The address with these pairs as its query. A repeated key keeps its first place and its last value."""
-    keys, values = as_column(pairs)["key"], as_column(pairs)["value"]
-
-    def assignment(key: Column) -> Column:
-        return F.concat_ws("=", key, F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int")))
-
-    query = non_empty(F.array_join(F.transform(F.array_distinct(keys), assignment), "&"))
+    assignments = F.transform(last_per_key(pairs, "key"), lambda pair: F.concat_ws("=", pair["key"], pair["value"]))
+    query = non_empty(F.array_join(assignments, "&"))
     head, fragment = F.regexp_extract(url, r"\A[^?#]*", 0), F.regexp_extract(url, "(?s)#.*", 0)
     return F.concat(F.concat_ws("?", head, query), fragment)

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.arrays import first_with
+from rosterflow.operators.columns import with_columns_once
+from rosterflow.operators.running import position, with_running
 
 
 class Attribute(NamedTuple):
@@ -30,7 +32,7 @@ def edit_attributes(items: DataFrame, add: Sequence[Attribute] = (), remove: Seq
     """The items without the first match of each attribute in ``remove``, and with those in ``add`` appended."""
     edited = items.withColumn("attributes", F.coalesce(F.array_compact("attributes"), F.array()))
     for unwanted in remove:
-        located = edited.withColumn("_place", F.array_position("attributes", unwanted.literal()))
+        located = with_columns_once(edited, _place=F.array_position("attributes", unwanted.literal()))
         edited = located.withColumn("attributes", F.filter("attributes", lambda _, index: index + 1 != F.col("_place")))
     for attribute in add:
         edited = edited.withColumn("attributes", F.array_append("attributes", attribute.literal()))
@@ -39,15 +41,10 @@ def edit_attributes(items: DataFrame, add: Sequence[Attribute] = (), remove: Seq
 
 def item_attributes(items: DataFrame, name: str | None = None) -> DataFrame:
     """One row per attribute, or per attribute of one name, with its ``pos`` and its ``value_no`` under its name."""
-    rows = items.select(
-        "entry_id", F.col("attributes.name").alias("names"), F.posexplode("attributes").alias("index", "item")
-    )
-    pos = F.col("index") + 1
-    namesakes = F.filter(F.slice("names", 1, pos), lambda other: other.eqNullSafe(F.col("item.name")))
-    listed = rows.select(
-        "entry_id",
-        pos.alias("pos"),
-        *(F.col("item")[field].alias(f"attr_{field}") for field in Attribute._fields),
-        F.size(namesakes).alias("value_no"),
-    )
-    return listed if name is None else listed.where(F.col("attr_name") == name)
+    rows = items.select("entry_id", F.posexplode("attributes").alias("index", "item"))
+    fields = (F.col("item")[field].alias(f"attr_{field}") for field in Attribute._fields)
+    listed = rows.select("entry_id", (F.col("index") + 1).alias("pos"), *fields)
+    if name is not None:
+        listed = listed.where(F.col("attr_name") == name)
+    numbered = with_running(listed, ["entry_id", "attr_name"], ["pos"], value_no=position())
+    return numbered.withColumn("value_no", F.col("value_no").cast("int"))

@@ -33,9 +33,9 @@ def tag_rows(entries: DataFrame) -> DataFrame:
 def tag_weights(entries: DataFrame, scopes: Mapping[str, str]) -> DataFrame:
     """How often, and on how many entries, each tag appears under each value of every scope's column."""
     tags = F.array_remove(F.transform(F.split("keywords", ","), trim_ascii), "")
-    listed = with_columns_once(entries, tags=tags).select("*", F.posexplode("tags").alias("index", "tag"))
+    listed = with_columns_once(entries, tags=F.sort_array(tags)).select("*", F.posexplode("tags").alias("index", "tag"))
     # Marking a tag's first place in its entry counts entries without a second, distinct aggregation.
-    is_first = (F.array_position("tags", F.col("tag")) == F.col("index") + 1).alias("is_first")
+    is_first = (~F.get("tags", F.col("index") - 1).eqNullSafe(F.col("tag"))).alias("is_first")
     keyed = listed.select("tag", is_first, *(F.col(column).alias(scope) for scope, column in scopes.items()))
     scoped = keyed.unpivot(["tag", "is_first"], list(scopes), "scope", "scope_key").where("scope_key IS NOT NULL")
     return scoped.groupBy("scope", "scope_key", "tag").agg(

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.functions.arrays import last_with, length_of
+from rosterflow.functions.arrays import last_per_key, last_with, length_of
 from rosterflow.functions.cells import CellRange, a1_address
 from rosterflow.functions.text import trim_ascii
 from rosterflow.operators.changes import union_all
@@ -53,10 +53,7 @@ def row_cells(rows: DataFrame) -> DataFrame:
     """One row per cell that has a position. Of a row's cells with the same column the last wins."""
     columns = F.col("cells.col_no")
     has_no_repeats = F.size(F.array_distinct(columns)) == F.size(columns)
-    last_ones = F.filter(
-        "cells", lambda cell, index: F.array_position(F.reverse(columns), cell["col_no"]) + index == F.size(columns)
-    )
-    cells = F.when(has_no_repeats, F.col("cells")).otherwise(last_ones)
+    cells = F.when(has_no_repeats, F.col("cells")).otherwise(last_per_key("cells", "col_no"))
     return rows.select(*_ROW, "change_id", F.inline(cells)).dropna(subset=_CELL)
 
 
