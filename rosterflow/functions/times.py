@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rosterflow.functions.arrays import let
 from rosterflow.functions.text import ColumnOrName, as_column, matches
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -20,7 +21,7 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 _DATE = r"\d{4}-\d\d-\d\d"
 _HOUR = r"(?:[01]\d|2[0-3])"
 _TIME = rf"{_HOUR}:[0-5]\d:[0-5]\d"
-_RFC3339 = rf"(?!0000){_DATE}[Tt]{_TIME}(\.\d+)?([Zz]|[+-]{_HOUR}:[0-5]\d)"
+_RFC3339 = rf"(?!0000){_DATE}[Tt]{_HOUR}:[0-5]\d:([0-5]\d|60)(\.\d+)?([Zz]|[+-]{_HOUR}:[0-5]\d)"
 # What feeds accept as it is: the shape of an RFC 3339 date or instant, with every separator optional.
 _FEED_DATE = r"\d{4}-?\d\d-?\d\d([Tt]\d\d:?\d\d:?\d\d(\.\d+)?([Zz]|[+-]\d\d:?\d\d))?"
 
@@ -54,8 +55,22 @@ def format_rfc3339(timestamp: ColumnOrName) -> Column:
 
 
 def parse_rfc3339(text: ColumnOrName) -> Column:
-    """The instant that an RFC 3339 text names; null for other text and for dates that do not exist."""
-    return F.when(matches(text, _RFC3339), F.translate(text, "tz", "TZ").try_cast("timestamp"))
+    """The instant that an RFC 3339 text names; null for other text and for dates that do not exist.
+
+    A cast would refuse offsets beyond 18 hours and leap seconds. The latter count as the second that follows them.
+    """
+
+    def parse(valid: Column) -> Column:
+        def number(start: int) -> Column:
+            return F.substring(valid, start, 2).cast("bigint")
+
+        minute = F.unix_micros(F.concat(F.substring(valid, 1, 16), F.lit(":00Z")).try_cast("timestamp"))
+        fraction = F.rpad(F.regexp_extract(valid, r"\.(\d+)", 1), 6, "0").cast("bigint")
+        sign = F.when(F.substring(valid, -6, 1) == "-", -1).otherwise(1)
+        ahead = F.when(valid.endswith("Z"), 0).otherwise(sign * (number(-5) * SECONDS_PER_HOUR + number(-2) * 60))
+        return F.timestamp_micros(minute + (number(18) - ahead) * 1_000_000 + fraction)
+
+    return let(F.when(matches(text, _RFC3339), F.upper(text)), parse)
 
 
 def parse_compact_utc(text: ColumnOrName) -> Column:

@@ -15,12 +15,17 @@ from rosterflow.functions.times import SECONDS_PER_DAY, instant, parse_compact_u
 from rosterflow.operators.columns import with_columns_once
 from rosterflow.operators.feeds.filters import filter_time_range
 from rosterflow.operators.ordering import Descending, first_per_key
+from rosterflow.operators.skew import lookup
+from rosterflow.storage.scratch import materialize
 
 WEEKDAYS = ("MO", "TU", "WE", "TH", "FR", "SA", "SU")
 
+_OCCURRENCE = ["entry_id", "original_start"]
 _DAY = f"(?:{'|'.join(WEEKDAYS)})"
 _PART = rf"FREQ=(?:DAILY|WEEKLY|MONTHLY|YEARLY)|(?:INTERVAL|COUNT)=0*[1-9]\d*|UNTIL=\w+|BYDAY={_DAY}(?:,{_DAY})*+"
 _REPEATED_PART = r"(?:\A|;)(\w+)=.*;\1="
+# The properties that bear on when a series occurs. Any other line is ignored.
+_TIMING_LINE = r"(?:\A|\n)(?:DTSTART|DTEND|DURATION|RRULE|RDATE|EXRULE|EXDATE)[:;]"
 # More days than there are in the years 1 to 9999: any greater interval or count means the same as this one.
 _UNREACHABLE = 4_000_000
 
@@ -29,7 +34,7 @@ def parse_series(events: DataFrame) -> DataFrame:
     """The events that have a recurrence, with its parts as columns and, if it cannot be expanded, an ``error``."""
 
     def line(name: str) -> Column:
-        return F.regexp_extract("recurrence", rf"(?:\A|\n){name}:([^\r\n]*)", 1)
+        return F.regexp_extract("unfolded", rf"(?:\A|\n){name}(?:;VALUE=DATE-TIME)?:([^\r\n]*)", 1)
 
     def part(name: str) -> Column:
         return non_empty(F.regexp_extract("rule", rf"(?:\A|;){name}=([^;]*)", 1))
@@ -38,7 +43,8 @@ def parse_series(events: DataFrame) -> DataFrame:
         return F.when(part(name).isNotNull(), F.least(part(name).try_cast("int"), F.lit(_UNREACHABLE)))
 
     recurring = events.select("entry_id", "event.recurrence").where(F.col("recurrence").isNotNull())
-    lines = with_columns_once(recurring, start_text=line("DTSTART"), end_text=line("DTEND"), rule=line("RRULE"))
+    unfolded = with_columns_once(recurring, unfolded=F.upper(F.regexp_replace("recurrence", r"\r?\n[ \t]", "")))
+    lines = with_columns_once(unfolded, start_text=line("DTSTART"), end_text=line("DTEND"), rule=line("RRULE"))
     series = with_columns_once(
         lines,
         first_start=parse_compact_utc("start_text"),
@@ -52,8 +58,8 @@ def parse_series(events: DataFrame) -> DataFrame:
     error = (
         F.when(F.col("first_start").isNull() | F.col("first_end").isNull(), "DTSTART and DTEND must be UTC times")
         .when(
-            F.regexp_count("recurrence", F.lit(r"[^\r\n]+")) != 3,
-            "only DTSTART, DTEND and RRULE are supported, once each",
+            F.regexp_count("unfolded", F.lit(_TIMING_LINE)) != 3,
+            "only DTSTART, DTEND and RRULE may set the times, once each",
         )
         .when(~matches("rule", f"(?:(?:{_PART})(?:;|\\z)){{1,5}}"), "the rule has an unsupported or malformed part")
         .when(
@@ -62,14 +68,14 @@ def parse_series(events: DataFrame) -> DataFrame:
         .when(F.col("rule").contains("UNTIL") & F.col("until").isNull(), "UNTIL must be a date or a UTC time")
         .when(F.col("weekdays").isNotNull() & (F.col("frequency") != "WEEKLY"), "BYDAY needs a weekly rule")
     )
-    return with_columns_once(series, error=error).drop("start_text", "end_text", "rule")
+    return with_columns_once(series, error=error).drop("unfolded", "start_text", "end_text", "rule")
 
 
 def _months_since_year_zero(date: Column) -> Column:
     return F.year(date) * 12 + F.month(date)
 
 
-def _periods(series: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def _periods(series: DataFrame, start: Column, end: Column) -> DataFrame:
     """The series once for each ``period``, counted from 0, that can hold a day of the range.
 
     A period is ``step`` days or, if ``by_month``, months. ``offsets`` are its occurrences in days from the
@@ -92,12 +98,12 @@ def _periods(series: DataFrame, start: datetime, end: datetime) -> DataFrame:
             .cast("int")
         )
 
-    first = F.greatest(period_at(utc_date(instant(start))), F.lit(0))
-    last = period_at(F.date_add(utc_date(instant(end)), len(WEEKDAYS)))
+    first = F.greatest(period_at(utc_date(start)), F.lit(0))
+    last = period_at(F.date_add(utc_date(end), len(WEEKDAYS)))
     return stepped.withColumn("period", F.explode(F.when(first <= last, F.sequence(first, last))))
 
 
-def _planned_occurrences(series: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def _planned_occurrences(series: DataFrame, start: Column, end: Column) -> DataFrame:
     """``(entry_id, original_start, planned_end)`` for the occurrences that the rules put into the range."""
 
     def day_in_month(period: Column) -> Column:
@@ -124,10 +130,9 @@ def _planned_occurrences(series: DataFrame, start: datetime, end: datetime) -> D
 
     counted = candidates.where(F.col("count").isNull() | (ordinal <= F.col("count")))
     dated = with_columns_once(counted, days_later=days_later).where(F.col("days_later") >= 0)
-    timed = dated.select(
-        "entry_id", "until", moved("first_start").alias("original_start"), moved("first_end").alias("planned_end")
-    )
-    return filter_time_range(timed.where("until IS NULL OR original_start <= until"), "original_start", start, end)
+    timed = dated.withColumns({"original_start": moved("first_start"), "planned_end": moved("first_end")})
+    in_range = timed.where((F.col("original_start") >= start) & (F.col("original_start") < end))
+    return in_range.where("until IS NULL OR original_start <= until").select(*_OCCURRENCE, "planned_end")
 
 
 def expand_recurrences(series: DataFrame, exceptions: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -136,7 +141,28 @@ def expand_recurrences(series: DataFrame, exceptions: DataFrame, start: datetime
     ``series`` comes from :func:`parse_series`. An exception names its series as parent and its occurrence by
     ``event.original_start``; of several for one occurrence the most recently updated counts.
     """
-    changes = exceptions.where(F.col("parent_id").isNotNull()).select(
+    planned = _planned_occurrences(series.where(F.col("error").isNull()), instant(start), instant(end))
+    return _as_held(planned, filter_time_range(_latest_exceptions(exceptions), "original_start", start, end))
+
+
+def occurrences_held(series: DataFrame, exceptions: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Like :func:`expand_recurrences`, but for the occurrences that now start in the range, wherever they were planned.
+
+    An exception from outside the range counts only if its series' rule does have the occurrence that it names.
+    """
+    series = materialize(series.where(F.col("error").isNull()), "series").rows
+    latest = materialize(_latest_exceptions(exceptions), "exceptions").rows
+    named = F.col("named_start")
+    arrivals = filter_time_range(latest, "moved_start", start, end).withColumnRenamed("original_start", "named_start")
+    outsiders = arrivals.where((named < instant(start)) | (named >= instant(end))).select("entry_id", named)
+    from_outside = lookup(outsiders, series, ["entry_id"], "inner")
+    moved_in = _planned_occurrences(from_outside, named, F.timestamp_micros(F.unix_micros(named) + 1))
+    planned = _planned_occurrences(series, instant(start), instant(end)).union(moved_in)
+    return filter_time_range(_as_held(planned, latest), "start_time", start, end)
+
+
+def _latest_exceptions(exceptions: DataFrame) -> DataFrame:
+    changes = exceptions.where("parent_id IS NOT NULL AND event.original_start IS NOT NULL").select(
         F.col("parent_id").alias("entry_id"),
         "event.original_start",
         "updated",
@@ -146,13 +172,13 @@ def expand_recurrences(series: DataFrame, exceptions: DataFrame, start: datetime
         F.get("event.times.start_time", 0).alias("moved_start"),
         F.get("event.times.end_time", 0).alias("moved_end"),
     )
-    occurrence = ["entry_id", "original_start"]
-    in_range = filter_time_range(changes, "original_start", start, end)
-    latest = first_per_key(in_range, occurrence, [Descending("updated"), Descending("exception_id")])
-    planned = _planned_occurrences(series.where(F.col("error").isNull()), start, end)
-    held = planned.join(latest, occurrence, "left").where(~F.col("status").eqNullSafe("canceled"))
+    return first_per_key(changes, _OCCURRENCE, [Descending("updated"), Descending("exception_id")])
+
+
+def _as_held(planned: DataFrame, exceptions: DataFrame) -> DataFrame:
+    held = planned.join(exceptions, _OCCURRENCE, "left").where(~F.col("status").eqNullSafe("canceled"))
     return held.select(
-        *occurrence,
+        *_OCCURRENCE,
         F.when(F.col("is_moved"), F.col("moved_start")).otherwise(F.col("original_start")).alias("start_time"),
         F.when(F.col("is_moved"), F.col("moved_end")).otherwise(F.col("planned_end")).alias("end_time"),
         F.col("exception_id").isNotNull().alias("is_exception"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterflow.operators import events
 from rosterflow.operators.changes import union_all
 from rosterflow.operators.feeds.filters import filter_time_range
-from rosterflow.operators.recurrence import expand_recurrences, parse_series
+from rosterflow.operators.recurrence import expand_recurrences, occurrences_held, parse_series
 from rosterflow.operators.running import position, with_running
 from rosterflow.plans.defaults import NOW
 from rosterflow.sources.tables import read_entries
@@ -46,15 +46,13 @@ def event_occurrences(
 def upcoming_events(spark: SparkSession, data_dir: str, now: datetime = NOW, days: int = 30) -> DataFrame:
     """Give every owner's agenda for the coming days: one-off events and occurrences together, earliest first.
 
-    An occurrence is listed if it was planned for these days and has not been moved out of them.
+    An occurrence is listed if it now starts in these days, wherever it was planned.
     """
     entries, end = read_entries(spark, data_dir, "event"), now + timedelta(days)
     held = events.without_canceled(entries)
     one_offs = events.event_times(held.where("event.recurrence IS NULL AND parent_id IS NULL"))
-    occurrences = (
-        expand_recurrences(parse_series(held), entries, now, end)
-        .join(held.select("entry_id", "owner"), "entry_id")
-    )
+    owners = held.select("entry_id", "owner")
+    occurrences = occurrences_held(parse_series(held), entries, now, end).join(owners, "entry_id")
     columns = ("owner", "entry_id", "start_time", "end_time")
     both = union_all(one_offs.select(*columns), occurrences.select(*columns, "original_start")).distinct()
     agenda = materialize(filter_time_range(both, "start_time", now, end), "agenda").rows
