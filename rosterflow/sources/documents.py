@@ -1,11 +1,18 @@
 """Folders of files, loaded as documents."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.arrays import constant
 from rosterflow.functions.text import after_last
-from rosterflow.sources.feed_files import read_files
+from rosterflow.operators.changes import union_all
+from rosterflow.storage.files import SharedFolder
+from rosterflow.storage.scratch import materialize
 
 # The file extensions that the document service knows, with the MIME type that it expects for each.
 MIME_TYPES = {
@@ -30,15 +37,40 @@ MIME_TYPES = {
 def ingest_files(spark: SparkSession, path: str) -> DataFrame:
     """One document per file below a folder, titled by its path and typed by its extension, in any case.
 
-    Like every Spark file source this skips empty files and names that start with a dot or an underscore.
+    Spark's file sources skip empty files and names that start with a dot or an underscore. To miss none, the
+    executors list the folders, one level after the other, and then read the files through ``pyarrow.fs``.
     """
-    extension = F.lower(after_last(F.substring_index("path", "/", -1), "."))
-    mime_types = constant(MIME_TYPES, "map<string, string>")
-    return read_files(spark, path).select(
-        F.col("path").alias("title"),
+    folder, tasks = SharedFolder(spark, path), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    list_children, read = (partial(step, uri=folder.arrow_uri()) for step in (_children, _contents))
+    levels, folders = [], spark.sql("SELECT '' AS name")
+    while not levels or levels[-1].metrics["folders"]:
+        children = folders.mapInArrow(list_children, "name string, is_folder boolean")
+        levels.append(materialize(children, "listing", folders=F.count_if("is_folder")))
+        folders = levels[-1].rows.where("is_folder").repartition(tasks, "name")
+    files = union_all(*(level.rows for level in levels)).where("NOT is_folder").repartition(tasks, "name")
+
+    extension = F.lower(after_last(F.substring_index("name", "/", -1), "."))
+    return files.mapInArrow(read, "name string, content binary").select(
+        F.concat(F.lit(folder.absolute_path().rstrip("/")), "name").alias("title"),
         extension.alias("extension"),
-        F.try_element_at(mime_types, extension).alias("mime_type"),
-        F.col("length").alias("size_bytes"),
+        F.try_element_at(constant(MIME_TYPES, "map<string, string>"), extension).alias("mime_type"),
+        F.octet_length("content").cast("bigint").alias("size_bytes"),
         F.md5("content").alias("content_md5"),
         "content",
     )
+
+
+def _children(folders: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    files, root = FileSystem.from_uri(uri)
+    for name in (name for batch in folders for name in batch["name"].to_pylist()):
+        listed = files.get_file_info(FileSelector(root + name))
+        if found := [child for child in listed if child.type in (FileType.File, FileType.Directory)]:
+            rows = [{"name": f"{name}/{child.base_name}", "is_folder": not child.is_file} for child in found]
+            yield pa.RecordBatch.from_pylist(rows)
+
+
+def _contents(names: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    files, root = FileSystem.from_uri(uri)
+    for name in (name for batch in names for name in batch["name"].to_pylist()):
+        with files.open_input_file(root + name) as stream:
+            yield pa.record_batch({"name": [name], "content": [stream.read()]})

@@ -1,11 +1,17 @@
 """Reading the input tables, from a folder of Parquet tables or from the contact database itself."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from rosterflow.sources.schemas import TABLES
 
@@ -69,19 +75,45 @@ def _read_database_table(spark: SparkSession, database: Database, name: str) ->
 
 
 def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, but a missing or mistyped column is refused instead of being read as nulls."""
-    stored = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
+    """Like :func:`read_table`, but a column that any file lacks or mistypes is refused, not read as nulls."""
     rows = read_table(spark, data_dir, name)
-    problems = [
-        f"{column} must be {declared} but is {stored.get(column, 'missing')}"
-        for column, declared in rows.dtypes
-        if stored.get(column) != declared
-    ]
-    if problems:
-        raise SchemaError(f"table {name}: {'; '.join(problems)}")
+    for file, schema in _stored_schemas(spark, table_path(data_dir, name)):
+        stored = {column.name: column.dataType.simpleString() for column in schema}
+        problems = [
+            f"{column} must be {declared} but is {stored.get(column, 'missing')}"
+            for column, declared in rows.dtypes
+            if stored.get(column) != declared
+        ]
+        if problems:
+            raise SchemaError(f"table {name}, in {file}: {'; '.join(problems)}")
     return rows
 
 
+def _stored_schemas(spark: SparkSession, path: str) -> Iterator[tuple[str, StructType]]:
+    """Each different schema in a Parquet table, with a file that has it.
+
+    Spark looks at one file's footer only. If there are more, the executors read them all.
+    """
+    inferred = spark.read.parquet(path)
+    if len(inferred.inputFiles()) == 1:
+        yield path, inferred.schema
+        return
+    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+    schemas = files.mapInArrow(_footer_schemas, "file string, schema string").groupBy("schema").agg(F.min("file"))
+    for schema, file in schemas.toLocalIterator():
+        yield file, StructType.fromJson(json.loads(schema))
+
+
+def _footer_schemas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
+        files, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        columns = pq.read_metadata(path, filesystem=files).schema
+        # Spark's legacy timestamps are instants, although they carry no zone.
+        is_legacy = any(column.physical_type == "INT96" for column in columns)
+        schema = from_arrow_schema(columns.to_arrow_schema(), prefer_timestamp_ntz=not is_legacy)
+        yield pa.record_batch({"file": [uri], "schema": [schema.json()]})
+
+
 def scan_sources(spark: SparkSession, location: Location, **given: DataFrame) -> Sources:
     """The sync's source tables. Those passed by name are taken as given and need not exist at the location."""
     return Sources(*(given[name] if name in given else read_table(spark, location, name) for name in Sources._fields))
