@@ -6,16 +6,20 @@ from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from inspect import signature
 from pathlib import Path
-from typing import Any
+from types import NoneType, UnionType
+from typing import Any, get_args
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.functions.namespaces import Namespaces
 from rosterflow.jobs import available_jobs
+from rosterflow.operators.feeds.items import Attribute
+from rosterflow.operators.sync.answers import MAX_ATTEMPTS
 from rosterflow.operators.sync.extract import FIRST_MARK
 from rosterflow.operators.sync.payloads import PROFILE_URL
 from rosterflow.plans.sync.config import DEFAULT_MAX_PROCESSED, SyncConfig
-from rosterflow.plans.sync.run import drain_queue, open_sync_state, sync_once
+from rosterflow.plans.sync.run import drain_queue, open_sync_state, requeue, sync_once
 from rosterflow.session import session_builder
 from rosterflow.sources.schemas import CHANGE_LOG
 from rosterflow.sources.tables import Database, Location, scan_sources
@@ -49,6 +53,10 @@ def _drain(options: Namespace) -> None:
     _show_runs(state, state.values["run_no"] - runs_before)
 
 
+def _requeue(options: Namespace) -> None:
+    requeue(JobState(_session(), options.state), options.max_refusals).groupBy("state").count().show()
+
+
 def _follow(options: Namespace) -> None:
     config = _config(options)
     state = open_sync_state(_session(), options.state, options.since, dict(options.adopt))
@@ -72,8 +80,11 @@ def _list_jobs(_: Namespace) -> None:
 
 def _run_job(options: Namespace) -> None:
     job = available_jobs()[options.name]
-    defaults = {name: parameter.default for name, parameter in signature(job).parameters.items()}
-    report = job(_session(), options.data, **{name: _like(defaults.get(name), text) for name, text in options.set})
+    settable = dict(list(signature(job).parameters.items())[2:])
+    if unknown := dict(options.set).keys() - settable.keys():
+        raise SystemExit(f"{options.name} has no parameter {min(unknown)}; choose from {', '.join(settable)}")
+    settings = {name: _parameter(settable[name].annotation, text) for name, text in options.set}
+    report = job(_session(), options.data, **settings)
     if options.report:
         report.write.parquet(options.report)
     else:
@@ -102,13 +113,21 @@ def _location(options: Namespace) -> Location:
     return Database(options.source, json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {})
 
 
-def _like(default: Any, text: str) -> Any:
-    """A parameter's value from its text, of the same sort as its default."""
-    if isinstance(default, datetime):
-        return _instant(text)
-    if isinstance(default, str) or (default is None and not text.isdecimal()):
+def _parameter(annotation: Any, text: str) -> Any:
+    """A job's parameter from its text. Durations are in seconds, and lists, mappings and namespaces in JSON."""
+    kinds = get_args(annotation) if isinstance(annotation, UnionType) else (annotation,)
+    if str in kinds:
         return text
-    return json.loads(text)
+    if NoneType in kinds and text == "null":
+        return None
+    if datetime in kinds:
+        return _instant(text)
+    value = json.loads(text)
+    if timedelta in kinds:
+        return timedelta(seconds=value)
+    if Namespaces in kinds:
+        return Namespaces(**value)
+    return [Attribute(*fields) for fields in value] if Sequence[Attribute] in kinds else value
 
 
 def _instant(text: str) -> datetime:
@@ -164,6 +183,10 @@ def _parser() -> ArgumentParser:
     follow.add_argument("--max-files", type=int, default=1_000, help="log files per run")
     follow.set_defaults(command=_follow)
 
+    revive = command("requeue", parents=[state], help="put dead letters back into the queue")
+    revive.add_argument("--max-refusals", type=int, default=MAX_ATTEMPTS, help="hold rows that were refused this often")
+    revive.set_defaults(command=_requeue)
+
     status = command("status", parents=[state], help="show the mark, the queue depth and the latest runs")
     status.add_argument("--runs", type=int, default=10)
     status.set_defaults(command=_status)
