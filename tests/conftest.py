@@ -3,9 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from rosterflow.jobs import available_jobs
 from rosterflow.session import session_builder
 from tests.support.odd_tables import odd_tables, use_tiny_slices
-from tests.support.tables import frame, write_tables
+from tests.support.tables import frame, tuples, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +25,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -59,3 +62,10 @@ def make_tables(tmp_path_factory):
 def table(spark):
     """Makes a DataFrame with the schema of an input table from partial rows."""
     return lambda name, rows: frame(spark, name, rows)
+
+
+@pytest.fixture
+def report(spark, make_tables):
+    """Runs a job with its defaults on tables made from partial rows, and returns its rows in order."""
+    jobs = available_jobs()
+    return lambda name, **tables: tuples(jobs[name](spark, make_tables(**tables)))

@@ -8,6 +8,7 @@ from dateutil.rrule import rrulestr
 
 from rosterflow.plans.calendar.events import event_occurrences, upcoming_events
 from rosterflow.storage.state import JobState
+from tests.support import rows
 from tests.support.tables import assert_same_rows, at, read_rows, tuples
 
 START, END = at("2024-01-01"), at("2024-04-01")
@@ -20,10 +21,10 @@ VALID_PARTS = {
 }
 
 
-def planned_times(recurrence):
+def planned_times(recurrence, since, until):
     """``(start, end)`` of the occurrences in the range; None if the recurrence is not supported."""
     try:
-        lines = dict(line.split(":", 1) for line in recurrence.splitlines())
+        lines = dict(line.split(":", 1) for line in recurrence.upper().splitlines())
         first, last = (
             datetime.strptime(lines[name], "%Y%m%dT%H%M%SZ").replace(tzinfo=UTC) for name in ("DTSTART", "DTEND")
         )
@@ -32,13 +33,13 @@ def planned_times(recurrence):
             return None
         if not all(re.fullmatch(VALID_PARTS[name], parts[name]) for name in (*parts, "FREQ")):
             return None
-        starts = rrulestr(lines["RRULE"], dtstart=first).between(START, END, inc=True)
+        starts = rrulestr(lines["RRULE"], dtstart=first).between(since, until, inc=True)
     except (KeyError, ValueError):
         return None
-    return [(start, start + (last - first)) for start in starts if start < END]
+    return [(start, start + (last - first)) for start in starts if start < until]
 
 
-def occurrences(data_dir):
+def occurrences(data_dir, since=START, until=END):
     """The occurrences of all series, and the series that are not supported."""
     events = [entry for entry in read_rows(data_dir, "feed_entries") if entry["event"]]
     events.sort(key=lambda entry: (entry["updated"], entry["entry_id"]))
@@ -47,7 +48,7 @@ def occurrences(data_dir):
     for series in events:
         if series["event"]["recurrence"] is None or series["event"]["status"] == "canceled":
             continue
-        planned = planned_times(series["event"]["recurrence"])
+        planned = planned_times(series["event"]["recurrence"], since, until)
         if planned is None:
             unsupported.append((series["entry_id"],))
         for start, end in planned or []:
@@ -68,7 +69,8 @@ def test_occurrences(spark, data_dir, tmp_path):
 
 def test_the_agenda_merges_one_offs_and_occurrences(spark, data_dir):
     entries = {entry["entry_id"]: entry for entry in read_rows(data_dir, "feed_entries") if entry["event"]}
-    times = {(entry_id, start, end, planned) for entry_id, planned, start, end, _ in occurrences(data_dir)[0]}
+    far_and_wide, _ = occurrences(data_dir, at("2022-01-01"), at("2026-01-01"))
+    times = {(entry_id, start, end, planned) for entry_id, planned, start, end, _ in far_and_wide}
     for entry_id, entry in entries.items():
         event = entry["event"]
         if event["status"] != "canceled" and event["recurrence"] is None and entry["parent_id"] is None:
@@ -101,3 +103,34 @@ def test_the_latest_exception_decides_and_a_date_ends_a_series_inclusively(spark
         ("series", at("2024-01-03T09:00"), at("2024-01-03T09:00"), at("2024-01-03T10:00"), True),
         ("series", at("2024-01-04T09:00"), at("2024-01-04T09:00"), at("2024-01-04T10:00"), False),
     ]
+
+
+def test_the_agenda_lists_occurrences_moved_into_its_days_if_their_rule_has_them(spark, make_tables):
+    def moved(name, planned, held, **values):
+        event = {"original_start": at(planned), "times": [{"start_time": at(held)}]}
+        return rows.entry(name, "event", parent_id="series", event=event, **values)
+
+    recurrence = "DTSTART:20240102T090000Z\nDTEND:20240102T100000Z\nRRULE:FREQ=WEEKLY;COUNT=6"
+    entries = [
+        rows.entry("series", "event", event={"recurrence": recurrence}),
+        moved("in", "2024-01-30T09:00", "2024-02-05"),
+        moved("out", "2024-02-06T09:00", "2024-01-31"),
+        moved("not a Tuesday", "2024-01-29T09:00", "2024-02-07"),
+        moved("beyond the count", "2024-04-02T09:00", "2024-02-08"),
+        moved("in at first", "2024-01-23T09:00", "2024-02-09"),
+        moved("and back", "2024-01-23T09:00", "2024-01-24", updated=rows.hour(1)),
+    ]
+    assert tuples(upcoming_events(spark, make_tables(feed_entries=entries))) == [
+        ("ann", "series", at("2024-02-05"), None, at("2024-01-30T09:00"), 1)
+    ]
+
+
+def test_folding_case_and_lines_without_a_bearing_on_the_times_are_accepted(spark, make_tables):
+    recurrence = (
+        "SUMMARY:Stand-up\r\n EXDATE: none\r\nDTSTART;VALUE=DATE-TIME:20240101T090000Z\r\n"
+        "dtend:20240101T100000Z\r\nRRULE:freq=dai\r\n\tly;count=2"
+    )
+    data_dir = make_tables(feed_entries=[rows.entry("series", "event", event={"recurrence": recurrence})])
+    assert tuples(event_occurrences(spark, data_dir), "start_time") == [
+        (at("2024-01-01T09:00"),), (at("2024-01-02T09:00"),)
+    ]

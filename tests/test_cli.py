@@ -7,7 +7,8 @@ import pytest
 from rosterflow.cli import main
 from rosterflow.jobs import available_jobs
 from rosterflow.storage.state import JobState
-from tests.support.people import logged, members, person
+from tests.support.people import logged, members, person, queued
+from tests.support.rows import entry
 from tests.support.tables import tuples
 
 
@@ -22,6 +23,7 @@ def test_sync_then_drain_then_status(spark, three_people, tmp_path, capsys):
     assert "2 contact(s) created." in capsys.readouterr().out
     main(["drain", *shared, "--max-processed", "all"])
     assert "1 contact(s) created." in capsys.readouterr().out
+    main(["requeue", "--state", str(tmp_path)])
     main(["status", "--state", str(tmp_path)])
     assert '"processed_total": 3' in capsys.readouterr().out
 
@@ -52,6 +54,20 @@ def test_a_job_takes_parameters_and_writes_its_report(spark, three_people, tmp_p
     assert tuples(spark.read.parquet(report), "reason") == [("never_sent",)] * 3
 
 
+def test_durations_namespaces_and_attributes_can_be_set(spark, make_tables, tmp_path):
+    def run(job, *settings):
+        main(["job", job, "--data", data_dir, "--report", str(tmp_path / job), "--set", *settings])
+        return spark.read.parquet(str(tmp_path / job))
+
+    log, items = [logged(1, 2), logged(2, 0.5)], [entry("i", "item")]
+    data_dir = make_tables(change_log=log, sync_queue=[queued(1, 1)], feed_entries=items)
+    assert tuples(run("late_log_rows", "lookback=7200"), "caught") == [(True,)]
+    assert 'xmlns="urn:other"' in run("render_contact_xml", 'namespaces={"atom": "urn:other"}').first().xml
+    assert tuples(run("item_attribute_edit", 'add=[["size", "int", "9"]]', "remove=[]"), "attr_name") == [("size",)]
+    with pytest.raises(SystemExit, match="no parameter look; choose from lookback"):
+        run("late_log_rows", "look=1")
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(available_jobs())

@@ -15,6 +15,7 @@ from rosterflow.operators.sync.delivery import Endpoint, deliver, route_requests
 from rosterflow.operators.sync.queue import classify_actions
 from rosterflow.plans.defaults import NOW
 from rosterflow.plans.sync import sending
+from rosterflow.plans.sync.run import DirectoryUnavailable
 from rosterflow.sources.connectors import Answer, HttpsConnector, RecordingConnector, Request
 from rosterflow.sources.schemas import DIRECTORY_ENTRIES
 from rosterflow.storage.state import JobState
@@ -169,7 +170,9 @@ def test_a_live_delivery_retries_gives_up_and_sends_nothing_twice_after_a_stop(s
     arguments = spark, make_tables(sync_queue=rows), str(tmp_path / "state"), ENDPOINT, connect
     with pytest.raises(Stopped), stop_before_commit(lambda values: values.get("run_no") == 1):
         sending.deliver_to_live_directory(*arguments, NOW)
-    answers = sending.deliver_to_live_directory(*arguments, NOW + timedelta(hours=1))
+    with pytest.raises(DirectoryUnavailable):
+        sending.deliver_to_live_directory(*arguments, NOW + timedelta(hours=1))
+    answers = sending.deliver_to_live_directory(*arguments, NOW + timedelta(hours=2))
 
     state = JobState(spark, tmp_path / "state")
     assert sorted(Path(calls).read_text().split()) == ["1", "2", "2", "3", "3", "3"]

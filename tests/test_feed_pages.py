@@ -255,3 +255,35 @@ def test_documents_are_typed_by_the_extension_of_their_file_name(spark, tmp_path
         ("c.xlsx", "xlsx", "application/vnd.ms-excel", 7, b"\xffc.xlsx"),
         ("plain", None, None, 6, b"\xffplain"),
     ]
+
+
+def test_every_known_extension_has_its_type(spark, tmp_path):
+    extensions = {
+        "text/plain": "txt",
+        "text/csv": "csv",
+        "text/tab-separated-values": "tsv tab",
+        "text/html": "html htm",
+        "application/msword": "doc",
+        "application/vnd.oasis.opendocument.spreadsheet": "ods",
+        "application/vnd.oasis.opendocument.text": "odt",
+        "application/rtf": "rtf",
+        "application/vnd.sun.xml.writer": "sxw",
+        "application/vnd.ms-excel": "xls xlsx",
+        "application/vnd.ms-powerpoint": "ppt pps",
+        None: "docx",
+    }
+    expected = {extension: mime_type for mime_type, listed in extensions.items() for extension in listed.split()}
+    for extension in expected:
+        (tmp_path / f"file.{extension}").write_text("x")
+    assert dict(tuples(load_documents(spark, str(tmp_path)), "extension", "mime_type")) == expected
+
+
+def test_empty_hidden_and_nested_files_are_documents_too(spark, tmp_path):
+    contents = {"_notes.txt": b"a", ".plan.csv": b"b", "empty.txt": b"", "_drafts/x=1/.old/50% [a].gz": b"c"}
+    (tmp_path / "no files").mkdir()
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+
+    documents = dict(tuples(load_documents(spark, str(tmp_path)), "title", "content"))
+    assert documents == {f"file:{tmp_path}/{name}": content for name, content in contents.items()}

@@ -6,29 +6,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.functions.cells import CellRange, a1_address
+from rosterflow.operators import graphs
 from rosterflow.operators.accounts import account_states, apply_link_edits, judge_user_commands, resulting_accounts
 from rosterflow.operators.feeds import filters, paging
 from rosterflow.operators.feeds.items import Attribute, edit_attributes, item_attributes
 from rosterflow.operators.feeds.search import rank_by_relevance, search_text
 from rosterflow.operators.ordering import Descending
 from rosterflow.plans.accounts import provisioning
-from rosterflow.plans.catalog import edits, entries, media, records
+from rosterflow.plans.catalog import edits, entries, items, media, records
 from rosterflow.plans.defaults import MARK, NOW
+from rosterflow.plans.quality import values
 from rosterflow.plans.sheets import worksheets
 from rosterflow.sources.schemas import FEED_ENTRIES
 from rosterflow.sources.tables import read_table
+from rosterflow.storage.scratch import materialize
 from rosterflow.storage.state import JobState
+from tests.support.rows import commands, entry, link, sheet, structs
 from tests.support.tables import tuples
 
 
-def commands(*rows):
-    """Commands from ``(object_type, action, target[, further values])``, numbered in order."""
-    return [
-        {"command_id": no, "issued_at": NOW, "object_type": kind, "action": action, "target": target, **dict(*more)}
-        for no, (kind, action, target, *more) in enumerate(rows, 1)
-    ]
-
-
 def ids(rows):
     return [entry_id for (entry_id,) in tuples(rows, "entry_id")]
 
@@ -100,6 +96,50 @@ def test_paging_by_key_continues_where_the_last_page_ended(spark):
     assert tuples(paging.page_by_key(names, "name", "d", 2)) == [("d", 1, None), ("e", 2, None)]
 
 
+@pytest.mark.parametrize("per", [[], ["feed"]])
+def test_a_large_page_by_key_is_numbered_in_slices(spark, capsys, per):
+    names = spark.range(60_000).selectExpr("format_string('%05d', id) AS name", "0 AS feed")
+    page = paging.page_by_key(names, "name", "00100", 5_000, per)
+    page.explain()
+
+    assert "_slice" in capsys.readouterr().out
+    assert tuples(page) == [(f"{no + 99:05d}", 0, no, "05100") for no in range(1, 5_001)]
+
+
+def test_one_entry_or_row_may_hold_a_hundred_thousand_elements(spark, make_tables):
+    numbers, red = range(100_000), ("color", "text", "red")
+    url = "http://example/?" + "&".join(f"k{no % 50_000}={no}" for no in numbers)
+    data_dir = make_tables(
+        feed_entries=[
+            entry("i", "item", attributes=structs("name type value", *((f"n{no % 2}",) for no in numbers), red)),
+            entry("p", "photo", keywords=",".join(map(str, numbers)), links=structs("rel href", ("alternate", url))),
+        ],
+        sheet_rows=sheet(("fetch", 2, structs("col_no", *((1 + no % 50_000,) for no in numbers)))),
+    )
+    assert tuples(
+        items.item_attribute_edit(spark, data_dir).agg(F.max("pos"), F.max("value_no"))
+    ) == [(100_001, 50_000)]
+    assert tuples(media.tag_weights(spark, data_dir).agg(F.sum("photos"))) == [(100_000,)]
+    assert worksheets.sheet_cells_by_address(spark, data_dir).count() == 50_000
+    assert "?k0=50000&k1=50001&" in str(tuples(values.url_rewrite_params(spark, data_dir)))
+
+
+def test_a_ring_of_lists_stores_little_more_than_its_result(spark, make_tables, monkeypatch):
+    def counting(*arguments, **metrics):
+        saved = materialize(*arguments, **metrics)
+        stored.append(saved.size)
+        return saved
+
+    stored, ring = [], range(1_500)
+    monkeypatch.setattr(graphs, "materialize", counting)
+    rows = [("list", "create", f"l{no}") for no in ring] + [link("recipient", "l0", "ann")]
+    rows += [link("recipient", f"l{no}", f"l{ring[no - 1]}") for no in ring]
+    expanded = provisioning.nested_list_expansion(spark, make_tables(edit_commands=commands(*rows)))
+
+    assert tuples(expanded) == sorted((f"l{no}", "ann", no + 1) for no in ring)
+    assert len(stored) <= 24 and max(stored) <= 2 * len(ring)
+
+
 def test_search_knows_words_of_any_script_and_reads_texts_to_their_end(table):
     texts = {"a": "CAFÉ, café!", "b": "cafés cafe", "c": "filler " * 50_000 + "Café", "d": "САД café"}
     rows = table("feed_entries", [{"entry_id": name, "content": text} for name, text in texts.items()])
@@ -152,11 +192,11 @@ def test_related_videos_recover_hidden_communities_behind_a_tag_that_all_share(s
 
 def test_attributes_are_removed_one_match_at_a_time(table):
     red, large = Attribute("color", "text", "red"), Attribute("size", "text", "large")
-    items = table(
+    rows = table(
         "feed_entries",
         [{"entry_id": "i", "attributes": [red._asdict(), None, large._asdict(), red._asdict(), red._asdict()]}],
     )
-    edited = edit_attributes(items, add=[Attribute("color", "text", "blue")], remove=[red, red])
+    edited = edit_attributes(rows, add=[Attribute("color", "text", "blue")], remove=[red, red])
 
     assert tuples(item_attributes(edited, "color"), "pos", "attr_value", "value_no") == [(2, "red", 1), (3, "blue", 2)]
 

@@ -63,10 +63,18 @@ def test_walks_stop_at_ends_and_in_circles(spark, writes, length):
     assert writes.call_count <= 10
 
 
-def test_shortest_paths(spark, writes):
+@pytest.mark.parametrize("labels", [1_000, 25], ids=["one label per node", "shared labels"])
+def test_distances_to_labels(spark, writes, labels):
     edges = [*pairwise(range(70)), (69, 0), (3, 40), *random_edges(range(100, 130), 45)]
-    paths = graphs.shortest_paths(spark.createDataFrame(edges, "source bigint, target bigint"))
+    nodes = {node for edge in edges for node in edge}
+    found = graphs.distances_to_labels(
+        spark.createDataFrame(edges, "source bigint, target bigint"),
+        spark.createDataFrame([(node, node % labels) for node in nodes], "node bigint, label bigint"),
+    )
 
-    reached = ((source, *found) for source in dict(edges) for found in distances(edges, source).items())
-    assert_same_rows(paths, [path for path in reached if path[2]])
-    assert writes.call_count <= 8
+    nearest = {}
+    for node in nodes:
+        for reached, steps in distances(edges, node).items():
+            nearest.setdefault((node, reached % labels), steps)
+    assert_same_rows(found, [(*pair, steps) for pair, steps in nearest.items()])
+    assert writes.call_count <= 2 * 8

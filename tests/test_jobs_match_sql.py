@@ -7,13 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql.pandas.types import from_arrow_type
 
-import rosterflow
+from rosterflow import plans, streaming
 from rosterflow.jobs import available_jobs
 from tests.support.odd_tables import use_tiny_slices
 from tests.support.tables import assert_same_rows, run_sql
 
 JOBS = available_jobs()
-STATEMENTS = sorted(Path(rosterflow.__file__).parent.rglob("*.sql"))
+ALL_STATEMENTS = sorted(path for package in (plans, streaming) for path in Path(package.__file__).parent.rglob("*.sql"))
+# This one scores all pairs, which no job returns. It measures the recall of related videos.
+STATEMENTS = [path for path in ALL_STATEMENTS if path.stem != "video_pair_scores"]
 
 
 def compare(spark, data_dir, statement):

@@ -42,6 +42,12 @@ def test_the_mark_reaches_the_log_scan(spark, folders, plan_of):
 def test_a_small_change_filters_all_four_sources_before_any_shuffle(spark, folders, plan_of):
     plan = plan_of(incremental_extract(scan_sources(spark, folders["sample"]), MARK).changes)
     assert len(re.findall("BroadcastHashJoin LeftSemi", plan)) == 4
+    assert all("LessThanOrEqual(contact_id" in pushed for pushed in lines(plan, "PushedFilters"))
+
+
+def test_a_group_filters_emails_and_phones_before_choosing_among_them(spark, folders, plan_of):
+    plan = plan_of(incremental_extract(scan_sources(spark, folders["sample"]), MARK, [1]).changes)
+    assert len(re.findall("BroadcastHashJoin LeftSemi", plan)) == 2
 
 
 @pytest.mark.parametrize(

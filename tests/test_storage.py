@@ -15,7 +15,7 @@ from rosterflow.sources.schemas import GROUP_MEMBERS
 from rosterflow.sources.tables import Database, SchemaError, read_table
 from rosterflow.storage import state as state_module
 from rosterflow.storage.scratch import materialize, scratch_folder
-from rosterflow.storage.state import JobState, publish
+from rosterflow.storage.state import JobState, publish, touched_buckets
 from tests.support.people import members, person
 from tests.support.tables import tuples
 
@@ -61,6 +61,41 @@ def test_change_sets_and_appends_read_the_same_before_and_after_compaction(spark
         assert len({Path(file).parent for file in state.read("pairs").inputFiles()}) <= 3
 
 
+def test_small_commits_never_rewrite_a_large_table_and_history_needs_one_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state_module, "MAX_PARTS", 3)
+    state = publish(
+        spark, str(tmp_path), pairs=spark.range(500).selectExpr("id AS key", "0 AS value"), ids=spark.range(500)
+    )
+    for step in range(1, 10):
+        commit = state.begin()
+        changes = spark.sql(
+            f"SELECT * FROM VALUES (0L, {step}, false), ({step}L, NULL, true) AS t(key, value, removed)"
+        )
+        commit.merge("pairs", changes, ["key"])
+        commit.append("ids", spark.range(1))
+        commit.log("steps", spark.range(step, step + 1))
+        commit.finish()
+
+    assert dict(tuples(state.read("pairs"))) == {0: 9} | dict.fromkeys(range(10, 500), 0)
+    assert all(spark.read.parquet(f"{tmp_path}/{name}/*").count() < 600 for name in ("pairs", "ids"))
+    with mock.patch.object(JobState, "_read_record", side_effect=AssertionError):
+        assert tuples(state.history("steps")) == [(step,) for step in range(1, 10)]
+
+
+def test_a_clustered_table_is_read_by_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state_module, "MAX_PARTS", 1)
+    state = JobState(spark, tmp_path)
+    for step in range(3):
+        commit = state.begin()
+        commit.cluster("pairs", "key")
+        commit.merge("pairs", puts(spark.range(step, 3_000).selectExpr("id AS key", f"{step} AS value")), ["key"])
+        commit.finish()
+
+    found = dict(tuples(state.read("pairs", spark.range(3).agg(touched_buckets("id")).first()[0])))
+    assert [found[key] for key in range(3)] == [0, 1, 2] and len(found) < 30
+    assert state.read("pairs", []).count() == 0 and state.read("pairs").columns == ["key", "value"]
+
+
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert materialize(spark.range(3), "numbers").path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
@@ -89,11 +124,12 @@ def test_a_second_load_replaces_the_first(spark, make_tables, tmp_path):
         ({"group_id": ["1"], "contact_id": [1]}, "but is string"),
     ],
 )
+@pytest.mark.parametrize("file", ["part-0", "part 9"], ids=["the only file", "a further file"])
 def test_a_source_with_a_wrong_schema_is_refused_before_anything_is_written(
-    spark, make_tables, tmp_path, columns, problem
+    spark, make_tables, tmp_path, columns, problem, file
 ):
     data_dir = make_tables()
-    pq.write_table(pa.table(columns), f"{data_dir}/group_members.parquet/part-0.parquet")
+    pq.write_table(pa.table(columns), f"{data_dir}/group_members.parquet/{file}.parquet")
 
     with pytest.raises(SchemaError, match=problem):
         source_tables_load(spark, data_dir, str(tmp_path))

@@ -68,6 +68,12 @@ def test_a_stream_creates_once_syncs_late_rows_and_ignores_a_replayed_batch(feed
     assert tuples(state.read("id_map"), "remote_id") == tuples(state.read("directory"), "remote_id")
 
 
+def test_a_batch_without_a_contact_change_makes_no_run(feed, make_tables):
+    job = partial(sync.follow_change_log, location=make_tables(), config=SyncConfig(SCOPE), since=MARK)
+    state = feed(job, "change_log", [logged(1, entity_table="note"), logged(2, -1)])
+    assert state.version == 1 and state.history("outcomes").count() == 0
+
+
 def test_a_group_stream_sees_joiners_and_leavers_that_wrote_no_log_row(feed, make_tables):
     for member in (1, 2):
         location = make_tables(contacts=map(person, (1, 2)), group_members=members(member))
@@ -113,15 +119,15 @@ def test_an_older_version_arriving_late_never_wins(feed):
     assert tuples(state.read("entries"), "title", "response_id", "copies") == [("day 5", 1, 2)]
 
 
-@pytest.mark.parametrize(("max_lateness", "counted"), [(None, 2), ("1 day", 1)])
-def test_late_answers_count_unless_lateness_is_bounded(feed, tmp_path, max_lateness, counted):
+def test_late_answers_count_once_without_any_state_on_the_executors(feed, tmp_path):
     def timeout(response_id, days):
         return {"response_id": response_id, "received_at": MARK + timedelta(days), "queue_id": 1}
 
-    job = partial(monitors.monitor_delivery_health, max_lateness=max_lateness)
+    job = monitors.monitor_delivery_health
     feed(job, "http_responses", [timeout(1, 0), timeout(2, 9)])
     forget_last_offset_commit(tmp_path / "state")
     state = feed(job, "http_responses", [timeout(2, 9), timeout(3, 0)])
 
     windows = tuples(state.read("windows"), "window_start", "responses", "outage")
-    assert [window[1:] for window in windows] == [(counted, True)] * 3 + [(1, True)] * 3
+    assert [window[1:] for window in windows] == [(2, True)] * 3 + [(1, True)] * 3
+    assert not (tmp_path / "state" / "_stream" / "state").exists()

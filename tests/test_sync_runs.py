@@ -63,6 +63,16 @@ def test_who_is_extracted_among_all_contacts(spark, every_case, monkeypatch, bro
     assert [contact for _, contact in tuples(state.read("queue"), "queue_id", "contact_id")] == sorted(actions)
 
 
+def test_contacts_that_slip_through_a_full_bitmap_are_not_extracted(spark, make_tables, monkeypatch):
+    monkeypatch.setattr(extract, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(extract, "BITMAP_WORDS", 1)
+    ids = range(-130, 130)
+    emails = [{"email_id": no, "contact_id": no, "email": f"e{no}", "is_primary": True} for no in ids]
+    data_dir = make_tables(contacts=map(person, ids), emails=emails, change_log=map(logged, (-129, -1, 128)))
+    found = tuples(scheduled.extract_changed_contacts(spark, data_dir), "contact_id", "email")
+    assert found == [(-129, "e-129"), (-1, "e-1"), (128, "e128")]
+
+
 def test_who_is_extracted_for_a_group(spark, every_case):
     changes = classify_actions(scheduled.extract_group_changes(spark, every_case, group_ids=[1]))
     assert tuples(changes, "contact_id", "reason", "action", "last_name") == [
@@ -178,7 +188,7 @@ def test_a_repair_of_a_group_supersedes_the_backlog(spark, make_tables):
     sync_once(scan_sources(spark, data_dir), state, SyncConfig(SCOPE, [1]), NOW, repair=True)
 
     assert tuples(state.read("directory"), "name.family") == [("L1",)]
-    assert tuples(state.history("runs"), "processed", "remaining") == [(1, 0)]
+    assert tuples(state.history("runs"), "processed", "remaining") == [(3, 0)]
 
 
 def test_a_mirror_of_a_remote_directory_is_not_trusted_for_a_repair(spark, every_case):
