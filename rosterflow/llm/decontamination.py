@@ -57,7 +57,7 @@ def find_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, rule: OverlapR
     """``(doc_id, n_words, hit_words, items, contaminated)`` for every document, given items ``(item_id, text)``.
 
     Words end at every ASCII character but letters and digits, and A to Z count as lower case. ``hit_words`` are the
-    places, from 0, of the words inside any occurrence. ``items`` are the ids of the items that occur, as sorted strings.
+    places, from 0, of the words inside any occurrence. ``items`` are the ids of those that occur, as sorted strings.
 
     Null and empty texts have no words and match nothing. An item without an id hits words but is not listed, and
     repeated items count once. Repeated documents each get their row, other columns are ignored, and with an empty
@@ -105,7 +105,8 @@ def _prefixes(documents: DataFrame, elements: Saved, sizes: list[int], rule: Ove
     """The shingles of each window that are rarest in corpus and benchmark together, one more than a match may miss."""
     count = partial(_counts, wanted=_bloom_filter(elements), sizes=sizes)
     in_corpus = documents.select("text").mapInArrow(count, "shingle bigint, uses bigint")
-    uses = in_corpus.union(elements.rows.select("shingle", F.lit(1))).groupBy("shingle").agg(F.sum("uses").alias("uses"))
+    in_both = in_corpus.union(elements.rows.select("shingle", F.lit(1)))
+    uses = in_both.groupBy("shingle").agg(F.sum("uses").alias("uses"))
     counted = lookup(elements.rows, uses, ["shingle"], "inner")
     ranked = top_per_key(counted, ["item_id", "window"], ["uses", "shingle", "offset"], rule.window_words, "rank")
     total = F.col("width") - F.col("size") + 1
@@ -139,13 +140,14 @@ def _windows(batches: Iterator[pa.RecordBatch], rule: OverlapRule) -> Iterator[p
             item, step = expand(np.where(sizes == size, words.counts - widths + 1, 0))
             firsts, shingles = words.bounds[item] + step, widths[item] - size + 1
             window, offset = expand(shingles)
+            hashes = words.shingle_hashes(size).view(np.int64)[firsts[window] + offset]
             yield pa.record_batch(
                 {
                     "item_id": batch["item_id"].take(item),
                     "window": words.phrases(firsts, firsts + widths[item]),
                     "width": widths[item].astype(np.int32),
                     "size": np.full(len(item), size, np.int32),
-                    "shingles": list_column(words.shingle_hashes(size).view(np.int64)[firsts[window] + offset], shingles),
+                    "shingles": list_column(hashes, shingles),
                 }
             )
 

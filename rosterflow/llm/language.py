@@ -101,13 +101,14 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
     for batch in batches:
         for lang in batch["lang"].unique():
             for some in text_slices([batch.filter(pc.equal(batch["lang"], lang))], _SLICE_BYTES):
-                grams, uses = (part.to_numpy() for part in pa.array(_grams(some["text"], order)[1]).value_counts().flatten())
+                counted = pa.array(_grams(some["text"], order)[1]).value_counts()
+                grams, uses = (column.to_numpy() for column in counted.flatten())
                 real = grams & 0xFF != _BEFORE_START
                 yield pa.record_batch({"lang": pa.repeat(lang, real.sum()), "gram": grams[real], "uses": uses[real]})
 
 
 def _context_tree(grams: np.ndarray, uses: np.ndarray, order: int) -> list[tuple[np.ndarray, ...]]:
-    """For each context length from 0: its sorted grams and their bits, its sorted contexts and the bits of leaving them.
+    """For each context length from 0: its sorted grams with their bits, and its contexts with the bits to leave them.
 
     Leaving a context costs its escape. It also excludes its bytes from the next shorter context, which makes all else
     there likelier by the same factor, and that gain is booked here too.
@@ -122,7 +123,8 @@ def _context_tree(grams: np.ndarray, uses: np.ndarray, order: int) -> list[tuple
             excluded = followers / 256
         else:
             shorter_grams, shorter_shares = shorter
-            excluded = np.bincount(context, shorter_shares[np.searchsorted(shorter_grams, _last_bytes(level_grams, length))])
+            in_shorter = np.searchsorted(shorter_grams, _last_bytes(level_grams, length))
+            excluded = np.bincount(context, shorter_shares[in_shorter])
         shorter = level_grams, counts / totals[context]
         levels.append((level_grams, -np.log2(shorter[1]), contexts, -np.log2(followers / totals / (1 - excluded))))
     return levels
@@ -153,7 +155,8 @@ def _guess(rows: pa.RecordBatch, trees: Broadcast, order: int) -> pa.StructArray
     texts, grams = _grams(rows["text"], order)
     encoded = pa.array(grams).dictionary_encode()
     different, index = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-    per_language = [np.add.reduceat(_code_lengths(tree, different)[index], texts.starts) for tree in trees.value.values()]
+    per_byte = (_code_lengths(tree, different)[index] for tree in trees.value.values())
+    per_language = [np.add.reduceat(lengths, texts.starts) for lengths in per_byte]
 
     bits = np.array(per_language or [np.zeros(len(rows))])
     unknown = ~rows["has_letter"].to_numpy(zero_copy_only=False) | (not per_language)

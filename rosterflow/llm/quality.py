@@ -7,6 +7,7 @@ estimation (Garg and others, 2021) over all unlabelled documents.
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -46,7 +47,8 @@ class QualityModel(NamedTuple):
         below = [(float(low) - features[at]) / float(self.scale[at]) for at, low in enumerate(self.low)]
         above = [(features[at] - float(high)) / float(self.scale[at]) for at, high in enumerate(self.high)]
         *weights, bias = self.weights.tolist()
-        terms = (weight * F.log1p(F.greatest(gap, F.lit(0.0))) for weight, gap in zip(weights, below + above, strict=True))
+        inputs = (F.log1p(F.greatest(gap, F.lit(0.0))) for gap in below + above)
+        terms = (weight * value for weight, value in zip(weights, inputs, strict=True))
         return 1 / (1 + F.exp(-sum(terms, F.lit(bias))))
 
 
@@ -71,7 +73,8 @@ def learn_quality(
     """
     require_positive(max_examples=max_examples)
     learned = F.lit(True) if learn_from is None else learn_from
-    measured = materialize(with_features(docs.select("doc_id", learned.alias("learned"), whole_text().alias("text"))), "features")
+    texts = docs.select("doc_id", learned.alias("learned"), whole_text().alias("text"))
+    measured = materialize(with_features(texts), "features")
     unlabelled = measured.rows.where("learned")
     positives = lookup(unlabelled, trusted.select("doc_id").distinct(), ["doc_id"], "left_semi")
     model = _fit(_sample(positives, max_examples), _sample(unlabelled, max_examples), unlabelled)
@@ -99,16 +102,17 @@ def _fit(positives: np.ndarray, unlabelled: np.ndarray, all_unlabelled: DataFram
     good, mixed = blank.inputs(positives), blank.inputs(unlabelled)
 
     # The prior needs trusted documents that its scorer has not seen.
-    scorer = blank._replace(weights=_descend(blank.weights, lambda weights: _contrast_gradient(weights, good[::2], mixed)))
-    prior = _best_bin_prior(_sigmoid(good[1::2] @ scorer.weights), all_unlabelled.select(scorer.score(F.col("features"))))
-    weights = _descend(scorer.weights, lambda weights: _risk_gradient(weights, good, mixed, prior))
+    scorer = blank._replace(weights=_descend(blank.weights, partial(_contrast_gradient, good=good[::2], mixed=mixed)))
+    all_scores = all_unlabelled.select(scorer.score(F.col("features")).alias("score"))
+    prior = _best_bin_prior(_sigmoid(good[1::2] @ scorer.weights), all_scores)
+    weights = _descend(scorer.weights, partial(_risk_gradient, good=good, mixed=mixed, prior=prior))
     return blank._replace(weights=weights, prior=prior)
 
 
 def _best_bin_prior(trusted_scores: np.ndarray, unlabelled_scores: DataFrame) -> float:
     """Above a cutoff that no bad document reaches, the unlabelled share is the prior times the trusted share."""
     score_bin = F.floor(F.col("score") * _SCORE_BINS)
-    bins, counts = zip(*unlabelled_scores.toDF("score").groupBy(score_bin).count().collect(), strict=True)
+    bins, counts = zip(*unlabelled_scores.groupBy(score_bin).count().collect(), strict=True)
     histograms = (
         np.bincount((trusted_scores * _SCORE_BINS).astype(int), minlength=_SCORE_BINS + 1),
         np.bincount(bins, counts, _SCORE_BINS + 1),

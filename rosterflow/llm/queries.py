@@ -13,6 +13,7 @@ from rosterflow.llm.mixing import Mix, cycling_weights, mix_sources
 from rosterflow.llm.quality import learn_quality
 from rosterflow.llm.sharding import ShardTree, assign_shards
 from rosterflow.llm.simhash import simhash_classes
+from rosterflow.llm.spot_matching import spot_classes
 from rosterflow.llm.suffix_dedup import remove_repeated_strings
 from rosterflow.llm.token_files import TokenFormat, read_token_documents, write_token_files
 from rosterflow.sources.tables import on_all_cores
@@ -42,7 +43,7 @@ def corpus_mix(docs: DataFrame) -> Mix:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources, and tell for every document how many of its words the mix takes and what its source should give."""
+    """Mix the sources, and tell for every document how many words are taken and what its source should give."""
     shares = corpus_mix(read_documents(spark, data_dir)).shares
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return shares.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
@@ -117,6 +118,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return guesses.select("doc_id", held_out().alias("held_out"), F.col("language").alias("lang_pred"), "score", "bits")
 
 
+def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose spot signatures are at least 80% alike, directly or through others."""
+    return spot_classes(read_documents(spark, data_dir))
+
+
 def _removal_counts() -> list[Column]:
-    removed_bytes = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    lengths = F.transform("removed", lambda span: span["end"] - span["start"])
+    removed_bytes = F.aggregate(lengths, F.lit(0).cast("bigint"), lambda total, length: total + length)
     return [removed_bytes.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans")]

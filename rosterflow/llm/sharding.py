@@ -9,14 +9,14 @@ time that passes from their fastest slot to their fastest existing shard. This k
 to their weights at every count, and lets one more shard take rows only into itself.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.functions.arrays import constant
+from rosterflow.functions.arrays import constant, let
 from rosterflow.operators.columns import with_columns_once
 from rosterflow.operators.ordering import require_positive
 from rosterflow.operators.running import position, with_running
@@ -41,13 +41,13 @@ class ShardTree:
 
     def shard_of(self, key: Column | str) -> Column:
         """The shard to which a key descends. Null is a key like any other."""
-        return _let(F.xxhash64(F.lit(self.seed), key), self._descend)
+        return let(F.xxhash64(F.lit(self.seed), key), self._descend)
 
     def _descend(self, draw: Column) -> Column:
         regions, racks, shards = self._levels()
 
         def below(level: _Level, parent: Column, delay: Column) -> Column:
-            return _let(parent, lambda node: level.winner(draw, node, delay))
+            return let(parent, lambda node: level.winner(draw, node, delay))
 
         rack_delay = shards.delay(draw, F.lit(0.0))
         region = regions.winner(draw, F.lit(0), racks.delay(draw, rack_delay))
@@ -97,11 +97,6 @@ class _Level(NamedTuple):
         return -F.log(uniform) / F.get(constant(self.weights, "array<double>"), node)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, however often the body names it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def assign_shards(
     docs: DataFrame, tree: ShardTree, key: str = "doc_id", order: Sequence[str] = ("doc_id",)
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, islice
 from math import log2
 
 import xxhash
@@ -111,8 +111,10 @@ def spot_chains(text, anchors, distance=1, length=2):
     words = letter_words(text)
 
     def chains(is_anchor, is_content):
-        followers = ((word, list(filter(is_content, words[at + 1 :]))) for at, word in enumerate(words) if is_anchor(word))
-        return [(bool(after), (word, *after[distance - 1 :: distance][:length])) for word, after in followers]
+        for at in filter(lambda at: is_anchor(words[at]), range(len(words))):
+            later = (words[place] for place in range(at + 1, len(words)))
+            content = list(islice(filter(is_content, later), distance * length))
+            yield bool(content), (words[at], *content[distance - 1 :: distance])
 
     spots = {chain for followed, chain in chains(anchors.__contains__, lambda word: word not in anchors) if followed}
     return spots or {chain for _, chain in chains(bool, bool)}
