@@ -1,8 +1,8 @@
 """From raw documents to a sharded training mix, in five stages.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return the
-columns that they were given. Null texts go in the first stage, repeated rows in the second, and an empty table passes
-through all of them. The operators' docstrings say what else becomes of odd rows.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
+the columns that they were given, whatever these are called. Null and empty texts go in the first stage, repeated rows
+in the second, and an empty table passes through all. The operators' docstrings say what else becomes of odd rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,10 @@ from rosterflow.storage.scratch import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the corpus's languages. Null and letterless texts are in none."""
+    """Keep the documents that are clearly in one of the languages which the ``lang`` column teaches.
+
+    Null and letterless texts are in none, nor is a text on which two languages tie. Without any label, nothing stays.
+    """
     return keep_languages(docs, corpus_languages(docs))
 
 
