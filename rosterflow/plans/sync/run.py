@@ -1,8 +1,8 @@
 """One run of the sync: refill the queue, send a batch, book what happened.
 
 The state folder holds the tables ``queue``, ``id_map``, ``directory`` and ``dead_letters``, and the logs
-``outcomes``, ``runs`` and ``answers``. Refilling and sending each end in one commit, so a run that stops anywhere
-is simply started again. Its progress values are:
+``outcomes``, ``runs``, ``answers`` and ``changes``. Refilling and sending each end in one commit, so a run that stops
+anywhere is simply started again. Its progress values are:
 
 * ``mark``: the log time up to which changes have been queued;
 * ``queue_depth`` and ``last_queue_id``, which spare every run a count of the queue;
@@ -29,7 +29,7 @@ from rosterflow.operators.sync.answers import MAX_ATTEMPTS
 from rosterflow.operators.sync.delivery import ANSWERS
 from rosterflow.operators.sync.directory import directory_changes
 from rosterflow.operators.sync.extract import FIRST_MARK, group_contacts, incremental_extract
-from rosterflow.operators.sync.id_map import id_map_changes
+from rosterflow.operators.sync.id_map import id_map_changes, usable_mappings
 from rosterflow.operators.sync.queue import (
     as_new_rows,
     carry_remote_ids,
@@ -46,7 +46,7 @@ from rosterflow.operators.sync.queue import (
 from rosterflow.operators.sync.reconcile import repairs, sound_mappings
 from rosterflow.operators.sync.reports import outcome_counts, run_summary
 from rosterflow.plans.sync.config import SyncConfig, TableDirectory
-from rosterflow.sources.schemas import DEAD_LETTERS, DIRECTORY_ENTRIES, ID_MAP, OUTCOMES, RUNS, STORED_QUEUE
+from rosterflow.sources.schemas import CHANGE_LOG, DEAD_LETTERS, DIRECTORY_ENTRIES, ID_MAP, OUTCOMES, RUNS, STORED_QUEUE
 from rosterflow.sources.tables import Sources
 from rosterflow.storage.scratch import Saved, concurrently, materialize, read_parts
 from rosterflow.storage.state import Commit, JobState
@@ -87,6 +87,7 @@ def open_sync_state(
         *(partial(commit.adopt, name, schema, *paths.get(name, [])) for name, schema in STATE_TABLES.items()),
     )
     commit.open_log("answers", StructType(list(ANSWERS)).add("run_no", "long"))
+    commit.open_log("changes", CHANGE_LOG)
     commit.open_log("outcomes", OUTCOMES)
     commit.open_log("runs", RUNS)
     commit.finish(
@@ -102,6 +103,15 @@ def open_sync_state(
     return state
 
 
+def start_from_id_map(state: JobState, id_map: DataFrame) -> JobState:
+    """Give a state that has only just been set up the rows of an id map that hold a real id."""
+    if state.version == 1:
+        commit = state.begin()
+        commit.replace("id_map", usable_mappings(id_map))
+        commit.finish()
+    return state
+
+
 def stored_mark(state: JobState) -> datetime:
     """The log time up to which changes have been queued."""
     return datetime.fromisoformat(state.values["mark"])

@@ -20,7 +20,7 @@ from rosterflow.operators.sync.payloads import PROFILE_URL, directory_entries, f
 from rosterflow.operators.sync.queue import classify_actions, last_per_contact
 from rosterflow.plans.defaults import DIRECTORY_URL, REQUESTER, SCOPE
 from rosterflow.plans.sync.config import RemoteDirectory, SyncConfig
-from rosterflow.plans.sync.run import drain_queue, open_sync_state
+from rosterflow.plans.sync.run import drain_queue, open_sync_state, start_from_id_map
 from rosterflow.sources.connectors import Connector, RecordingConnector
 from rosterflow.sources.tables import on_all_cores, read_table, table_path
 from rosterflow.storage.scratch import materialize, scratch_folder
@@ -98,8 +98,8 @@ def deliver_to_live_directory(
     again in the next batch. An outage ends the job with ``DirectoryUnavailable`` and leaves its rows queued. After
     that, or after a stop, the job goes on from the answers that it had stored.
     """
-    tables = {"queue": table_path(data_dir, "sync_queue"), "id_map": table_path(data_dir, "id_map")}
-    state = open_sync_state(spark, state_dir, adopt=tables)
+    state = open_sync_state(spark, state_dir, adopt={"queue": table_path(data_dir, "sync_queue")})
+    start_from_id_map(state, read_table(spark, data_dir, "id_map"))
     drain_queue(state, SyncConfig(endpoint.scope, None, max_processed, target=RemoteDirectory(endpoint, connect)), now)
     return state.history("answers")
 

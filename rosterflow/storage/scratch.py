@@ -31,7 +31,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         shared = _local_folder()
     return f"{shared.rstrip('/')}/{label}-{uuid4().hex}"

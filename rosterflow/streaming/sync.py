@@ -16,8 +16,7 @@ from rosterflow.operators.sync.extract import changed_since
 from rosterflow.operators.sync.id_map import usable_mappings
 from rosterflow.plans.defaults import MARK, NOW, SCOPE, SYNCED_GROUPS
 from rosterflow.plans.sync.config import SyncConfig, TableDirectory
-from rosterflow.plans.sync.run import open_sync_state, refill_queue, send_batch
-from rosterflow.sources.schemas import CHANGE_LOG
+from rosterflow.plans.sync.run import open_sync_state, refill_queue, send_batch, start_from_id_map
 from rosterflow.sources.tables import Location, read_table, scan_sources
 from rosterflow.storage.state import JobState
 from rosterflow.streaming.backfill import BATCHES, backfill
@@ -62,12 +61,7 @@ def _sync_stored_log(
     spark: SparkSession, data_dir: str, state_dir: str | None, config: SyncConfig, mark: datetime, batches: int
 ) -> JobState:
     """Stream a folder's change log through the sync, starting from the real ids in the folder's id map."""
-    state = open_sync_state(spark, state_dir, mark)
-    if state.version == 1:
-        commit = state.begin()
-        commit.replace("id_map", usable_mappings(read_table(spark, data_dir, "id_map")))
-        commit.open_log("changes", CHANGE_LOG)
-        commit.finish()
+    state = start_from_id_map(open_sync_state(spark, state_dir, mark), read_table(spark, data_dir, "id_map"))
     config = replace(config, target=TableDirectory(upsert=True))
     job = partial(
         follow_change_log, location=data_dir, state_dir=state.folder, config=config, since=mark, clock=lambda: NOW
