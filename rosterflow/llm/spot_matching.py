@@ -40,12 +40,12 @@ def spot_classes(docs: DataFrame, threshold: float = 0.8, rule: SpotRule = SpotR
     copies = members.where("key <> node").select(F.col("key").alias("node"))
     index = materialize(_pruned_index(sets.join(copies, "node", "left_anti"), threshold), "spot-index").rows
 
-    firsts = index.groupBy(*_LIST).agg(F.min("node").alias("other"))
+    firsts = materialize(index.groupBy(*_LIST).agg(F.min("node").alias("other")), "spot-firsts").rows
     stars = _alike(lookup(index, firsts, _LIST), sets, threshold)
     links = stars.union(_alike(_unsettled_pairs(_with_component(index, stars)), sets, threshold))
 
     classes = _with_component(members, links)
-    names = classes.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    names = materialize(classes.groupBy("component").agg(F.min("doc_id").alias("class_id")), "spot-names").rows
     return lookup(classes, names, ["component"]).select("doc_id", "class_id")
 
 
