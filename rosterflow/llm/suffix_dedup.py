@@ -25,7 +25,7 @@ from rosterflow.llm.spans import cut_spans
 from rosterflow.llm.string_merge import front_decode, merge_runs
 from rosterflow.llm.suffix_selection import choose_suffixes, chosen_suffixes, longest_stretch
 from rosterflow.llm.texts import Texts, text_slices
-from rosterflow.llm.vectors import GOLDEN, group_min, hash_ranges, in_blocks, members_by_group, offsets
+from rosterflow.llm.vectors import GOLDEN, group_min, hash_short_ranges, in_blocks, members_by_group, offsets
 from rosterflow.storage.scratch import materialize
 
 # There is one bucket of anchors, and one part of the suffix array, for so many bytes of the corpus.
@@ -53,7 +53,7 @@ class _Parts(NamedTuple):
         ranges = np.searchsorted(self.splitters, strings.view(f"S{width}").ravel())
         if self.lanes == 1:
             return ranges
-        draws = hash_ranges(strings.ravel(), np.arange(count) * width, np.full(count, width))
+        draws = hash_short_ranges(strings.ravel(), np.arange(count) * width, np.full(count, width))
         return ranges * self.lanes + (draws % self.lanes).astype(np.int64)
 
     @property
@@ -69,8 +69,8 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     order. Strings may overlap, never cross documents, and are judged on the input rather than on what is left.
     ``removed`` lists the maximal spans. ``kept`` is binary, since a span can end inside a character.
 
-    Null and shorter texts lose nothing, nor does a text for repeating itself. Of repeated rows the first keeps its text,
-    rows without an id come last, other columns are ignored and an empty table gives no rows.
+    Null and shorter texts lose nothing, nor does a text for repeating itself. Of repeated rows the first keeps its
+    text, rows without an id come last, other columns are ignored and an empty table gives no rows.
     """
     if not 16 <= min_bytes <= 160:
         raise ValueError(f"min_bytes must be 16 to 160, not {min_bytes}")
@@ -106,7 +106,8 @@ def _sample_splitters(documents: DataFrame, window: int, total_bytes: int, n_par
     stride = total_bytes // wanted + 1
     first, size = F.pmod(F.xxhash64("key"), F.lit(stride)) + 1, F.octet_length("text").cast("bigint")
     data = documents.where(first <= size).withColumn("data", F.col("text").cast("binary"))
-    suffixes = F.transform(F.sequence(first, size, F.lit(stride)), lambda at: F.substring("data", at.cast("int"), window))
+    places = F.sequence(first, size, F.lit(stride)).cast("array<int>")
+    suffixes = F.transform(places, lambda place: F.substring("data", place, window))
     sample = np.sort(np.array([bytes(row[0]) for row in data.select(F.explode(suffixes)).collect()], f"S{window}"))
     return _Parts(np.unique(sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]), -(-n_parts // ranges))
 
@@ -129,7 +130,8 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], window: int, parts: _Parts)
         repeats = repeats[np.lexsort((repeats["start"], repeats["key"]))]
         anywhere = (repeats["key"].view(np.uint64) * GOLDEN >> 32) % parts.total
         pieces = {-1 - part: pack(repeats[rows]) for part, rows in members_by_group(anywhere)}
-        pieces |= {part: _front_code(suffixes[rows], strings[rows]) for part, rows in members_by_group(parts.of(strings))}
+        for part, rows in members_by_group(parts.of(strings)):
+            pieces[part] = _front_code(suffixes[rows], strings[rows])
         yield pa.record_batch({"part": list(pieces), "piece": list(pieces.values())})
 
 
@@ -137,7 +139,7 @@ def _gather(batch: pa.RecordBatch, window: int) -> Iterator[tuple[np.ndarray, np
     """The chosen suffixes, and their bytes as rows of equal width that are filled up with the closing byte."""
     width = longest_stretch(window) + 1
     texts, keys = Texts(batch["text"], bytes(width)), batch["key"].to_numpy()
-    chosen = chosen_suffixes(batch["chosen"], window)
+    chosen = chosen_suffixes(batch["chosen"])
     portion = max(SUFFIXES_PER_RUN // 8, 1)
     for at in range(0, len(chosen[0]), portion):
         rows, starts, depths = (column[at : at + portion] for column in chosen)

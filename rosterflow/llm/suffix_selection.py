@@ -1,13 +1,13 @@
 """Choosing the few suffixes that have to be sorted to find every string that two documents share.
 
 Every window of the sought length picks an *anchor*, a shorter string inside it, by its content alone (the
-mod-minimizer of Groot Koerkamp and Pibiri, 2024). Consecutive windows with the same anchor make up a *stretch*.
-Equal windows have equal anchors, which leaves three cases:
+mod-minimizer of Groot Koerkamp and Pibiri, 2024). Consecutive windows with the same anchor make up a *stretch*, and
+those at a similar distance from the anchor have a longer *core* in common. Equal windows have equal anchors and cores.
 
-- The anchor occurs in one document only. No window of the stretch can repeat, and no suffix is needed.
-- All stretches with the anchor are alike, or an earlier document has one like this. The stretch's first suffix,
-  compared over the whole stretch, stands for all its windows.
-- Otherwise the suffix of every window is needed as well.
+- If another document has the same stretch, its first suffix, compared over the whole stretch, stands for all windows.
+- Of equal stretches, those of the earliest document must also meet stretches that are only partly equal. They need the
+  suffix of every window whose core occurs in such a stretch of another document.
+- No other suffix can show a repeat that these do not.
 
 Hashes only choose suffixes here. What is removed is decided by comparing their bytes.
 """
@@ -30,7 +30,7 @@ from rosterflow.llm.vectors import (
     group_any,
     group_ids,
     group_min,
-    hash_ranges,
+    hash_short_ranges,
     in_blocks,
     members_by_group,
     sliding_min,
@@ -38,16 +38,22 @@ from rosterflow.llm.vectors import (
 
 # The most stretches that a task compares among themselves before the shuffle.
 STRETCHES_PER_BLOCK = 600_000
+# An anchor that occurs more often than this in a block is sent on for one document only.
+CROWD = 8
 # Anchors are found in tiles of this many windows, so that a position fits beside a hash in one number.
-TILE = 1 << 17
-_POSITION_BITS = 18
+TILE = 1 << 15
+_POSITION_BITS = 16
+_CORES = 4
 
+# ``lead`` is the distance from the start to the anchor, and ``cores`` holds a one-byte hash of each core.
 _STRETCH = np.dtype(
-    [("anchor", "u8"), ("content", "u8"), ("key", "i8"), ("start", "i4"), ("length", "u1"), ("flags", "u1")]
+    {
+        "names": ["anchor", "content", "key", "start", "length", "lead", "cores", "flags"],
+        "formats": ["u8", "u8", "i8", "i4", "u1", "u1", f"{_CORES}u1", "u1"],
+    }
 )
-# Flags: the anchor occurs in several documents; it occurs in different stretches; all windows are needed; the
-# stretch has been judged and only passes through.
-_SHARED, _VARIED, _EVERY_WINDOW, _JUDGED = (np.uint8(1 << bit) for bit in range(4))
+# Flags of crowded anchors: the whole stretch is needed; all its windows are needed; it only passes through its bucket.
+_WHOLE, _WINDOWS, _JUDGED = (np.uint8(1 << bit) for bit in range(3))
 
 
 def longest_stretch(window: int) -> int:
@@ -60,17 +66,22 @@ def choose_suffixes(documents: DataFrame, window: int, buckets: int) -> DataFram
     # In a fixed order, a retried task forms the same blocks and sends every stretch to the same bucket.
     ordered = documents.select("key", "text").sortWithinPartitions("key")
     dealt = ordered.mapInArrow(partial(_deal, window=window, buckets=buckets), "bucket bigint, stretches binary")
-    chosen = dealt.groupBy("bucket").applyInArrow(_choose, "key bigint, code bigint")
+    chosen = dealt.groupBy("bucket").applyInArrow(lambda bucket: _choose(bucket, window), "key bigint, code bigint")
     return chosen.groupBy("key").agg(F.sort_array(F.collect_list("code")).alias("chosen"))
 
 
-def chosen_suffixes(chosen: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def chosen_suffixes(chosen: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each suffix in a ``chosen`` column: its row, where it starts and over how many bytes it is compared."""
     codes = chosen.flatten().to_numpy()
     rows = np.repeat(np.arange(len(chosen)), chosen.value_lengths().fill_null(0).to_numpy())
-    starts, lengths, every_window = codes >> 9, (codes >> 1) & 0xFF, codes & 1 == 1
-    stretch, step = expand(1 + np.where(every_window & (lengths > window), lengths - window + 1, 0))
-    return rows[stretch], starts[stretch] + np.maximum(step - 1, 0), np.where(step == 0, lengths[stretch], window)
+    code, step = expand(codes & 0xFF)
+    return rows[code], (codes[code] >> 16) + step, (codes[code] >> 8) & 0xFF
+
+
+def _coded(keys: np.ndarray, starts: np.ndarray, depths: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """Rows that each stand for ``count`` consecutive suffixes, if that is any."""
+    codes = starts.astype(np.int64) << 16 | depths.astype(np.int64) << 8 | counts
+    return pa.table({"key": keys[counts > 0], "code": codes[counts > 0]})
 
 
 def _anchor_choices(window: int) -> int:
@@ -78,24 +89,13 @@ def _anchor_choices(window: int) -> int:
     return (window - 7) // 2
 
 
-def _deal(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Send stretches to the bucket of their anchor, but from only one document per anchor and block.
-
-    Those of later documents can be judged on the spot, and go to any bucket. A common passage thus crowds none.
-    """
-    found = (tile for batch in text_slices(batches) for tile in _stretches(batch, window, buckets))
-    for block in in_blocks(found, STRETCHES_PER_BLOCK):
-        stretches = np.concatenate(block)
-        stretches["flags"], is_later = _judge(stretches)
-        stretches["flags"] |= is_later * _JUDGED
-        anywhere = (stretches["key"].view(np.uint64) * GOLDEN >> 32) % buckets
-        stretches["anchor"][is_later], stretches["content"][is_later] = anywhere[is_later] << 32, 0
-        dealt = {bucket: pack(stretches[rows]) for bucket, rows in members_by_group(stretches["anchor"] >> 32)}
-        yield pa.record_batch({"bucket": list(dealt), "stretches": list(dealt.values())})
+def _windows_per_core(window: int) -> int:
+    return -(-_anchor_choices(window) // _CORES)
 
 
 def _stretches(batch: pa.RecordBatch, window: int, buckets: int) -> Iterator[np.ndarray]:
-    texts, keys, choices = Texts(batch["text"]), batch["key"].to_numpy(), _anchor_choices(window)
+    texts, keys = Texts(batch["text"]), batch["key"].to_numpy()
+    choices, per_core = _anchor_choices(window), _windows_per_core(window)
     fits = np.ones(len(texts.data), bool)
     owner, step = expand(np.minimum(np.diff(texts.bounds), window))
     fits[texts.ends[owner] - step] = False
@@ -104,37 +104,73 @@ def _stretches(batch: pa.RecordBatch, window: int, buckets: int) -> Iterator[np.
         data, windows = texts.data[base : base + TILE + window], np.flatnonzero(fits[base : base + TILE])
         if not len(windows):
             continue
-        ranks = (eight_bytes(data) * GOLDEN >> _POSITION_BITS << _POSITION_BITS) | np.arange(len(data), dtype=np.uint64)
+        draws = eight_bytes(data) * GOLDEN
+        ranks = (draws >> _POSITION_BITS << _POSITION_BITS) | np.arange(len(data), dtype=np.uint64)
         lowest = (sliding_min(ranks, 2 * choices)[windows] & ((1 << _POSITION_BITS) - 1)).view(np.int64)
         anchors = np.where(lowest - windows < choices, lowest, lowest - choices)
-        opens = changes(anchors)
-        starts = windows[opens]
-        lengths = windows[np.roll(opens, -1)] - starts + window
+        firsts = np.flatnonzero(changes(anchors))
+        starts, anchors = windows[firsts], anchors[firsts]
+        lengths, owners = np.diff(firsts, append=len(windows)) + window - 1, texts.owners(base + starts)
 
-        anchor = hash_ranges(data, anchors[opens], np.full(len(starts), choices + 8))
-        owners = texts.owners(base + starts)
+        anchor_hashes = hash_short_ranges(data, anchors, np.full(len(starts), choices + 8))
+        cores = anchors[:, None] - per_core * np.arange(_CORES)
+        head, tail = (draws.take(cores + offset, mode="clip") for offset in (0, window - per_core + 1 - 8))
         stretches = np.zeros(len(starts), _STRETCH)
-        stretches["anchor"] = ((anchor >> 32) % buckets << 32) | (anchor & 0xFFFFFFFF)
-        stretches["content"], stretches["length"] = hash_ranges(data, starts, lengths), lengths
+        stretches["anchor"] = ((anchor_hashes >> 32) % buckets << 32) | (anchor_hashes & 0xFFFFFFFF)
+        stretches["content"] = hash_short_ranges(data, starts, lengths)
+        stretches["cores"] = (head * GOLDEN + tail) >> 56
         stretches["key"], stretches["start"] = keys[owners], base + starts - texts.starts[owners]
+        stretches["length"], stretches["lead"] = lengths, anchors - starts
         yield stretches
 
 
-def _judge(stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The stretches' flags by what they show together, and whether each has its anchor in an earlier document."""
-    anchors, keys, contents, flags = group_ids(stretches["anchor"]), *(stretches[f] for f in ("key", "content", "flags"))
-    is_later = keys > group_min(anchors, keys)
-    shared = group_any(anchors, is_later | (flags & _SHARED > 0))
-    varied = group_any(anchors, (contents != group_min(anchors, contents)) | (flags & _VARIED > 0))
-    every_window = shared & varied
-    every_window[every_window] = keys[every_window] == group_min(group_ids(contents[every_window]), keys[every_window])
-    return shared * _SHARED | varied * _VARIED | every_window * _EVERY_WINDOW, is_later
+def _deal(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Send the stretches to the bucket of their anchor. Those judged on the spot go anywhere, and so crowd none."""
+    found = (tile for batch in text_slices(batches) for tile in _stretches(batch, window, buckets))
+    for block in in_blocks(found, STRETCHES_PER_BLOCK):
+        stretches = np.concatenate(block)
+        anchors = group_ids(stretches["anchor"])
+        crowded = np.flatnonzero(np.bincount(anchors)[anchors] > CROWD)
+        stretches["flags"][crowded] = _judge_crowd(stretches[crowded])
+        judged = np.flatnonzero(stretches["flags"] & _JUDGED)
+        anywhere = (stretches["key"][judged].view(np.uint64) * GOLDEN >> 32) % buckets
+        stretches["anchor"][judged], stretches["content"][judged], stretches["cores"][judged] = anywhere << 32, 0, 0
+        dealt = {bucket: pack(stretches.take(rows)) for bucket, rows in members_by_group(stretches["anchor"] >> 32)}
+        yield pa.record_batch({"bucket": list(dealt), "stretches": list(dealt.values())})
+
+
+def _judge_crowd(stretches: np.ndarray) -> np.ndarray:
+    """Flags that settle all but each anchor's earliest document, and make that one speak for the others."""
+    anchors, keys, contents = group_ids(stretches["anchor"]), stretches["key"], stretches["content"]
+    shared, is_later = _varies(anchors, keys), keys > group_min(anchors, keys)
+    partly_equal = shared & _varies(anchors, contents) & (keys == group_min(group_ids(contents), keys))
+    return shared * _WHOLE | partly_equal * _WINDOWS | is_later * _JUDGED
 
 
-def _choose(bucket: pa.Table) -> pa.Table:
+def _choose(bucket: pa.Table, window: int) -> pa.Table:
     stretches = np.concatenate([unpack(packed.as_py(), _STRETCH)[0] for packed in bucket["stretches"]])
-    is_open = stretches["flags"] & _JUDGED == 0
-    stretches["flags"][is_open] = _judge(stretches[is_open])[0]
-    chosen = stretches[stretches["flags"] & _SHARED > 0]
-    starts, lengths = chosen["start"].astype(np.int64), chosen["length"].astype(np.int64)
-    return pa.table({"key": chosen["key"].copy(), "code": starts << 9 | lengths << 1 | (chosen["flags"] & _EVERY_WINDOW > 0)})
+    judged = np.flatnonzero(stretches["flags"] & _JUDGED)
+    # Giving each an anchor and a content of its own leaves the decision to its flags.
+    stretches["anchor"][judged] = stretches["content"][judged] = ~judged.astype(np.uint64)
+    anchors = group_ids(stretches["anchor"])
+    stretches = stretches.compress(_varies(anchors, stretches["key"]) | group_any(anchors, stretches["flags"] > 0))
+
+    anchors, contents, keys = group_ids(stretches["anchor"]), group_ids(stretches["content"]), stretches["key"]
+    whole, all_windows = (group_any(anchors, stretches["flags"] & flag > 0) for flag in (_WHOLE, _WINDOWS))
+    chosen = [_coded(keys, stretches["start"], stretches["length"], whole | _varies(contents, keys))]
+
+    is_earliest, per_core = keys == group_min(contents, keys), _windows_per_core(window)
+    for core in range(_CORES):
+        cores = group_ids(anchors << 8 | stretches["cores"][:, core])
+        needed = is_earliest & (all_windows | (_varies(cores, contents) & _varies(cores, keys)))
+        last = stretches["lead"].astype(np.int64) - core * per_core
+        first, last = np.maximum(last - per_core + 1, 0), np.minimum(last, stretches["length"] - window)
+        chosen.append(_coded(keys, stretches["start"] + first, np.full(len(keys), window), needed * (last - first + 1)))
+    return pa.concat_tables(chosen)
+
+
+def _varies(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For every member, whether its group holds different values."""
+    sample = np.empty_like(values)
+    sample[groups] = values
+    return group_any(groups, values != sample[groups])

@@ -5,6 +5,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 T = TypeVar("T")
 
@@ -37,6 +38,16 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return scramble(np.add.reduceat(terms, bounds[:-1]) + lengths.astype(np.uint64))
 
 
+def hash_short_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Another 64-bit hash of ranges. It pads all of them to the longest, and is much faster if that one is short."""
+    width = -(-int(lengths.max()) // 8) * 8
+    rows = sliding_window_view(np.concatenate([data, np.zeros(width, np.uint8)]), width)[starts].view("<u8")
+    rows &= (np.tri(width + 1, width, -1, np.uint8) * 0xFF).view("<u8")[lengths]
+    # Padding is 0, which scrambles to 0 and so adds nothing.
+    factors = scramble(np.arange(1, width // 8 + 1, dtype=np.uint64)) | 1
+    return scramble(scramble(rows) @ factors + lengths.astype(np.uint64))
+
+
 def offsets(counts: np.ndarray) -> np.ndarray:
     """Where consecutive groups of these sizes begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
@@ -85,8 +96,8 @@ def group_any(groups: np.ndarray, flags: np.ndarray) -> np.ndarray:
 
 
 def members_by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Every group that occurs, with the rising indexes of its members."""
-    order = np.argsort(groups, kind="stable")
+    """Every group number, none of them negative, with the rising indexes of its members."""
+    order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
     firsts = np.flatnonzero(changes(groups[order]))
     return zip(groups[order[firsts]].tolist(), np.split(order, firsts)[1:], strict=True)
 
