@@ -4,6 +4,7 @@
 2. Each task sorts its suffixes into runs, cuts the runs at sampled splitters and sends the pieces front-coded.
 3. The pieces of each range are merged by a loser tree, which yields that part of the suffix array together with the
    common prefixes of neighbours. Neighbours that agree to their full depth are occurrences of one string.
+   A very large sort merges and cuts its runs again on the way, as :mod:`exchange` describes.
 
 The sort follows Bingmann, Sanders and Schimek, "Communication-Efficient String Sorting" (2020).
 """
@@ -20,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.llm.corpus import keyed, shuffle_partitions
-from rosterflow.llm.packing import pack, unpack
+from rosterflow.llm.exchange import Hop, exchange, pack, unpack
 from rosterflow.llm.spans import cut_spans
-from rosterflow.llm.string_merge import front_decode, merge_runs
+from rosterflow.llm.string_merge import Entry, front_decode, merge_runs
 from rosterflow.llm.suffix_selection import choose_suffixes, chosen_suffixes, longest_stretch
 from rosterflow.llm.texts import Texts, text_slices
-from rosterflow.llm.vectors import GOLDEN, group_min, hash_short_ranges, in_blocks, members_by_group, offsets
+from rosterflow.llm.vectors import group_min, hash_short_ranges, in_blocks, offsets
 from rosterflow.storage.scratch import materialize
 
 # There is one bucket of anchors, and one part of the suffix array, for so many bytes of the corpus.
@@ -42,10 +43,11 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class _Parts(NamedTuple):
-    """How the suffix array is divided among tasks."""
+    """How the suffix array is divided among tasks. Suffixes are held as rows of ``width`` bytes."""
 
     splitters: np.ndarray
     lanes: int
+    width: int
 
     def of(self, strings: np.ndarray) -> np.ndarray:
         """The part for each row of bytes. Equal rows share a part."""
@@ -81,11 +83,9 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     with _freeing_shuffle_files(docs.sparkSession):
         chosen = materialize(choose_suffixes(documents, min_bytes, n_parts), "suffixes").rows
 
-    sort = partial(_sorted_runs, window=min_bytes, parts=parts)
-    # In a fixed order, a retried task forms the same runs and sends every suffix to the same part.
-    marked = documents.join(chosen, "key", "left").sortWithinPartitions("key")
-    pieces = marked.mapInArrow(sort, "part bigint, piece binary")
-    return cut_spans(documents, pieces.groupBy("part").applyInArrow(_repeats, "key bigint, start int, end int"))
+    sort, relay = partial(_sort_runs, parts=parts), partial(_merge_and_send, parts=parts)
+    marked = documents.join(chosen, "key", "left")
+    return cut_spans(documents, exchange(marked, parts.total, sort, relay, _repeats, "key bigint, start int, end int"))
 
 
 @contextmanager
@@ -109,35 +109,37 @@ def _sample_splitters(documents: DataFrame, window: int, total_bytes: int, n_par
     places = F.sequence(first, size, F.lit(stride)).cast("array<int>")
     suffixes = F.transform(places, lambda place: F.substring("data", place, window))
     sample = np.sort(np.array([bytes(row[0]) for row in data.select(F.explode(suffixes)).collect()], f"S{window}"))
-    return _Parts(np.unique(sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]), -(-n_parts // ranges))
+    splitters = np.unique(sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE])
+    return _Parts(splitters, -(-n_parts // ranges), longest_stretch(window) + 1)
 
 
-def _sorted_runs(batches: Iterator[pa.RecordBatch], window: int, parts: _Parts) -> Iterator[pa.RecordBatch]:
-    """The pieces of this task's runs.
-
-    Of equal strings in a run only those of the first document are sent on to be merged, so a common string crowds no
-    part. The others are already known to be repeats, and travel without their bytes under negative part numbers.
-    """
-    gathered = (some for batch in text_slices(batches) for some in _gather(batch, window))
+def _sort_runs(batches: Iterator[pa.RecordBatch], hop: Hop, parts: _Parts) -> Iterator[pa.Table]:
+    gathered = (some for batch in text_slices(batches) for some in _gather(batch, parts.width))
     for block in in_blocks(gathered, SUFFIXES_PER_RUN, lambda some: len(some[0])):
         suffixes, strings = (np.concatenate(columns) for columns in zip(*block, strict=True))
         block.clear()
-        order = np.argsort(strings.view(f"S{strings.shape[1]}").ravel())
-        suffixes, strings = suffixes[order], strings[order]
-        is_repeat = _is_repeat(suffixes, _common_prefixes(strings, suffixes["depth"]))
+        order = np.argsort(strings.view(f"S{parts.width}").ravel())
+        suffixes, strings = suffixes.take(order), strings.take(order, axis=0)
+        yield _send_run(suffixes, strings, hop, parts)
+
+
+def _send_run(suffixes: np.ndarray, strings: np.ndarray, hop: Hop, parts: _Parts) -> pa.Table:
+    """Cut a sorted run into front-coded pieces.
+
+    Of equal strings only those of the first document are sent on to be merged, so a common string crowds no part.
+    The others are already known to be repeats, and travel without their bytes.
+    """
+    is_repeat = _is_repeat(suffixes, _common_prefixes(strings, suffixes["depth"]))
+    repeats, firsts = suffixes.compress(is_repeat), np.flatnonzero(~is_repeat)
 
-        repeats, suffixes, strings = suffixes[is_repeat], suffixes[~is_repeat], strings[~is_repeat]
-        repeats = repeats[np.lexsort((repeats["start"], repeats["key"]))]
-        anywhere = (repeats["key"].view(np.uint64) * GOLDEN >> 32) % parts.total
-        pieces = {-1 - part: pack(repeats[rows]) for part, rows in members_by_group(anywhere)}
-        for part, rows in members_by_group(parts.of(strings)):
-            pieces[part] = _front_code(suffixes[rows], strings[rows])
-        yield pa.record_batch({"part": list(pieces), "piece": list(pieces.values())})
+    def piece(rows: np.ndarray) -> bytes:
+        return _front_code(suffixes.take(firsts[rows]), strings.take(firsts[rows], axis=0))
 
+    return hop.send(parts.of(strings)[firsts], piece, repeats.take(np.lexsort((repeats["start"], repeats["key"]))))
 
-def _gather(batch: pa.RecordBatch, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+
+def _gather(batch: pa.RecordBatch, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The chosen suffixes, and their bytes as rows of equal width that are filled up with the closing byte."""
-    width = longest_stretch(window) + 1
     texts, keys = Texts(batch["text"], bytes(width)), batch["key"].to_numpy()
     chosen = chosen_suffixes(batch["chosen"])
     portion = max(SUFFIXES_PER_RUN // 8, 1)
@@ -171,18 +173,32 @@ def _front_code(suffixes: np.ndarray, strings: np.ndarray) -> bytes:
     return pack(suffixes, strings[in_tail].tobytes())
 
 
-def _repeats(part: pa.Table) -> pa.Table:
+def _merged(pieces: list[bytes]) -> tuple[np.ndarray, Iterator[Entry]]:
+    """The pieces' suffixes as they came, and their strings in sorted order, each labelled with its suffix's index."""
+    unpacked = [unpack(piece, _SUFFIX) for piece in pieces]
+    firsts = offsets([len(some) for some, _ in unpacked])[:-1].tolist()
+    runs = [
+        front_decode(some["shared"].tobytes(), (some["depth"] + 1).tobytes(), tails, first)
+        for (some, tails), first in zip(unpacked, firsts, strict=True)
+    ]
+    return np.concatenate([some for some, _ in unpacked]), merge_runs(runs)
+
+
+def _merge_and_send(pieces: list[bytes], hop: Hop, parts: _Parts) -> pa.Table:
+    suffixes, merged = _merged(pieces)
+    order, strings, filler = [], bytearray(), bytes([_CLOSING])
+    for _, string, index in merged:
+        order.append(index)
+        strings += string.ljust(parts.width, filler)
+    return _send_run(suffixes.take(order), np.frombuffer(strings, np.uint8).reshape(-1, parts.width), hop, parts)
+
+
+def _repeats(pieces: list[bytes], are_repeats: bool) -> pa.Table:
     """The spans of the repeats among one part's suffixes."""
-    pieces = [unpack(piece.as_py(), _SUFFIX) for piece in part["piece"]]
-    suffixes = np.concatenate([some for some, _ in pieces])
-    if part["part"][0].as_py() >= 0:
-        firsts = offsets([len(some) for some, _ in pieces])[:-1].tolist()
-        runs = [
-            front_decode(some["shared"].tobytes(), (some["depth"] + 1).tobytes(), tails, first)
-            for (some, tails), first in zip(pieces, firsts, strict=True)
-        ]
-        merged = np.fromiter((index << 8 | shared for shared, _, index in merge_runs(runs)), np.int64, len(suffixes))
-        suffixes = suffixes[merged >> 8]
-        suffixes = suffixes[_is_repeat(suffixes, merged & 0xFF)]
+    suffixes, merged = _merged(pieces)
+    if not are_repeats:
+        ranked = np.fromiter((index << 8 | shared for shared, _, index in merged), np.int64, len(suffixes))
+        suffixes = suffixes.take(ranked >> 8)
+        suffixes = suffixes.compress(_is_repeat(suffixes, ranked & 0xFF))
     starts = suffixes["start"].copy()
     return pa.table({"key": suffixes["key"].copy(), "start": starts, "end": starts + suffixes["depth"]})

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.packing import pack, unpack
+from rosterflow.llm.exchange import Hop, exchange, pack, unpack
 from rosterflow.llm.texts import Texts, text_slices
 from rosterflow.llm.vectors import (
     GOLDEN,
@@ -52,7 +52,7 @@ _STRETCH = np.dtype(
         "formats": ["u8", "u8", "i8", "i4", "u1", "u1", f"{_CORES}u1", "u1"],
     }
 )
-# Flags of crowded anchors: the whole stretch is needed; all its windows are needed; it only passes through its bucket.
+# Flags of crowded anchors: the whole stretch is needed; all its windows are needed; nothing else can change that.
 _WHOLE, _WINDOWS, _JUDGED = (np.uint8(1 << bit) for bit in range(3))
 
 
@@ -63,10 +63,8 @@ def longest_stretch(window: int) -> int:
 
 def choose_suffixes(documents: DataFrame, window: int, buckets: int) -> DataFrame:
     """``(key, chosen)`` for the keyed documents in which anything could repeat. :func:`chosen_suffixes` reads it."""
-    # In a fixed order, a retried task forms the same blocks and sends every stretch to the same bucket.
-    ordered = documents.select("key", "text").sortWithinPartitions("key")
-    dealt = ordered.mapInArrow(partial(_deal, window=window, buckets=buckets), "bucket bigint, stretches binary")
-    chosen = dealt.groupBy("bucket").applyInArrow(lambda bucket: _choose(bucket, window), "key bigint, code bigint")
+    start, finish = partial(_start, window=window, buckets=buckets), partial(_choose, window=window)
+    chosen = exchange(documents.select("key", "text"), buckets, start, _relay, finish, "key bigint, code bigint")
     return chosen.groupBy("key").agg(F.sort_array(F.collect_list("code")).alias("chosen"))
 
 
@@ -124,39 +122,54 @@ def _stretches(batch: pa.RecordBatch, window: int, buckets: int) -> Iterator[np.
         yield stretches
 
 
-def _deal(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Send the stretches to the bucket of their anchor. Those judged on the spot go anywhere, and so crowd none."""
+def _start(batches: Iterator[pa.RecordBatch], hop: Hop, window: int, buckets: int) -> Iterator[pa.Table]:
     found = (tile for batch in text_slices(batches) for tile in _stretches(batch, window, buckets))
     for block in in_blocks(found, STRETCHES_PER_BLOCK):
-        stretches = np.concatenate(block)
-        anchors = group_ids(stretches["anchor"])
-        crowded = np.flatnonzero(np.bincount(anchors)[anchors] > CROWD)
-        stretches["flags"][crowded] = _judge_crowd(stretches[crowded])
-        judged = np.flatnonzero(stretches["flags"] & _JUDGED)
-        anywhere = (stretches["key"][judged].view(np.uint64) * GOLDEN >> 32) % buckets
-        stretches["anchor"][judged], stretches["content"][judged], stretches["cores"][judged] = anywhere << 32, 0, 0
-        dealt = {bucket: pack(stretches.take(rows)) for bucket, rows in members_by_group(stretches["anchor"] >> 32)}
-        yield pa.record_batch({"bucket": list(dealt), "stretches": list(dealt.values())})
+        yield _send(np.concatenate(block), hop)
+
+
+def _relay(pieces: list[bytes], hop: Hop) -> pa.Table:
+    return _send(_received(pieces), hop)
+
+
+def _received(pieces: list[bytes]) -> np.ndarray:
+    return np.concatenate([unpack(piece, _STRETCH)[0] for piece in pieces])
+
+
+def _send(stretches: np.ndarray, hop: Hop) -> pa.Table:
+    """Send the stretches towards the bucket of their anchor, but for those that can be judged on the spot."""
+    anchors = group_ids(stretches["anchor"])
+    crowded = np.flatnonzero(np.bincount(anchors)[anchors] > CROWD)
+    stretches["flags"][crowded] = _judge_crowd(stretches.take(crowded))
+    is_judged = stretches["flags"] & _JUDGED > 0
+    judged, others = stretches.compress(is_judged), stretches.compress(~is_judged)
+    judged["anchor"] = judged["content"] = judged["cores"] = 0
+    return hop.send(others["anchor"] >> 32, lambda rows: pack(others.take(rows)), judged)
 
 
 def _judge_crowd(stretches: np.ndarray) -> np.ndarray:
     """Flags that settle all but each anchor's earliest document, and make that one speak for the others."""
     anchors, keys, contents = group_ids(stretches["anchor"]), stretches["key"], stretches["content"]
-    shared, is_later = _varies(anchors, keys), keys > group_min(anchors, keys)
-    partly_equal = shared & _varies(anchors, contents) & (keys == group_min(group_ids(contents), keys))
-    return shared * _WHOLE | partly_equal * _WINDOWS | is_later * _JUDGED
+    was_shared, was_varied = _flagged(anchors, stretches)
+    shared, varied = was_shared | _varies(anchors, keys), was_varied | _varies(anchors, contents)
+    partly_equal = shared & varied & (keys == group_min(group_ids(contents), keys))
+    return shared * _WHOLE | partly_equal * _WINDOWS | (keys > group_min(anchors, keys)) * _JUDGED
+
+
+def _flagged(anchors: np.ndarray, stretches: np.ndarray) -> list[np.ndarray]:
+    return [group_any(anchors, stretches["flags"] & flag > 0) for flag in (_WHOLE, _WINDOWS)]
 
 
-def _choose(bucket: pa.Table, window: int) -> pa.Table:
-    stretches = np.concatenate([unpack(packed.as_py(), _STRETCH)[0] for packed in bucket["stretches"]])
-    judged = np.flatnonzero(stretches["flags"] & _JUDGED)
-    # Giving each an anchor and a content of its own leaves the decision to its flags.
-    stretches["anchor"][judged] = stretches["content"][judged] = ~judged.astype(np.uint64)
+def _choose(pieces: list[bytes], are_judged: bool, window: int) -> pa.Table:
+    stretches = _received(pieces)
+    if are_judged:
+        # Giving each an anchor and a content of its own leaves the decision to its flags.
+        stretches["anchor"] = stretches["content"] = np.arange(len(stretches))
     anchors = group_ids(stretches["anchor"])
     stretches = stretches.compress(_varies(anchors, stretches["key"]) | group_any(anchors, stretches["flags"] > 0))
 
     anchors, contents, keys = group_ids(stretches["anchor"]), group_ids(stretches["content"]), stretches["key"]
-    whole, all_windows = (group_any(anchors, stretches["flags"] & flag > 0) for flag in (_WHOLE, _WINDOWS))
+    whole, all_windows = _flagged(anchors, stretches)
     chosen = [_coded(keys, stretches["start"], stretches["length"], whole | _varies(contents, keys))]
 
     is_earliest, per_core = keys == group_min(contents, keys), _windows_per_core(window)
