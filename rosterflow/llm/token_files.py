@@ -19,14 +19,13 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from rosterflow.llm.corpus import keyed, shuffle_partitions
+from rosterflow.llm.encoding import Encoder
 from rosterflow.llm.texts import binary_column, list_column, text_slices
 from rosterflow.llm.vectors import offsets
 from rosterflow.operators.ordering import require_positive
@@ -34,19 +33,17 @@ from rosterflow.operators.running import running_sum, with_running
 from rosterflow.storage.files import SharedFolder
 from rosterflow.storage.scratch import materialize
 
-# The most words whose ids a Python worker remembers.
-MAX_KNOWN_WORDS = 1_500_000
 _ENCODE_BYTES = 6 << 20
-_CALL_BYTES = 1 << 18
+_WRITTEN = "part bigint, file string, n_tokens bigint, n_sequences bigint"
 _INDEX = "file string, first_token bigint, n_tokens bigint, first_sequence bigint, n_sequences bigint"
 
 
 @dataclass(frozen=True)
 class TokenFormat:
-    """How texts become sequences. ``tokenizer_file`` is a definition for the tokenizers library on the submitting machine.
+    """How texts become sequences. ``tokenizer_file`` is a local definition for the tokenizers library.
 
-    Set ``by_word`` only for a tokenizer that drops white space and merges nothing across it. Each different word is then
-    encoded once per worker, which gives the same ids several times faster.
+    With ``by_word`` each different word is encoded once per worker, which gives the same ids several times faster.
+    It is refused unless the tokenizer ignores case and white space and never joins a letter with punctuation after it.
     """
 
     tokenizer_file: str
@@ -71,12 +68,15 @@ def write_token_files(docs: DataFrame, folder: str, layout: TokenFormat) -> Data
     shared = SharedFolder(spark, folder)
     if shared.has_file("index"):
         raise FileExistsError(f"{folder} already holds token files")
-    worker_state = spark.sparkContext.broadcast({"definition": Path(layout.tokenizer_file).read_text("utf-8")})
+    definition = Path(layout.tokenizer_file).read_text("utf-8")
+    if layout.by_word and not Encoder(definition).works_by_word():
+        raise ValueError(f"{layout.tokenizer_file} cannot encode word by word")
+    worker_state = spark.sparkContext.broadcast({"definition": definition})
     write = partial(_write_file, uri=shared.create(), layout=layout, worker_state=worker_state)
     ordered = keyed(docs).select("key", "doc_id", "text").repartitionByRange("key").sortWithinPartitions("key")
-    files = materialize(ordered.mapInArrow(write, "part int, file string, n_tokens bigint, n_sequences bigint"), "files")
+    files = materialize(ordered.mapInArrow(write, _WRITTEN), "token-files").rows
 
-    totals = with_running(files.rows, [], ["part"], tokens=running_sum("n_tokens"), sequences=running_sum("n_sequences"))
+    totals = with_running(files, [], ["part"], tokens=running_sum("n_tokens"), sequences=running_sum("n_sequences"))
     totals.select(
         "file",
         (F.col("tokens") - F.col("n_tokens")).alias("first_token"),
@@ -125,43 +125,13 @@ class TokenFile:
         return map(self._reader.get_batch, range(self._reader.num_record_batches))
 
 
-class _Encoder:
-    """A tokenizer, and the ids of the words that it has already seen."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.highest_id = max(self._tokenizer.get_vocab().values())
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.uint32()))
-
-    def whole(self, texts: pa.Array) -> pa.Array:
-        """The list of ids of each text."""
-        parts = [self._word_ids[:0]]
-        for some in text_slices([pa.record_batch({"text": texts})], _CALL_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(some["text"].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._word_ids.type))
-        return pa.concat_arrays(parts)
-
-    def by_word(self, texts: pa.Array) -> pa.Array:
-        """The same, put together from the ids of single words."""
-        split, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
-        numbered = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self.whole(numbered.dictionary[known:])])
-        found = word_ids.take(numbered.indices[known:])
-        # Frequent words tend to be seen early, so these are the ones to keep.
-        self._words, self._word_ids = numbered.dictionary[:MAX_KNOWN_WORDS], word_ids[:MAX_KNOWN_WORDS]
-        return pa.ListArray.from_arrays(found.offsets.take(split.offsets), found.values)
-
-
 def _write_file(
     batches: Iterator[pa.RecordBatch], uri: str, layout: TokenFormat, worker_state: Broadcast
 ) -> Iterator[pa.RecordBatch]:
     # A worker keeps a broadcast value from task to task, and with it the encoder's known words.
     state = worker_state.value
     if "encoder" not in state:
-        state["encoder"] = _Encoder(state["definition"])
+        state["encoder"] = Encoder(state["definition"])
     sequences = _sequences(batches, state["encoder"], layout)
     first = next(sequences, None)
     if first is None:
@@ -176,14 +146,13 @@ def _write_file(
             writer.write_batch(batch)
             n_tokens += batch["attention_mask"].flatten().true_count
             n_sequences += len(batch)
-    written = {"part": pa.array([part], pa.int32()), "file": [name], "n_tokens": [n_tokens], "n_sequences": [n_sequences]}
-    yield pa.record_batch(written)
+    yield pa.record_batch({"part": [part], "file": [name], "n_tokens": [n_tokens], "n_sequences": [n_sequences]})
 
 
-def _sequences(batches: Iterator[pa.RecordBatch], encoder: _Encoder, layout: TokenFormat) -> Iterator[pa.RecordBatch]:
+def _sequences(batches: Iterator[pa.RecordBatch], encoder: Encoder, layout: TokenFormat) -> Iterator[pa.RecordBatch]:
     """The documents as batches of sequences, all of them full but the last."""
     full = layout.sequence_length * layout.sequences_per_batch
-    id_type = np.uint16 if max(encoder.highest_id, layout.end_id, layout.pad_id) < 1 << 16 else np.uint32
+    id_type = np.uint16 if max(encoder.vocabulary_size - 1, layout.end_id, layout.pad_id) < 1 << 16 else np.uint32
     ids, starts, doc_ids = np.empty(0, id_type), np.empty(0, np.int64), pa.array([], pa.int64())
     for batch in text_slices(batches, _ENCODE_BYTES):
         encoded = encoder.by_word(batch["text"]) if layout.by_word else encoder.whole(batch["text"])
@@ -220,7 +189,8 @@ def _read_files(index: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Record
         starts, doc_ids = np.empty(0, np.int64), pa.array([], pa.int64())
         for batch in TokenFile(f"{uri.rstrip('/')}/{entry['file']}").batches():
             beginnings, length = batch["documents"].flatten(), batch["input_ids"].type.list_size
-            places = batch["documents"].value_parent_indices().to_numpy() * length + beginnings.field("offset").to_numpy()
+            rows = batch["documents"].value_parent_indices().to_numpy()
+            places = rows * length + beginnings.field("offset").to_numpy()
             starts = np.concatenate([starts, len(ids) + places])
             doc_ids = pa.concat_arrays([doc_ids, beginnings.field("doc_id")])
             unmasked = batch["input_ids"].flatten().filter(batch["attention_mask"].flatten())
