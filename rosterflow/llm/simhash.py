@@ -62,9 +62,13 @@ def _classes(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     leaders = members.groupBy("component").agg(
         F.min("key").alias("first_key"), F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")
     )
-    is_first = (F.col("key") == F.col("first_key")).alias("is_first")
-    classes = lookup(members, leaders, ["component"])
-    return classes.select("key", "doc_id", "fingerprint", "class_id", "class_size", is_first)
+    classes = lookup(members, materialize(leaders.where("class_size > 1"), "leaders").rows, ["component"])
+    return classes.select(
+        *prints.columns,
+        F.coalesce("class_id", "doc_id").alias("class_id"),
+        F.coalesce("class_size", F.lit(1)).alias("class_size"),
+        (F.coalesce("first_key", "key") == F.col("key")).alias("is_first"),
+    )
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
