@@ -107,8 +107,8 @@ def assign_shards(
     ``order`` columns; rows that tie get consecutive slots. A large shard is numbered in parallel slices. Texts are
     passed on as they are, null or not, and an empty table gives no rows.
     """
-    packed = docs.select(F.struct("*").alias("row"), F.xxhash64(*order).alias("turn"))
-    placed = with_columns_once(packed, shard=tree.shard_of(F.col("row")[key]))
+    packed = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(*order).alias("turn"))
+    placed = with_columns_once(packed, shard=tree.shard_of("key"))
     numbered = with_running(placed, ["shard"], ["turn"], place=position())
     rack = F.floor(F.col("shard") / tree.shards_per_rack).cast("int")
     address = {
