@@ -28,7 +28,9 @@ from rosterflow.storage.scratch import materialize
 UNDETERMINED = "und"
 # UTF-8 never uses this byte, so it can stand for what lies before a text's start.
 _BEFORE_START = 0xFF
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
+# The most grams that are held at once. Only a text that fills a slice alone takes more than one tile.
+TILE = _SLICE_BYTES + (1 << 16)
 
 
 class LanguageModel(NamedTuple):
@@ -90,21 +92,24 @@ def _identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), guessed.alias("guess"))
 
 
-def _grams(column: pa.Array, order: int) -> tuple[Texts, np.ndarray]:
-    """The gram that ends at each byte of the texts and their gaps."""
+def _gram_tiles(column: pa.Array, order: int) -> Iterator[tuple[pa.Array, slice, np.ndarray]]:
+    """The grams that end at each byte of the texts and their gaps, with the texts in each tile and their starts."""
     texts = Texts(column, bytes([_BEFORE_START]) * order)
     padded = np.concatenate([np.full(order, _BEFORE_START, np.uint8), texts.data])
-    return texts, (eight_bytes(padded)[:-order].view(">u8") >> 8 * (7 - order)).view(np.int64)
+    for at in range(0, len(texts.data), TILE):
+        grams = eight_bytes(padded[at : at + TILE + order])[:-order].view(">u8") >> 8 * (7 - order)
+        rows = slice(texts.owners(at), texts.owners(at + len(grams) - 1) + 1)
+        yield pa.array(grams.view(np.int64)), rows, np.maximum(texts.starts[rows] - at, 0)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lang in batch["lang"].unique():
-            for some in text_slices([batch.filter(pc.equal(batch["lang"], lang))], _SLICE_BYTES):
-                counted = pa.array(_grams(some["text"], order)[1]).value_counts()
-                grams, uses = (column.to_numpy() for column in counted.flatten())
-                real = grams & 0xFF != _BEFORE_START
-                yield pa.record_batch({"lang": pa.repeat(lang, real.sum()), "gram": grams[real], "uses": uses[real]})
+    by_language = (batch.filter(pc.equal(batch["lang"], lang)) for batch in batches for lang in batch["lang"].unique())
+    for batch in text_slices(by_language, _SLICE_BYTES):
+        for tile, _, _ in _gram_tiles(batch["text"], order):
+            grams, uses = (column.to_numpy() for column in tile.value_counts().flatten())
+            real = grams & 0xFF != _BEFORE_START
+            lang = pa.repeat(batch["lang"][0], real.sum())
+            yield pa.record_batch({"lang": lang, "gram": grams[real], "uses": uses[real]})
 
 
 def _context_tree(grams: np.ndarray, uses: np.ndarray, order: int) -> list[tuple[np.ndarray, ...]]:
@@ -152,14 +157,14 @@ def _code_lengths(tree: list[tuple[np.ndarray, ...]], grams: np.ndarray) -> np.n
 
 def _guess(rows: pa.RecordBatch, trees: Broadcast, order: int) -> pa.StructArray:
     names = [*trees.value, UNDETERMINED]
-    texts, grams = _grams(rows["text"], order)
-    encoded = pa.array(grams).dictionary_encode()
-    different, index = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-    per_byte = (_code_lengths(tree, different)[index] for tree in trees.value.values())
-    per_language = [np.add.reduceat(lengths, texts.starts) for lengths in per_byte]
-
-    bits = np.array(per_language or [np.zeros(len(rows))])
-    unknown = ~rows["has_letter"].to_numpy(zero_copy_only=False) | (not per_language)
+    bits = np.zeros((max(len(trees.value), 1), len(rows)))
+    for tile, in_tile, starts in _gram_tiles(rows["text"], order):
+        encoded = tile.dictionary_encode()
+        different, index = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+        for language, tree in enumerate(trees.value.values()):
+            bits[language, in_tile] += np.add.reduceat(_code_lengths(tree, different)[index], starts)
+
+    unknown = ~rows["has_letter"].to_numpy(zero_copy_only=False) | (not trees.value)
     shortest = bits.min(axis=0)
     return pa.StructArray.from_arrays(
         [

@@ -2,6 +2,7 @@
 
 import pytest
 
+from rosterflow.llm import language
 from rosterflow.llm.language import fit_languages, identify_languages, keep_languages
 from tests.llm import plain
 from tests.llm.prose import LANGUAGES, ODD_TEXTS, prose
@@ -18,8 +19,9 @@ def model(documents):
     return fit_languages(documents([*labelled(range(30), 100), *odd], "lang"))
 
 
-@pytest.mark.parametrize("order", [1, 3, 6])
-def test_code_lengths_are_those_of_a_plain_coder(documents, order):
+@pytest.mark.parametrize(("order", "tile"), [(1, 10**6), (3, 100), (6, 10**6)])
+def test_code_lengths_are_those_of_a_plain_coder(documents, monkeypatch, order, tile):
+    monkeypatch.setattr(language, "TILE", tile)
     training = [prose(1), prose(2, 30, "bb"), "abracadabra", "abracadabra", "a"]
     texts = [prose(3), prose(4, 9, "cc"), "abracadabra", "a", "z", "cadabrz", *ODD_TEXTS[-2:]]
     model = fit_languages(documents([(1, text, "xx") for text in training], "lang"), order)
