@@ -25,7 +25,7 @@ _MEMBERS = {
     _UPPER: string.ascii_uppercase,
 }
 _KINDS = bytes(next((kind for kind in _MEMBERS if chr(byte) in _MEMBERS[kind]), _OTHER) for byte in range(256))
-_PROBE = " ".join(f"It{mark}s WORD{mark}{mark} x{mark}1" for mark in string.punctuation + string.whitespace)
+_PROBE = " ".join(f"It{mark}s Unheardofword{mark}{mark} x{mark}1" for mark in string.punctuation + string.whitespace)
 
 
 class Encoder:
@@ -37,7 +37,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._added = [token.content.encode().lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], _IDS)
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def whole(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
@@ -69,12 +69,25 @@ class Encoder:
         asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new.cast(pa.string()).to_pylist())])
-        self._words, self._word_ids = pa.concat_arrays([self._words, new])[:MAX_KNOWN_WORDS], word_ids[:MAX_KNOWN_WORDS]
+        unknown = np.flatnonzero(places < 0)
+        is_plain = pc.ascii_is_alpha(words.take(unknown)).to_numpy(zero_copy_only=False)
+        plain, others = words.take(unknown[is_plain]), words.take(unknown[~is_plain])
+        places[np.concatenate([unknown[is_plain], unknown[~is_plain]])] = len(self._words) + np.arange(len(unknown))
+        new_ids = self._encode_plain_words(plain.to_pylist()), self._encode_words(others.to_pylist())
+        word_ids = pa.concat_arrays([self._word_ids, *new_ids])
+        self._words = pa.concat_arrays([self._words, plain, others])[:MAX_KNOWN_WORDS]
+        self._word_ids = word_ids[:MAX_KNOWN_WORDS]
         return word_ids.take(places)
 
+    def _encode_plain_words(self, words: list[str]) -> pa.Array:
+        """Words of a to z have nothing to normalize or split, so they go straight to the tokenizer's model."""
+        tokenize = self._tokenizer.model.tokenize
+        ids, counts = [], []
+        for tokens in map(tokenize, words):
+            ids += [token.id for token in tokens]
+            counts.append(len(tokens))
+        return list_column(np.array(ids, np.uint32), np.array(counts, int))
+
     def _encode_words(self, words: list[str]) -> pa.Array:
         firsts, ids, places = range(0, len(words), _WORDS_PER_CALL), [], []
         for first in firsts:
@@ -100,5 +113,5 @@ def _simplified_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     inside = kinds != _SPACE
     opens = inside & ((before == _SPACE) | ((kinds == _MARK) & (before >= _LOWER)))
     data = lowered[inside]
-    words = binary_column(data, np.diff(np.flatnonzero(opens[inside]), append=len(data)))
+    words = binary_column(data, np.diff(np.flatnonzero(opens[inside]), append=len(data))).view(pa.string())
     return words, offsets(np.add.reduceat(opens, texts.starts, dtype=np.int32))
