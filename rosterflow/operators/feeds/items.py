@@ -33,10 +33,11 @@ def edit_attributes(items: DataFrame, add: Sequence[Attribute] = (), remove: Seq
     edited = items.withColumn("attributes", F.coalesce(F.array_compact("attributes"), F.array()))
     for unwanted in remove:
         located = with_columns_once(edited, _place=F.array_position("attributes", unwanted.literal()))
-        edited = located.withColumn("attributes", F.filter("attributes", lambda _, index: index + 1 != F.col("_place")))
+        others = F.filter("attributes", lambda _, index: index + 1 != F.col("_place"))
+        edited = located.withColumn("attributes", others).drop("_place")
     for attribute in add:
         edited = edited.withColumn("attributes", F.array_append("attributes", attribute.literal()))
-    return edited.drop("_place")
+    return edited
 
 
 def item_attributes(items: DataFrame, name: str | None = None) -> DataFrame:
