@@ -98,9 +98,9 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = SHARDS) -
     text = F.coalesce("text", F.lit(""))
     size = (F.octet_length(text).cast("bigint") + 16).alias("size")
     measured = read_corpus_table(spark, data_dir, "documents").select("doc_id", size, F.crc32(text).alias("text_crc32"))
-    grown = ShardTree(shards + 1).shard_of("doc_id").alias("grown_shard")
     placed = assign_shards(measured, ShardTree(shards))
-    return placed.select(*measured.columns, F.lit("key").alias("law"), "shard", "slot", grown, "region", "rack")
+    grown = ShardTree(shards + 1).with_shard(placed, "doc_id", "grown_shard")
+    return grown.select(*measured.columns, F.lit("key").alias("law"), "shard", "slot", "grown_shard", "region", "rack")
 
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:

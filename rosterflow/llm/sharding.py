@@ -11,12 +11,13 @@ to their weights at every count, and lets one more shard take rows only into its
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.functions.arrays import constant, let
+from rosterflow.functions.arrays import constant
 from rosterflow.operators.columns import with_columns_once
 from rosterflow.operators.ordering import require_positive
 from rosterflow.operators.running import position, with_running
@@ -24,7 +25,10 @@ from rosterflow.operators.running import position, with_running
 
 @dataclass(frozen=True)
 class ShardTree:
-    """Shards numbered from 0, which fill one rack and one region after the other. A shard weighs 1 unless listed."""
+    """Shards numbered from 0, which fill one rack and one region after the other. A shard weighs 1 unless listed.
+
+    A row draws once for every child on its way, so give a large tree about equally many regions, racks and shards.
+    """
 
     shards: int
     shards_per_rack: int = 5
@@ -39,30 +43,29 @@ class ShardTree:
         if not all(0 <= shard < self.shards and weight > 0 for shard, weight in self.weights.items()):
             raise ValueError("weights must be positive and belong to existing shards")
 
-    def shard_of(self, key: Column | str) -> Column:
-        """The shard to which a key descends. Null is a key like any other."""
-        return let(F.xxhash64(F.lit(self.seed), key), self._descend)
-
-    def _descend(self, draw: Column) -> Column:
+    def with_shard(self, rows: DataFrame, key: str, name: str = "shard") -> DataFrame:
+        """The rows with the shard to which their key descends, as a new column. Null is a key like any other."""
         regions, racks, shards = self._levels()
-
-        def below(level: _Level, parent: Column, delay: Column) -> Column:
-            return let(parent, lambda node: level.winner(draw, node, delay))
-
-        rack_delay = shards.delay(draw, F.lit(0.0))
-        region = regions.winner(draw, F.lit(0), racks.delay(draw, rack_delay))
-        return below(shards, below(racks, region, rack_delay), F.lit(0.0))
+        none = F.lit(0.0)
+        descent = (
+            rows.withColumn("_draw", F.xxhash64(F.lit(self.seed), key))
+            .withColumn("_rack_delay", shards.delay(none))
+            .withColumn("_region", regions.fastest(F.lit(0), racks.delay(F.col("_rack_delay")))["node"])
+            .withColumn("_rack", racks.fastest(F.col("_region"), F.col("_rack_delay"))["node"])
+        )
+        placed = with_columns_once(descent, **{name: shards.fastest(F.col("_rack"), none)["node"]})
+        return placed.drop("_draw", "_rack_delay", "_region", "_rack")
 
     def _levels(self) -> list["_Level"]:
         per_region = self.shards_per_rack * self.racks_per_region
         regions = -(-self.shards // per_region)
         slots = [float(self.weights.get(slot, 1)) for slot in range(regions * per_region)]
         shapes = [(regions, per_region), (self.racks_per_region, self.shards_per_rack), (self.shards_per_rack, 1)]
-        last = self.shards - 1
-        return [
-            _Level(depth, fan, [sum(slots[at : at + span]) for at in range(0, len(slots), span)], last // span)
-            for depth, (fan, span) in enumerate(shapes)
-        ]
+        levels = []
+        for depth, (fan_out, span) in enumerate(shapes):
+            weights = constant([sum(slots[at : at + span]) for at in range(0, len(slots), span)], "array<double>")
+            levels.append(_Level(depth, fan_out, weights, (self.shards - 1) // span))
+        return levels
 
 
 class _Level(NamedTuple):
@@ -70,31 +73,33 @@ class _Level(NamedTuple):
 
     depth: int
     fan_out: int
-    weights: list[float]
+    weights: Column
     last: int
 
-    def winner(self, draw: Column, parent: Column, last_delay: Column) -> Column:
-        """The fastest of the parent's children that have a shard."""
-        return self._fastest(draw, parent, last_delay)["node"]
+    def fastest(self, parent: Column, last_delay: Column) -> Column:
+        """``(time, node)`` of the fastest among the parent's children that have a shard."""
 
-    def delay(self, draw: Column, last_delay: Column) -> Column:
+        def runner(node: Column) -> Column:
+            lateness = F.when(node < self.last, 0.0).when(node == self.last, last_delay).otherwise(inf)
+            return F.struct((self._time(node) + lateness).alias("time"), node.alias("node"))
+
+        return _least([runner(node) for node in self._children(parent)])
+
+    def delay(self, last_delay: Column) -> Column:
         """How much later the last parent is reached because some of its slots are vacant."""
-        parent = self.last // self.fan_out
-        slots = F.sequence(F.lit(parent * self.fan_out), F.lit((parent + 1) * self.fan_out - 1))
-        earliest = F.array_min(F.transform(slots, lambda node: self._time(draw, node)))
-        return self._fastest(draw, F.lit(parent), last_delay)["time"] - earliest
+        parent = F.lit(self.last // self.fan_out)
+        return self.fastest(parent, last_delay)["time"] - _least([self._time(node) for node in self._children(parent)])
 
-    def _fastest(self, draw: Column, parent: Column, last_delay: Column) -> Column:
-        def runner(node: Column) -> Column:
-            time = self._time(draw, node) + F.when(node == self.last, last_delay).otherwise(0.0)
-            return F.struct(time.alias("time"), node.alias("node"))
+    def _children(self, parent: Column) -> list[Column]:
+        return [parent * self.fan_out + child for child in range(self.fan_out)]
+
+    def _time(self, node: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64("_draw", F.lit(self.depth), node), 12) + 0.5) / float(1 << 52)
+        return -F.log(uniform) / F.get(self.weights, node)
 
-        first = parent * self.fan_out
-        return F.array_min(F.transform(F.sequence(first, F.least(first + self.fan_out - 1, F.lit(self.last))), runner))
 
-    def _time(self, draw: Column, node: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(draw, F.lit(self.depth), node), 12) + 0.5) / float(1 << 52)
-        return -F.log(uniform) / F.get(constant(self.weights, "array<double>"), node)
+def _least(values: list[Column]) -> Column:
+    return F.least(*values) if len(values) > 1 else values[0]
 
 
 def assign_shards(
@@ -108,7 +113,7 @@ def assign_shards(
     passed on as they are, null or not, and an empty table gives no rows.
     """
     packed = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(*order).alias("turn"))
-    placed = with_columns_once(packed, shard=tree.shard_of("key"))
+    placed = tree.with_shard(packed, "key")
     numbered = with_running(placed, ["shard"], ["turn"], place=position())
     rack = F.floor(F.col("shard") / tree.shards_per_rack).cast("int")
     address = {

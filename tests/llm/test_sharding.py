@@ -12,10 +12,7 @@ KEYS = 20_000
 
 
 def shards_under(spark, *trees):
-    table = spark.range(KEYS).select(
-        [tree.shard_of("id").alias(f"tree_{no}") for no, tree in enumerate(trees)]
-    ).toArrow()
-    return [column.to_pylist() for column in table.columns]
+    return [tree.with_shard(spark.range(KEYS), "id").toArrow()["shard"].to_pylist() for tree in trees]
 
 
 def assert_proportional(shards, tree):
