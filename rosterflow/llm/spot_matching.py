@@ -3,6 +3,7 @@
 Sets of very different lengths cannot be alike, so fingerprints are partitioned by length and meet only their own and
 the next partition. Within a partition they meet through an inverted index that is pruned to each set's rarest
 signatures: two alike sets must share one of these. A set with enough signatures of its own enters no list at all.
+Two sets that meet are compared only if the signatures that both have left from there on could make them alike.
 """
 
 from math import floor
@@ -18,6 +19,9 @@ from rosterflow.operators.skew import lookup
 from rosterflow.storage.scratch import materialize
 
 _LIST = ["signature", "partition"]
+# A set in a list: its length, and how many of its signatures are at least as common as the list's.
+_POSTING = ["node", "length", "rank"]
+_ROUNDING = 1e-6
 
 
 def spot_classes(docs: DataFrame, threshold: float = 0.8, rule: SpotRule = SpotRule()) -> DataFrame:
@@ -40,8 +44,8 @@ def spot_classes(docs: DataFrame, threshold: float = 0.8, rule: SpotRule = SpotR
     copies = members.where("key <> node").select(F.col("key").alias("node"))
     index = materialize(_pruned_index(sets.join(copies, "node", "left_anti"), threshold), "spot-index").rows
 
-    firsts = materialize(index.groupBy(*_LIST).agg(F.min("node").alias("other")), "spot-firsts").rows
-    stars = _alike(lookup(index, firsts, _LIST), sets, threshold)
+    firsts = index.groupBy(*_LIST).agg(F.min(F.struct(*_POSTING)).alias("other"))
+    stars = _alike(lookup(index, materialize(firsts, "spot-firsts").rows, _LIST), sets, threshold)
     links = stars.union(_alike(_unsettled_pairs(_with_component(index, stars)), sets, threshold))
 
     classes = _with_component(members, links)
@@ -58,21 +62,26 @@ def length_partitions(threshold: float) -> list[int]:
 
 
 def _pruned_index(sets: DataFrame, threshold: float) -> DataFrame:
-    """``(signature, partition, node)`` for the rarest signatures of each set, one more than an alike set can lack."""
+    """The lists' postings, for the rarest signatures of each set: one more than an alike set can lack."""
     postings = sets.select("node", F.size("signatures").alias("length"), F.explode("signatures").alias("signature"))
     shared = materialize(postings.groupBy("signature").count().where("count > 1"), "shared-signatures").rows
     # Counted from the most common end, a set's unshared signatures need no rank.
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "signature"))
     ranked = lookup(postings, shared, ["signature"], "inner").withColumn("rank", rank)
-    rarest = ranked.where(F.col("rank") >= F.round(threshold * F.col("length"), 9))
+    rarest = ranked.where(F.col("rank") >= threshold * F.col("length") - _ROUNDING)
     bounds = constant(length_partitions(threshold), "array<bigint>")
     own = F.size(F.filter(bounds, lambda least: least <= F.col("length")))
-    return rarest.select("signature", F.explode(F.array(own, own + 1)).alias("partition"), "node")
+    return rarest.select("signature", F.explode(F.array(own, own + 1)).alias("partition"), *_POSTING)
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The edges ``(a, b)`` among the candidates ``(node, other)``."""
-    ordered = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+    """The edges ``(a, b)`` among postings that are each paired with an ``other`` one.
+
+    Where two sets meet at the rarest signature that they share, the lower of their ranks bounds their overlap.
+    """
+    needed = threshold / (1 + threshold) * (F.col("length") + F.col("other.length")) - _ROUNDING
+    ends = F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")
+    ordered = pairs.where(F.least("rank", "other.rank") >= needed).select(*ends)
     candidates = materialize(ordered.where("a < b").distinct(), "spot-candidates").rows
     named = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     needed = materialize(sets.join(named, "node", "left_semi"), "spot-sets").rows
@@ -88,12 +97,12 @@ def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _unsettled_pairs(index: DataFrame) -> DataFrame:
-    """``(node, other)`` for the members of a list that lie in different components.
+    """The postings of each list, paired with every ``other`` one that lies in a different component.
 
     One of every such pair lies outside the list's largest component, whose own members therefore never meet.
     """
     sizes = index.groupBy(*_LIST, "component").count()
     largest = sizes.groupBy(*_LIST).agg(F.max(F.struct("count", "component"))["component"].alias("component"))
     outsiders = materialize(lookup(index, largest, [*_LIST, "component"], "left_anti"), "spot-outsiders").rows
-    others = outsiders.select(*_LIST, F.col("node").alias("other"), F.col("component").alias("other_component"))
+    others = outsiders.select(*_LIST, F.struct(*_POSTING).alias("other"), F.col("component").alias("other_component"))
     return index.join(others, _LIST).where("component <> other_component")
