@@ -78,8 +78,9 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking(), min
     ``removed`` lists these runs as byte spans. The ends of a repeated passage share their chunks with the text around
     it, and so stay as well: about ``2.5 * radius`` bytes at each end.
 
-    Repeats within one document are left alone. A null text comes back empty. Of repeated rows the first keeps its text,
-    rows without an id come last, other columns are ignored and an empty table gives no rows.
+    Texts of any length are chunked to their end, and repeats within one are left alone. A null or empty text comes back
+    empty. Of repeated rows the first keeps its text, and rows without an id come last. Other columns are ignored
+    whatever their names, and an empty table gives no rows.
     """
     documents = keyed(docs)
     # In a fixed order, a retried task forms the same blocks and sends every chunk to the same place.

@@ -59,9 +59,10 @@ def find_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, rule: OverlapR
     Words end at every ASCII character but letters and digits, and A to Z count as lower case. ``hit_words`` are the
     places, from 0, of the words inside any occurrence. ``items`` are the ids of those that occur, as sorted strings.
 
-    Null and empty texts have no words and match nothing. An item without an id hits words but is not listed, and
-    repeated items count once. Repeated documents each get their row, other columns are ignored, and with an empty
-    benchmark every document is clean.
+    Null and empty texts have no words and match nothing, and very long ones are searched to their end. An item without
+    an id hits words but is not listed. Repeated items and overlapping occurrences count once. Repeated documents and
+    those without an id each get their row. Other columns are ignored whatever their names. No documents give no rows,
+    and with an empty benchmark every document is clean.
     """
     return _overlap(keyed(docs), benchmark, rule).drop("key")
 

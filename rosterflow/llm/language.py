@@ -63,9 +63,10 @@ def fit_languages(docs: DataFrame, order: int = 3, max_grams: int = 1_000_000) -
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``(doc_id, language, score, bits)``: the language with the shortest code, its posterior and that code's length.
 
-    Only the text decides, and all languages are equally likely beforehand. A tie goes to the first language by code
-    point. A text that is null or has no letter is ``und`` with score 0 and null bits, as is every text if the model
-    has no language. Every row gets its own result, repeated or not, and other columns are ignored.
+    Only the text decides, all of it however long, and all languages are equally likely beforehand. A tie goes to the
+    first language by code point. A text that is null, empty or has no letter is ``und`` with score 0 and null bits, as
+    is every text if the model has no language. Every row gets its own result, also if repeated or without an id. Other
+    columns are ignored whatever their names, and an empty table gives no rows.
     """
     return _identified(docs, model).select("row.doc_id", "guess.*")
 

@@ -51,10 +51,10 @@ def mix_sources(
     weight; if all run dry, the mix is smaller than the budget. The mix never exceeds the budget, and a source falls
     short of its target by less than one document. The same seed gives the same mix however the input is partitioned.
 
-    Null is a source like any other. A source without a positive weight gives nothing, and repeated weights add up.
-    A null or blank text has size 0 and queues like any other. Equal finish times go by source. Repeated rows are
-    separate documents, and an empty table gives an empty mix. Neither the sources nor a source's documents need to
-    fit into one task.
+    Null is a source like any other. A source without a positive weight gives nothing, and repeated weights add up. A
+    null or blank text has size 0 and queues like any other, and a very long one is taken whole or not at all. Equal
+    finish times go by source. Repeated rows and null ids are separate documents. Other columns pass through ``rows``
+    whatever their names, and an empty table gives an empty mix.
     """
     require_positive(max_epochs=max_epochs)
     documents = keyed(docs)

@@ -67,9 +67,10 @@ def learn_quality(
     Only rows that meet ``learn_from`` are learned from, and only the text decides a score. The weights are fitted on at
     most ``max_examples`` trusted and as many unlabelled documents. The prior is counted over all.
 
-    A null text scores like an empty one, and equal texts score alike. Every row gets its score, repeated or not. A null
-    id is never trusted, and an id that is trusted twice counts once. With fewer than two trusted documents every score
-    is 0.5. Other columns are ignored, and an empty table gives no rows.
+    A null text scores like an empty one, a very long one is measured in full, and equal texts score alike. Every row
+    gets its score, repeated or not. A null id is never trusted, and an id that is trusted twice counts once. With fewer
+    than two trusted documents every score is 0.5. Other columns are ignored whatever their names, and an empty table
+    gives no rows.
     """
     require_positive(max_examples=max_examples)
     learned = F.lit(True) if learn_from is None else learn_from

@@ -110,7 +110,7 @@ def assign_shards(
     Only the ``key`` column and the tree decide the shard, so repeated rows stay together, as do all null keys, and
     ``key="text"`` keeps equal texts together. Slots count from 0 without gaps in each shard, following a hash of the
     ``order`` columns; rows that tie get consecutive slots. A large shard is numbered in parallel slices. Texts are
-    passed on as they are, null or not, and an empty table gives no rows.
+    passed on as they are, whether null, empty or very long, and so are all other columns. An empty table gives no rows.
     """
     packed = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(*order).alias("turn"))
     placed = tree.with_shard(packed, "key")

@@ -37,8 +37,9 @@ def simhash_classes(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     shingle. A class holds all documents that are connected by steps of at most ``max_distance`` bits, and takes the id
     of its first document in corpus order.
 
-    Null and blank texts have the fingerprint 0 and link like any other. Repeated rows are copies of each other, and a
-    null id comes last. Other columns are ignored, and an empty table gives no rows.
+    Null and blank texts have the fingerprint 0 and link like any other, and all shingles of a very long one vote.
+    Repeated rows are copies of each other, and a null id comes last. Other columns are ignored whatever their names,
+    and an empty table gives no rows.
     """
     return _classes(keyed(docs), shingle_words, max_distance).drop("key")
 

@@ -45,7 +45,8 @@ def spot_signatures(text: Column | str, rule: SpotRule = SpotRule()) -> Column:
 
     Words end at every ASCII character but letters and digits, and A to Z count as lower case. A chain may be cut short
     by the end of the text. In a text in which no anchor has a content word after it, every word counts as both, so only
-    a null or wordless text has an empty fingerprint. Nothing but the text and the rule decides a fingerprint.
+    a null, empty or wordless text has an empty fingerprint. A very long text keeps all its signatures. Nothing but the
+    text and the rule decides a fingerprint, so repeated rows get the same one and no other column matters.
     """
 
     @F.arrow_udf("array<bigint>")

@@ -71,8 +71,9 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     order. Strings may overlap, never cross documents, and are judged on the input rather than on what is left.
     ``removed`` lists the maximal spans. ``kept`` is binary, since a span can end inside a character.
 
-    Null and shorter texts lose nothing, nor does a text for repeating itself. Of repeated rows the first keeps its
-    text, rows without an id come last, other columns are ignored and an empty table gives no rows.
+    Null, empty and shorter texts lose nothing, nor does a text for repeating itself; very long ones are searched to
+    their end. Of repeated rows the first keeps its text, and rows without an id come last. Other columns are ignored
+    whatever their names, and an empty table gives no rows.
     """
     if not 16 <= min_bytes <= 160:
         raise ValueError(f"min_bytes must be 16 to 160, not {min_bytes}")

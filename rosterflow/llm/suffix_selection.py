@@ -32,7 +32,6 @@ from rosterflow.llm.vectors import (
     group_min,
     hash_short_ranges,
     in_blocks,
-    members_by_group,
     sliding_min,
 )
 

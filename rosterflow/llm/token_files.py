@@ -60,9 +60,10 @@ class TokenFormat:
 def write_token_files(docs: DataFrame, folder: str, layout: TokenFormat) -> DataFrame:
     """Encode all texts, append the end id to each, and pack them in corpus order into new files. Returns the index.
 
-    Documents run on from one sequence into the next, and each range of ids makes one file. A null or empty text is just
-    its end id. Repeated rows are written as often as they occur, and null ids come last. Other columns are ignored, and
-    an empty table gives an empty index. A folder that already has an index is refused.
+    Documents of any length run on from one sequence into the next, and each range of ids makes one file. A null or
+    empty text is just its end id. Repeated rows are written as often as they occur, and null ids come last. Other
+    columns are ignored whatever their names, and an empty table gives an empty index. A folder that already has an
+    index is refused.
     """
     spark = docs.sparkSession
     shared = SharedFolder(spark, folder)

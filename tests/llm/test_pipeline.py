@@ -51,6 +51,14 @@ def test_a_stage_takes_odd_rows_on_its_own(spark, documents, folder, name, count
     assert dict(corpus_pipeline.STAGES)[name](spark, documents(rows, "lang", "source"), folder).count() == count
 
 
+def test_the_mixing_stage_takes_odd_rows_on_its_own(spark, documents, folder):
+    rows = [*[(1, "a b", None, None)] * 2, (None, "c d", "aa", None), (1, "e f", "aa", None), (2, None, None, "s")]
+    mixed = Counter(
+        text for (text,) in tuples(corpus_pipeline.mix(spark, documents(rows, "lang", "source"), folder), "text")
+    )
+    assert mixed.total() == 6 and mixed >= Counter({"a b": 2, "c d": 1, "e f": 1})
+
+
 def test_an_empty_table_passes_through_all_stages(spark, documents, folder):
     documents([], "lang", "source").write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
