@@ -4,7 +4,7 @@ Every pass is written to the checkpoint folder. Its joins therefore read plain t
 adaptive execution can split.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.operators.changes import union_all
-from rosterflow.storage.scratch import concurrently, materialize, read_parts
+from rosterflow.storage.scratch import Saved, concurrently, materialize, read_parts
 
 # The most edges that a task holds in memory at once, give or take one Arrow batch.
 EDGES_PER_CHUNK = 500_000
@@ -96,9 +96,8 @@ def walk_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
         walked = visited.union(further).groupBy("start", "node").agg(F.min("steps").alias("steps"))
         doubled = jumps.toDF("node", "via").join(jumps.toDF("via", "next"), "via").drop("via")
         both = materialize(union_all(walked.where(F.col("steps") >= stride), doubled), "chains", longest=F.max("steps"))
-        passes.append(both.path)
-        stored = read_parts(starts.sparkSession, both.rows.schema, *passes)
-        visited = first.union(stored.where(F.col("start").isNotNull()).select(first.columns))
+        passes.append(both)
+        visited = first.union(_read_together(passes).where(F.col("start").isNotNull()).select(first.columns))
         jumps, stride = both.rows.where(F.col("start").isNull()).select("node", "next"), 2 * stride
         if both.metrics["longest"] != stride - 1:
             return visited
@@ -116,7 +115,8 @@ def distances_to_labels(edges: DataFrame, labelled: DataFrame) -> DataFrame:
     inward = edges.groupBy("target", "length").agg(F.min("source").alias("source"), F.lit("in").alias("kind"))
     outward = edges.groupBy("source", "length").agg(F.min("target").alias("target"), F.lit("out").alias("kind"))
     doubled, ways = union_all(inward, outward), edges
-    known = improved = labelled.select("node", "label", F.lit(0).alias("steps"))
+    known = improved = origins = labelled.select("node", "label", F.lit(0).alias("steps"))
+    passes = []
     while True:
         reached = improved.join(ways, F.col("node") == F.col("target"))
         offers = reached.selectExpr("source AS node", "label", "steps + length AS offered")
@@ -126,11 +126,19 @@ def distances_to_labels(edges: DataFrame, labelled: DataFrame) -> DataFrame:
         found, shortcuts = concurrently(edges.sparkSession, *writes)
         if not found.size:
             return known.groupBy("node", "label").agg(F.min("steps").alias("steps"))
-        improved, doubled = found.rows, shortcuts.rows
-        known, ways = known.union(improved), ways.union(doubled.drop("kind"))
+        passes.append((found, shortcuts))
+        all_found, all_shortcuts = map(_read_together, zip(*passes, strict=True))
+        improved, known = found.rows, origins.union(all_found)
+        doubled, ways = shortcuts.rows, edges.union(all_shortcuts.drop("kind"))
 
 
 def _twice_as_long(shortcuts: DataFrame) -> DataFrame:
     onward = shortcuts.selectExpr("kind", "source AS target", "target AS beyond")
     joined = shortcuts.where(F.col("length") < _LONGEST_SHORTCUT).join(onward, ["kind", "target"])
     return joined.where("source <> beyond").selectExpr("source", "beyond AS target", "2 * length AS length", "kind")
+
+
+def _read_together(passes: Sequence[Saved]) -> DataFrame:
+    """What all passes so far have stored, as one scan, so that plans do not grow from pass to pass."""
+    rows = passes[0].rows
+    return read_parts(rows.sparkSession, rows.schema, *(saved.path for saved in passes if saved.size))

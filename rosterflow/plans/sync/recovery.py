@@ -96,7 +96,7 @@ def requeue_dead_letters(
     answers into finished, waiting and dead rows. Returns what became of every unfinished row.
     """
     state = open_sync_state(spark, state_dir)
-    if state.version == 1:
+    if state.version == 1 and not state.rough_size("queue") + state.rough_size("dead_letters"):
         _take_over(state, *read_tables(spark, data_dir, "sync_queue", "http_responses"))
     return requeue(state, max_refusals).select("queue_id", "contact_id", "state", "attempts", "refusals", "place_no")
 

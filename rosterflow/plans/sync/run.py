@@ -104,8 +104,8 @@ def open_sync_state(
 
 
 def start_from_id_map(state: JobState, id_map: DataFrame) -> JobState:
-    """Give a state that has only just been set up the rows of an id map that hold a real id."""
-    if state.version == 1:
+    """Give a state that has only just been set up, without an id map, those rows of one that hold a real id."""
+    if state.version == 1 and not state.rough_size("id_map"):
         commit = state.begin()
         commit.replace("id_map", usable_mappings(id_map))
         commit.finish()
