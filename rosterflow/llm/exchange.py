@@ -1,6 +1,6 @@
 """Shuffling very many small records to their *parts*, packed into one value per sender and receiver.
 
-Packing pays only while a sender has many records for each receiver. With more parts than :data:`FAN_OUT`, records
+Packing pays only while a sender has many records for each receiver. With more parts than the *fan-out*, records
 therefore travel in several hops. At a hop of *span* s, each range of s parts is shared by s nodes, among which the
 senders divide up. Every node thus holds about one part's worth of records, and talks to a bounded number of others.
 
@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 
 from rosterflow.llm.vectors import members_by_group
 
-FAN_OUT = 1_024
 _COUNT_BYTES = 4
 _PIECES = "node bigint, piece binary"
 
@@ -45,13 +44,14 @@ class Hop(NamedTuple):
 def exchange(
     rows: DataFrame,
     parts: int,
+    fan_out: int,
     start: Callable[[Iterator[pa.RecordBatch], Hop], Iterator[pa.Table]],
     relay: Callable[[list[bytes], Hop], pa.Table],
     finish: Callable[[list[bytes], bool], pa.Table],
     schema: str,
 ) -> DataFrame:
     """What ``finish`` makes of each part's pieces, and of settled ones. ``start`` and ``relay`` send them."""
-    levels = next(levels for levels in range(1, 64) if FAN_OUT**levels >= parts)
+    levels = next(levels for levels in range(1, 64) if fan_out**levels >= parts)
     first, *further = (ceil(parts ** (1 / levels)) ** level for level in reversed(range(levels)))
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

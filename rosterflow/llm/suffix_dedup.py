@@ -24,14 +24,18 @@ from rosterflow.llm.corpus import keyed, shuffle_partitions
 from rosterflow.llm.exchange import Hop, exchange, pack, unpack
 from rosterflow.llm.spans import cut_spans
 from rosterflow.llm.string_merge import Entry, front_decode, merge_runs
-from rosterflow.llm.suffix_selection import choose_suffixes, chosen_suffixes, longest_stretch
+from rosterflow.llm.suffix_selection import choose_suffixes, chosen_suffixes, longest_stretch, suffix_count
 from rosterflow.llm.texts import Texts, text_slices
 from rosterflow.llm.vectors import group_min, hash_short_ranges, in_blocks, offsets
 from rosterflow.storage.scratch import materialize
 
-# There is one bucket of anchors, and one part of the suffix array, for so many bytes of the corpus.
-BYTES_PER_PART = 6 << 20
+# There is one bucket of anchors for so many bytes of the corpus.
+BYTES_PER_BUCKET = 6 << 20
+# Parts of the suffix array are sized by the suffixes that were chosen, whose share depends on how much repeats.
+SUFFIXES_PER_PART = 500_000
 SUFFIXES_PER_RUN = 300_000
+# The most parts that a run is sent to directly. Beyond it, a further hop costs less than merging shorter pieces.
+FAN_OUT = 4_096
 # The bound on the splitters. Beyond it each range is dealt by a hash of its strings into lanes that are merged apart.
 MAX_RANGES = 2_048
 _SAMPLES_PER_RANGE = 32
@@ -79,14 +83,17 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         raise ValueError(f"min_bytes must be 16 to 160, not {min_bytes}")
     documents = keyed(docs).select("key", "doc_id", "text")
     total_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_parts = max(total_bytes // BYTES_PER_PART, 2 * shuffle_partitions(docs))
-    parts = _sample_splitters(documents, min_bytes, total_bytes, n_parts)
+    at_least = 2 * shuffle_partitions(docs)
+    choice = choose_suffixes(documents, min_bytes, max(total_bytes // BYTES_PER_BUCKET, at_least))
     with _freeing_shuffle_files(docs.sparkSession):
-        chosen = materialize(choose_suffixes(documents, min_bytes, n_parts), "suffixes").rows
+        chosen = materialize(choice, "suffixes", suffixes=F.sum(suffix_count("chosen")))
 
+    n_parts = max((chosen.metrics["suffixes"] or 0) // SUFFIXES_PER_PART, at_least)
+    parts = _sample_splitters(documents, min_bytes, total_bytes, n_parts)
     sort, relay = partial(_sort_runs, parts=parts), partial(_merge_and_send, parts=parts)
-    marked = documents.join(chosen, "key", "left")
-    return cut_spans(documents, exchange(marked, parts.total, sort, relay, _repeats, "key bigint, start int, end int"))
+    marked = documents.join(chosen.rows, "key", "left")
+    repeats = exchange(marked, parts.total, FAN_OUT, sort, relay, _repeats, "key bigint, start int, end int")
+    return cut_spans(documents, repeats)
 
 
 @contextmanager

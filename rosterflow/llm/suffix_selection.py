@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.exchange import Hop, exchange, pack, unpack
@@ -37,6 +37,8 @@ from rosterflow.llm.vectors import (
 
 # The most stretches that a task compares among themselves before the shuffle.
 STRETCHES_PER_BLOCK = 600_000
+# The most buckets that a block is sent to directly. A few dozen stretches for each still cost less than a further hop.
+FAN_OUT = 16_384
 # An anchor that occurs more often than this in a block is sent on for one document only.
 CROWD = 8
 # Anchors are found in tiles of this many windows, so that a position fits beside a hash in one number.
@@ -63,10 +65,16 @@ def longest_stretch(window: int) -> int:
 def choose_suffixes(documents: DataFrame, window: int, buckets: int) -> DataFrame:
     """``(key, chosen)`` for the keyed documents in which anything could repeat. :func:`chosen_suffixes` reads it."""
     start, finish = partial(_start, window=window, buckets=buckets), partial(_choose, window=window)
-    chosen = exchange(documents.select("key", "text"), buckets, start, _relay, finish, "key bigint, code bigint")
+    texts = documents.select("key", "text")
+    chosen = exchange(texts, buckets, FAN_OUT, start, _relay, finish, "key bigint, code bigint")
     return chosen.groupBy("key").agg(F.sort_array(F.collect_list("code")).alias("chosen"))
 
 
+def suffix_count(chosen: str) -> Column:
+    """How many suffixes a value of a ``chosen`` column stands for."""
+    return F.aggregate(chosen, F.lit(0).cast("bigint"), lambda total, code: total + code.bitwiseAND(0xFF))
+
+
 def chosen_suffixes(chosen: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each suffix in a ``chosen`` column: its row, where it starts and over how many bytes it is compared."""
     codes = chosen.flatten().to_numpy()

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rosterflow.llm import exchange, suffix_dedup, suffix_selection
+from rosterflow.llm import suffix_dedup, suffix_selection
 from rosterflow.llm.string_merge import front_decode, merge_runs
 from rosterflow.llm.suffix_dedup import remove_repeated_strings
 from tests.llm import plain
@@ -61,10 +61,11 @@ def test_removal_is_exact(documents, corpus):
 
 @pytest.mark.parametrize(("width", "crowd", "fan_out"), [(16, 8, 5), (50, 1, 3), (50, 10**6, 99), (160, 2, 99)])
 def test_removal_is_exact_across_tiles_blocks_runs_lanes_and_hops(documents, monkeypatch, width, crowd, fan_out):
-    monkeypatch.setattr(exchange, "FAN_OUT", fan_out)
+    monkeypatch.setattr(suffix_selection, "FAN_OUT", fan_out)
     monkeypatch.setattr(suffix_selection, "CROWD", crowd)
     monkeypatch.setattr(suffix_selection, "TILE", 700)
     monkeypatch.setattr(suffix_selection, "STRETCHES_PER_BLOCK", 200)
+    monkeypatch.setattr(suffix_dedup, "FAN_OUT", fan_out)
     monkeypatch.setattr(suffix_dedup, "SUFFIXES_PER_RUN", 900)
     monkeypatch.setattr(suffix_dedup, "MAX_RANGES", 5)
     random, texts = Random(width), ["".join(Random(1).choices("ab\0é", k=600))]
@@ -76,6 +77,19 @@ def test_removal_is_exact_across_tiles_blocks_runs_lanes_and_hops(documents, mon
     assert_exact(documents, dict(enumerate(texts)), width)
 
 
+def test_the_suffix_array_has_more_parts_where_more_repeats(documents, monkeypatch):
+    def counting(rows, parts, *steps, exchange=suffix_dedup.exchange):
+        counts.append(parts)
+        return exchange(rows, parts, *steps)
+
+    counts = []
+    monkeypatch.setattr(suffix_dedup, "exchange", counting)
+    monkeypatch.setattr(suffix_dedup, "SUFFIXES_PER_PART", 100)
+    for different in (40, 20):
+        assert_exact(documents, {no: prose(no % different, 400) for no in range(40)}, 50)
+    assert counts[1] > 2 * counts[0]
+
+
 def test_fifty_bytes_go_and_forty_nine_stay(documents):
     text = prose(1)
     cleaned = remove_repeated_strings(
