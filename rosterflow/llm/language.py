@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from rosterflow.llm.corpus import whole_text
 from rosterflow.llm.texts import Texts, text_slices
 from rosterflow.llm.vectors import eight_bytes
+from rosterflow.operators.ordering import Descending
+from rosterflow.operators.running import position, with_running
 from rosterflow.operators.skew import lookup
 from rosterflow.storage.scratch import materialize
 
@@ -51,15 +53,20 @@ def fit_languages(docs: DataFrame, order: int = 3, max_grams: int = 1_000_000) -
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
     partial_counts = labelled.mapInArrow(partial(_count_grams, order=order), "lang string, gram bigint, uses bigint")
     counts = materialize(partial_counts.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")), "grams")
-    kept = counts.rows
-    if counts.size > max_grams:
-        weighed = lookup(kept, kept.groupBy("lang").agg(F.sum("uses").alias("total")), ["lang"])
-        kept = weighed.orderBy(F.desc(F.col("uses") / F.col("total")), "lang", "gram").limit(max_grams)
+    kept = _most_frequent(counts.rows, max_grams) if counts.size > max_grams else counts.rows
     table = kept.toArrow().to_pandas()
     by_language = {lang: (rows["gram"].to_numpy(), rows["uses"].to_numpy()) for lang, rows in table.groupby("lang")}
     return LanguageModel(order, by_language)
 
 
+def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
+    """The grams with the greatest share of their language. They are ranked in parallel slices, not in one task."""
+    weighed = lookup(counts, counts.groupBy("lang").agg(F.sum("uses").alias("total")), ["lang"])
+    shares = materialize(weighed.withColumn("share", F.col("uses") / F.col("total")), "gram-shares").rows
+    ranked = with_running(shares, [], [Descending("share"), "lang", "gram"], place=position())
+    return ranked.where(F.col("place") <= max_grams).select(*counts.columns)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``(doc_id, language, score, bits)``: the language with the shortest code, its posterior and that code's length.
 

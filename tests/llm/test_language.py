@@ -43,6 +43,17 @@ def test_unseen_texts_are_identified_even_by_a_pruned_model(documents, model):
         ) == [(no, lang) for no, _, lang in rows]
 
 
+def test_pruning_keeps_the_grams_with_the_greatest_shares(documents, model, tiny_slices):
+    pruned = fit_languages(documents(labelled(range(30), 100), "lang"), max_grams=500)
+    by_share = sorted(
+        (-share, lang, gram)
+        for lang, (grams, uses) in model.counts.items()
+        for gram, share in zip(grams, uses / uses.sum(), strict=True)
+    )
+    kept = {(lang, gram) for lang, (grams, _) in pruned.counts.items() for gram in grams}
+    assert kept == {(lang, gram) for _, lang, gram in by_share[:500]}
+
+
 def test_texts_without_letters_are_undetermined_and_long_ones_count_in_full(documents, model):
     rows = [(1, None), (2, ""), (3, "12 ! 😀"), *[(4, prose(1, 2_000) + prose(2, 90_000, "bb"))] * 2, (None, "жи")]
     found = tuples(identify_languages(documents(rows), model))
