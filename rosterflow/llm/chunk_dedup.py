@@ -33,12 +33,13 @@ GEAR = (scramble(np.arange(1, 257, dtype=np.uint64) * GOLDEN) >> 48).astype(np.u
 class Chunking:
     """A cut needs the lowest hash within ``radius`` bytes on both sides, which makes chunks average ``2 * radius + 1``.
 
-    A stretch without such a place, as in a text that repeats one word, is cut every ``max_bytes``. Cuts move back to
-    the start of their character, so every chunk is valid UTF-8.
+    A stretch of more than ``max_bytes`` without such a place, as in a text that repeats one word, is cut into pieces as
+    short as the shortest chunks, in step with a low hash inside it. Two such stretches thus match whatever their
+    lengths and surroundings. Cuts move back to the start of their character, so every chunk is valid UTF-8.
     """
 
     radius: int = 20
-    max_bytes: int = 256
+    max_bytes: int = 100
 
     def __post_init__(self):
         require_positive(radius=self.radius, max_bytes=self.max_bytes)
@@ -52,15 +53,22 @@ class Chunking:
         nearby, centre = sliding_min(rolled, self.radius), rolled[self.radius : -self.radius]
         lowest = np.flatnonzero((centre < nearby[: len(centre)]) & (centre <= nearby[self.radius + 1 :])) + 1
 
-        cuts = np.union1d(lowest, np.concatenate([texts.bounds, texts.ends]))
-        stretch, step = expand(-(-np.diff(cuts) // self.max_bytes))
-        cuts = cuts[stretch] + step * self.max_bytes
+        cuts = self._subdivided(np.union1d(lowest, np.concatenate([texts.bounds, texts.ends])), centre)
         while (inside_character := texts.data[cuts] & 0xC0 == 0x80).any():
             cuts -= inside_character
         starts, ends = cuts[:-1], cuts[1:]
         is_chunk = (starts < ends) & (starts < texts.ends[texts.owners(starts)])
         return texts, starts[is_chunk], ends[is_chunk]
 
+    def _subdivided(self, cuts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """All cuts but the last, and further ones in the stretches that are too long."""
+        lengths, piece = np.diff(cuts), min(self.radius + 1, self.max_bytes)
+        too_long, inside = lengths > self.max_bytes, np.arange(self.max_bytes // 2, self.max_bytes)
+        first = lengths.copy()
+        first[too_long] = inside[hashes.take(cuts[:-1][too_long, None] + inside, mode="clip").argmin(axis=1)] % piece
+        stretch, step = expand(1 - (first - lengths) // piece)
+        return cuts[stretch] + np.where(step > 0, first[stretch] + (step - 1) * piece, 0)
+
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
     """``hash = (hash << 1) + GEAR[byte]`` after every byte, computed for all positions at once by doubling."""

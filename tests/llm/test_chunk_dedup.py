@@ -72,6 +72,13 @@ def test_repeated_passages_of_fifty_words_are_caught_and_nothing_else(documents)
     assert tuples(cleaned.where("size(removed) > 0"), "doc_id") == [(no,) for no in range(200, 400)]
 
 
+def test_passages_that_repeat_a_single_word_are_caught_too(documents):
+    words = "the anti word, ribbon elephant thunderstorm éêoi".split()
+    texts = [f"{prose(no)} {f'{word} ' * 51}{prose(-no - 1_000)}" for no, word in enumerate(words * 2)]
+    cleaned = remove_repeated_chunks(documents(enumerate(texts)))
+    assert tuples(cleaned.where("size(removed) > 0"), "doc_id") == [(no,) for no in range(len(words), len(texts))]
+
+
 def test_repeated_rows_and_null_ids_lose_to_the_first_row(documents):
     text = prose(1)
     cleaned = remove_repeated_chunks(documents([(None, text), (7, text), (7, text), (7, None)]))
