@@ -24,6 +24,7 @@ from rosterflow.storage.scratch import materialize
 _USUAL_RANGE = (0.05, 0.95)
 _STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 400, 0.05, 1e-4
 _SCORE_BINS = 200
+_SPARE_DRAWS = 50
 # The chance, in best-bin estimation, that a share lies outside its confidence bound.
 _DOUBT = 0.1
 
@@ -89,8 +90,13 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def _sample(rows: DataFrame, size: int) -> np.ndarray:
-    """The features of at most so many rows, in a pseudo-random order that does not depend on the partitioning."""
-    drawn = rows.orderBy(F.xxhash64("doc_id", "features")).limit(size).select("features").toArrow()
+    """The features of at most so many rows, in a pseudo-random order that does not depend on the partitioning.
+
+    Only about twice as many rows draw low enough to be sorted. Otherwise every partition would hand a full sample to
+    the one task that merges them.
+    """
+    draw, share = F.xxhash64("doc_id", "features"), (2 * size + _SPARE_DRAWS) / max(rows.count(), 1)
+    drawn = rows.where(draw <= (share - 0.5) * 2.0**64).orderBy(draw).limit(size).select("features").toArrow()
     return drawn["features"].combine_chunks().flatten().to_numpy().astype(float).reshape(-1, len(FEATURES))
 
 

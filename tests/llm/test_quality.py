@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rosterflow.llm.quality import learn_quality, score_quality
+from rosterflow.llm.quality import _sample, learn_quality, score_quality
+from rosterflow.llm.text_features import FEATURES
 from tests.llm.prose import ODD_TEXTS, prose
 from tests.support.tables import tuples
 
@@ -65,6 +66,14 @@ def test_only_the_whole_text_decides_a_score(documents, learned):
     assert by_id[None] == by_id[50] == dict(tuples(learned.scores))[1]
 
 
+@pytest.mark.parametrize("size", [1, 300, 9_000])
+def test_the_sample_holds_the_lowest_draws_of_all_rows(spark, size):
+    features = F.array_repeat(F.col("doc_id").cast("float"), len(FEATURES))
+    rows = spark.range(5_000).toDF("doc_id").withColumn("features", features)
+    lowest = sorted(rows.select(F.xxhash64("doc_id", "features"), "doc_id").collect())[:size]
+    assert _sample(rows, size)[:, 0].tolist() == [doc_id for _, doc_id in lowest]
+
+
 def test_nothing_to_learn_from(spark, documents):
     assert tuples(
         learn_quality(documents([(1, "a"), (None, None)]), ids(spark, [None])).scores
