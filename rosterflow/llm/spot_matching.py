@@ -3,12 +3,13 @@
 Sets of very different lengths cannot be alike, so fingerprints are partitioned by length and meet only their own and
 the next partition. Within a partition they meet through an inverted index that is pruned to each set's rarest
 signatures: two alike sets must share one of these. A set with enough signatures of its own enters no list at all.
-Two sets that meet are compared only if the signatures that both have left from there on could make them alike.
+Two sets that meet are compared only if the signatures that both have left from there on could make them alike, and a
+set stays in a list only if that could hold for some partner. Pages that share no more than a template thus never meet.
 """
 
 from math import floor
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.arrays import constant
@@ -27,9 +28,9 @@ _ROUNDING = 1e-6
 def spot_classes(docs: DataFrame, threshold: float = 0.8, rule: SpotRule = SpotRule()) -> DataFrame:
     """``(doc_id, class_id)``: the smallest id that a chain of likenesses of at least ``threshold`` connects it with.
 
-    The result is exact. Equal fingerprints are matched once. The members of an index list are first compared with its
-    first member alone, and after that only with members that are not yet known to be in their class, so a large group
-    of near copies costs comparisons in proportion to its size.
+    The result is exact. Equal fingerprints are matched once. The members of an index list are first compared with one
+    member each, and after that only with members that are not yet known to be in their class, so a large group of near
+    copies costs comparisons in proportion to its size.
 
     Null and wordless texts make up one class. Repeated rows are copies of each other, a null id names a class only if
     there is no other, further columns are ignored and an empty table gives no rows.
@@ -42,11 +43,11 @@ def spot_classes(docs: DataFrame, threshold: float = 0.8, rule: SpotRule = SpotR
     members = materialize(lookup(prints.drop("signatures"), nodes, ["digest"]).drop("digest"), "spot-members").rows
     sets = prints.selectExpr("key AS node", "signatures")
     copies = members.where("key <> node").select(F.col("key").alias("node"))
-    index = materialize(_pruned_index(sets.join(copies, "node", "left_anti"), threshold), "spot-index").rows
+    postings = materialize(_pruned_index(sets.join(copies, "node", "left_anti"), threshold), "spot-postings").rows
+    index = materialize(_with_partner(postings, threshold), "spot-index").rows
 
-    firsts = index.groupBy(*_LIST).agg(F.min(F.struct(*_POSTING)).alias("other"))
-    stars = _alike(lookup(index, materialize(firsts, "spot-firsts").rows, _LIST), sets, threshold)
-    links = stars.union(_alike(_unsettled_pairs(_with_component(index, stars)), sets, threshold))
+    stars = _alike(index, sets, threshold)
+    links = stars.union(_alike(_unsettled_pairs(_with_component(index.drop("other"), stars)), sets, threshold))
 
     classes = _with_component(members, links)
     names = materialize(classes.groupBy("component").agg(F.min("doc_id").alias("class_id")), "spot-names").rows
@@ -74,19 +75,43 @@ def _pruned_index(sets: DataFrame, threshold: float) -> DataFrame:
     return rarest.select("signature", F.explode(F.array(own, own + 1)).alias("partition"), *_POSTING)
 
 
-def _alike(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The edges ``(a, b)`` among postings that are each paired with an ``other`` one.
+def _needed_overlap(other_length: str, threshold: float) -> Column:
+    """How many signatures a posting's set must share with one of that length to be alike.
+
+    Where two sets meet at the rarest signature that they share, neither's rank is below their overlap.
+    """
+    return threshold / (1 + threshold) * (F.col("length") + F.col(other_length)) - _ROUNDING
+
 
-    Where two sets meet at the rarest signature that they share, the lower of their ranks bounds their overlap.
+def _with_partner(postings: DataFrame, threshold: float) -> DataFrame:
+    """The postings at which two alike sets could meet, each with the ``other`` one to which it is compared first.
+
+    The shorter of two alike sets is a *hub*: its rank would do for a partner of its own length. So a list needs a hub,
+    and a posting must be able to match the shortest one. It tries the first hub instead if it could match that, since
+    the first is likelier to belong to the list's largest group of near copies.
     """
-    needed = threshold / (1 + threshold) * (F.col("length") + F.col("other.length")) - _ROUNDING
+    posting = F.struct(*_POSTING)
+    hubs = postings.where(F.col("rank") >= _needed_overlap("length", threshold))
+    ends = hubs.groupBy(*_LIST).agg(
+        F.min(posting).alias("first"), F.min_by(posting, F.struct("length", "node")).alias("shortest")
+    )
+    listed = lookup(postings, materialize(ends, "spot-hubs").rows, _LIST, "inner")
+    able = listed.where(F.col("rank") >= _needed_overlap("shortest.length", threshold))
+    suits_first = F.least("rank", "first.rank") >= _needed_overlap("first.length", threshold)
+    other = F.when(suits_first & (F.col("node") != F.col("first.node")), F.col("first")).otherwise(F.col("shortest"))
+    return able.select(*_LIST, *_POSTING, other.alias("other"))
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The edges ``(a, b)`` among postings that are each paired with an ``other`` one."""
+    needed = _needed_overlap("other.length", threshold)
     ends = F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")
     ordered = pairs.where(F.least("rank", "other.rank") >= needed).select(*ends)
     candidates = materialize(ordered.where("a < b").distinct(), "spot-candidates").rows
     named = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    needed = materialize(sets.join(named, "node", "left_semi"), "spot-sets").rows
-    with_left = lookup(candidates, needed.toDF("a", "left"), ["a"])
-    both = lookup(with_left, needed.toDF("b", "right"), ["b"], like=candidates)
+    compared = materialize(sets.join(named, "node", "left_semi"), "spot-sets").rows
+    with_left = lookup(candidates, compared.toDF("a", "left"), ["a"])
+    both = lookup(with_left, compared.toDF("b", "right"), ["b"], like=candidates)
     is_alike = likeness(F.col("left"), F.col("right"), at_least=threshold).isNotNull()
     return materialize(both.where(is_alike).select("a", "b"), "spot-links").rows
 

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rosterflow.llm import spot_matching
 from rosterflow.llm.spot_matching import length_partitions, spot_classes
 from rosterflow.llm.spot_signatures import COMMON_WORDS, SpotRule, fingerprint_text, likeness, spot_signatures
 from tests.llm import plain
@@ -62,5 +63,25 @@ def test_classes_match_a_comparison_of_all_pairs(documents, corpus):
     assert 3 < len({expected[no] for no in range(1_000, 1_060)}) < 50
 
 
+@pytest.mark.parametrize("own_signatures", [range(13, 24), range(8, 24)])
+def test_pages_of_one_template_are_not_paired_with_each_other(documents, monkeypatch, own_signatures):
+    def chains(name, count):
+        return " ".join(f"the {name}x{no} {name}y{no}" for no in range(count))
+
+    def counting(index, pair_up=spot_matching._unsettled_pairs):
+        paired.append(pair_up(index).count())
+        return pair_up(index)
+
+    # Made-up pages. Two of them are alike if they add at most 25 signatures to the template's 100.
+    own = (chains(f"page{no}", own_signatures[-no % len(own_signatures) - 1]) for no in range(300))
+    texts, paired = {no: f"{chains('template', 100)} {text}" for no, text in enumerate(own)}, []
+    sets = {no: plain.spot_chains(text, COMMON_WORDS.split()) for no, text in texts.items()}
+    monkeypatch.setattr(spot_matching, "_unsettled_pairs", counting)
+
+    found = dict(tuples(spot_classes(documents(texts.items()))))
+    assert found == plain.components(sets, lambda a, b: plain.jaccard(a, b) >= 0.8)
+    assert paired == [0]
+
+
 def test_an_empty_table_gives_no_rows(documents):
     assert spot_classes(documents([])).count() == 0
