@@ -6,11 +6,15 @@ its *prefix*, so only these are joined with the documents. Candidates that pass
 then verified word by word, and no hash decides a match.
 
 Texts are never shuffled. A Bloom filter of bounded size tells the scanning tasks which shingles could matter.
+
+Benchmarks often put one prompt before thousands of items. A window is therefore sought once, however many items hold
+it. Windows that the very same items hold form a *family*, whose items are looked up once per document.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +57,13 @@ class OverlapRule:
             raise ValueError(f"containment must be above 0 and at most 1, not {self.containment}")
 
 
+class _Windows(NamedTuple):
+    """A benchmark's different windows with one row per shingle, and the ``(family, item_id)`` that hold them."""
+
+    elements: Saved
+    holders: DataFrame
+
+
 def find_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """``(doc_id, n_words, hit_words, items, contaminated)`` for every document, given items ``(item_id, text)``.
 
@@ -64,42 +75,51 @@ def find_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, rule: OverlapR
     those without an id each get their row. Other columns are ignored whatever their names. No documents give no rows,
     and with an empty benchmark every document is clean.
     """
-    return _overlap(keyed(docs), benchmark, rule).drop("key")
+    windows = _different_windows(benchmark, rule)
+    lengths, hits = _search(keyed(docs), windows.elements, rule)
+    families = hits.select("key", F.explode("families").alias("family"))
+    named = lookup(families, materialize(windows.holders, "benchmark-families").rows, ["family"], "inner")
+    items = named.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    found = lengths.join(hits.drop("n_words"), "key", "left").join(items, "key", "left")
+    lists = (F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "items"))
+    return found.select("doc_id", "n_words", *lists, F.coalesce("contaminated", F.lit(False)).alias("contaminated"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows that :func:`find_benchmark_overlap` does not call contaminated, with all their columns."""
     documents = keyed(docs)
-    contaminated = _overlap(documents, benchmark, rule).where("contaminated").select("key")
-    return documents.join(materialize(contaminated, "contaminated").rows, "key", "left_anti").select("row.*")
+    _, hits = _search(documents, _different_windows(benchmark, rule).elements, rule)
+    contaminated = materialize(hits.where("contaminated").select("key"), "contaminated").rows
+    return documents.join(contaminated, "key", "left_anti").select("row.*")
 
 
-def _overlap(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+def _different_windows(benchmark: DataFrame, rule: OverlapRule) -> _Windows:
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text"))
     schema = "item_id string, window string, width int, size int, shingles array<bigint>"
-    windows = items.mapInArrow(partial(_windows, rule=rule), schema).distinct()
+    held = items.mapInArrow(partial(_windows, rule=rule), schema).distinct()
+    # A 128-bit digest of the set of items, which needs no list of them.
+    family = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "item_id")) for half in range(2))).alias("family")
+    windows = held.groupBy("window", "width", "size", "shingles").agg(family)
     spread = windows.select("*", F.posexplode("shingles").alias("offset", "shingle")).drop("shingles")
     elements = materialize(spread, "benchmark-shingles", sizes=F.collect_set("size"))
-    sizes = sorted(elements.metrics["sizes"])
+    one_per_family = elements.rows.groupBy("family").agg(F.min("window").alias("window"))
+    return _Windows(elements, lookup(held, one_per_family, ["window"], "inner").select("family", "item_id"))
+
 
+def _search(documents: DataFrame, elements: Saved, rule: OverlapRule) -> tuple[DataFrame, DataFrame]:
+    """Every document's ``n_words``, and for those with a hit also ``(hit_words, families, contaminated)``."""
+    sizes = sorted(elements.metrics["sizes"])
     prefixes = materialize(_prefixes(documents, elements, sizes, rule), "benchmark-prefixes")
     probe = partial(_probes, wanted=_bloom_filter(prefixes), sizes=sizes, rule=rule)
     probes = materialize(documents.select("key", "doc_id", "text").mapInArrow(probe, _PROBES), "probes").rows
     candidates = lookup(probes.where(F.col("shingle").isNotNull()), prefixes.rows, ["shingle"], "inner")
 
     covered = F.sequence("start", F.col("start") + F.col("width") - 1)
-    hits = (
-        _verified(candidates)
-        .groupBy("key")
-        .agg(
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("hit_words"),
-            F.sort_array(F.collect_set("item_id")).alias("items"),
-        )
-    )
-    found = probes.where(F.col("shingle").isNull()).select("key", "doc_id", "n_words").join(hits, "key", "left")
-    filled = found.withColumns({name: F.coalesce(name, F.array()) for name in ("hit_words", "items")})
-    n_hit = F.size("hit_words").cast("bigint")
-    return filled.withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= rule.percent * F.col("n_words")))
+    hit_words = F.sort_array(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("hit_words")
+    hits = _verified(candidates).groupBy("key", "n_words").agg(hit_words, F.collect_set("family").alias("families"))
+    is_contaminated = 100 * F.size("hit_words").cast("bigint") >= rule.percent * F.col("n_words")
+    lengths = probes.where(F.col("shingle").isNull()).select("key", "doc_id", "n_words")
+    return lengths, materialize(hits.withColumn("contaminated", is_contaminated), "benchmark-hits").rows
 
 
 def _prefixes(documents: DataFrame, elements: Saved, sizes: list[int], rule: OverlapRule) -> DataFrame:
@@ -109,7 +129,7 @@ def _prefixes(documents: DataFrame, elements: Saved, sizes: list[int], rule: Ove
     in_both = in_corpus.union(elements.rows.select("shingle", F.lit(1)))
     uses = in_both.groupBy("shingle").agg(F.sum("uses").alias("uses"))
     counted = lookup(elements.rows, uses, ["shingle"], "inner")
-    ranked = top_per_key(counted, ["item_id", "window"], ["uses", "shingle", "offset"], rule.window_words, "rank")
+    ranked = top_per_key(counted, ["window"], ["uses", "shingle", "offset"], rule.window_words, "rank")
     total = F.col("width") - F.col("size") + 1
     needed = F.greatest(F.ceil(F.round(rule.containment * total, 9)), F.lit(1))
     return ranked.withColumn("needed", needed).where(F.col("rank") <= total - needed + 1).drop("uses", "rank")

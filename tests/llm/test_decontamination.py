@@ -60,6 +60,23 @@ def test_lower_containment_tolerates_a_changed_word_anywhere(spark, documents):
     assert tuples(found.where("contaminated"), "doc_id") == [(no,) for no in range(12)]
 
 
+def test_a_prompt_that_many_items_share_is_verified_once_per_occurrence(spark, documents, monkeypatch):
+    def counting(candidates, verify=decontamination._verified):
+        verified.append(candidates.count())
+        return verify(candidates)
+
+    prompt, verified = " ".join(f"p{no}" for no in range(30)), []
+    items = [(no, f"{prompt if no % 4 else prompt[:60]} {prose(no, 15)}") for no in range(200)]
+    texts = {no: f"{prose(-no - 1_000, 20)} {prompt[: 50 + 2 * no]}" for no in range(100)} | {100: prompt[30:]}
+    monkeypatch.setattr(decontamination, "_verified", counting)
+
+    found = find_benchmark_overlap(documents(texts.items()), benchmark(spark, *items))
+    expected = [(no, *plain.overlap(text, items)) for no, text in texts.items()]
+    assert tuples(found, "doc_id", "hit_words", "items") == expected
+    assert {len(row[2]) for row in expected} == {150, 200}
+    assert verified[0] <= 30 * len(texts)
+
+
 def test_empty_tables(spark, documents):
     assert tuples(find_benchmark_overlap(documents([(1, ITEM)]), benchmark(spark))) == [(1, 13, [], [], False)]
     assert find_benchmark_overlap(documents([]), benchmark(spark, (1, ITEM))).count() == 0
