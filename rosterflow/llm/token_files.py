@@ -12,13 +12,14 @@ succeeded, so a file that a lost executor left behind is never read.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ from rosterflow.storage.files import SharedFolder
 from rosterflow.storage.scratch import materialize
 
 _ENCODE_BYTES = 6 << 20
+_OPEN_FILES = 256
 _WRITTEN = "part bigint, file string, n_tokens bigint, n_sequences bigint"
 _INDEX = "file string, first_token bigint, n_tokens bigint, first_sequence bigint, n_sequences bigint"
 
@@ -126,6 +128,34 @@ class TokenFile:
         return map(self._reader.get_batch, range(self._reader.num_record_batches))
 
 
+class TokenSequences:
+    """Random access to all sequences of a folder, numbered through its files. A trainer needs no Spark for it.
+
+    It holds only the index, and so can be handed to the processes of a data loader. Files are opened when needed.
+    """
+
+    def __init__(self, uri: str):
+        files, root = FileSystem.from_uri(uri)
+        index = pq.read_table(f"{root}/index", filesystem=files).sort_by("first_sequence")
+        self._uris = [f"{uri.rstrip('/')}/{name}" for name in index["file"].to_pylist()]
+        self._bounds = offsets(index["n_sequences"].to_numpy())
+
+    def __len__(self) -> int:
+        return int(self._bounds[-1])
+
+    def __getitem__(self, sequence: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """The ids and the mask of a sequence, counted from 0 in the whole folder."""
+        place = range(len(self))[sequence]
+        file_no = np.searchsorted(self._bounds, place, "right") - 1
+        return _opened(self._uris[file_no])[place - self._bounds[file_no]]
+
+
+@lru_cache(_OPEN_FILES)
+def _opened(uri: str) -> TokenFile:
+    """A file's name is never used again, so an open one cannot go stale."""
+    return TokenFile(uri)
+
+
 def _write_file(
     batches: Iterator[pa.RecordBatch], uri: str, layout: TokenFormat, worker_state: Broadcast
 ) -> Iterator[pa.RecordBatch]:

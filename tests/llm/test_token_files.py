@@ -1,6 +1,7 @@
 """Token files: an exact round trip, and random access to sequences."""
 
 import os
+import pickle
 from itertools import accumulate
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from rosterflow.llm import encoding
-from rosterflow.llm.token_files import TokenFile, TokenFormat, read_token_documents, write_token_files
+from rosterflow.llm.token_files import TokenFile, TokenFormat, TokenSequences, read_token_documents, write_token_files
 from tests.support.tables import dicts, tuples
 
 # Made up to tempt a tokenizer into looking across white space.
@@ -93,6 +94,10 @@ def test_sequences_of_several_files_are_read_in_any_order_without_copying(spark,
     assert len(index) > 3 and stream == [token for _, _, ids in expected for token in ids]
     assert read_back(spark, tmp_path) == expected
 
+    whole = pickle.loads(pickle.dumps(TokenSequences(str(tmp_path))))
+    assert len(whole) == sequences and not whole[-1][0].flags.owndata
+    assert [token for ids, mask in whole for token in ids[mask.to_numpy(zero_copy_only=False)]] == stream
+
 
 def test_repeated_rows_are_written_again_and_null_ids_last(spark, documents, tmp_path):
     rows, layout = [(1, None), (2, "a b"), (2, "a b"), (None, "c")], TokenFormat(tokenizer_file(), 2, True, 3, 1)
@@ -103,6 +108,6 @@ def test_repeated_rows_are_written_again_and_null_ids_last(spark, documents, tmp
 def test_an_empty_table_gives_an_empty_index_which_is_not_overwritten(spark, documents, tmp_path):
     layout = TokenFormat(tokenizer_file(), 2)
     assert write_token_files(documents([]), str(tmp_path), layout).count() == 0
-    assert read_back(spark, tmp_path) == []
+    assert read_back(spark, tmp_path) == list(TokenSequences(str(tmp_path))) == []
     with pytest.raises(FileExistsError):
         write_token_files(documents([(1, "a")]), str(tmp_path), layout)
