@@ -3,8 +3,13 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
 the columns that they were given, whatever these are called. Null and empty texts go in the first stage, repeated rows
 in the second, and an empty table passes through all. The operators' docstrings say what else becomes of odd rows.
+
+Run it with ``spark-submit corpus_pipeline.py --data FOLDER --state FOLDER``.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.llm.corpus import read_corpus_table
@@ -13,7 +18,9 @@ from rosterflow.llm.language import keep_languages
 from rosterflow.llm.queries import SHARDS, corpus_languages, corpus_mix, read_documents
 from rosterflow.llm.sharding import ShardTree, assign_shards
 from rosterflow.llm.simhash import drop_near_duplicates
-from rosterflow.storage.scratch import materialize
+from rosterflow.session import session_builder
+from rosterflow.storage.files import SharedFolder
+from rosterflow.storage.state import JobState
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +60,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the checkpoint folder and read again."""
+def run(spark: SparkSession, sf_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written as Parquet, committed and read again.
+
+    The results lie in ``state_dir``, by default a new place in the checkpoint folder. A run that is given the state of
+    an interrupted one goes on after its last finished stage. The state of a run on another folder is refused.
+    """
+    state, source = JobState(spark, state_dir), SharedFolder(spark, sf_dir).absolute_path()
+    if state.values.get("source", source) != source:
+        raise ValueError(f"{state.folder} holds a run on {state.values['source']}, not on {source}")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name).rows
+        if not state.has(name):
+            commit = state.begin()
+            commit.replace(name, stage(spark, docs, sf_dir))
+            commit.finish(source=source)
+        docs = state.read(name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage gave."""
+    parser = ArgumentParser(description="From raw documents to a sharded training mix.")
+    parser.add_argument("--data", required=True, help="folder of the tables documents and benchmark")
+    parser.add_argument("--state", required=True, help="folder for every stage's result; give it again to resume")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or session_builder("corpus-pipeline").getOrCreate()
+    run(spark, options.data, options.state)
+    state = JobState(spark, options.state)
+    for name, _ in STAGES:
+        print(f"{name:28}{state.rough_size(name):>16,} rows")
+
+
+if __name__ == "__main__":
+    main()
