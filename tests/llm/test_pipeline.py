@@ -62,3 +62,26 @@ def test_the_mixing_stage_takes_odd_rows_on_its_own(spark, documents, folder):
 def test_an_empty_table_passes_through_all_stages(spark, documents, folder):
     documents([], "lang", "source").write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(spark, documents, folder, monkeypatch, capsys):
+    def even(spark, docs, sf_dir):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def low(spark, docs, sf_dir):
+        calls.append("low")
+        return docs.where("doc_id < 10" if calls.count("low") > 1 else "isnull(raise_error('made-up failure'))")
+
+    calls, state_dir = [], f"{folder}/state"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", even), ("low", low)])
+    documents(CLEAN, "lang", "source").write.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(Exception, match="made-up failure"):
+        corpus_pipeline.run(spark, folder, state_dir)
+
+    corpus_pipeline.main(["--data", folder, "--state", state_dir])
+    assert capsys.readouterr().out.split() == ["even", "30", "rows", "low", "5", "rows"]
+    assert tuples(corpus_pipeline.run(spark, folder, state_dir), "doc_id") == [(no,) for no in range(0, 10, 2)]
+    assert calls == ["even", "low", "low"]
+    with pytest.raises(ValueError, match="holds a run on"):
+        corpus_pipeline.run(spark, f"{folder}/other", state_dir)
