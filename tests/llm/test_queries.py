@@ -8,11 +8,14 @@ from zlib import crc32
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from rosterflow.llm import queries
 from tests.llm import plain
+from tests.llm.prose import prose
 from tests.support.tables import assert_same_rows, dicts, read_rows, tuples
 
 
@@ -68,13 +71,29 @@ def test_simhash_components(spark, sample, texts):
     ]
 
 
-def test_benchmark_overlap_matches_its_sql(spark, sample):
+def assert_overlap_matches_its_sql(spark, folder):
     with duckdb.connect() as database:
         for name in ("documents", "benchmark"):
-            database.read_parquet(f"{sample}/{name}.parquet").create_view(name)
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         expected = database.sql(Path(queries.__file__).with_name("benchmark_overlap.sql").read_text()).fetchall()
     assert any(row[-1] for row in expected)
-    assert_same_rows(queries.benchmark_overlap(spark, sample), expected)
+    assert_same_rows(queries.benchmark_overlap(spark, str(folder)), expected)
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_benchmark_overlap_matches_its_sql(spark, sample_root, size):
+    assert_overlap_matches_its_sql(spark, sample_root / size)
+
+
+def test_benchmark_overlap_matches_its_sql_on_odd_and_very_long_rows(spark, corpus, tmp_path):
+    passage = prose("passage", 60)
+    tables = {
+        "documents": {"doc_id": [*corpus, None, 2, 2], "text": [*corpus.values(), passage, passage, "clean"]},
+        "benchmark": {"item_id": [10, 2, 2, 3, None], "text": [passage, passage[50:], "one, TWO", None, "X"]},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+    assert_overlap_matches_its_sql(spark, tmp_path)
 
 
 def test_token_sequences(spark, sample, texts):
