@@ -5,22 +5,25 @@ followed by it, after an escape from every longer one. Escapes follow method C,
 have coded are excluded from the shorter one. The statistics are frozen after training, so a text's code length is an
 exact sum over its bytes, and the language with the shortest code wins.
 
+A small model is sent to every task whole. A large one stays in a table: tasks get the costs of its frequent grams, and
+all other grams find theirs by a join. The code lengths are the same either way.
+
 A *gram* is a byte with the bytes before it, as one big-endian number.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.llm.corpus import whole_text
-from rosterflow.llm.texts import Texts, text_slices
+from rosterflow.llm.corpus import keyed, whole_text
+from rosterflow.llm.texts import Texts, list_column, text_slices
 from rosterflow.llm.vectors import eight_bytes
 from rosterflow.operators.ordering import Descending
 from rosterflow.operators.running import position, with_running
@@ -33,30 +36,44 @@ _BEFORE_START = 0xFF
 _SLICE_BYTES = 1 << 20
 # The most grams that are held at once. Only a text that fills a slice alone takes more than one tile.
 TILE = _SLICE_BYTES + (1 << 16)
+# The most costs, one for each gram and language, that a large model sends to every task.
+BROADCAST_COSTS = 1 << 22
 
 
 class LanguageModel(NamedTuple):
-    """For each language, how often each gram of ``order + 1`` bytes occurs: ``{language: (grams, counts)}``."""
+    """For each language, how often each gram of ``order + 1`` bytes occurs: ``{language: (grams, counts)}``.
+
+    Of a large model, ``counts`` shows only the frequent grams, and ``tree`` is a table of the statistics of all.
+    """
 
     order: int
     counts: dict[str, tuple[np.ndarray, np.ndarray]]
+    languages: list[str]
+    tree: DataFrame | None = None
 
 
 def fit_languages(docs: DataFrame, order: int = 3, max_grams: int = 1_000_000) -> LanguageModel:
     """Count the contexts of up to ``order`` bytes (1 to 6) in all texts whose ``lang`` is not null.
 
-    The model is sent to every task, so it is bounded: it keeps the ``max_grams`` grams that are most frequent within
-    their language. Repeated rows count as often as they occur. A language without any text is not learned.
+    Every count is kept. ``max_grams`` bounds only how many are collected, the most frequent within their language, and
+    changes no result. Repeated rows count as often as they occur. A language without any text is not learned.
     """
     if not 1 <= order <= 6:
         raise ValueError(f"order must be 1 to 6, not {order}")
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
     partial_counts = labelled.mapInArrow(partial(_count_grams, order=order), "lang string, gram bigint, uses bigint")
     counts = materialize(partial_counts.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")), "grams")
-    kept = _most_frequent(counts.rows, max_grams) if counts.size > max_grams else counts.rows
-    table = kept.toArrow().to_pandas()
-    by_language = {lang: (rows["gram"].to_numpy(), rows["uses"].to_numpy()) for lang, rows in table.groupby("lang")}
-    return LanguageModel(order, by_language)
+    if counts.size <= max_grams:
+        by_language = _collected(counts.rows)
+        return LanguageModel(order, by_language, sorted(by_language))
+    languages = sorted(row.lang for row in counts.rows.select("lang").distinct().collect())
+    tree = materialize(_tree_table(counts.rows, order), "context-tree").rows
+    return LanguageModel(order, _collected(_most_frequent(counts.rows, max_grams)), languages, tree)
+
+
+def _collected(counts: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    table = counts.toArrow().to_pandas()
+    return {lang: (rows["gram"].to_numpy(), rows["uses"].to_numpy()) for lang, rows in table.groupby("lang")}
 
 
 def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
@@ -82,12 +99,14 @@ def keep_languages(
     docs: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, min_score: float = 0.65
 ) -> DataFrame:
     """The rows identified with at least ``min_score`` as one of the languages, by default as any that was learned."""
-    wanted = F.col("guess.language").isin(*(model.counts if languages is None else languages))
+    wanted = F.col("guess.language").isin(*(model.languages if languages is None else languages))
     return _identified(docs, model).where(wanted & (F.col("guess.score") >= min_score)).select("row.*")
 
 
 def _identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    trees = {lang: _context_tree(*model.counts[lang], model.order) for lang in sorted(model.counts)}
+    if model.tree is not None:
+        return _identified_by_join(docs, model)
+    trees = {lang: _context_tree(*model.counts[lang], model.order) for lang in model.languages}
     guess = partial(_guess, trees=docs.sparkSession.sparkContext.broadcast(trees), order=model.order)
 
     @F.arrow_udf("struct<language: string, score: double, bits: double>")
@@ -182,3 +201,123 @@ def _guess(rows: pa.RecordBatch, trees: Broadcast, order: int) -> pa.StructArray
         ],
         ["language", "score", "bits"],
     )
+
+
+def _suffix(count: int) -> Column:
+    return F.col("gram").bitwiseAND((1 << 8 * count) - 1)
+
+
+def _tree_table(counts: DataFrame, order: int) -> DataFrame:
+    """:func:`_context_tree` for all languages: ``(length, gram, context, bits)``, with the bits in a map by language.
+
+    A row has either a gram or a context. In a language, at most 256 grams share a context or their next shorter gram.
+    """
+    parts, shorter = [], None
+    for length in range(order + 1):
+        level = (
+            counts.groupBy("lang", _suffix(length + 1).alias("gram"))
+            .agg(F.sum("uses").alias("uses"))
+            .withColumns({"context": F.shiftright("gram", 8), "suffix": _suffix(length)})
+            .withColumn("total", F.sum(F.col("uses") + 1).over(Window.partitionBy("lang", "context")))
+        )
+        if shorter is None:
+            followers, excluded = level, F.count("*") / 256
+        else:
+            followers = level.join(shorter, ["lang", "suffix"])
+            excluded = F.sum("shorter.uses") / F.max("shorter.total")
+        leaving = -F.log2(F.count("*") / F.max("total") / (1 - excluded))
+        contexts = followers.groupBy("lang", "context").agg(leaving.alias("bits"))
+        grams = level.withColumn("bits", -F.log2(F.col("uses") / F.col("total")))
+        by_language = F.map_from_entries(F.collect_list(F.struct("lang", "bits"))).alias("bits")
+        for rows, key in (grams, "gram"), (contexts, "context"):
+            parts.append(rows.groupBy(key).agg(by_language).withColumn("length", F.lit(length)))
+        shorter = level.select("lang", F.col("gram").alias("suffix"), F.struct("uses", "total").alias("shorter"))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _gram_costs(grams: DataFrame, model: LanguageModel) -> DataFrame:
+    """``(gram, bits)``: what the last byte of each different gram, learned or not, costs in each of the languages."""
+
+    def cost(lang: Column, in_shorter: Column) -> Column:
+        escaped = F.zeroifnull(F.try_element_at("leaving", lang)) + in_shorter
+        return F.coalesce(F.try_element_at("coded", lang), escaped)
+
+    different, costs = materialize(grams.select("gram").distinct(), "sought-grams").rows, None
+    for length in range(model.order + 1):
+        level = model.tree.where(F.col("length") == length)
+        coded = level.where(F.col("gram").isNotNull()).select("gram", F.col("bits").alias("coded"))
+        leaving = level.where(F.col("context").isNotNull()).select("context", F.col("bits").alias("leaving"))
+        sought = (
+            different.select(_suffix(length + 1).alias("gram"))
+            .distinct()
+            .withColumns({"context": F.shiftright("gram", 8), "suffix": _suffix(length)})
+            .join(coded, "gram", "left")
+            .join(leaving, "context", "left")
+        )
+        if costs is None:
+            sought = sought.withColumn("shorter", F.array_repeat(F.lit(8.0), len(model.languages)))
+        else:
+            sought = sought.join(costs.toDF("suffix", "shorter"), "suffix", "left")
+        costs = sought.select("gram", F.zip_with(F.lit(model.languages), "shorter", cost).alias("bits"))
+    return costs
+
+
+def _frequent_costs(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """The languages' most frequent grams, sorted, and for every language a row of their costs followed by a 0."""
+    width = len(model.languages)
+    chosen = [grams[np.argsort(-uses)[: BROADCAST_COSTS // width**2]] for grams, uses in model.counts.values()]
+    frequent = pa.table({"gram": np.concatenate([np.empty(0, np.int64), *chosen])})
+    costs = _gram_costs(model.tree.sparkSession.createDataFrame(frequent), model).toArrow().sort_by("gram")
+    bits = pc.list_flatten(costs["bits"]).to_numpy().reshape(-1, width)
+    return costs["gram"].to_numpy(), np.vstack([bits, np.zeros(width)]).T.copy()
+
+
+def _code_frequent(batches: Iterator[pa.RecordBatch], costs: Broadcast, order: int) -> Iterator[pa.RecordBatch]:
+    """For each text in each tile, the bits of its frequent grams, and its ``rare`` ones with their uses."""
+    frequent, by_language = costs.value
+    for batch in text_slices(batches, _SLICE_BYTES):
+        for tile, in_tile, starts in _gram_tiles(batch["text"], order):
+            encoded = tile.dictionary_encode()
+            different, index = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+            at = np.searchsorted(frequent, different)
+            is_frequent = np.append(frequent, -1)[at] == different
+            at[~is_frequent] = -1
+            bits = np.column_stack([np.add.reduceat(row[at][index], starts) for row in by_language])
+
+            places = np.flatnonzero((~is_frequent & (different & 0xFF != _BEFORE_START))[index])
+            owners = np.searchsorted(starts, places, "right") - 1
+            pairs, uses = np.unique(owners * len(different) + index[places], return_counts=True)
+            rare = pa.StructArray.from_arrays([different[pairs % len(different)], uses], ["gram", "uses"])
+            yield pa.record_batch(
+                {
+                    "key": batch["key"][in_tile],
+                    "has_letter": batch["has_letter"][in_tile],
+                    "bits": list_column(bits.ravel(), np.full(len(starts), len(by_language))),
+                    "rare": list_column(rare, np.bincount(pairs // len(different), minlength=len(starts))),
+                }
+            )
+
+
+def _identified_by_join(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    documents = keyed(docs)
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_costs(model))
+    texts = documents.select("key", "text", F.col("text").rlike(r"\p{L}").alias("has_letter"))
+    schema = "key bigint, has_letter boolean, bits array<double>, rare array<struct<gram: bigint, uses: bigint>>"
+    code = partial(_code_frequent, costs=frequent, order=model.order)
+    coded = materialize(texts.mapInArrow(code, schema), "coded-texts").rows
+
+    rare = coded.select("key", "has_letter", F.inline("rare"))
+    joined = lookup(rare, materialize(_gram_costs(rare, model), "gram-costs").rows, ["gram"])
+    terms = coded.drop("rare").withColumn("uses", F.lit(1)).unionByName(joined.drop("gram"))
+    sums = F.array(*(F.sum(F.col("uses") * F.col("bits")[no]) for no in range(len(model.languages))))
+    totals = terms.groupBy("key", "has_letter").agg(sums.alias("bits")).withColumn("shortest", F.array_min("bits"))
+
+    known, shortest = F.col("has_letter"), F.col("shortest")
+    best = F.element_at(F.lit(model.languages), F.array_position("bits", shortest).cast("int"))
+    odds = F.aggregate("bits", F.lit(0.0), lambda total, bits: total + F.pow(2.0, shortest - bits))
+    guess = F.struct(
+        F.when(known, best).otherwise(UNDETERMINED).alias("language"),
+        F.when(known, 1 / odds).otherwise(0.0).alias("score"),
+        F.when(known, shortest).alias("bits"),
+    )
+    return documents.join(totals.select("key", guess.alias("guess")), "key").select("row", "guess")

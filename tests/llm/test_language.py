@@ -30,6 +30,23 @@ def test_code_lengths_are_those_of_a_plain_coder(documents, monkeypatch, order,
     assert found == pytest.approx([plain.ppm_bits(training, text, order) for text in texts])
 
 
+@pytest.mark.parametrize(("order", "max_grams", "tile"), [(1, 1, 10**6), (3, 200, 100)])
+def test_a_model_too_large_to_collect_loses_no_count_and_no_language(documents, monkeypatch, order, max_grams, tile):
+    monkeypatch.setattr(language, "TILE", tile)
+    training = {lang: prose(1, 100, lang) for lang in LANGUAGES} | {"twin": prose(1, 100, "aa")}
+    large = fit_languages(documents([(1, text, lang) for lang, text in training.items()], "lang"), order, max_grams)
+    texts = [*(prose(2, 40, lang) for lang in LANGUAGES), "z", *ODD_TEXTS[-2:]]
+    docs = documents([*enumerate(texts), (1, texts[1]), (None, None), (-1, "12 !")])
+
+    found = tuples(identify_languages(docs, large))
+    assert found[:2] == [(None, "und", 0, None), (-1, "und", 0, None)] and len(found) == len(texts) + 3
+    for no, lang, score, bits in found[2:]:
+        exact = {name: plain.ppm_bits([text], texts[no], order) for name, text in training.items()}
+        assert (lang, bits) == (min(exact, key=exact.get), pytest.approx(min(exact.values())))
+        assert score == pytest.approx(1 / sum(2 ** (exact[lang] - other) for other in exact.values()))
+    assert tuples(keep_languages(docs, large), "doc_id") == [row[:1] for row in found if row[2] >= 0.65]
+
+
 def test_unseen_texts_are_identified_even_by_a_pruned_model(documents, model):
     pruned = fit_languages(documents(labelled(range(30), 100), "lang"), max_grams=300)
     assert sum(len(grams) for grams, _ in pruned.counts.values()) == 300
