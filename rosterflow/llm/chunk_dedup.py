@@ -3,6 +3,11 @@
 A gear hash rolls over the bytes, and a chunk ends wherever it is lower than everywhere nearby. Such a cut depends only
 on the bytes around it, so an insertion changes the chunks next to it and no others. Chunks are compared by a 128-bit
 digest, and the first document that holds a chunk keeps it.
+
+Runs of matching chunks settle the inside of long passages. They miss the ends, and a short passage may hold no whole
+chunk at all. So every other *window*, a string of the least length to remove, picks a shorter *seed* inside it by its
+lowest gear hash. Equal windows pick equal seeds, so only those whose seed occurs in two documents can repeat. They are
+sifted again with longer seeds, and the rest are compared one by one.
 """
 
 from collections.abc import Iterator
@@ -12,17 +17,32 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterflow.llm.corpus import keyed
-from rosterflow.llm.spans import cut_spans
+from rosterflow.llm.spans import cut_spans, merge_spans
+from rosterflow.llm.suffix_dedup import _freeing_shuffle_files
 from rosterflow.llm.texts import Texts, text_slices
-from rosterflow.llm.vectors import GOLDEN, expand, group_ids, group_min, in_blocks, scramble, sliding_min
+from rosterflow.llm.vectors import (
+    GOLDEN,
+    changes,
+    expand,
+    group_any,
+    group_ids,
+    group_min,
+    hash_short_ranges,
+    in_blocks,
+    scramble,
+    sliding_min,
+)
 from rosterflow.operators.ordering import require_positive
+from rosterflow.storage.scratch import materialize
 
-# The most chunks that a task compares among themselves before the shuffle.
+# The most chunks, seeds or windows that a task compares among themselves before the shuffle.
 CHUNKS_PER_BLOCK = 500_000
+# The most windows that are hashed at once.
+TILE = 1 << 16
 
 # The hash is 16 bits wide and shifts by one bit per byte, so it forgets a byte after 16 more.
 _GEAR_WINDOW = 16
@@ -80,43 +100,177 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking(), min_bytes: int = 100) -> DataFrame:
-    """``(doc_id, n_bytes, removed, text)``: every document without the chunks that an earlier document holds too.
+    """``(doc_id, n_bytes, removed, text)``: every document without the passages that an earlier document holds too.
 
-    Repeated chunks go only where they add up to a run of at least ``min_bytes``, so that common phrases stay.
-    ``removed`` lists these runs as byte spans. The ends of a repeated passage share their chunks with the text around
-    it, and so stay as well: about ``2.5 * radius`` bytes at each end.
+    A character goes if it lies in a string of at least ``min_bytes`` that also occurs in an earlier document, so common
+    phrases stay. ``removed`` lists the maximal byte spans. The chunking decides how much work that is, not the result.
 
     Texts of any length are chunked to their end, and repeats within one are left alone. A null or empty text comes back
     empty. Of repeated rows the first keeps its text, and rows without an id come last. Other columns are ignored
     whatever their names, and an empty table gives no rows.
     """
-    documents = keyed(docs)
+    require_positive(min_bytes=min_bytes)
+    documents = keyed(docs).select("key", "doc_id", "text")
+    with _freeing_shuffle_files(docs.sparkSession):
+        runs = materialize(_repeated_runs(documents, chunking, min_bytes), "chunk-runs").rows
+        settled = runs.withColumn("end", F.col("end") - min_bytes + 1)
+        suspects = _suspect_windows(documents, settled, min_bytes, min_bytes // 2, inside=False)
+        suspects = _suspect_windows(documents, suspects, min_bytes, min_bytes * 7 // 8, inside=True)
+    cut = cut_spans(documents, runs.unionByName(_repeated_windows(documents, suspects, min_bytes)))
+    return cut.select("doc_id", "n_bytes", "removed", F.col("kept").cast("string").alias("text"))
+
+
+def _repeated_runs(documents: DataFrame, chunking: Chunking, min_bytes: int) -> DataFrame:
+    """``(key, start, end)``: runs of at least ``min_bytes`` whose chunks also follow each other in one earlier text."""
     # In a fixed order, a retried task forms the same blocks and sends every chunk to the same place.
     ordered = documents.select("key", "text").sortWithinPartitions("key")
+    schema = "digest binary, key bigint, start int, end int, known boolean, source bigint, at int"
+    chunks = ordered.mapInArrow(partial(_compare_chunks, chunking=chunking), schema)
+    first = F.min(F.struct("key", "start")).over(_equals())
+    traced = _spread(chunks).withColumn("first", first).select(
+        "key",
+        "start",
+        "end",
+        F.coalesce("source", "first.key").alias("source"),
+        (F.col("start") - F.coalesce("at", "first.start")).alias("shift"),
+    )
+    # The bytes that lie before a chunk but in none of the chunks counted so far stay the same along a run.
+    counted = F.sum(F.col("end") - F.col("start")).over(Window.partitionBy("key").orderBy("source", "shift", "start"))
+    repeats = traced.where(F.col("source") < F.col("key")).withColumn("skipped", F.col("end") - counted)
+    bounds = F.min("start").alias("start"), F.max("end").alias("end")
+    runs = repeats.groupBy("key", "source", "shift", "skipped").agg(*bounds)
+    return runs.where(F.col("end") - F.col("start") >= min_bytes).select("key", "start", "end")
+
+
+def _suspect_windows(documents: DataFrame, ranges: DataFrame, width: int, seed_bytes: int, inside: bool) -> DataFrame:
+    """``(key, start, end)``: where, inside or outside the ranges, windows begin whose seed two documents pick."""
+    schema = "digest bigint, key bigint, start int, end int, known boolean, shared boolean"
+    compare = partial(_compare_seeds, width=width, length=min(max(seed_bytes, _GEAR_WINDOW), width), inside=inside)
+    seeds = _with_ranges(documents, ranges).mapInArrow(compare, schema)
+    shared = F.col("shared") | (F.min("key").over(_equals()) < F.max("key").over(_equals()))
+    suspects = _spread(seeds).withColumn("shared", shared).where("shared")
+    return materialize(suspects.select("key", "start", "end"), "suspect-windows").rows
+
+
+def _repeated_windows(documents: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
+    """``(key, start, end)``: the whole characters of each suspect window that an earlier document holds too."""
     schema = "digest binary, key bigint, start int, end int, known boolean"
-    chunks = ordered.mapInArrow(partial(_compare_in_blocks, chunking=chunking), schema)
-    # Known repeats need no comparing and spread out by document. A common chunk arrives from one document per block.
-    same_chunk = Window.partitionBy("digest", F.when(F.col("known"), F.col("key")))
-    repeats = chunks.withColumn("repeat", F.col("known") | (F.col("key") > F.min("key").over(same_chunk)))
-    cut = cut_spans(documents, repeats.where("repeat"), min_bytes)
-    return cut.select("doc_id", "n_bytes", "removed", F.col("kept").cast("string").alias("text"))
+    windows = _with_ranges(documents, suspects).mapInArrow(partial(_compare_windows, width=width), schema)
+    repeat = F.col("known") | (F.col("key") > F.min("key").over(_equals()))
+    return _spread(windows).withColumn("repeat", repeat).where("repeat").select("key", "start", "end")
+
+
+def _spread(pieces: DataFrame) -> DataFrame:
+    # Known repeats need no comparing and spread out by document. A common digest arrives from one document per block.
+    return pieces.withColumn("spread", F.when(F.col("known"), F.col("key")))
+
+
+def _equals() -> WindowSpec:
+    return Window.partitionBy("digest", "spread")
+
+
+def _with_ranges(documents: DataFrame, ranges: DataFrame) -> DataFrame:
+    gathered = ranges.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    return documents.join(gathered, "key", "left").sortWithinPartitions("key")
+
+
+def _compare_in_blocks(pieces: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Blocks of pieces, their groups by digest, and which are ``known`` from an earlier document of the block."""
+    for block in in_blocks(pieces, CHUNKS_PER_BLOCK):
+        rows = pa.concat_batches(block)
+        keys, groups = rows["key"].to_numpy(), group_ids(rows["digest"])
+        known = keys > group_min(groups, keys)
+        yield rows.append_column("known", pa.array(known)), groups, known
 
 
-def _compare_in_blocks(batches: Iterator[pa.RecordBatch], chunking: Chunking) -> Iterator[pa.RecordBatch]:
-    """The chunks, each marked as ``known`` if an earlier document of its block holds it too."""
-    for block in in_blocks((_chunks(batch, chunking) for batch in text_slices(batches)), CHUNKS_PER_BLOCK):
-        chunks = pa.concat_batches(block)
-        keys = chunks["key"].to_numpy()
-        yield chunks.append_column("known", pa.array(keys > group_min(group_ids(chunks["digest"]), keys)))
+def _compare_chunks(batches: Iterator[pa.RecordBatch], chunking: Chunking) -> Iterator[pa.RecordBatch]:
+    """The chunks of texts in key order. A known one tells in which ``source`` its block first holds it, and where."""
+    for chunks, groups, known in _compare_in_blocks(_chunks(batch, chunking) for batch in text_slices(batches)):
+        first = chunks.take(pa.array(group_min(groups, np.arange(len(chunks))), mask=~known))
+        yield chunks.append_column("source", first["key"]).append_column("at", first["start"])
+
+
+def _compare_seeds(
+    batches: Iterator[pa.RecordBatch], width: int, length: int, inside: bool
+) -> Iterator[pa.RecordBatch]:
+    for seeds, groups, known in _compare_in_blocks(_seeds(batches, width, length, inside)):
+        yield seeds.append_column("shared", pa.array(group_any(groups, known)))
+
+
+def _compare_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The windows, of which known ones that overlap are joined into one row."""
+    for windows, _, known in _compare_in_blocks(_windows(batches, width)):
+        repeats = windows.filter(known)
+        keys, starts, ends = (repeats[name].to_numpy() for name in ("key", "start", "end"))
+        opens = changes(keys) | (starts > np.roll(ends, 1))
+        joined = repeats.filter(opens)
+        yield joined.set_column(joined.schema.get_field_index("end"), "end", pa.array(ends[np.roll(opens, -1)]))
+        yield windows.filter(~known)
 
 
 def _chunks(batch: pa.RecordBatch, chunking: Chunking) -> pa.RecordBatch:
     texts, starts, ends = chunking.split(batch["text"])
-    data, owners = texts.data.tobytes(), texts.owners(starts)
-    digests = [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+    return _pieces(batch, texts, _digests(texts.data.tobytes(), starts, ends), starts, ends)
+
+
+def _seeds(batches: Iterator[pa.RecordBatch], width: int, length: int, inside: bool) -> Iterator[pa.RecordBatch]:
+    """The windows that begin inside or outside the ``ranges``. Consecutive ones with one seed share a row."""
+    for batch in text_slices(batches):
+        texts = Texts(batch["text"])
+        fits = texts.ends - texts.starts >= width
+        has_room = _covered(texts, texts.starts[fits], texts.ends[fits] - width + 1)
+        for starts in _tiles(has_room & (_in_ranges(batch, texts) == inside)):
+            data = texts.data[starts[0] : starts[-1] + width]
+            hashes = gear_hashes(data)[length - 1 :].astype(np.int64)
+            lowest = sliding_min(hashes << 32 | np.arange(len(hashes)), width - length + 1)[starts - starts[0]]
+            opens = changes(lowest) | changes(starts - np.arange(len(starts)))
+            seeds = lowest[opens] & 0xFFFFFFFF
+            digests = pa.array(hash_short_ranges(data, seeds, np.full(len(seeds), length)).view(np.int64))
+            yield _pieces(batch, texts, digests, starts[opens], starts[np.roll(opens, -1)] + 1)
+
+
+def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The windows that begin in the ``ranges``: the digest of all their bytes, and the span of their characters."""
+    for batch in text_slices(batches):
+        texts = Texts(batch["text"])
+        data = texts.data.tobytes()
+        for starts in _tiles(_in_ranges(batch, texts)):
+            ends = starts + width
+            digests = _digests(data, starts, ends)
+            for edges, inwards in (starts, 1), (ends, -1):
+                while (inside_character := texts.data[edges] & 0xC0 == 0x80).any():
+                    edges += inwards * inside_character
+            yield _pieces(batch, texts, digests, starts, ends).filter(starts < ends)
+
+
+def _in_ranges(batch: pa.RecordBatch, texts: Texts) -> np.ndarray:
+    base = np.repeat(texts.starts, batch["ranges"].value_lengths().fill_null(0).to_numpy())
+    return _covered(texts, *(base + edges.to_numpy() for edges in batch["ranges"].flatten().flatten()))
+
+
+def _covered(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each byte of the texts lies in one of these ranges."""
+    edges = np.concatenate([[0], np.column_stack(merge_spans(starts, ends)).ravel(), [len(texts.data)]])
+    return np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))
+
+
+def _tiles(flags: np.ndarray) -> Iterator[np.ndarray]:
+    """The flagged positions of each tile that has any."""
+    return filter(len, (at + np.flatnonzero(flags[at : at + TILE]) for at in range(0, len(flags), TILE)))
+
+
+def _digests(data: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    bounds = zip(starts.tolist(), ends.tolist(), strict=True)
+    return pa.array([xxhash.xxh3_128_digest(data[a:b]) for a, b in bounds], pa.binary())
+
+
+def _pieces(
+    batch: pa.RecordBatch, texts: Texts, digests: pa.Array, starts: np.ndarray, ends: np.ndarray
+) -> pa.RecordBatch:
+    owners = texts.owners(starts)
     return pa.record_batch(
         {
-            "digest": pa.array(digests, pa.binary()),
+            "digest": digests,
             "key": batch["key"].take(owners),
             "start": (starts - texts.starts[owners]).astype(np.int32),
             "end": (ends - texts.starts[owners]).astype(np.int32),

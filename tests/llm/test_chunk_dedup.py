@@ -54,10 +54,13 @@ def test_removal_matches_one_pass_in_id_order(documents, corpus, monkeypatch, ch
     seen = set()
     assert found.keys() == corpus.keys()
     for doc_id, text in corpus.items():
-        [chunks], data = chunks_of(text or ""), (text or "").encode()
-        marks = "".join("01"[chunk in seen] * len(chunk.encode()) for chunk in chunks)
-        spans = [match.span() for match in re.finditer("1{100,}", marks)]
-        seen.update(chunks)
+        data, marks = (text or "").encode(), ""
+        windows = [data[at : at + 100] for at in range(len(data) - 99)]
+        repeated = [window in seen for window in windows]
+        for size in (len(character.encode()) for character in text or ""):
+            marks += "01"[any(repeated[max(len(marks) + size - 100, 0) : len(marks) + 1])] * size
+        spans = [match.span() for match in re.finditer("1+", marks)]
+        seen.update(windows)
         assert (
             found[doc_id]["n_bytes"], [tuple(span.values()) for span in found[doc_id]["removed"]]
         ) == (len(data), spans)
@@ -66,6 +69,17 @@ def test_removal_matches_one_pass_in_id_order(documents, corpus, monkeypatch, ch
         assert found[doc_id]["text"] == data.decode()
 
 
+def test_a_passage_is_judged_by_its_true_length_and_goes_from_end_to_end(documents):
+    passages = {size: prose(size)[:size] for size in range(90, 200)}
+    # The first holders of a passage's halves do not hold all of it, and the bytes around it differ in mid-character.
+    rows = [(size, f"{text[:80]}|{text[-80:]}") for size, text in passages.items()]
+    rows += [(1_000 + size, f"<{text}>") for size, text in passages.items()] + [(1_500, f"é{prose(0)[:150]}é")]
+    rows += [(2_000 + size, f"[{text}]") for size, text in passages.items()] + [(2_500, f"©{prose(0)[:150]}ê")]
+
+    cleaned = remove_repeated_chunks(documents(rows)).selectExpr("doc_id", "inline(removed)", "text")
+    assert tuples(cleaned) == [(2_000 + size, 1, size + 1, "[]") for size in range(100, 200)] + [(2_500, 2, 152, "©ê")]
+
+
 def test_repeated_passages_of_fifty_words_are_caught_and_nothing_else(documents):
     texts = [f"{prose(no)} {prose(f'passage {no % 200}', 51)} {prose(-no - 1_000)}" for no in range(400)]
     cleaned = remove_repeated_chunks(documents(enumerate(texts)))
