@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from rosterflow.llm.corpus import keyed
 from rosterflow.llm.spans import cut_spans, merge_spans
-from rosterflow.llm.suffix_dedup import _freeing_shuffle_files
 from rosterflow.llm.texts import Texts, text_slices
 from rosterflow.llm.vectors import (
     GOLDEN,
@@ -37,7 +36,7 @@ from rosterflow.llm.vectors import (
     sliding_min,
 )
 from rosterflow.operators.ordering import require_positive
-from rosterflow.storage.scratch import materialize
+from rosterflow.storage.scratch import freeing_shuffle_files, materialize
 
 # The most chunks, seeds or windows that a task compares among themselves before the shuffle.
 CHUNKS_PER_BLOCK = 500_000
@@ -111,7 +110,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking(), min
     """
     require_positive(min_bytes=min_bytes)
     documents = keyed(docs).select("key", "doc_id", "text")
-    with _freeing_shuffle_files(docs.sparkSession):
+    with freeing_shuffle_files(docs.sparkSession):
         runs = materialize(_repeated_runs(documents, chunking, min_bytes), "chunk-runs").rows
         settled = runs.withColumn("end", F.col("end") - min_bytes + 1)
         suspects = _suspect_windows(documents, settled, min_bytes, min_bytes // 2, inside=False)

@@ -10,14 +10,13 @@ The sort follows Bingmann, Sanders and Schimek, "Communication-Efficient String
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.corpus import keyed, shuffle_partitions
@@ -27,7 +26,7 @@ from rosterflow.llm.string_merge import Entry, front_decode, merge_runs
 from rosterflow.llm.suffix_selection import choose_suffixes, chosen_suffixes, longest_stretch, suffix_count
 from rosterflow.llm.texts import Texts, text_slices
 from rosterflow.llm.vectors import group_min, hash_short_ranges, in_blocks, offsets
-from rosterflow.storage.scratch import materialize
+from rosterflow.storage.scratch import freeing_shuffle_files, materialize
 
 # There is one bucket of anchors for so many bytes of the corpus.
 BYTES_PER_BUCKET = 6 << 20
@@ -43,7 +42,6 @@ _SAMPLES_PER_RANGE = 32
 # UTF-8 never uses this byte, so it can close a suffix at the depth to which it is compared.
 _CLOSING = 0xFF
 _SUFFIX = np.dtype([("key", "i8"), ("start", "i4"), ("depth", "u1"), ("shared", "u1")])
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class _Parts(NamedTuple):
@@ -85,7 +83,7 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     total_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     at_least = 2 * shuffle_partitions(docs)
     choice = choose_suffixes(documents, min_bytes, max(total_bytes // BYTES_PER_BUCKET, at_least))
-    with _freeing_shuffle_files(docs.sparkSession):
+    with freeing_shuffle_files(docs.sparkSession):
         chosen = materialize(choice, "suffixes", suffixes=F.sum(suffix_count("chosen")))
 
     n_parts = max((chosen.metrics["suffixes"] or 0) // SUFFIXES_PER_PART, at_least)
@@ -96,17 +94,6 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     return cut_spans(documents, repeats)
 
 
-@contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark release a query's shuffle files when it ends, instead of at some later garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
-
-
 def _sample_splitters(documents: DataFrame, window: int, total_bytes: int, n_parts: int) -> _Parts:
     """Splitters from a bounded sample of suffixes. They decide how evenly the work is spread, never the result."""
     ranges = min(n_parts, MAX_RANGES)

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from rosterflow.operators.feeds import related as relating
 from rosterflow.plans.catalog import media
 from tests.support.rows import entry
 from tests.support.tables import run_sql, tuples
@@ -37,3 +38,28 @@ def test_twins_rank_first_however_many_hold_their_tags(spark, make_tables, holde
         ("twin 1", 1, "twin 2", score, 5),
         ("twin 2", 1, "twin 1", score, 5),
     ]
+
+
+def test_more_candidates_get_more_tasks_and_the_same_feeds(spark, monkeypatch):
+    held = {f"video {no}": {f"tag {tag}" for tag in range(1, 30) if no % tag == 0} for no in range(12)}
+    views = {video: no % 3 or None for no, video in enumerate(held)}
+    rows = [(video, tag, views[video]) for video, tags in held.items() for tag in tags]
+    monkeypatch.setattr(relating, "ROWS_PER_TASK", 8, raising=False)
+    monkeypatch.setattr(relating, "SIGNALS_PER_LIST", 2, raising=False)
+    tracker = spark.sparkContext.statusTracker()
+    earlier_jobs = set(tracker.getJobIdsForGroup())
+
+    signals = spark.createDataFrame(rows, "video_id string, signal string, views bigint").coalesce(1)
+    found = tuples(relating.related_by_signals(signals, size=len(held), orders=1))
+
+    weights = {tag: round(log1p(len(held) / sum(tag in tags for tags in held.values())) * 1e6) for _, tag, _ in rows}
+    expected = []
+    for video in sorted(held):
+        shared = {other: held[video] & held[other] for other in held if other != video}
+        ranked = sorted((-sum(map(weights.get, tags)), -(views[other] or 0), other) for other, tags in shared.items())
+        for place, (score, _, other) in enumerate(ranked, 1):
+            expected.append((video, place, other, -score / 1e6, len(shared[other])))
+    assert found == expected
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier_jobs)
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) >= len(found) / 8
