@@ -7,7 +7,7 @@ as raw text. Trimming, typing and choosing among them is left to column expressi
 Tags are written ``{namespace}local_name``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any, NamedTuple
 from xml.etree.ElementTree import Element, ParseError, fromstring
 
@@ -18,6 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from rosterflow.functions.text import ColumnOrName
 
+# Python objects take several times the room of the XML, so a task holds those of only about this much at a time.
+SLICE_LENGTH = 1 << 20
+
 
 class Shape(NamedTuple):
     """A value to read from an element, and its type."""
@@ -89,6 +92,19 @@ def anywhere(tag: str, shape: Shape) -> Shape:
     return _listed(lambda node: node.iter(tag), shape)
 
 
+def _slices(documents: pa.Array) -> Iterator[list[str | bytes | None]]:
+    """Consecutive documents in lists, each of which ends as soon as their lengths reach ``SLICE_LENGTH``."""
+    texts, length = [], 0
+    for document in documents:
+        texts.append(text := document.as_py())
+        length += len(text or "")
+        if length >= SLICE_LENGTH:
+            yield texts
+            texts, length = [], 0
+    if texts:
+        yield texts
+
+
 def parse_xml(document: ColumnOrName, shape: Shape, root: str | None = None) -> Column:
     """Read a column of XML texts or bytes into ``struct<value, error>``; exactly one of the two is null.
 
@@ -109,8 +125,10 @@ def parse_xml(document: ColumnOrName, shape: Shape, root: str | None = None) ->
         return shape.read(node), None
 
     @F.arrow_udf(from_arrow_type(result))
-    def read_xml(documents: pa.Array) -> pa.Array:
-        return pa.array([read(text) for text in documents.to_pylist()], result)
+    def read_xml(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for documents in batches:
+            for texts in _slices(documents):
+                yield pa.array([read(text) for text in texts], result)
 
     # Marked so that the optimizer does not copy the call into filters, which would parse everything twice.
     return read_xml.asNondeterministic()(document)
