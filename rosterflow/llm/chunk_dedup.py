@@ -7,7 +7,8 @@ digest, and the first document that holds a chunk keeps it.
 Runs of matching chunks settle the inside of long passages. They miss the ends, and a short passage may hold no whole
 chunk at all. So every other *window*, a string of the least length to remove, picks a shorter *seed* inside it by its
 lowest gear hash. Equal windows pick equal seeds, so only those whose seed occurs in two documents can repeat. They are
-sifted again with longer seeds, and the rest are compared one by one.
+sifted again with longer seeds, and the rest are compared one by one. That is the largest shuffle, so the seeds take
+*turns*, and the files of one turn are released before the next begins.
 """
 
 from collections.abc import Iterator
@@ -35,6 +36,7 @@ from rosterflow.llm.vectors import (
     scramble,
     sliding_min,
 )
+from rosterflow.operators.changes import union_all
 from rosterflow.operators.ordering import require_positive
 from rosterflow.storage.scratch import freeing_shuffle_files, materialize
 
@@ -42,6 +44,8 @@ from rosterflow.storage.scratch import freeing_shuffle_files, materialize
 CHUNKS_PER_BLOCK = 500_000
 # The most windows that are hashed at once.
 TILE = 1 << 16
+# More turns keep fewer windows on disk at a time, but each reads the documents again.
+TURNS = 2
 
 # The hash is 16 bits wide and shifts by one bit per byte, so it forgets a byte after 16 more.
 _GEAR_WINDOW = 16
@@ -115,7 +119,10 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking(), min
         settled = runs.withColumn("end", F.col("end") - min_bytes + 1)
         suspects = _suspect_windows(documents, settled, min_bytes, min_bytes // 2, inside=False)
         suspects = _suspect_windows(documents, suspects, min_bytes, min_bytes * 7 // 8, inside=True)
-    cut = cut_spans(documents, runs.unionByName(_repeated_windows(documents, suspects, min_bytes)))
+        turns = [_repeated_windows(documents, suspects.where(F.col("turn") == no), min_bytes) for no in range(TURNS)]
+        stored = [materialize(turn, "repeated-windows").rows for turn in turns[:-1]]
+    # The last turn is not stored, so that it shares its shuffle of the documents with the cutting.
+    cut = cut_spans(documents, union_all(runs, *stored, turns[-1]))
     return cut.select("doc_id", "n_bytes", "removed", F.col("kept").cast("string").alias("text"))
 
 
@@ -142,13 +149,14 @@ def _repeated_runs(documents: DataFrame, chunking: Chunking, min_bytes: int) ->
 
 
 def _suspect_windows(documents: DataFrame, ranges: DataFrame, width: int, seed_bytes: int, inside: bool) -> DataFrame:
-    """``(key, start, end)``: where, inside or outside the ranges, windows begin whose seed two documents pick."""
+    """``(key, start, end, turn)``: where, inside or outside the ranges, windows begin whose seed two documents pick."""
     schema = "digest bigint, key bigint, start int, end int, known boolean, shared boolean"
     compare = partial(_compare_seeds, width=width, length=min(max(seed_bytes, _GEAR_WINDOW), width), inside=inside)
     seeds = _with_ranges(documents, ranges).mapInArrow(compare, schema)
     shared = F.col("shared") | (F.min("key").over(_equals()) < F.max("key").over(_equals()))
     suspects = _spread(seeds).withColumn("shared", shared).where("shared")
-    return materialize(suspects.select("key", "start", "end"), "suspect-windows").rows
+    turn = F.pmod("digest", F.lit(TURNS)).alias("turn")
+    return materialize(suspects.select("key", "start", "end", turn), "suspect-windows").rows
 
 
 def _repeated_windows(documents: DataFrame, suspects: DataFrame, width: int) -> DataFrame:

@@ -93,6 +93,18 @@ def test_passages_that_repeat_a_single_word_are_caught_too(documents):
     assert tuples(cleaned.where("size(removed) > 0"), "doc_id") == [(no,) for no in range(len(words), len(texts))]
 
 
+def test_windows_are_not_all_shuffled_at_once_and_equal_ones_still_meet(documents, monkeypatch):
+    shuffled, spread = [], chunk_dedup._spread
+    monkeypatch.setattr(chunk_dedup, "_spread", lambda pieces: shuffled.append(pieces.count()) or spread(pieces))
+    passages, windows_each = [prose(no)[:300] for no in range(100)], 201
+    texts = [f"<{text}>" for text in passages] + [f"[{text}]" for text in passages]
+
+    # Chunks longer than the texts settle nothing, which leaves every window to be compared.
+    cleaned = remove_repeated_chunks(documents(enumerate(texts)), Chunking(radius=1_000, max_bytes=1_000))
+    assert tuples(cleaned, "doc_id", "text") == list(enumerate(texts[:100] + ["[]"] * 100))
+    assert max(shuffled) < 0.7 * len(texts) * windows_each
+
+
 def test_repeated_rows_and_null_ids_lose_to_the_first_row(documents):
     text = prose(1)
     cleaned = remove_repeated_chunks(documents([(None, text), (7, text), (7, text), (7, None)]))
