op2_repeated_chunks: shuffle the texts once, not for every search

Symptom: Removing repeated passages shuffled about 11 times the bytes of its input.
Evidence: On 0.10 GB, four stages each wrote all texts (113 MB) to join them with positions by key, and five stages read them back.
Fix: The texts are stored once in buckets by key in the checkpoint folder, so the searches and the cutting shuffle only positions.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 996 -> 1015 s, shuffle 7.25 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 4.54 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 235 -> 336 MB; at 6 GB of input CPU 7928 -> 5702 s, shuffle 87.42 -> 41.09 GB, spill 2.30 -> 0.00 GB, read 34.99 -> 46.36 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 537 -> 239 MB; with hot keys, at 0.6 GB of input CPU 500 -> 628 s, shuffle 3.14 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.40 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 134 -> 102 MB.

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rosterflow.llm.corpus import keyed
+from rosterflow.llm.corpus import keyed, shuffle_partitions
 from rosterflow.llm.spans import cut_spans, merge_spans
 from rosterflow.llm.texts import Texts, text_slices
 from rosterflow.llm.vectors import (
@@ -38,7 +38,7 @@ from rosterflow.llm.vectors import (
 )
 from rosterflow.operators.changes import union_all
 from rosterflow.operators.ordering import require_positive
-from rosterflow.storage.scratch import freeing_shuffle_files, materialize
+from rosterflow.storage.scratch import freeing_shuffle_files, materialize, materialize_in_buckets
 
 # The most chunks, seeds or windows that a task compares among themselves before the shuffle.
 CHUNKS_PER_BLOCK = 500_000
@@ -116,12 +116,14 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking(), min
     documents = keyed(docs).select("key", "doc_id", "text")
     with freeing_shuffle_files(docs.sparkSession):
         runs = materialize(_repeated_runs(documents, chunking, min_bytes), "chunk-runs").rows
+        # Every later step joins the texts by key. Stored in buckets, they are shuffled once for all of them.
+        documents = materialize_in_buckets(documents, "documents", "key", shuffle_partitions(documents))
         settled = runs.withColumn("end", F.col("end") - min_bytes + 1)
         suspects = _suspect_windows(documents, settled, min_bytes, min_bytes // 2, inside=False)
         suspects = _suspect_windows(documents, suspects, min_bytes, min_bytes * 7 // 8, inside=True)
         turns = [_repeated_windows(documents, suspects.where(F.col("turn") == no), min_bytes) for no in range(TURNS)]
         stored = [materialize(turn, "repeated-windows").rows for turn in turns[:-1]]
-    # The last turn is not stored, so that it shares its shuffle of the documents with the cutting.
+    # No turn follows the last one, so it goes straight into the cutting.
     cut = cut_spans(documents, union_all(runs, *stored, turns[-1]))
     return cut.select("doc_id", "n_bytes", "removed", F.col("kept").cast("string").alias("text"))
 

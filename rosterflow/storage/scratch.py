@@ -67,6 +67,18 @@ def materialize(rows: DataFrame, label: str, **metrics: Column) -> Saved:
     return save(rows, scratch_folder(rows.sparkSession, label), **metrics)
 
 
+def materialize_in_buckets(rows: DataFrame, label: str, key: str, buckets: int) -> DataFrame:
+    """Like ``materialize``, but in buckets by ``key``, so that every join on it shuffles only its other side."""
+    spark, name = rows.sparkSession, f"rosterflow_{uuid4().hex}"
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, label))
+    # Spark learns of buckets only from the catalog. Once read, the table needs no name, and its files stay.
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Have Spark release a query's shuffle files when it ends, instead of at some later garbage collection."""

@@ -105,6 +105,21 @@ def test_windows_are_not_all_shuffled_at_once_and_equal_ones_still_meet(document
     assert max(shuffled) < 0.7 * len(texts) * windows_each
 
 
+def test_the_searches_and_the_cutting_leave_the_texts_in_their_buckets(spark, documents, capsys):
+    tables, limit = spark.catalog.listTables(), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cleaned = remove_repeated_chunks(documents([(1, prose(1)), (2, prose(1)), (3, None), (4, "")]))
+        cleaned.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line and "text#" in line]
+    assert scans and all("Bucketed: true" in scan for scan in scans)
+    assert tuples(cleaned, "doc_id", "text") == [(1, prose(1)), (2, ""), (3, ""), (4, "")]
+    assert spark.catalog.listTables() == tables
+
+
 def test_repeated_rows_and_null_ids_lose_to_the_first_row(documents):
     text = prose(1)
     cleaned = remove_repeated_chunks(documents([(None, text), (7, text), (7, text), (7, None)]))
