op2_repeated_chunks: shuffle narrower rows for chunks, seeds and windows

Symptom: Digests and positions still came to six times the input in shuffle files.
Evidence: On 0.10 GB a chunk took 43 bytes for a digest of 16. Its position travelled twice, as columns and as a struct for min(), and its end compressed badly.
Fix: Pieces carry their size instead of their end, and a chunk's first holder comes from an ordered window that needs no struct.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 996 -> 1015 s, shuffle 7.25 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 4.54 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 235 -> 336 MB; at 6 GB of input CPU 7928 -> 5702 s, shuffle 87.42 -> 41.09 GB, spill 2.30 -> 0.00 GB, read 34.99 -> 46.36 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 537 -> 239 MB; with hot keys, at 0.6 GB of input CPU 500 -> 628 s, shuffle 3.14 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.40 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 134 -> 102 MB.

@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterflow.llm.corpus import keyed, shuffle_partitions
@@ -132,41 +132,41 @@ def _repeated_runs(documents: DataFrame, chunking: Chunking, min_bytes: int) ->
     """``(key, start, end)``: runs of at least ``min_bytes`` whose chunks also follow each other in one earlier text."""
     # In a fixed order, a retried task forms the same blocks and sends every chunk to the same place.
     ordered = documents.select("key", "text").sortWithinPartitions("key")
-    schema = "digest binary, key bigint, start int, end int, known boolean, source bigint, at int"
+    schema = "digest binary, key bigint, start int, size int, known boolean, source bigint, at int"
     chunks = ordered.mapInArrow(partial(_compare_chunks, chunking=chunking), schema)
-    first = F.min(F.struct("key", "start")).over(_equals())
-    traced = _spread(chunks).withColumn("first", first).select(
+    in_order = _equals().orderBy("key", "start")
+    traced = _spread(chunks).select(
         "key",
         "start",
-        "end",
-        F.coalesce("source", "first.key").alias("source"),
-        (F.col("start") - F.coalesce("at", "first.start")).alias("shift"),
+        "size",
+        F.coalesce("source", F.first("key").over(in_order)).alias("source"),
+        (F.col("start") - F.coalesce("at", F.first("start").over(in_order))).alias("shift"),
     )
     # The bytes that lie before a chunk but in none of the chunks counted so far stay the same along a run.
-    counted = F.sum(F.col("end") - F.col("start")).over(Window.partitionBy("key").orderBy("source", "shift", "start"))
-    repeats = traced.where(F.col("source") < F.col("key")).withColumn("skipped", F.col("end") - counted)
-    bounds = F.min("start").alias("start"), F.max("end").alias("end")
+    counted = F.sum("size").over(Window.partitionBy("key").orderBy("source", "shift", "start"))
+    repeats = traced.where(F.col("source") < F.col("key")).withColumn("skipped", _end() - counted)
+    bounds = F.min("start").alias("start"), F.max(_end()).alias("end")
     runs = repeats.groupBy("key", "source", "shift", "skipped").agg(*bounds)
     return runs.where(F.col("end") - F.col("start") >= min_bytes).select("key", "start", "end")
 
 
 def _suspect_windows(documents: DataFrame, ranges: DataFrame, width: int, seed_bytes: int, inside: bool) -> DataFrame:
     """``(key, start, end, turn)``: where, inside or outside the ranges, windows begin whose seed two documents pick."""
-    schema = "digest bigint, key bigint, start int, end int, known boolean, shared boolean"
+    schema = "digest bigint, key bigint, start int, size int, known boolean, shared boolean"
     compare = partial(_compare_seeds, width=width, length=min(max(seed_bytes, _GEAR_WINDOW), width), inside=inside)
     seeds = _with_ranges(documents, ranges).mapInArrow(compare, schema)
     shared = F.col("shared") | (F.min("key").over(_equals()) < F.max("key").over(_equals()))
     suspects = _spread(seeds).withColumn("shared", shared).where("shared")
     turn = F.pmod("digest", F.lit(TURNS)).alias("turn")
-    return materialize(suspects.select("key", "start", "end", turn), "suspect-windows").rows
+    return materialize(suspects.select("key", "start", _end(), turn), "suspect-windows").rows
 
 
 def _repeated_windows(documents: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
     """``(key, start, end)``: the whole characters of each suspect window that an earlier document holds too."""
-    schema = "digest binary, key bigint, start int, end int, known boolean"
+    schema = "digest binary, key bigint, start int, size int, known boolean"
     windows = _with_ranges(documents, suspects).mapInArrow(partial(_compare_windows, width=width), schema)
     repeat = F.col("known") | (F.col("key") > F.min("key").over(_equals()))
-    return _spread(windows).withColumn("repeat", repeat).where("repeat").select("key", "start", "end")
+    return _spread(windows).withColumn("repeat", repeat).where("repeat").select("key", "start", _end())
 
 
 def _spread(pieces: DataFrame) -> DataFrame:
@@ -178,6 +178,11 @@ def _equals() -> WindowSpec:
     return Window.partitionBy("digest", "spread")
 
 
+def _end() -> Column:
+    # Pieces are shuffled with their size, which compresses better than their end.
+    return (F.col("start") + F.col("size")).alias("end")
+
+
 def _with_ranges(documents: DataFrame, ranges: DataFrame) -> DataFrame:
     gathered = ranges.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     return documents.join(gathered, "key", "left").sortWithinPartitions("key")
@@ -210,10 +215,11 @@ def _compare_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[
     """The windows, of which known ones that overlap are joined into one row."""
     for windows, _, known in _compare_in_blocks(_windows(batches, width)):
         repeats = windows.filter(known)
-        keys, starts, ends = (repeats[name].to_numpy() for name in ("key", "start", "end"))
+        keys, starts, sizes = (repeats[name].to_numpy() for name in ("key", "start", "size"))
+        ends = starts + sizes
         opens = changes(keys) | (starts > np.roll(ends, 1))
-        joined = repeats.filter(opens)
-        yield joined.set_column(joined.schema.get_field_index("end"), "end", pa.array(ends[np.roll(opens, -1)]))
+        joined, sizes = repeats.filter(opens), ends[np.roll(opens, -1)] - starts[opens]
+        yield joined.set_column(joined.schema.get_field_index("size"), "size", pa.array(sizes))
         yield windows.filter(~known)
 
 
@@ -282,6 +288,6 @@ def _pieces(
             "digest": digests,
             "key": batch["key"].take(owners),
             "start": (starts - texts.starts[owners]).astype(np.int32),
-            "end": (ends - texts.starts[owners]).astype(np.int32),
+            "size": (ends - starts).astype(np.int32),
         }
     )

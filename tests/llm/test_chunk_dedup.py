@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from rosterflow.llm import chunk_dedup
 from rosterflow.llm.chunk_dedup import GEAR, Chunking, gear_hashes, remove_repeated_chunks
+from rosterflow.llm.corpus import keyed
 from tests.llm.prose import prose
 from tests.support.tables import dicts, tuples
 
@@ -120,6 +121,15 @@ def test_the_searches_and_the_cutting_leave_the_texts_in_their_buckets(spark, do
     assert spark.catalog.listTables() == tables
 
 
+def test_a_chunk_is_shuffled_with_a_single_copy_of_its_position(documents, capsys):
+    chunk_dedup._repeated_runs(keyed(documents([(1, prose(1))])), Chunking(), 100).explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert [set(re.findall(r"(\w+)#", columns)) for columns in exchanges] == [
+        {"digest", "spread", "key", "start", "size", "source", "at"},
+        {"key", "start", "size", "source", "shift"},
+    ]
+
+
 def test_repeated_rows_and_null_ids_lose_to_the_first_row(documents):
     text = prose(1)
     cleaned = remove_repeated_chunks(documents([(None, text), (7, text), (7, text), (7, None)]))
