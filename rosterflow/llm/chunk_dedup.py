op2_repeated_chunks: settle neighbouring windows with one digest

Symptom: The ends of repeated passages were shuffled with one row for every byte.
Evidence: On 0.10 GB, 7.1 million window rows took 159 MB and the spans gathered from them 28 MB, although neighbouring windows mostly repeat together.
Fix: The second sifting also compares a digest of all consecutive windows that share a seed. If an earlier document holds that strip, all its windows repeat and none is compared alone.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 996 -> 1015 s, shuffle 7.25 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 4.54 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 235 -> 336 MB; at 6 GB of input CPU 7928 -> 5702 s, shuffle 87.42 -> 41.09 GB, spill 2.30 -> 0.00 GB, read 34.99 -> 46.36 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 537 -> 239 MB; with hot keys, at 0.6 GB of input CPU 500 -> 628 s, shuffle 3.14 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.40 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 134 -> 102 MB.

@@ -7,8 +7,9 @@ digest, and the first document that holds a chunk keeps it.
 Runs of matching chunks settle the inside of long passages. They miss the ends, and a short passage may hold no whole
 chunk at all. So every other *window*, a string of the least length to remove, picks a shorter *seed* inside it by its
 lowest gear hash. Equal windows pick equal seeds, so only those whose seed occurs in two documents can repeat. They are
-sifted again with longer seeds, and the rest are compared one by one. That is the largest shuffle, so the seeds take
-*turns*, and the files of one turn are released before the next begins.
+sifted again with longer seeds. Consecutive windows with one such seed form a *strip*, and a strip that an earlier
+document holds too settles all its windows at once. The rest are compared one by one. That can be the largest shuffle,
+so the seeds take *turns*, and the files of one turn are released before the next begins.
 """
 
 from collections.abc import Iterator
@@ -119,12 +120,12 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking(), min
         # Every later step joins the texts by key. Stored in buckets, they are shuffled once for all of them.
         documents = materialize_in_buckets(documents, "documents", "key", shuffle_partitions(documents))
         settled = runs.withColumn("end", F.col("end") - min_bytes + 1)
-        suspects = _suspect_windows(documents, settled, min_bytes, min_bytes // 2, inside=False)
-        suspects = _suspect_windows(documents, suspects, min_bytes, min_bytes * 7 // 8, inside=True)
+        suspects = _suspect_windows(documents, settled, min_bytes, min_bytes // 2)
+        strips, suspects = _repeated_strips(documents, suspects, min_bytes, min_bytes * 7 // 8)
         turns = [_repeated_windows(documents, suspects.where(F.col("turn") == no), min_bytes) for no in range(TURNS)]
         stored = [materialize(turn, "repeated-windows").rows for turn in turns[:-1]]
     # No turn follows the last one, so it goes straight into the cutting.
-    cut = cut_spans(documents, union_all(runs, *stored, turns[-1]))
+    cut = cut_spans(documents, union_all(runs, strips, *stored, turns[-1]))
     return cut.select("doc_id", "n_bytes", "removed", F.col("kept").cast("string").alias("text"))
 
 
@@ -150,15 +151,40 @@ def _repeated_runs(documents: DataFrame, chunking: Chunking, min_bytes: int) ->
     return runs.where(F.col("end") - F.col("start") >= min_bytes).select("key", "start", "end")
 
 
-def _suspect_windows(documents: DataFrame, ranges: DataFrame, width: int, seed_bytes: int, inside: bool) -> DataFrame:
-    """``(key, start, end, turn)``: where, inside or outside the ranges, windows begin whose seed two documents pick."""
+def _suspect_windows(documents: DataFrame, settled: DataFrame, width: int, seed_bytes: int) -> DataFrame:
+    """``(key, start, end)``: where, outside the settled ranges, windows begin whose seed two documents pick."""
     schema = "digest bigint, key bigint, start int, size int, known boolean, shared boolean"
-    compare = partial(_compare_seeds, width=width, length=min(max(seed_bytes, _GEAR_WINDOW), width), inside=inside)
-    seeds = _with_ranges(documents, ranges).mapInArrow(compare, schema)
+    seeds = _with_ranges(documents, settled).mapInArrow(partial(_compare_seeds, width=width, length=seed_bytes), schema)
     shared = F.col("shared") | (F.min("key").over(_equals()) < F.max("key").over(_equals()))
     suspects = _spread(seeds).withColumn("shared", shared).where("shared")
+    return materialize(suspects.select("key", "start", _end()), "suspect-windows").rows
+
+
+def _repeated_strips(
+    documents: DataFrame, suspects: DataFrame, width: int, seed_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The strips of suspect windows that repeat as a whole, and the windows that are still suspect.
+
+    The former are spans ``(key, start, end)`` of whole characters. The latter begin in ``(key, start, end, turn)``.
+    """
+    schema = (
+        "digest bigint, key bigint, start int, size int, head int, tail int, content binary, "
+        "known boolean, repeat boolean, shared boolean"
+    )
+    compare = partial(_compare_strips, width=width, length=seed_bytes)
+    # Equal strips have equal seeds, so one shuffle serves both comparisons.
+    strips = _spread(_with_ranges(documents, suspects).mapInArrow(compare, schema)).repartition("digest", "spread")
+    repeat = F.col("repeat") | (F.col("key") > F.min("key").over(_equals("content")))
+    # A strip that repeats holds no window's first occurrence, so it makes no other strip suspect.
+    holder = F.when(~F.col("repeat"), F.col("key"))
+    shared = F.max("shared").over(_equals()) | (F.min(holder).over(_equals()) < F.max(holder).over(_equals()))
+    found = strips.withColumn("repeat", repeat).withColumn("shared", shared).where(F.col("repeat") | F.col("shared"))
     turn = F.pmod("digest", F.lit(TURNS)).alias("turn")
-    return materialize(suspects.select("key", "start", _end(), turn), "suspect-windows").rows
+    stored = materialize(found.select("key", "start", _end(), "head", "tail", "repeat", turn), "strips").rows
+
+    bounds = {"start": F.col("start") + F.col("head"), "end": F.col("end") + width - 1 - F.col("tail")}
+    spans = stored.where("repeat").withColumns(bounds).where(F.col("start") < F.col("end"))
+    return spans.select("key", "start", "end"), stored.where(~F.col("repeat")).select("key", "start", "end", "turn")
 
 
 def _repeated_windows(documents: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
@@ -174,8 +200,8 @@ def _spread(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("spread", F.when(F.col("known"), F.col("key")))
 
 
-def _equals() -> WindowSpec:
-    return Window.partitionBy("digest", "spread")
+def _equals(*more: str) -> WindowSpec:
+    return Window.partitionBy("digest", "spread", *more)
 
 
 def _end() -> Column:
@@ -204,13 +230,20 @@ def _compare_chunks(batches: Iterator[pa.RecordBatch], chunking: Chunking) -> It
         yield chunks.append_column("source", first["key"]).append_column("at", first["start"])
 
 
-def _compare_seeds(
-    batches: Iterator[pa.RecordBatch], width: int, length: int, inside: bool
-) -> Iterator[pa.RecordBatch]:
-    for seeds, groups, known in _compare_in_blocks(_seeds(batches, width, length, inside)):
+def _compare_seeds(batches: Iterator[pa.RecordBatch], width: int, length: int) -> Iterator[pa.RecordBatch]:
+    for seeds, groups, known in _compare_in_blocks(_unsettled_seeds(batches, width, length)):
         yield seeds.append_column("shared", pa.array(group_any(groups, known)))
 
 
+def _compare_strips(batches: Iterator[pa.RecordBatch], width: int, length: int) -> Iterator[pa.RecordBatch]:
+    """The strips, which of them ``repeat`` in their block, and whose seed is ``shared`` there by others."""
+    for strips, groups, known in _compare_in_blocks(_strips(batches, width, length)):
+        keys = strips["key"].to_numpy()
+        repeat = keys > group_min(group_ids(strips["content"]), keys)
+        shared = group_any(groups, known & ~repeat)
+        yield strips.append_column("repeat", pa.array(repeat)).append_column("shared", pa.array(shared))
+
+
 def _compare_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The windows, of which known ones that overlap are joined into one row."""
     for windows, _, known in _compare_in_blocks(_windows(batches, width)):
@@ -228,20 +261,47 @@ def _chunks(batch: pa.RecordBatch, chunking: Chunking) -> pa.RecordBatch:
     return _pieces(batch, texts, _digests(texts.data.tobytes(), starts, ends), starts, ends)
 
 
-def _seeds(batches: Iterator[pa.RecordBatch], width: int, length: int, inside: bool) -> Iterator[pa.RecordBatch]:
-    """The windows that begin inside or outside the ``ranges``. Consecutive ones with one seed share a row."""
+def _unsettled_seeds(batches: Iterator[pa.RecordBatch], width: int, length: int) -> Iterator[pa.RecordBatch]:
+    """The windows that begin outside the ``ranges``. Consecutive ones with one seed share a row."""
     for batch in text_slices(batches):
         texts = Texts(batch["text"])
         fits = texts.ends - texts.starts >= width
         has_room = _covered(texts, texts.starts[fits], texts.ends[fits] - width + 1)
-        for starts in _tiles(has_room & (_in_ranges(batch, texts) == inside)):
-            data = texts.data[starts[0] : starts[-1] + width]
-            hashes = gear_hashes(data)[length - 1 :].astype(np.int64)
-            lowest = sliding_min(hashes << 32 | np.arange(len(hashes)), width - length + 1)[starts - starts[0]]
-            opens = changes(lowest) | changes(starts - np.arange(len(starts)))
-            seeds = lowest[opens] & 0xFFFFFFFF
-            digests = pa.array(hash_short_ranges(data, seeds, np.full(len(seeds), length)).view(np.int64))
-            yield _pieces(batch, texts, digests, starts[opens], starts[np.roll(opens, -1)] + 1)
+        for starts in _tiles(has_room & ~_in_ranges(batch, texts)):
+            digests, firsts, lasts = _seeds(texts, starts, width, length)
+            yield _pieces(batch, texts, digests, firsts, lasts + 1)
+
+
+def _strips(batches: Iterator[pa.RecordBatch], width: int, length: int) -> Iterator[pa.RecordBatch]:
+    """The windows that begin in the ``ranges``, a row for each strip.
+
+    Its ``content`` is the digest of all its bytes, of which ``head`` and ``tail`` lie in characters that it cuts.
+    """
+    for batch in text_slices(batches):
+        texts = Texts(batch["text"])
+        data = texts.data.tobytes()
+        for starts in _tiles(_in_ranges(batch, texts)):
+            digests, firsts, lasts = _seeds(texts, starts, width, length)
+            ends = lasts + width
+            whole_starts, whole_ends = _whole_characters(texts, firsts, ends)
+            yield (
+                _pieces(batch, texts, digests, firsts, lasts + 1)
+                .append_column("head", pa.array(whole_starts - firsts, pa.int32()))
+                .append_column("tail", pa.array(ends - whole_ends, pa.int32()))
+                .append_column("content", _digests(data, firsts, ends))
+            )
+
+
+def _seeds(texts: Texts, starts: np.ndarray, width: int, length: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """For consecutive windows that pick one seed: its digest, and where the first and the last of them begin."""
+    length = min(max(length, _GEAR_WINDOW), width)
+    data = texts.data[starts[0] : starts[-1] + width]
+    hashes = gear_hashes(data)[length - 1 :].astype(np.int64)
+    lowest = sliding_min(hashes << 32 | np.arange(len(hashes)), width - length + 1)[starts - starts[0]]
+    opens = changes(lowest) | changes(starts - np.arange(len(starts)))
+    seeds = lowest[opens] & 0xFFFFFFFF
+    digests = pa.array(hash_short_ranges(data, seeds, np.full(len(seeds), length)).view(np.int64))
+    return digests, starts[opens], starts[np.roll(opens, -1)]
 
 
 def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -250,14 +310,20 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
         texts = Texts(batch["text"])
         data = texts.data.tobytes()
         for starts in _tiles(_in_ranges(batch, texts)):
-            ends = starts + width
-            digests = _digests(data, starts, ends)
-            for edges, inwards in (starts, 1), (ends, -1):
-                while (inside_character := texts.data[edges] & 0xC0 == 0x80).any():
-                    edges += inwards * inside_character
+            digests = _digests(data, starts, starts + width)
+            starts, ends = _whole_characters(texts, starts, starts + width)
             yield _pieces(batch, texts, digests, starts, ends).filter(starts < ends)
 
 
+def _whole_characters(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges without the characters that their edges cut."""
+    starts, ends = starts.copy(), ends.copy()
+    for edges, inwards in (starts, 1), (ends, -1):
+        while (inside_character := texts.data[edges] & 0xC0 == 0x80).any():
+            edges += inwards * inside_character
+    return starts, ends
+
+
 def _in_ranges(batch: pa.RecordBatch, texts: Texts) -> np.ndarray:
     base = np.repeat(texts.starts, batch["ranges"].value_lengths().fill_null(0).to_numpy())
     return _covered(texts, *(base + edges.to_numpy() for edges in batch["ranges"].flatten().flatten()))

@@ -1,5 +1,6 @@
 """Content-defined chunks, and the removal of repeated ones."""
 
+import random
 import re
 
 import numpy as np
@@ -106,6 +107,41 @@ def test_windows_are_not_all_shuffled_at_once_and_equal_ones_still_meet(document
     assert max(shuffled) < 0.7 * len(texts) * windows_each
 
 
+def test_only_windows_at_the_edges_of_a_repeat_are_compared_one_by_one(documents, monkeypatch):
+    shuffled, spread = [], chunk_dedup._spread
+    monkeypatch.setattr(chunk_dedup, "_spread", lambda pieces: shuffled.append(pieces.count()) or spread(pieces))
+    passages, windows_each = [prose(no)[:300] for no in range(100)], 201
+    texts = [f"<{text}>" for text in passages] + [f"[{text}]" for text in passages]
+
+    cleaned = remove_repeated_chunks(documents(enumerate(texts)), Chunking(radius=1_000, max_bytes=1_000))
+    assert tuples(cleaned, "doc_id", "text") == list(enumerate(texts[:100] + ["[]"] * 100))
+    assert sum(shuffled[-chunk_dedup.TURNS :]) < 0.2 * len(texts) * windows_each
+
+
+@pytest.mark.parametrize("width", [4, 17, 100])
+def test_overlapping_excerpts_lose_the_characters_of_their_repeated_windows(documents, width):
+    # Made up for the test: excerpts of one string, cut anywhere, with characters of one to four bytes.
+    rng = random.Random(width)
+    source = "".join(rng.choices("ab é€😀", k=3_000))
+    starts = [[rng.randrange(len(source)) for _ in range(2)] for _ in range(120)]
+    texts = ["".join(source[at : at + rng.randrange(120)] for at in pair) for pair in starts] + ["", None]
+
+    seen, expected = set(), []
+    for text in texts:
+        data, kept, at = (text or "").encode(), "", 0
+        windows = [data[start : start + width] for start in range(len(data) - width + 1)]
+        for character in text or "":
+            size = len(character.encode())
+            kept += character * seen.isdisjoint(windows[max(at + size - width, 0) : at + 1])
+            at += size
+        expected.append(kept)
+        seen.update(windows)
+
+    # Chunks longer than the texts settle nothing, which leaves everything to the strips and the windows.
+    cleaned = remove_repeated_chunks(documents(enumerate(texts)), Chunking(radius=1_000, max_bytes=1_000), width)
+    assert tuples(cleaned, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_the_searches_and_the_cutting_leave_the_texts_in_their_buckets(spark, documents, capsys):
     tables, limit = spark.catalog.listTables(), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
