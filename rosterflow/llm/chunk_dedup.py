op2_repeated_chunks: keep the tasks that form runs small

Symptom: With narrower rows, the tasks that join matching chunks into runs needed more memory than before.
Evidence: On 0.51 GB their 4.1 million rows compress to 80 MB, so adaptive execution merged them into 11 tasks of up to 90 MB (13 tasks and 81 MB with the wider rows).
Fix: That shuffle keeps the session's number of partitions. The notes give the new figures.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 996 -> 1015 s, shuffle 7.25 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 4.54 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 235 -> 336 MB; at 6 GB of input CPU 7928 -> 5702 s, shuffle 87.42 -> 41.09 GB, spill 2.30 -> 0.00 GB, read 34.99 -> 46.36 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 537 -> 239 MB; with hot keys, at 0.6 GB of input CPU 500 -> 628 s, shuffle 3.14 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.40 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 134 -> 102 MB.

@@ -143,11 +143,12 @@ def _repeated_runs(documents: DataFrame, chunking: Chunking, min_bytes: int) ->
         F.coalesce("source", F.first("key").over(in_order)).alias("source"),
         (F.col("start") - F.coalesce("at", F.first("start").over(in_order))).alias("shift"),
     )
+    # These rows compress so well that partitions merged by their shuffled size would take much memory.
+    repeats = traced.where(F.col("source") < F.col("key")).repartition(shuffle_partitions(traced), "key")
     # The bytes that lie before a chunk but in none of the chunks counted so far stay the same along a run.
     counted = F.sum("size").over(Window.partitionBy("key").orderBy("source", "shift", "start"))
-    repeats = traced.where(F.col("source") < F.col("key")).withColumn("skipped", _end() - counted)
     bounds = F.min("start").alias("start"), F.max(_end()).alias("end")
-    runs = repeats.groupBy("key", "source", "shift", "skipped").agg(*bounds)
+    runs = repeats.withColumn("skipped", _end() - counted).groupBy("key", "source", "shift", "skipped").agg(*bounds)
     return runs.where(F.col("end") - F.col("start") >= min_bytes).select("key", "start", "end")
 
 

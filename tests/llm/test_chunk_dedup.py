@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from rosterflow.llm import chunk_dedup
 from rosterflow.llm.chunk_dedup import GEAR, Chunking, gear_hashes, remove_repeated_chunks
-from rosterflow.llm.corpus import keyed
+from rosterflow.llm.corpus import keyed, shuffle_partitions
 from tests.llm.prose import prose
 from tests.support.tables import dicts, tuples
 
@@ -166,6 +166,12 @@ def test_a_chunk_is_shuffled_with_a_single_copy_of_its_position(documents, capsy
     ]
 
 
+def test_runs_are_formed_in_all_shuffle_partitions(documents):
+    runs = chunk_dedup._repeated_runs(keyed(documents([(1, prose(1)), (2, prose(1))])), Chunking(), 100)
+    assert runs.rdd.getNumPartitions() == shuffle_partitions(runs)
+    assert tuples(runs) == [(2, 0, len(prose(1).encode()))]
+
+
 def test_repeated_rows_and_null_ids_lose_to_the_first_row(documents):
     text = prose(1)
     cleaned = remove_repeated_chunks(documents([(None, text), (7, text), (7, text), (7, None)]))
